@@ -1,0 +1,41 @@
+"""The step of packing that is sequential by nature. It runs inside a task, on one pool of jobs."""
+
+import numpy as np
+import pandas as pd
+
+_HOUR = 3600
+
+
+def place_jobs(pool: pd.DataFrame) -> pd.DataFrame:
+    """Give each job, in order of start, the running instance that it prolongs most cheaply.
+
+    A job starts its own instance if none has room for it or none would be cheaper.
+    """
+    jobs = pool.sort_values(["start_time", "id"])
+    start, end, cpus, gigabytes, vcpu, memory, price, solo_cost = (
+        jobs[name].to_numpy()
+        for name in ("start_time", "end_time", "num_cpus", "mem_gb", "vcpu", "memory", "spotprice", "solo_cost")
+    )
+    needs_gpus, has_gpus = jobs["num_gpus"].to_numpy() > 0, jobs["has_gpus"].to_numpy()
+    host, paid_until, cost = np.arange(len(jobs)), end.copy(), solo_cost.copy()
+    for job in range(1, len(jobs)):
+        running = np.flatnonzero(end[:job] > start[job])
+        if not len(running):
+            continue
+        hosts, tenant_of = np.unique(host[running], return_inverse=True)
+        has_room = (
+            (np.bincount(tenant_of, cpus[running]) + cpus[job] <= vcpu[hosts])
+            & (np.bincount(tenant_of, gigabytes[running]) + gigabytes[job] <= memory[hosts])
+            & (has_gpus[hosts] | ~needs_gpus[job])
+        )
+        overtime = np.maximum(end[job] - paid_until[hosts], 0)
+        extra_cost = np.where(has_room, price[hosts] * overtime / _HOUR, np.inf)
+        best = extra_cost.argmin()
+        if extra_cost[best] < cost[job]:
+            host[job], cost[job] = hosts[best], extra_cost[best]
+            paid_until[hosts[best]] += overtime[best]
+    return jobs[["id", "cluster_name", "node_ct", "solo_cost"]].assign(
+        instance_id=jobs["id"].to_numpy()[host],
+        instancetype=jobs["instancetype"].to_numpy()[host],
+        packed_cost=cost,
+    )

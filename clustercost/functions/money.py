@@ -7,7 +7,7 @@ precisions are chosen to keep every product within 38 digits, where Spark never
 
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SHEET_PRICE = "decimal(14,5)"
@@ -30,3 +30,9 @@ def instance_hours(instances: str = "node_ct") -> Column:
 def job_cost(price: Column, instances: str = "node_ct") -> Column:
     """What a job costs at an exact hourly price, rounded half up to cents; no minimum applies."""
     return F.round(price * instance_hours(instances), 2)
+
+
+def as_doubles(report: DataFrame) -> DataFrame:
+    """Turn a finished report's decimals into doubles, once nothing more is computed from them."""
+    decimals = [name for name, sql_type in report.dtypes if sql_type.startswith("decimal")]
+    return report.withColumns({name: F.col(name).cast("double") for name in decimals})

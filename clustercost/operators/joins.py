@@ -1,6 +1,7 @@
-"""Joins for tables in which a null is a group of its own."""
+"""Ways to put tables together that Spark has no single call for."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,3 +14,16 @@ def join_null_safe(
     aliases = {key: f"_right_{key}" for key in keys}
     condition = [F.equal_null(key, alias) for key, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
+
+
+def combine_by_name(*tables: DataFrame) -> DataFrame:
+    """Stack tables by column name, keeping repeats. A column that one of them lacks is null."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)
+
+
+def compare_by_key(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every key of either table with its other columns as ``old`` and ``new``, null if absent."""
+    values = F.struct(*(name for name in new.columns if name not in keys))
+    left = old.select(F.struct(*keys).alias("_key"), values.alias("old"))
+    right = new.select(F.struct(*keys).alias("_key"), values.alias("new"))
+    return left.join(right, "_key", "full").select("_key.*", "old", "new")

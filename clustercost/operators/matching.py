@@ -1,7 +1,6 @@
 """Match jobs to instance offers and cost them. The ``offers`` are those of one region."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -89,8 +88,3 @@ def costed_jobs(jobs: DataFrame, offers: DataFrame) -> DataFrame:
     """The jobs that have a cost, with their ``instance_hours``: what the cost reports add up."""
     billable = jobs.where(F.isnotnull("node_ct") & F.isnotnull("walltime_hrs"))
     return estimate_costs(billable, offers).withColumn("instance_hours", instance_hours())
-
-
-def combine_estimates(*estimates: DataFrame) -> DataFrame:
-    """Stack estimates or jobs tables by column name; a column that one of them lacks is null."""
-    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), estimates)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from clustercost.functions.instances import is_standard_type
 from clustercost.functions.numbers import PLAIN_DECIMAL, parse_decimal, parse_integer
+from clustercost.operators.staging import with_evaluated
 
 # What a product's attributes must say, in any case, for it to be offered.
 ELIGIBILITY = {
@@ -33,14 +34,14 @@ def parse_products(price_list: DataFrame) -> DataFrame:
     attributes = F.col("document.product.attributes")
     # from_json salvages cut-off documents and ignores trailing text. This parse does neither.
     is_whole = F.json_array_length(F.concat(F.lit("["), "product_json", F.lit("]"))).eqNullSafe(1)
-    opened = price_list.withColumn("document", F.from_json("product_json", _DOCUMENT, _STRICT_JSON))
-    return opened.select(
-        "entry_id",
-        (attributes.isNotNull() & is_whole).alias("is_readable"),
-        F.reverse(F.transform(F.map_keys(attributes), lambda name: F.lower(name))).alias("attr_names"),
-        F.reverse(F.map_values(attributes)).alias("attr_values"),
-        "document.terms",
+    opened = with_evaluated(
+        price_list.withColumn("document", F.from_json("product_json", _DOCUMENT, _STRICT_JSON)),
+        is_readable=attributes.isNotNull() & is_whole,
+        attr_names=F.reverse(F.transform(F.map_keys(attributes), lambda name: F.lower(name))),
+        attr_values=F.reverse(F.map_values(attributes)),
+        terms=F.col("document.terms"),
     )
+    return opened.drop("product_json", "document")
 
 
 def with_instance_specs(products: DataFrame) -> DataFrame:

@@ -32,14 +32,14 @@ def value_at(value: str, position: Column) -> Column:
     return F.min(F.when(F.col("position") >= position, F.col(value)))
 
 
-def medians(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Each group's exact ``median`` and ``group_size``, from its histogram."""
+def medians(counts: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """Each group's exact median, as ``name``, and its ``group_size``, from its histogram."""
     half = F.col("group_size") / 2
     lower, upper = (value_at(value, place).cast("double") for place in (half, half + 0.5))
     return (
         with_positions(counts, keys, value)
         .groupBy(*keys)
-        .agg(((lower + upper) / 2).alias("median"), F.max("group_size").alias("group_size"))
+        .agg(((lower + upper) / 2).alias(name), F.max("group_size").alias("group_size"))
     )
 
 

@@ -15,22 +15,34 @@ def digest(text: str) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's row with the greatest values of ``order``, nulls counting as the lowest."""
-    return _one_per_key(rows, keys, order, F.max_by)
+def latest_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column
+) -> DataFrame:
+    """Each key's row with the greatest values of ``order``, nulls counting as the lowest.
+
+    The columns named in ``totals`` are instead aggregated over all of the key's rows.
+    """
+    return _one_per_key(rows, keys, order, F.max_by, totals)
 
 
 def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the least values of ``order``, nulls counting as the lowest."""
-    return _one_per_key(rows, keys, order, F.min_by)
+    return _one_per_key(rows, keys, order, F.min_by, {})
 
 
 def _one_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[..., Column]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    pick: Callable[[Column, Column], Column],
+    totals: dict[str, Column],
 ) -> DataFrame:
-    others = [name for name in rows.columns if name not in keys]
-    picked = rows.groupBy(*keys).agg(pick(F.struct(*others), F.struct(*order)).alias("_row"))
-    return picked.select(*keys, "_row.*")
+    others = [name for name in rows.columns if name not in (*keys, *totals)]
+    picked = rows.groupBy(*keys).agg(
+        pick(F.struct(*others), F.struct(*order)).alias("_row"),
+        *(total.alias(name) for name, total in totals.items()),
+    )
+    return picked.select(*keys, "_row.*", *totals)
 
 
 def flag_repeats(rows: DataFrame, content: Sequence[Column | str], unique_id: str) -> DataFrame:

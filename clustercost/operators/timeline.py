@@ -34,19 +34,24 @@ def net_changes(rows: DataFrame, keys: Sequence[str], *events: Column) -> DataFr
     return changes.groupBy(*keys, "second").agg(*(F.sum(name).alias(name) for name in amounts))
 
 
-def run_changes(jobs: DataFrame, keys: Sequence[str], **weights: Column) -> DataFrame:
-    """Net changes of amounts that each job holds from ``start_time`` up to ``end_time``."""
-    released = {name: -weight for name, weight in weights.items()}
-    return net_changes(jobs, keys, event("start_time", **weights), event("end_time", **released))
-
-
 def load_steps(jobs: DataFrame, keys: Sequence[str], weight: Column) -> DataFrame:
     """The stretches ``[second, until)`` over which a group's running jobs weigh ``load`` > 0."""
-    changes = run_changes(jobs, keys, load=weight)
+    rise, fall = event("start_time", load=weight), event("end_time", load=-weight)
+    changes = net_changes(jobs, keys, rise, fall)
     steps = along_time(changes, keys, load=up_to(F.sum, "load"), until=after(F.min, "second"))
     return steps.where(F.col("load") > 0)
 
 
+def read_at_both_ends(spans: DataFrame, timeline: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the timeline's values at each span's first and last instant: ``at_start``, ``at_end``."""
+    values = F.struct(*(name for name in timeline.columns if name not in (*keys, "second")))
+    for end in ("start", "end"):
+        time = f"{end}_time"
+        readings = timeline.select(*keys, F.col("second").alias(time), values.alias(f"at_{end}"))
+        spans = spans.join(readings, [*keys, time])
+    return spans
+
+
 def repeat_until_next(
     periods: DataFrame, keys: Sequence[str], number: str, last: Column | None = None
 ) -> DataFrame:

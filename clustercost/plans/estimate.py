@@ -6,7 +6,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from clustercost.defaults import HOME_REGION
-from clustercost.operators.matching import combine_estimates, estimate_costs, split_by_gpu
+from clustercost.operators.joins import combine_by_name
+from clustercost.operators.matching import estimate_costs, split_by_gpu
 from clustercost.plans.results import JobResult, count_rows, finish
 from clustercost.plans.schedulers import scheduler_named
 from clustercost.sources.jobs import read_jobs, write_estimate
@@ -46,7 +47,7 @@ def run_estimate_of_logs(
     if not log_paths:
         raise ValueError("name at least one scheduler's log")
     sites = [(scheduler_named(name), path) for name, path in log_paths.items()]
-    jobs = combine_estimates(
+    jobs = combine_by_name(
         *(
             site.normalize(site.read(spark, path), ()).withColumn("scheduler", F.lit(site.name))
             for site, path in sites

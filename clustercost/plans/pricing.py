@@ -1,10 +1,8 @@
 """The job that builds the regions' price sheets from the price list and spot quotes."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from clustercost.operators.offers import build_offers
 from clustercost.plans.results import JobResult, finish
@@ -26,10 +24,6 @@ def run_pricing(
 ) -> JobResult:
     """Build the offers of these regions, or of all, and replace their sheets in ``sheets``."""
     codes = region_codes(sources.regions, regions)
-    chosen = F.col("region_code").isin(codes)
-    narrowed = replace(
-        sources, regions=sources.regions.where(chosen), zones=sources.zones.where(chosen)
-    )
-    offers = materialize(build_offers(narrowed), "offers")
+    offers = materialize(build_offers(sources.in_regions(codes)), "offers")
     write_price_sheets(offers, sheets, codes)
     return finish("pricing", offers, regions=codes, offers=offers.count())

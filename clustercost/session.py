@@ -1,10 +1,11 @@
 """Session helpers. No job depends on session settings such as the time zone or ANSI mode."""
 
+import sys
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_ACTIONS = 8
@@ -41,3 +42,9 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def shipped_by_value(function: Callable) -> Callable:
+    """Send a task's function along with the job, so that executors don't need this package."""
+    cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
+    return function

@@ -1,15 +1,16 @@
 """A Parquet table with one row per key that takes upserts and deletes."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clustercost.operators.joins import join_null_safe
+from clustercost.operators.joins import compare_by_key, join_null_safe
 from clustercost.operators.repeats import latest_per_key
 from clustercost.sources.editions import Edition, new_edition, published_editions
+from clustercost.sources.scratch import materialize
 
 MAX_CHANGE_SETS = 16
 
@@ -56,24 +57,47 @@ class KeyedTable:
             changes = latest_per_key(changes, self.keys, ["_edition"])
         return untouched.unionByName(changes.where(~F.col("_deleted")).select(*snapshot.columns))
 
-    def apply(self, load_id: str, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
-        """Insert or replace ``upserts`` and remove the keys of ``deletes``, unless already done.
+    def apply(self, load_id: str, rows: DataFrame) -> None:
+        """Insert or replace rows with distinct keys, unless this load has been applied already."""
+        self._apply(load_id, _marked(rows, deleted=False))
 
-        A key may occur only once in the two together.
+    def merge(self, load_id: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Fold a load into the stored rows of its keys, unless it has been applied already.
+
+        ``combine`` reduces rows to one per key, and must accept its own output as input.
         """
-        editions = published_editions(self.spark, self.path)
-        if _has_load(editions, load_id):
+        if self.has_load(load_id):
             return
+        merged = combine(rows)
+        if self.exists():
+            load = materialize(merged, "load")
+            known = join_null_safe(self.read(), load.select(*self.keys), self.keys, "left_semi")
+            merged = combine(known.unionByName(load))
+        self.apply(load_id, merged)
+
+    def replace(self, load_id: str, rows: DataFrame, outdated: DataFrame | None = None) -> DataFrame:
+        """Put ``rows`` in the place of the ``outdated`` part of the table, by default all of it.
+
+        Returns the differences, in the form of ``compare_by_key``. Only they are written.
+        """
+        if self.has_load(load_id):
+            return compare_by_key(rows.limit(0), rows.limit(0), self.keys)
+        if not self.exists():
+            self.apply(load_id, rows)
+            return compare_by_key(rows.limit(0), self.read(), self.keys)
+        compared = compare_by_key(self.read() if outdated is None else outdated, rows, self.keys)
+        differences = materialize(compared.where("old IS DISTINCT FROM new"), "differences")
+        self._apply(load_id, differences.select(*self.keys, "new.*", F.isnull("new").alias("_deleted")))
+        return differences
+
+    def _apply(self, load_id: str, changes: DataFrame) -> None:
+        editions = published_editions(self.spark, self.path)
         if not editions:
-            self._publish(upserts, _SNAPSHOT + load_id)
-            return
-        changes = _marked(upserts, deleted=False)
-        if deletes is not None:
-            removed = _marked(deletes.select(*self.keys), deleted=True)
-            changes = changes.unionByName(removed, allowMissingColumns=True)
-        self._publish(changes, _CHANGES + load_id)
-        if len(_live(editions)) >= MAX_CHANGE_SETS:
-            self._publish(self.read(), _SNAPSHOT + load_id)
+            self._publish(changes.drop("_deleted"), _SNAPSHOT + load_id)
+        elif not _has_load(editions, load_id):
+            self._publish(changes, _CHANGES + load_id)
+            if len(_live(editions)) >= MAX_CHANGE_SETS:
+                self._publish(self.read(), _SNAPSHOT + load_id)
 
     def _publish(self, rows: DataFrame, label: str) -> None:
         with new_edition(self.spark, self.path, label) as path:

@@ -1,7 +1,7 @@
 """The provider's price list and spot quotes, and the CSV price sheets built from them."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clustercost.defaults import HOME_REGION, SPOT_PRODUCT
 from clustercost.functions.money import sheet_price
+from clustercost.operators.joins import combine_by_name
 from clustercost.session import run_together
 from clustercost.sources import files, schemas
 from clustercost.sources.editions import current_path, new_edition, published_datasets
@@ -64,6 +65,11 @@ class PriceSources:
     zones: DataFrame
     product: str = SPOT_PRODUCT
 
+    def in_regions(self, codes: Sequence[str]) -> "PriceSources":
+        """The same sources with only these regions and their zones."""
+        chosen = F.col("region_code").isin(*codes)
+        return replace(self, regions=self.regions.where(chosen), zones=self.zones.where(chosen))
+
 
 def read_price_sources(spark: SparkSession, folder: str, product: str = SPOT_PRODUCT) -> PriceSources:
     """Open the four price tables of a folder: Parquet if present, else JSON or CSV exports."""
@@ -116,9 +122,24 @@ def read_price_sheet(spark: SparkSession, path: str, region: str = HOME_REGION)
     if files.holds_parquet(spark, path):
         return read_by_name(spark, path, schemas.OFFERS).where(F.col("region_code") == region)
     regions = published_datasets(spark, path)
-    if regions and region not in regions:
+    if not regions:
+        return _as_offers(read_by_name(spark, current_path(spark, path), schemas.OFFER_TERMS), region)
+    if region not in regions:
         raise ValueError(f"{path} has no sheet for region {region}")
-    sheet = current_path(spark, f"{path}/{region}" if regions else path)
-    return read_by_name(spark, sheet, schemas.OFFER_TERMS).select(
-        F.monotonically_increasing_id().alias("offer_id"), F.lit(region).alias("region_code"), "*"
-    )
+    return _read_stored_sheet(spark, path, region)
+
+
+def read_price_sheets(spark: SparkSession, folder: str) -> DataFrame:
+    """Scan the current offers of all regions in a folder of sheets as ``schemas.OFFERS``."""
+    sheets = [_read_stored_sheet(spark, folder, code) for code in published_datasets(spark, folder)]
+    return combine_by_name(*sheets) if sheets else spark.createDataFrame([], schemas.ddl(schemas.OFFERS))
+
+
+def _read_stored_sheet(spark: SparkSession, folder: str, region: str) -> DataFrame:
+    path = current_path(spark, f"{folder}/{region}")
+    return _as_offers(spark.read.csv(path, schemas.ddl(schemas.PRICE_SHEET), header=True), region)
+
+
+def _as_offers(sheet: DataFrame, region: str) -> DataFrame:
+    line_number = F.monotonically_increasing_id().alias("offer_id")
+    return sheet.select(line_number, F.lit(region).alias("region_code"), *schemas.OFFER_TERMS)
