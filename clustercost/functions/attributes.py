@@ -1,53 +1,67 @@
 """The ``key=value`` attributes of an accounting record.
 
-A record's text is split once into two aligned arrays, its tokens and their keys, last token
-first. The first match of a key is then its last occurrence, which is the one that counts. Unlike
-a map, this tolerates repeated keys without a session setting, and only the values that a job
-asks for are ever cut out.
+Tokens lie between single spaces, and those without a ``=`` mean nothing. In a key, case doesn't
+matter and ``.`` equals ``_``. A value ends at a second ``=``. The last of repeated keys counts.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TOKENS = "attr_tokens"
-KEYS = "attr_keys"
+ATTRIBUTES = "attributes"
 
-# Other keys have their dots replaced, so none of them can equal this one.
+# How the token of a node request starts. Other keys have their dots replaced, so none equals it.
 NODE_REQUEST = "resource_list.nodes"
 
 
-def split_tokens(text: Column) -> Column:
-    """The space-separated tokens that hold a ``=``, in reverse order."""
-    return F.reverse(F.filter(F.split(text, " "), lambda token: token.contains("=")))
+def scan_attributes(text: Column, keys: Sequence[str]) -> Column:
+    """An array of the whole node request and ``=value`` for each key; empty text where absent.
 
+    One pattern steps through the tokens and has a group for each key. A group keeps what it
+    matched last, so a record is read once however many of its values are wanted.
+    """
+    request = f"({re.escape(NODE_REQUEST)}[^ =]*=[^ ]*)"
+    choices = "|".join([request, *(f"{_spellings(key)}(=[^ =]*)" for key in keys)])
+    groups = " ".join(f"${number}" for number in range(1, len(keys) + 2))
+    return F.split(F.regexp_replace(text, rf"(?i)\A(?:(?:{choices}|)[^ ]* ?)*+", groups), " ")
 
-def token_keys(tokens: Column) -> Column:
-    """Each token's key in lower case with ``_`` for ``.``, or ``NODE_REQUEST`` for a request."""
-    written = F.transform(tokens, lambda token: F.lower(F.substring_index(token, "=", 1)))
-    return F.transform(
-        written,
-        lambda key: F.when(key.startswith(NODE_REQUEST), NODE_REQUEST).otherwise(
-            F.replace(key, F.lit("."), F.lit("_"))
-        ),
-    )
 
+def _spellings(key: str) -> str:
+    pattern = re.escape(key).replace("_", "[._]")
+    return pattern if key.isascii() else f"(?u:{pattern})"
+
+
+def attribute(key: str) -> Column:
+    """The value of one of the keys given to ``records.with_attributes``; null if it is absent."""
+    return F.col(ATTRIBUTES)[key]
 
-def token_value(token: Column) -> Column:
-    """The text between the first ``=`` of a token and its second one or its end."""
-    return F.get(F.split(token, "="), 1)
 
+def normalized_key(key: str) -> str:
+    """A key as jobs tables spell it: in lower case, with ``_`` for ``.``."""
+    if " " in key or "=" in key:
+        raise ValueError(f"{key!r} is no attribute key")
+    return key.lower().replace(".", "_")
 
-def last_token(key: Column | str) -> Column:
-    """The record's last token with this key, whole; null if there is none."""
-    return F.get(TOKENS, F.array_position(KEYS, key).cast("int") - 1)
 
+def key_layout(text: Column) -> Column:
+    """The text without its values. Two colons of each stay, which tell a request for GPUs."""
+    return F.regexp_replace(text, "=[^ :]*(:?)[^ :]*(:?)[^ ]*", "=$1$2")
 
-def attribute(key: Column | str) -> Column:
-    """The record's value for a normalized key; null if the key is absent."""
-    return token_value(last_token(key))
 
+def split_tokens(text: Column) -> Column:
+    """The tokens that hold a ``=``, last one first."""
+    return F.reverse(F.filter(F.split(text, " "), lambda token: token.contains("=")))
+
+
+def token_key(token: Column) -> Column:
+    """A token's normalized key, or ``NODE_REQUEST`` for a request."""
+    written = F.lower(F.substring_index(token, "=", 1))
+    plain = F.replace(written, F.lit("."), F.lit("_"))
+    return F.when(written.startswith(NODE_REQUEST), NODE_REQUEST).otherwise(plain)
 
-def attribute_map() -> Column:
-    """All of the record's attributes but its node request, as a map."""
-    keys = F.array_remove(F.array_distinct(KEYS), NODE_REQUEST)
-    return F.map_from_entries(F.transform(keys, lambda key: F.struct(key, attribute(key))))
+
+def token_value(token: Column) -> Column:
+    """The text between the first ``=`` of a token and its second one or its end."""
+    return F.get(F.split(token, "="), 1)

@@ -1,5 +1,7 @@
 """Durations, sizes and states as schedulers write them, and facts about a row of the jobs table."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from clustercost.functions.times import DAY, HOUR
 # Slurm states of jobs that have not ended yet.
 UNFINISHED_STATES = ("PENDING", "RUNNING", "SUSPENDED", "REQUEUED", "RESIZING")
 
+_GB_PER_KB = Decimal("0.000001")
 _CLOCK_FIELD = r"([0-9]++(?:\.[0-9]{1,12})?)[0-9]*+"
 _STRICT_CLOCK = r"([0-9]{1,9}):([0-9]{2}):([0-9]{2})"
 _ELAPSED = r"(?:([0-9]+)-)?([0-9]{2}):([0-9]{2}):([0-9]{2})"
@@ -19,7 +22,7 @@ def clock_seconds(text: Column) -> Column:
 
     Fields may have fractions. Any field to the left of the hours is ignored.
     """
-    fields = F.split(F.concat(F.lit("0:0:"), F.coalesce(F.nullif(text, F.lit("")), F.lit("0"))), ":")
+    fields = F.split(F.concat(F.lit("0:0:"), F.when(text != "", text).otherwise("0")), ":")
     hours, minutes, seconds = (
         extract(F.element_at(fields, place), _CLOCK_FIELD, 1).try_cast("decimal(31,12)")
         for place in (-3, -2, -1)
@@ -38,7 +41,9 @@ def strict_clock_seconds(text: Column) -> Column:
 def elapsed_seconds(text: Column) -> Column:
     """Seconds of Slurm's ``[D-]HH:MM:SS``; null for any other form."""
     days = F.concat(F.lit("0"), extract(text, _ELAPSED, 1)).try_cast("decimal(19,0)")
-    hours, minutes, seconds = (extract(text, _ELAPSED, group).try_cast("int") for group in (2, 3, 4))
+    hours, minutes, seconds = (
+        extract(text, _ELAPSED, group).try_cast("int") for group in (2, 3, 4)
+    )
     return (days * DAY + (hours * HOUR + minutes * 60 + seconds)).try_cast("bigint")
 
 
@@ -48,13 +53,14 @@ def memory_gigabytes(text: Column) -> Column:
     The last two characters are taken to mean kilobytes whatever they say.
     """
     kilobytes = parse_decimal(F.left(text, F.length(text) - 2), "decimal(38,12)")
-    gigabytes = F.ceil(F.ceil(kilobytes) / 1_000_000).try_cast("bigint")
+    gigabytes = F.ceil(F.ceil(kilobytes) * _GB_PER_KB).try_cast("bigint")
     return F.when(text != "", gigabytes).otherwise(1)
 
 
 def rounded_hours(seconds: Column) -> Column:
-    """Hours to 3 places, half up. The division is decimal, since doubles misround exact halves."""
-    return F.round(seconds.cast("decimal(19,0)") / HOUR, 3).cast("float")
+    """Hours to 3 places, half up. Thousandths are computed first, which keeps halves exact."""
+    thousandths = F.floor(F.abs(seconds.cast("double")) * 1000 / HOUR + 0.5)
+    return (thousandths * F.signum(seconds).cast("int") / 1000).cast("float")
 
 
 def slurm_status(job_state: Column) -> Column:

@@ -14,7 +14,7 @@ from clustercost.functions import usage
 from clustercost.functions.numbers import parse_integer
 from clustercost.operators import records
 from clustercost.operators.cells import CELL
-from clustercost.operators.widening import REQUEST_KEYS, attribute_columns
+from clustercost.operators.widening import REQUEST_KEYS, ExtraAttributes, extra_attributes
 from clustercost.sources import schemas
 from clustercost.sources.jobs import conform
 from clustercost.sources.logs import split_log_lines
@@ -50,20 +50,15 @@ SGE_NAMES = {
     "eligible_time": "etime",
 }
 
-_TYPED_KEYS = frozenset(
-    {*records.TEXT_FIELDS.values(), *(key for key, _ in records.INTEGER_FIELDS.values())}
-)
-_RAW_USAGE_KEYS = frozenset(
-    {*records.CLOCK_FIELDS.values(), records.MEMORY_FIELD, *REQUEST_KEYS, "resource_list_mem"}
-)
+_RAW_USAGE_KEYS = frozenset({*records.USAGE_KEYS, *REQUEST_KEYS, "resource_list_mem"})
 # An extra column must not clash with anything that pricing adds later.
 _RESERVED_NAMES = frozenset({"line_id", "scheduler", CELL, *schemas.ESTIMATE, *schemas.OFFERS})
 
 
-def parse_jobs(raw: DataFrame) -> DataFrame:
+def parse_jobs(raw: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
     """The end records of a four-field log with everything that can be read from them."""
     return (
-        records.finished_jobs(raw)
+        records.finished_jobs(raw, [*records.JOB_KEYS, *extra_keys])
         .transform(records.with_job_id)
         .transform(records.with_record_time)
         .transform(records.with_node_request)
@@ -74,16 +69,16 @@ def parse_jobs(raw: DataFrame) -> DataFrame:
     )
 
 
-def conform_jobs(parsed: DataFrame, extra_keys: Sequence[str] | None = None) -> DataFrame:
+def conform_jobs(parsed: DataFrame, extras: ExtraAttributes) -> DataFrame:
     """Cut ``parse_jobs`` down to ``line_id``, ``schemas.JOBS`` and the extra attributes."""
-    skip = DISCARDED_KEYS | _TYPED_KEYS | _RAW_USAGE_KEYS
-    extras = attribute_columns(parsed, extra_keys, skip, _RESERVED_NAMES)
-    return parsed.select("line_id", *schemas.JOBS, *extras)
+    return parsed.select("line_id", *schemas.JOBS, *extras.columns(_RESERVED_NAMES))
 
 
 def normalize_torque(raw: DataFrame, extra_keys: Sequence[str] | None = None) -> DataFrame:
     """The finished jobs of a Torque log."""
-    return conform_jobs(parse_jobs(raw), extra_keys)
+    skip = {*DISCARDED_KEYS, *records.TYPED_KEYS, *_RAW_USAGE_KEYS}
+    extras = extra_attributes(raw, extra_keys, skip)
+    return conform_jobs(parse_jobs(raw, extras.keys), extras)
 
 
 def normalize_sge(lines: DataFrame, extra_keys: Sequence[str] | None = None) -> DataFrame:
@@ -91,19 +86,23 @@ def normalize_sge(lines: DataFrame, extra_keys: Sequence[str] | None = None) ->
     return normalize_torque(split_log_lines(lines), extra_keys)
 
 
-def normalize_sge_long_names(lines: DataFrame, extra_keys: Sequence[str] | None = None) -> DataFrame:
+def normalize_sge_long_names(
+    lines: DataFrame, extra_keys: Sequence[str] | None = None
+) -> DataFrame:
     """The same jobs in the layout of SGE sites, under the ``SGE_NAMES``.
 
     It also keeps the record's time and the raw usage texts, and counts cores by the number of
     nodes in the request itself.
     """
+    raw = split_log_lines(lines)
+    skip = {*DISCARDED_KEYS, *records.TYPED_KEYS, *SGE_NAMES.values()}
+    extras = extra_attributes(raw, extra_keys, skip)
     cores = F.try_multiply(parse_integer(F.col("nodes")), "num_cpus")
-    parsed = parse_jobs(split_log_lines(lines)).withColumn("num_cores", cores)
+    parsed = parse_jobs(raw, extras.keys).withColumn("num_cores", cores)
     kept = ("line_id", *schemas.JOBS, "eligible_time", "o_dt", "record_date")
     names = {name: SGE_NAMES.get(name, name) for name in kept}
-    skip = DISCARDED_KEYS | _TYPED_KEYS | set(SGE_NAMES.values())
-    extras = attribute_columns(parsed, extra_keys, skip, _RESERVED_NAMES | set(names.values()))
-    return parsed.select(*(F.col(name).alias(alias) for name, alias in names.items()), *extras)
+    renamed = (F.col(name).alias(alias) for name, alias in names.items())
+    return parsed.select(*renamed, *extras.columns({*_RESERVED_NAMES, *names.values()}))
 
 
 def sacct_entries(sacct: DataFrame) -> DataFrame:

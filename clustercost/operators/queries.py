@@ -5,15 +5,11 @@ from pyspark.sql import functions as F
 
 from clustercost.operators import coverage, matching, products, quotes, records, widening
 from clustercost.operators.products import product_attribute
-from clustercost.sources.tables import jobs_and_offers, read_table
+from clustercost.sources.tables import jobs_and_offers, read_table, read_texts
 
 
-def _finished(spark: SparkSession, data_dir: str) -> DataFrame:
-    return records.finished_jobs(read_table(spark, data_dir, "torque_log"))
-
-
-def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return records.with_node_request(_finished(spark, data_dir))
+def _log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_texts(spark, data_dir, "torque_log")
 
 
 def _quotes_and_zones(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -24,23 +20,25 @@ def finished_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the end records of the Torque log with the time at which each was written."""
     job = ("line_id", "cluster_name", "source_job_id", "job_status")
     time = ("o_dt", "record_date", "log_year", "log_month", "log_day", "log_hour")
-    return records.with_record_time(_finished(spark, data_dir)).select(*job, *time)
+    finished = records.finished_jobs(read_table(spark, data_dir, "torque_log"), keys=())
+    return records.with_record_time(finished).select(*job, *time)
 
 
 def log_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the key=value text of every end record into rows."""
-    return widening.log_attributes(_finished(spark, data_dir))
+    return widening.log_attributes(_log(spark, data_dir))
 
 
 def node_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read nodes, CPUs per node and the GPU flag from each finished job's request."""
-    return _requests(spark, data_dir).select("line_id", "nodes", "num_cpus", "num_gpus", "gpu_type")
+    requests = records.with_node_request(records.finished_jobs(_log(spark, data_dir), keys=()))
+    return requests.select("line_id", "nodes", "num_cpus", "num_gpus", "gpu_type")
 
 
 def resource_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the seconds, hours and gigabytes that each finished job used."""
     return (
-        _finished(spark, data_dir)
+        records.finished_jobs(_log(spark, data_dir), records.USAGE_KEYS)
         .transform(records.with_durations)
         .transform(records.with_memory_gb)
         .transform(records.with_hours)
@@ -50,17 +48,17 @@ def resource_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attribute_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how often, where and since when each attribute key occurs, to reveal schema drift."""
-    return widening.attribute_keys(_requests(spark, data_dir))
+    return widening.attribute_keys(_log(spark, data_dir))
 
 
 def widen_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every attribute key of the end records a text column of its own."""
-    return widening.widen_attributes(_requests(spark, data_dir))
+    return widening.widen_attributes(_log(spark, data_dir))
 
 
 def flatten_price_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the product documents into typed instance sizes and on-demand prices."""
-    return products.flatten_products(read_table(spark, data_dir, "price_list")).select(
+    return products.flatten_products(read_texts(spark, data_dir, "price_list")).select(
         "entry_id",
         "instancetype",
         product_attribute("location").alias("location_name"),

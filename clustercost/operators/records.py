@@ -4,11 +4,13 @@ The ``with_`` steps add columns and chain with ``DataFrame.transform``. They shu
 every row, and work on streams.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clustercost.functions import attributes, usage
-from clustercost.functions.attributes import attribute, token_value
+from clustercost.functions.attributes import NODE_REQUEST, attribute, token_value
 from clustercost.functions.numbers import parse_integer
 from clustercost.functions.times import record_seconds, utc_date, utc_hour
 from clustercost.operators.repeats import digest
@@ -37,6 +39,10 @@ INTEGER_FIELDS = {
 CLOCK_FIELDS = {"walltime_secs": "resources_used_walltime", "cpu_time": "resources_used_cput"}
 MEMORY_FIELD = "resources_used_mem"
 
+TYPED_KEYS = (*TEXT_FIELDS.values(), *(key for key, _ in INTEGER_FIELDS.values()))
+USAGE_KEYS = (*CLOCK_FIELDS.values(), MEMORY_FIELD)
+JOB_KEYS = (*TYPED_KEYS, *USAGE_KEYS)
+
 # Lines that agree in these columns of ``with_digest`` are copies of one record.
 RECORD_IDENTITY = ("cluster_name", "col0", "col2", "col3_digest")
 
@@ -51,16 +57,22 @@ def with_digest(raw: DataFrame) -> DataFrame:
     return raw.withColumn("col3_digest", digest("col3"))
 
 
-def finished_jobs(raw: DataFrame) -> DataFrame:
-    """The end records, with ``job_status`` and ``source_job_id`` and their attributes split."""
+def finished_jobs(raw: DataFrame, keys: Sequence[str] = JOB_KEYS) -> DataFrame:
+    """The end records, with ``job_status``, ``source_job_id`` and these of their attributes."""
     named = {"job_status": F.col("col1"), "source_job_id": F.col("col2")}
-    return with_attributes(end_records(raw).withColumns(named))
+    return with_attributes(end_records(raw).withColumns(named), keys)
 
 
-def with_attributes(raw: DataFrame) -> DataFrame:
-    """Split ``col3`` into the columns that ``functions.attributes`` looks values up in."""
-    tokens = raw.withColumn(attributes.TOKENS, attributes.split_tokens(F.col("col3")))
-    return tokens.withColumn(attributes.KEYS, attributes.token_keys(F.col(attributes.TOKENS)))
+def with_attributes(raw: DataFrame, keys: Sequence[str] = JOB_KEYS) -> DataFrame:
+    """Read the node request and these normalized keys from ``col3``, for ``attribute`` to find."""
+    keys = list(dict.fromkeys(keys))
+    request = F.expr("IF(_found[0] = '', NULL, _found[0])").alias(NODE_REQUEST)
+    values = (
+        F.expr(f"IF(_found[{place}] = '', NULL, substr(_found[{place}], 2))").alias(key)
+        for place, key in enumerate(keys, 1)
+    )
+    scanned = raw.withColumn("_found", attributes.scan_attributes(F.col("col3"), keys))
+    return scanned.withColumn(attributes.ATTRIBUTES, F.struct(request, *values)).drop("_found")
 
 
 def with_record_time(raw: DataFrame) -> DataFrame:
@@ -94,7 +106,7 @@ def with_node_request(records: DataFrame) -> DataFrame:
         "gpu_type": F.get("_segments", 2),
     }
     return (
-        records.withColumn("_segments", F.split(attributes.last_token(attributes.NODE_REQUEST), ":"))
+        records.withColumn("_segments", F.split(attribute(NODE_REQUEST), ":"))
         .withColumns(request)
         .withColumn("num_cpus", parse_integer(F.col("cpus"), "int"))
         .drop("_segments")

@@ -1,16 +1,16 @@
-"""Discover which attributes a log holds, and turn them into rows or columns.
-
-All functions take the output of ``records.finished_jobs`` after ``records.with_node_request``.
-"""
+"""Discover which attributes the end records of a log hold, and turn them into rows or columns."""
 
 from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clustercost.functions.attributes import KEYS, NODE_REQUEST, attribute, attribute_map
+from clustercost.functions import attributes
+from clustercost.functions.attributes import NODE_REQUEST, attribute, token_key, token_value
+from clustercost.operators import records
 
-# The keys that stand for a node request, and the column that holds the value of each.
+# The keys that stand for a node request, and the column of ``with_node_request`` behind each.
 REQUEST_KEYS = {
     "resource_list_nodes": "nodes",
     "resource_list_cpu": "cpus",
@@ -18,33 +18,48 @@ REQUEST_KEYS = {
     "resource_list_gpu_type": "gpu_type",
 }
 
-# Free text with a '=' in it makes up keys without end. Rarer keys than these go into one map.
+# Free text with a '=' in it makes up keys without end. The rarer ones share one last column.
 MAX_ATTRIBUTE_COLUMNS = 1000
 OTHER_ATTRIBUTES = "other_attributes"
 
 
-def log_attributes(records: DataFrame) -> DataFrame:
-    """One row per line and attribute, leaving out the node request."""
-    return records.select("line_id", F.explode(attribute_map()).alias("attr_key", "attr_value"))
+def log_attributes(raw: DataFrame) -> DataFrame:
+    """One row per end record and attribute, leaving out the node request."""
+    key, place = F.col("attr_key"), F.col("place")
+    return (
+        records.end_records(raw)
+        .select("line_id", attributes.split_tokens(F.col("col3")).alias("tokens"))
+        .withColumn("keys", F.transform("tokens", token_key))
+        .select("*", F.posexplode_outer("keys").alias("place", "attr_key"))
+        .where((key != NODE_REQUEST) & (F.array_position("keys", key) == place + 1))
+        .select("line_id", key, token_value(F.get("tokens", place)).alias("attr_value"))
+    )
 
 
-def attribute_keys(records: DataFrame) -> DataFrame:
-    """Every key with how many records and clusters have it, and the first and last day it came.
+def attribute_keys(raw: DataFrame) -> DataFrame:
+    """Every key with how many end records and clusters have it, and its first and last day.
 
-    Most records list the same keys in the same order, so they are counted per layout first.
+    Most records list the same keys in the same order, so only distinct layouts are taken apart.
     """
-    layouts = records.groupBy("cluster_name", KEYS, "num_gpus").agg(
-        F.count("*").alias("records"),
-        F.min("log_date").alias("first_date"),
-        F.max("log_date").alias("last_date"),
-    )
-    # Only a GPU request has the last of the request keys, and a record without a request has none.
-    from_request = F.zeroifnull(F.col("num_gpus") + (len(REQUEST_KEYS) - 1))
-    keys = F.array_union(
-        F.array_remove(KEYS, NODE_REQUEST), F.slice(F.lit(list(REQUEST_KEYS)), 1, from_request)
-    )
+
+    def keys_of(token: Column) -> Column:
+        *always, gpu_only = REQUEST_KEYS
+        return (
+            F.when(token_key(token) != NODE_REQUEST, F.array(token_key(token)))
+            .when(token.like("%:%:%"), F.lit([*always, gpu_only]))
+            .otherwise(F.lit(always))
+        )
+
+    keys = F.flatten(F.transform(attributes.split_tokens(F.col("layout")), keys_of))
     return (
-        layouts.withColumn("attr_key", F.explode(keys))
+        records.end_records(raw)
+        .groupBy("cluster_name", attributes.key_layout(F.col("col3")).alias("layout"))
+        .agg(
+            F.count("*").alias("records"),
+            F.min("log_date").alias("first_date"),
+            F.max("log_date").alias("last_date"),
+        )
+        .withColumn("attr_key", F.explode(F.array_distinct(keys)))
         .groupBy("attr_key")
         .agg(
             F.sum("records").alias("records"),
@@ -55,35 +70,49 @@ def attribute_keys(records: DataFrame) -> DataFrame:
     )
 
 
-def attribute_columns(
-    records: DataFrame,
-    keys: Sequence[str] | None = None,
-    skip: Collection[str] = (),
-    taken: Collection[str] = (),
-) -> list[Column]:
-    """One text column per key, in alphabetical order and null where a record lacks the key.
+@dataclass(frozen=True)
+class ExtraAttributes:
+    """The ``keys`` that get a column each, and whether the log has more that aren't ``skipped``."""
 
-    Without ``keys``, a pass over the records finds all that aren't in ``skip``. A key that is
-    empty or whose name is ``taken`` gets the prefix ``attr_``.
-    """
-    overflows = False
-    if keys is None:
-        found = attribute_keys(records).where(~F.col("attr_key").isin(*skip))
-        commonest = found.orderBy(F.desc("records"), "attr_key").select("attr_key")
-        keys = [row.attr_key for row in commonest.take(MAX_ATTRIBUTE_COLUMNS + 1)]
-        overflows, keys = len(keys) > MAX_ATTRIBUTE_COLUMNS, keys[:MAX_ATTRIBUTE_COLUMNS]
-    names = _column_names(sorted(set(keys)), {"", OTHER_ATTRIBUTES, *taken})
-    columns = [_value(key).alias(name) for key, name in names.items()]
-    if overflows:
-        others = F.map_filter(attribute_map(), lambda key, _: ~key.isin(*keys, *skip))
-        columns.append(others.alias(OTHER_ATTRIBUTES))
-    return columns
-
-
-def widen_attributes(records: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
-    """Each record's origin followed by its attributes as ``attribute_columns``."""
+    keys: Sequence[str]
+    skipped: Collection[str] = ()
+    overflows: bool = False
+
+    def columns(self, taken: Collection[str] = ()) -> list[Column]:
+        """The text columns, for records read with these keys and ``with_node_request``.
+
+        A key that is empty or whose name is ``taken`` gets the prefix ``attr_``.
+        """
+        names = _column_names(self.keys, {"", OTHER_ATTRIBUTES, *taken})
+        columns = [_value(key).alias(name) for key, name in names.items()]
+        return [*columns, self._other_tokens()] if self.overflows else columns
+
+    def _other_tokens(self) -> Column:
+        placed = (NODE_REQUEST, *self.keys, *self.skipped)
+        tokens = F.reverse(attributes.split_tokens(F.col("col3")))
+        others = F.filter(tokens, lambda token: ~token_key(token).isin(*placed))
+        return F.array_join(others, " ").alias(OTHER_ATTRIBUTES)
+
+
+def extra_attributes(
+    raw: DataFrame, keys: Sequence[str] | None = None, skip: Collection[str] = ()
+) -> ExtraAttributes:
+    """The given keys or, after one pass over the log, all of its keys that aren't in ``skip``."""
+    if keys is not None:
+        return ExtraAttributes(sorted(set(map(attributes.normalized_key, keys))))
+    found = attribute_keys(raw).where(~F.col("attr_key").isin(*skip))
+    commonest = found.orderBy(F.desc("records"), "attr_key").select("attr_key")
+    keys = [row.attr_key for row in commonest.take(MAX_ATTRIBUTE_COLUMNS + 1)]
+    overflows = len(keys) > MAX_ATTRIBUTE_COLUMNS
+    return ExtraAttributes(sorted(keys[:MAX_ATTRIBUTE_COLUMNS]), skip, overflows)
+
+
+def widen_attributes(raw: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+    """Each end record's origin and a text column per key, null where the record lacks it."""
     origin = ("line_id", "cluster_name", "log_date", "source_job_id")
-    return records.select(*origin, *attribute_columns(records, keys, taken=origin))
+    extras = extra_attributes(raw, keys)
+    parsed = records.with_node_request(records.finished_jobs(raw, extras.keys))
+    return parsed.select(*origin, *extras.columns(taken=origin))
 
 
 def _value(key: str) -> Column:

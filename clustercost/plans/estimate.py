@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clustercost.defaults import HOME_REGION
@@ -12,6 +12,7 @@ from clustercost.plans.results import JobResult, count_rows, finish
 from clustercost.plans.schedulers import scheduler_named
 from clustercost.sources.jobs import read_jobs, write_estimate
 from clustercost.sources.prices import read_price_sheet
+from clustercost.sources.scans import spread_scan
 
 
 def run_estimate(
@@ -46,15 +47,15 @@ def run_estimate_of_logs(
     """
     if not log_paths:
         raise ValueError("name at least one scheduler's log")
-    sites = [(scheduler_named(name), path) for name, path in log_paths.items()]
-    jobs = combine_by_name(
-        *(
-            site.normalize(site.read(spark, path), ()).withColumn("scheduler", F.lit(site.name))
-            for site, path in sites
-        )
-    )
+    jobs = combine_by_name(*(_site_jobs(spark, name, path) for name, path in log_paths.items()))
     offers = read_price_sheet(spark, sheet_path, region)
     priced = estimate_costs(jobs, offers, keep_unmatched=True, require_spot=require_spot)
     estimate = write_estimate(priced, output)
     unmatched = estimate.where(F.isnull("instancetype"))
     return finish("estimate", estimate, **count_rows(jobs=estimate, unmatched_jobs=unmatched))
+
+
+def _site_jobs(spark: SparkSession, scheduler: str, path: str) -> DataFrame:
+    site = scheduler_named(scheduler)
+    jobs = site.normalize(spread_scan(site.read(spark, path), path), extra_keys=())
+    return jobs.withColumn("scheduler", F.lit(site.name))

@@ -8,6 +8,7 @@ from clustercost.operators.normalize import normalize_sge_long_names
 from clustercost.plans.results import JobResult, finish
 from clustercost.plans.schedulers import scheduler_named
 from clustercost.sources.jobs import write_jobs
+from clustercost.sources.scans import spread_scan
 
 
 def run_normalize(
@@ -28,7 +29,7 @@ def run_normalize(
         raise ValueError("only SGE logs have a long-named layout")
     normalize = normalize_sge_long_names if long_names else chosen.normalize
     raw = chosen.read(spark, log_path)
-    jobs = normalize(raw, extra_keys)
+    jobs = normalize(spread_scan(raw, log_path), extra_keys)
     write_jobs(jobs, output)
     return finish(
         f"normalize {chosen.name}",

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clustercost.quality import jobs, logs, products
 from clustercost.sources import schemas
 from clustercost.sources.scratch import scratch_path
-from clustercost.sources.tables import read_table
+from clustercost.sources.tables import read_table, read_texts
 
 
 def quarantine_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,5 +27,5 @@ def validate_job_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain why product documents don't become offers."""
-    price_list = read_table(spark, data_dir, "price_list")
+    price_list = read_texts(spark, data_dir, "price_list")
     return products.rejected_products(price_list, read_table(spark, data_dir, "cloud_regions"))

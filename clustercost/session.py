@@ -1,8 +1,9 @@
-"""Session helpers. No job depends on session settings such as the time zone or ANSI mode."""
+"""Session helpers. No result depends on session settings such as the time zone or ANSI mode."""
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -10,8 +11,16 @@ from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_ACTIONS = 8
 
+# Parsing and pricing a whole record generates one long Java method. HotSpot compiles none above
+# 8000 bytes, so Spark is asked to split such stages, which makes them several times faster.
+WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
-def build_session(app_name: str = "clustercost", master: str | None = None) -> SparkSession:
+
+def build_session(
+    app_name: str = "clustercost",
+    master: str | None = None,
+    settings: Mapping[str, str] | None = None,
+) -> SparkSession:
     """Start or join a session. On a cluster, leave ``master`` and sizing to ``spark-submit``."""
     builder = (
         SparkSession.builder.appName(app_name)
@@ -20,6 +29,7 @@ def build_session(app_name: str = "clustercost", master: str | None = None) -> S
         .config("spark.sql.session.timeZone", "UTC")
         # Recording a Python call site for every column expression dominates planning time.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map={**WIDE_ROW_SETTINGS, **(settings or {})})
     )
     spark = (builder.master(master) if master else builder).getOrCreate()
     if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
@@ -27,6 +37,19 @@ def build_session(app_name: str = "clustercost", master: str | None = None) -> S
     return spark
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in, for the length of a block, those of the settings that the session leaves unset."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run on this machine, so that its disk is shared by all of them."""
     return spark.sparkContext.master.startswith("local")

@@ -2,9 +2,13 @@
 
 import re
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
+# How the names of files that hold no data start.
+_HIDDEN = ("_", ".")
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -40,11 +44,25 @@ def holds_parquet(spark: SparkSession, path: str) -> bool:
     entries = file_system.listStatusIterator(location)
     while entries.hasNext():
         entry = entries.next().getPath()
-        if not entry.getName().startswith(("_", ".")):
+        if not entry.getName().startswith(_HIDDEN):
             return holds_parquet(spark, entry.toString())
     return False
 
 
+def file_sizes(spark: SparkSession, path: str) -> Iterator[int]:
+    """The bytes of each data file at or below ``path``, listed only as far as they are consumed."""
+    file_system, location = _locate(spark, path)
+    entries = file_system.listStatusIterator(location) if file_system.exists(location) else None
+    while entries and entries.hasNext():
+        entry = entries.next()
+        if entry.getPath().getName().startswith(_HIDDEN):
+            continue
+        if entry.isDirectory():
+            yield from file_sizes(spark, entry.getPath().toString())
+        else:
+            yield entry.getLen()
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it is already there."""
     file_system, location = _locate(spark, path)

@@ -3,12 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clustercost.session import WIDE_ROW_SETTINGS, default_settings
 from clustercost.sources import schemas
 from clustercost.sources.editions import current_path
 from clustercost.sources.schemas import quoted
 
 Day = tuple[int, int, int]
 
+# Opening a file for each day takes longer than filling it, so small loads stay on many tasks too.
+MANY_FILES_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+
 
 def write_jobs(jobs: DataFrame, path: str, append: bool = False) -> None:
     """Write jobs as Parquet by year, month and day. Jobs without a date get a null partition.
@@ -16,7 +20,8 @@ def write_jobs(jobs: DataFrame, path: str, append: bool = False) -> None:
     Rebalancing gives a quiet day one file and splits a busy day over many tasks.
     """
     writer = jobs.hint("rebalance", *schemas.DATE_PARTITIONS).write
-    writer.partitionBy(*schemas.DATE_PARTITIONS).parquet(path, "append" if append else "error")
+    with default_settings(jobs.sparkSession, WIDE_ROW_SETTINGS | MANY_FILES_SETTINGS):
+        writer.partitionBy(*schemas.DATE_PARTITIONS).parquet(path, "append" if append else "error")
 
 
 def read_jobs(spark: SparkSession, path: str, where: Column | str | None = None) -> DataFrame:
@@ -60,5 +65,6 @@ def write_estimate(estimate: DataFrame, path: str) -> DataFrame:
     It has the columns of ``schemas.ESTIMATE``, followed by any extra ones of the jobs.
     """
     declared = conform(estimate, schemas.ESTIMATE)
-    declared.write.parquet(path)
+    with default_settings(estimate.sparkSession, WIDE_ROW_SETTINGS):
+        declared.write.parquet(path)
     return estimate.sparkSession.read.schema(declared.schema).parquet(path)

@@ -13,6 +13,7 @@ from clustercost.operators.joins import combine_by_name
 from clustercost.session import run_together
 from clustercost.sources import files, schemas
 from clustercost.sources.editions import current_path, new_edition, published_datasets
+from clustercost.sources.scans import spread_scan
 from clustercost.sources.tables import table_path
 
 # Field names of an exported spot price history, by the column that they fill.
@@ -28,10 +29,11 @@ QUOTE_FIELDS = {
 def read_price_list(spark: SparkSession, path: str) -> DataFrame:
     """Scan product documents from a Parquet table or from files with one document per line."""
     if files.holds_parquet(spark, path):
-        return spark.read.schema(schemas.ddl(schemas.PRICE_LIST)).parquet(path)
-    return spark.read.text(path).select(
-        F.monotonically_increasing_id().alias("entry_id"), F.col("value").alias("product_json")
-    )
+        documents = spark.read.schema(schemas.ddl(schemas.PRICE_LIST)).parquet(path)
+    else:
+        lines = spark.read.text(path).select(F.monotonically_increasing_id(), "value")
+        documents = lines.toDF(*schemas.PRICE_LIST)
+    return spread_scan(documents, path)
 
 
 def read_spot_history(spark: SparkSession, path: str) -> DataFrame:

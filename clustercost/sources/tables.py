@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from clustercost.defaults import HOME_REGION
 from clustercost.sources import schemas
+from clustercost.sources.scans import spread_scan
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -17,6 +18,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.ddl(schemas.TABLES[name])).parquet(table_path(data_dir, name))
 
 
+def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Scan a table whose texts are about to be parsed, on all cores even if it is a single file."""
+    return spread_scan(read_table(spark, data_dir, name), table_path(data_dir, name))
+
+
 def home_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored offers of the home region."""
     return read_table(spark, data_dir, "offers").where(F.col("region_code") == HOME_REGION)

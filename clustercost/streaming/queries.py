@@ -5,13 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from clustercost.sources import schemas
-from clustercost.sources.tables import home_offers, read_table
+from clustercost.sources.tables import home_offers, read_table, read_texts
 from clustercost.streaming import jobs, logs, quotes
 from clustercost.streaming.replay import deliveries, replay
 
 
 def _day_files(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return deliveries(read_table(spark, data_dir, "torque_log"), "log_date")
+    return deliveries(read_texts(spark, data_dir, "torque_log"), "log_date")
 
 
 def _job_files(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

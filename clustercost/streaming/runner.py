@@ -1,15 +1,14 @@
 """Run a stream into a stored table."""
 
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from clustercost.session import is_local
+from clustercost.session import WIDE_ROW_SETTINGS, default_settings, is_local
 from clustercost.sources import files
 from clustercost.sources.keyed_table import KeyedTable
 
@@ -70,26 +69,14 @@ def drop_repeats(lines: DataFrame, identity: Sequence[str]) -> DataFrame:
 
 
 def _run(spark: SparkSession, writer: DataStreamWriter, folders: StreamFolders) -> None:
-    with _state_settings(spark):
-        query = writer.option("checkpointLocation", folders.checkpoint).trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Fill in unset settings while a query starts and takes its own copy of them."""
-    wanted = dict(_STATE_SETTINGS)
+    settings = WIDE_ROW_SETTINGS | _STATE_SETTINGS
     if is_local(spark):
         # Stateful shuffles are never coalesced, and every partition is a store of its own.
-        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = {name: value for name, value in wanted.items() if spark.conf.get(name, None) is None}
-    for name, value in unset.items():
-        spark.conf.set(name, value)
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    # A query takes its own copy of the settings as it starts.
+    with default_settings(spark, settings):
+        query = writer.trigger(availableNow=True).start(checkpointLocation=folders.checkpoint)
     try:
-        yield
+        query.awaitTermination()
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        query.stop()

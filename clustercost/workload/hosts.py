@@ -16,7 +16,7 @@ _HOST_ENTRY = r"[^/]+/[0-9]{1,9}(?:-[0-9]{1,9})?"
 def host_runs(raw: DataFrame) -> DataFrame:
     """Each distinct end record that has run times, with the ``entries`` of its host list."""
     parsed = with_evaluated(
-        records.with_digest(records.finished_jobs(raw)),
+        records.with_digest(records.finished_jobs(raw, ["start", "end", "exec_host"])),
         start_time=parse_integer(attribute("start")),
         end_time=parse_integer(attribute("end")),
         exec_host=attribute("exec_host"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clustercost.sources.scratch import scratch_path
-from clustercost.sources.tables import read_table
+from clustercost.sources.tables import read_table, read_texts
 from clustercost.workload import hosts, queues, sequences, sharing, sizes, structure, summaries
 
 
@@ -12,7 +12,7 @@ def _jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "torque_log")
+    return read_texts(spark, data_dir, "torque_log")
 
 
 def job_size_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def array_job_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def job_lifecycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assemble each job's queue, start and end records into one timeline."""
-    return structure.job_lifecycles(_log(spark, data_dir))
+    return structure.job_lifecycles(read_table(spark, data_dir, "torque_log"))
 
 
 def slurm_step_summary(spark: SparkSession, data_dir: str) -> DataFrame:

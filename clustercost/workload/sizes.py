@@ -83,11 +83,11 @@ def runtime_outliers(jobs: DataFrame, min_jobs: int = 10, max_score: float = 5)
 
 def walltime_request_accuracy(raw: DataFrame) -> DataFrame:
     """Per queue, the finished jobs by the tenths of their time limit that they used, up to 10."""
+    clocks = {"requested": "resource_list_walltime", "used": "resources_used_walltime"}
     timed = with_evaluated(
-        finished_jobs(raw),
+        finished_jobs(raw, ["queue", *clocks.values()]),
         queue=attribute("queue"),
-        requested=strict_clock_seconds(attribute("resource_list_walltime")),
-        used=strict_clock_seconds(attribute("resources_used_walltime")),
+        **{name: strict_clock_seconds(attribute(key)) for name, key in clocks.items()},
     )
     tenths = F.least(floor_div(F.col("used") * 10, F.col("requested")), F.lit(10))
     return (

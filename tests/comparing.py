@@ -17,8 +17,8 @@ def run_sql(sql: str, data_dir: str) -> pyarrow.Table:
     """Run a statement in DuckDB over the tables of a data folder."""
     with duckdb.connect() as connection:
         for name in schemas.TABLES:
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{table_path(data_dir, name)}')")
-        return connection.execute(sql).to_arrow_table()
+            connection.read_parquet(table_path(data_dir, name)).create_view(name)
+        return connection.sql(sql).to_arrow_table()
 
 
 def rows_of(table: pyarrow.Table | DataFrame) -> list[tuple]:
@@ -39,6 +39,7 @@ def assert_same_rows(actual: pyarrow.Table | DataFrame, expected: Iterable[tuple
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     """A result has the columns and rows that a statement gives over the same tables."""
     expected = run_sql(sql, data_dir)
+    assert expected.num_rows > 0, "an empty result would prove nothing"
     assert actual.columns == expected.column_names, (actual.columns, expected.column_names)
     assert_same_rows(actual, rows_of(expected))
 
