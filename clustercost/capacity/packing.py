@@ -1,72 +1,100 @@
-"""Let single-node jobs use the capacity that other jobs of their cluster leave idle.
+"""Let single-node jobs that overlap in time share instances.
 
-The estimate gives every job instances of its own, which are rarely full. Here the jobs that start
-on one day form pools of a bounded size, and within each pool a job moves onto a running instance
-whenever it fits there and that is cheaper. No job is delayed or moved once it has started, and no
-instance is ever overfull, so the saving can really be had. Jobs of different pools don't share,
-which makes it a cautious figure.
+The estimate gives every job instances of its own, which are rarely full and not always of the type
+with the cheapest CPUs. Here the jobs that start on one day in one cluster are dealt into pools of
+a bounded size, and each pool is packed greedily. No job is delayed or moved and no instance is
+ever overfull, so the saving can really be had. It is a cautious figure, not the best possible one.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clustercost.capacity.placement import place_jobs
+from clustercost.capacity.placement import place_pools
 from clustercost.functions.instances import is_gpu_type
-from clustercost.functions.numbers import ceil_div, ratio
+from clustercost.functions.numbers import ceil_div, floor_div, ratio
 from clustercost.functions.times import DAY, HOUR
 from clustercost.functions.usage import has_run_times
-from clustercost.session import shipped_by_value
-from clustercost.sources.scratch import materialize
+from clustercost.operators.joins import join_lookup
+from clustercost.operators.matching import cheapest_fit, quoted_offers
+from clustercost.session import shipped_by_value, shuffle_partitions
 
-JOBS_PER_POOL = 2000
+JOBS_PER_POOL = 500
+MAX_MENU_OFFERS = 10_000
 
+_TERMS = ("instancetype", "vcpu", "memory", "has_gpus", "spotprice")
 _PLACEMENT = (
-    "id bigint, cluster_name string, node_ct int, solo_cost double, "
-    "instance_id bigint, instancetype string, packed_cost double"
+    "id bigint, cluster_name string, solo_type string, solo_cost double, "
+    "instance_id bigint, instancetype string, cost_share double"
 )
 
 
-def pack_jobs_on_instances(matched: DataFrame, jobs_per_pool: int = JOBS_PER_POOL) -> DataFrame:
-    """Place each matched run on an instance, named by the ``id`` of the job that started it.
+def pack_jobs_on_instances(
+    jobs: DataFrame, offers: DataFrame, jobs_per_pool: int = JOBS_PER_POOL
+) -> DataFrame:
+    """Place every job of the estimate on an instance, named by the ``id`` of its first job.
 
-    Instances are billed by the second. ``solo_cost`` is what the job's own would cost, and
-    ``packed_cost`` what it adds to the bill where it is placed. Multi-node jobs keep their own.
+    Instances are billed by the second. ``solo_cost`` is the bill for the job's own, of type
+    ``solo_type``. Jobs that share an instance split its bill in that proportion, as
+    ``packed_cost``. Multi-node jobs and jobs without run times keep their own instances.
     """
-    hours = (F.col("end_time") - F.col("start_time")) / HOUR
-    runs = matched.where(has_run_times() & (F.col("node_ct") > 0)).select(
-        *("id", "cluster_name", "start_time", "end_time", "node_ct", "num_cpus", "mem_gb"),
-        *("num_gpus", "instancetype", "vcpu", "memory", "spotprice"),
-        is_gpu_type(F.col("instancetype")).alias("has_gpus"),
-        (F.col("spotprice") * F.col("node_ct") * hours).alias("solo_cost"),
-        F.floor(F.col("start_time") / DAY).alias("day"),
+    offers = offers.withColumn("has_gpus", is_gpu_type(F.col("instancetype")))
+    hours = F.when(has_run_times(), (F.col("end_time") - F.col("start_time")) / HOUR)
+    solo_cost = F.col("spotprice") * F.col("node_ct") * F.coalesce(hours, "walltime_hrs")
+    matched = cheapest_fit(jobs, offers).select(
+        *("id", "cluster_name", "start_time", "end_time"),
+        *("node_ct", "num_cpus", "mem_gb", "num_gpus", *_TERMS),
+        solo_cost.alias("solo_cost"),
     )
-    shareable = F.expr("node_ct = 1 AND num_cpus > 0 AND mem_gb >= 0")
-    day = ["cluster_name", "day"]
-    pools = runs.where(shareable).groupBy(*day).agg(ceil_div(F.count("*"), jobs_per_pool).alias("pools"))
-    placed = (
-        runs.where(shareable)
-        .join(materialize(pools, "pools"), day)
-        .groupBy(*day, F.pmod(F.xxhash64("id"), F.col("pools")))
-        .applyInPandas(shipped_by_value(place_jobs), _PLACEMENT)
+    is_small = F.expr("node_ct = 1 AND num_cpus > 0 AND mem_gb >= 0 AND spotprice > 0")
+    shareable = (has_run_times() & is_small).eqNullSafe(True)
+    placed = _place(matched.where(shareable), _menu(offers), jobs_per_pool)
+    alone = matched.where(~shareable).withColumns(
+        {"solo_type": F.col("instancetype"), "instance_id": F.col("id"), "cost_share": F.lit(1.0)}
     )
-    alone = runs.where(~shareable).withColumns(
-        {"instance_id": F.col("id"), "packed_cost": F.col("solo_cost")}
+    packed_cost = F.col("solo_cost") * F.col("cost_share")
+    return placed.unionByName(alone.select(*placed.columns)).select(
+        *("id", "cluster_name", "node_ct", "solo_type", "solo_cost", "instance_id", "instancetype"),
+        packed_cost.alias("packed_cost"),
+        (F.col("solo_cost") - packed_cost).alias("saving"),
     )
-    everything = placed.unionByName(alone.select(*placed.columns))
-    return everything.select(
-        *("id", "cluster_name", "instance_id", "instancetype", "node_ct", "solo_cost", "packed_cost"),
-        (F.col("solo_cost") - F.col("packed_cost")).alias("saving"),
+
+
+def _menu(offers: DataFrame) -> list[dict]:
+    """The types that a shared instance may grow into, cheapest first. Every task gets a copy.
+
+    If the catalog is too long for that, instances keep the type of their first job.
+    """
+    quoted = quoted_offers(offers).select(*_TERMS).dropna()
+    menu = quoted.orderBy("spotprice", *_TERMS).take(MAX_MENU_OFFERS + 1)
+    return [offer.asDict() for offer in menu] if len(menu) <= MAX_MENU_OFFERS else []
+
+
+def _place(runs: DataFrame, menu: list[dict], jobs_per_pool: int) -> DataFrame:
+    day = ["cluster_name", "day"]
+    dated = runs.withColumn("day", floor_div(F.col("start_time"), DAY))
+    pools = dated.groupBy(*day).agg(ceil_div(F.count("*"), jobs_per_pool).alias("pools"))
+    return (
+        join_lookup(dated, pools, day)
+        .withColumn("pool", F.pmod(F.xxhash64("id"), F.col("pools")))
+        .drop("pools", "node_ct")
+        # Pools are small in bytes but slow to pack, so Spark must not merge their partitions.
+        .repartition(shuffle_partitions(runs.sparkSession), *day, "pool")
+        .sortWithinPartitions(*day, "pool", "start_time", "id")
+        .mapInArrow(partial(shipped_by_value(place_pools), menu), _PLACEMENT)
+        .withColumn("node_ct", F.lit(1))
     )
 
 
 def packing_savings(placements: DataFrame) -> DataFrame:
     """Total ``pack_jobs_on_instances`` by cluster: instances and cost before and after."""
-    own = F.col("instance_id") == F.col("id")
+    is_first = F.col("instance_id") == F.col("id")
     return placements.groupBy("cluster_name").agg(
         F.count("*").alias("jobs"),
-        F.count_if(~own).alias("guest_jobs"),
+        F.count_if(~is_first).alias("guest_jobs"),
         F.sum("node_ct").alias("solo_instances"),
-        F.sum(F.when(own, F.col("node_ct"))).alias("packed_instances"),
+        F.sum(F.when(is_first, F.col("node_ct"))).alias("packed_instances"),
         *(F.sum(name).alias(name) for name in ("solo_cost", "packed_cost", "saving")),
         ratio(F.sum("saving"), F.sum("solo_cost")).alias("saving_share"),
     )

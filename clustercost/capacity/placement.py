@@ -1,41 +1,102 @@
-"""The step of packing that is sequential by nature. It runs inside a task, on one pool of jobs."""
+"""The step of packing that is sequential by nature. It runs inside tasks, a pool at a time."""
 
-import numpy as np
-import pandas as pd
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, field
+from functools import cache
+from itertools import groupby, islice
+from operator import itemgetter
 
-_HOUR = 3600
+from pyarrow import RecordBatch
 
+_ROWS_PER_BATCH = 10_000
 
-def place_jobs(pool: pd.DataFrame) -> pd.DataFrame:
-    """Give each job, in order of start, the running instance that it prolongs most cheaply.
+# CPUs, gigabytes, and whether GPUs are needed.
+Need = tuple[int, int, bool]
 
-    A job starts its own instance if none has room for it or none would be cheaper.
+
+@dataclass
+class _Instance:
+    """An instance that runs from its first job's start until its last job's end."""
+
+    offer: dict
+    start: int
+    end: int
+    peak: Need = (0, 0, False)
+    jobs: list[dict] = field(default_factory=list)
+
+    def peak_with(self, job: dict) -> Need:
+        cpus, gigabytes = job["num_cpus"], job["mem_gb"]
+        for other in self.jobs:
+            if other["end_time"] > job["start_time"]:
+                cpus += other["num_cpus"]
+                gigabytes += other["mem_gb"]
+        return tuple(map(max, self.peak, (cpus, gigabytes, job["num_gpus"] > 0)))
+
+    def bill(self) -> float:
+        return self.offer["spotprice"] * (self.end - self.start)
+
+
+def place_pools(menu: Sequence[dict], batches: Iterable[RecordBatch]) -> Iterator[RecordBatch]:
+    """Pack jobs that come sorted by pool and start, given a ``menu`` of offers by rising price.
+
+    ``cost_share`` is an instance's bill over what its jobs would cost alone.
     """
-    jobs = pool.sort_values(["start_time", "id"])
-    start, end, cpus, gigabytes, vcpu, memory, price, solo_cost = (
-        jobs[name].to_numpy()
-        for name in ("start_time", "end_time", "num_cpus", "mem_gb", "vcpu", "memory", "spotprice", "solo_cost")
-    )
-    needs_gpus, has_gpus = jobs["num_gpus"].to_numpy() > 0, jobs["has_gpus"].to_numpy()
-    host, paid_until, cost = np.arange(len(jobs)), end.copy(), solo_cost.copy()
-    for job in range(1, len(jobs)):
-        running = np.flatnonzero(end[:job] > start[job])
-        if not len(running):
-            continue
-        hosts, tenant_of = np.unique(host[running], return_inverse=True)
-        has_room = (
-            (np.bincount(tenant_of, cpus[running]) + cpus[job] <= vcpu[hosts])
-            & (np.bincount(tenant_of, gigabytes[running]) + gigabytes[job] <= memory[hosts])
-            & (has_gpus[hosts] | ~needs_gpus[job])
-        )
-        overtime = np.maximum(end[job] - paid_until[hosts], 0)
-        extra_cost = np.where(has_room, price[hosts] * overtime / _HOUR, np.inf)
-        best = extra_cost.argmin()
-        if extra_cost[best] < cost[job]:
-            host[job], cost[job] = hosts[best], extra_cost[best]
-            paid_until[hosts[best]] += overtime[best]
-    return jobs[["id", "cluster_name", "node_ct", "solo_cost"]].assign(
-        instance_id=jobs["id"].to_numpy()[host],
-        instancetype=jobs["instancetype"].to_numpy()[host],
-        packed_cost=cost,
-    )
+
+    @cache
+    def cheapest(need: Need) -> dict | None:
+        return next((offer for offer in menu if _holds(offer, *need)), None)
+
+    jobs = (job for batch in batches for job in batch.to_pylist())
+    pools = groupby(jobs, itemgetter("cluster_name", "day", "pool"))
+    rows = (row for _, pool in pools for host in _pack(pool, cheapest) for row in _placements(host))
+    while chunk := list(islice(rows, _ROWS_PER_BATCH)):
+        yield RecordBatch.from_pylist(chunk)
+
+
+def _pack(pool: Iterable[dict], cheapest: Callable[[Need], dict | None]) -> list[_Instance]:
+    """Put each job where it adds least to the bill.
+
+    That is an instance of its own, or a running one, which may have to be larger from the start.
+    """
+    instances, running = [], []
+    for job in pool:
+        start, end = job["start_time"], job["end_time"]
+        running = [instance for instance in running if instance.end > start]
+        host = _Instance(job, start, end)
+        chosen, least = job, host.bill()
+        for instance in running:
+            # A larger type is no cheaper, so the overtime alone rules out most instances.
+            if least <= 0 or instance.offer["spotprice"] * (end - instance.end) >= least:
+                continue
+            peak = instance.peak_with(job)
+            if offer := instance.offer if _holds(instance.offer, *peak) else cheapest(peak):
+                bill = offer["spotprice"] * (max(instance.end, end) - instance.start)
+                if bill - instance.bill() < least:
+                    host, chosen, least = instance, offer, bill - instance.bill()
+        if not host.jobs:
+            instances.append(host)
+            running.append(host)
+        host.offer, host.peak, host.end = chosen, host.peak_with(job), max(host.end, end)
+        host.jobs.append(job)
+    return instances
+
+
+def _holds(offer: dict, cpus: int, gigabytes: int, needs_gpus: bool) -> bool:
+    has_room = offer["vcpu"] >= cpus and offer["memory"] >= gigabytes
+    return has_room and (offer["has_gpus"] or not needs_gpus)
+
+
+def _placements(host: _Instance) -> list[dict]:
+    alone = sum(job["spotprice"] * (job["end_time"] - job["start_time"]) for job in host.jobs)
+    return [
+        {
+            "id": job["id"],
+            "cluster_name": job["cluster_name"],
+            "solo_type": job["instancetype"],
+            "solo_cost": job["solo_cost"],
+            "instance_id": host.jobs[0]["id"],
+            "instancetype": host.offer["instancetype"],
+            "cost_share": host.bill() / alone,
+        }
+        for job in host.jobs
+    ]

@@ -33,7 +33,7 @@ def reserved_capacity_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_jobs_on_instances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let small jobs that overlap in time share instances, and give the saving of each."""
-    return packing.pack_jobs_on_instances(_matched(spark, data_dir))
+    return packing.pack_jobs_on_instances(*jobs_and_offers(spark, data_dir))
 
 
 def packing_savings(spark: SparkSession, data_dir: str) -> DataFrame:

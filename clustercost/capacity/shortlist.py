@@ -34,19 +34,23 @@ def instance_shortlist(jobs: DataFrame, offers: DataFrame, length: int = 8) -> D
     )
     bids = materialize(bids, "bids")
     picks, covered_jobs, total_cost = [], 0, Decimal(0)
-    while len(picks) < length and (best := _best_addition(bids, [pick["offer_id"] for pick in picks])):
+    for pick_no in range(1, length + 1):
+        best = _best_addition(bids, [pick["offer_id"] for pick in picks])
+        if best is None:
+            break
         covered_jobs += best.more_jobs
         total_cost += best.more_cost
         picks.append(
             {
-                "pick_no": len(picks) + 1,
+                "pick_no": pick_no,
                 "offer_id": best.offer_id,
                 "instancetype": best.instancetype,
                 "covered_jobs": covered_jobs,
                 "total_cost": float(total_cost),
             }
         )
-    return jobs.sparkSession.createDataFrame(pyarrow.Table.from_pylist(picks) if picks else [], _PICKS)
+    rows = pyarrow.Table.from_pylist(picks) if picks else []
+    return jobs.sparkSession.createDataFrame(rows, _PICKS)
 
 
 def _best_addition(bids: DataFrame, listed: list[int]) -> Row | None:

@@ -11,7 +11,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 
 from clustercost import registry
-from clustercost.defaults import HOME_REGION, SPOT_PRODUCT
+from clustercost.defaults import HOME_REGION, HOME_ZONE, SETTING_PREFIX, SPOT_PRODUCT
 from clustercost.maintenance import backfill as late_records
 from clustercost.maintenance import jobs as job_tables
 from clustercost.maintenance import periods
@@ -28,12 +28,8 @@ from clustercost.session import build_session
 from clustercost.sources import catalog, files, schemas
 from clustercost.sources.jobs import conform, read_jobs
 from clustercost.sources.logs import read_slurm_sacct, read_torque_log
-from clustercost.sources.prices import (
-    read_by_name,
-    read_price_sheet,
-    read_price_sources,
-    read_spot_history,
-)
+from clustercost.sources.prices import read_by_name, read_price_sheet, read_spot_history
+from clustercost.sources.tables import read_price_sources
 from clustercost.streaming import jobs as job_streams
 from clustercost.streaming import logs as log_streams
 from clustercost.streaming.quotes import stream_latest_quotes
@@ -52,6 +48,8 @@ PRICED_STREAMS = {
     "budget-alerts": job_streams.stream_budget_alerts,
 }
 
+PlainStream = Literal[tuple(PLAIN_STREAMS)]
+PricedStream = Literal[tuple(PRICED_STREAMS)]
 Outcome = Literal[tuple(outcomes.OUTCOMES)]
 
 COMMANDS: dict[str, Callable[..., DataFrame | None]] = {}
@@ -78,7 +76,9 @@ def workflow(
 ) -> None:
     """Go from a customer's raw logs and a folder of price tables to a queryable estimate."""
     sources = read_price_sources(spark, prices, product)
-    run_workflow(spark, customer, scheduler, logs, region, sources, output, keep_unmatched, require_spot)
+    run_workflow(
+        spark, customer, scheduler, logs, region, sources, output, keep_unmatched, require_spot
+    )
 
 
 @command
@@ -150,7 +150,8 @@ def register(
 ) -> DataFrame:
     """Declare a customer's four folders as SQL tables."""
     folders = catalog.CustomerFolders(home, logs, sheet, jobs, estimate)
-    return catalog.describe_tables(spark, catalog.register_tables(spark, customer, scheduler, folders))
+    database = catalog.register_tables(spark, customer, scheduler, folders)
+    return catalog.describe_tables(spark, database)
 
 
 @command
@@ -175,7 +176,7 @@ def ingest(
 
 @command
 def stream(
-    spark: SparkSession, job: Literal[tuple(PLAIN_STREAMS)], source: str, output: str, checkpoint: str
+    spark: SparkSession, job: PlainStream, source: str, output: str, checkpoint: str
 ) -> DataFrame:
     """Feed newly arrived log or job files to an incremental job."""
     return PLAIN_STREAMS[job](spark, StreamFolders(source, output, checkpoint))
@@ -184,7 +185,7 @@ def stream(
 @command
 def stream_costs(
     spark: SparkSession,
-    job: Literal[tuple(PRICED_STREAMS)],
+    job: PricedStream,
     source: str,
     sheets: str,
     output: str,
@@ -282,11 +283,21 @@ def predict(spark: SparkSession, outcome: Outcome, jobs: str, model: str, output
 
 
 @command
-def query(spark: SparkSession, name: str, data: str, output: str = "") -> DataFrame | None:
+def query(
+    spark: SparkSession,
+    name: str,
+    data: str,
+    output: str = "",
+    region: str = HOME_REGION,
+    zone: str = HOME_ZONE,
+    product: str = SPOT_PRODUCT,
+) -> DataFrame | None:
     """Run a named query over a data folder, and show its result or write it as Parquet."""
     queries = registry.all_queries()
     if name not in queries:
         raise ValueError(f"unknown query {name!r}; the list command names them all")
+    for setting, value in {"region": region, "zone": zone, "product": product}.items():
+        spark.conf.set(SETTING_PREFIX + setting, value)
     result = queries[name](spark, data)
     return result.write.parquet(output) if output else result
 
@@ -307,7 +318,7 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
-    parser = argparse.ArgumentParser("clustercost", description="Price a cluster's jobs in the cloud.")
+    parser = argparse.ArgumentParser("clustercost", description="Price cluster jobs in the cloud.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, function in COMMANDS.items():
         subparser = commands.add_parser(name, help=function.__doc__, description=function.__doc__)

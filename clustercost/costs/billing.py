@@ -135,9 +135,10 @@ def cost_concentration(costed: DataFrame, buckets: int = 100) -> DataFrame:
         return ceil_div(number * jobs, buckets)
 
     members = F.least(through, last_rank(bucket)) - F.greatest(dearer, last_rank(bucket - 1))
+    reached = F.sequence(bucket_after(dearer), bucket_after(through - 1))
     totals = (
         with_positions(histogram(costed, [], "job_cost"), [], "job_cost")
-        .withColumn("bucket", F.explode(F.sequence(bucket_after(dearer), bucket_after(through - 1))))
+        .withColumn("bucket", F.explode(reached))
         .groupBy("bucket")
         .agg(
             F.sum(members).alias("jobs"),
@@ -186,6 +187,7 @@ def prorate_cost_by_day(costed: DataFrame) -> DataFrame:
     """Spread each job's cost evenly over its run, and total it by cluster and UTC day."""
     start, end, day = F.col("start_time"), F.col("end_time"), F.col("day")
     seconds = seconds_on_day(start, end, day)
+    accrued = F.col("job_cost").cast("double") * (seconds / (end - start))
     return (
         costed.where(has_run_times())
         .withColumn("day", F.explode(days_touched(start, end)))
@@ -193,6 +195,6 @@ def prorate_cost_by_day(costed: DataFrame) -> DataFrame:
         .agg(
             _jobs(),
             F.sum(F.col("node_ct") * seconds).alias("node_secs"),
-            F.sum(F.col("job_cost").cast("double") * (seconds / (end - start))).alias("accrued_cost"),
+            F.sum(accrued).alias("accrued_cost"),
         )
     )

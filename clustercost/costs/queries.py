@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clustercost.costs import billing, scenarios, spot_history
-from clustercost.defaults import HOME_ZONE
+from clustercost.defaults import session_market
 from clustercost.operators.matching import costed_jobs
 from clustercost.operators.quotes import zone_ticks
 from clustercost.plans.pricing import region_codes
@@ -15,7 +15,8 @@ def _costed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_home_ticks(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    ticks = zone_ticks(read_table(spark, data_dir, "spot_quotes"), HOME_ZONE)
+    market = session_market(spark)
+    ticks = zone_ticks(read_table(spark, data_dir, "spot_quotes"), market.zone, market.product)
     return *jobs_and_offers(spark, data_dir), ticks
 
 

@@ -9,6 +9,7 @@ from clustercost.functions.money import as_doubles, job_cost, sheet_price
 from clustercost.functions.numbers import ceil_div, extract, ratio, sum_or_zero
 from clustercost.functions.usage import has_wait, wait_secs
 from clustercost.operators.cells import CELL, size_cells
+from clustercost.operators.joins import join_lookup
 from clustercost.operators.matching import (
     cheapest_fit,
     estimate_costs,
@@ -16,7 +17,6 @@ from clustercost.operators.matching import (
     rank_offers,
     with_job_cost,
 )
-from clustercost.sources.scratch import materialize
 
 WAIT_THRESHOLDS_SECS = (600, 3600, 14400, 86400)
 OFFERS_PER_MENU = 1000
@@ -73,7 +73,9 @@ def burst_overflow_cost(
 
 def estimate_with_fallback(jobs: DataFrame, offers: DataFrame) -> DataFrame:
     """Price every job at the lower of an offer's real prices, so that nothing runs for free."""
-    spot, on_demand = (F.when(F.col(name) > 0, F.col(name)) for name in ("spotprice", "ondemandprice"))
+    spot, on_demand = (
+        F.when(F.col(name) > 0, F.col(name)) for name in ("spotprice", "ondemandprice")
+    )
     lower = F.least(spot, on_demand)
     markets = offers.withColumns(
         {"hourly_price": lower, "market": F.when(spot == lower, "spot").otherwise("on_demand")}
@@ -89,7 +91,8 @@ def estimate_by_gpu_count(jobs: DataFrame, offers: DataFrame) -> DataFrame:
     gpu_jobs = jobs.where(F.col("gpu_type").startswith("gpus=")).where(wanted > 0)
     cells = size_cells(gpu_jobs.withColumns({"gpus_wanted": wanted, "num_gpus": F.lit(1)}), offers)
     # Only the cheapest offer, and each one with more GPUs than all cheaper ones, can be chosen.
-    cheaper = Window.partitionBy(CELL).orderBy("offer_rank").rowsBetween(Window.unboundedPreceding, -1)
+    by_rank = Window.partitionBy(CELL).orderBy("offer_rank")
+    cheaper = by_rank.rowsBetween(Window.unboundedPreceding, -1)
     rung = F.struct("offer_rank", "instancetype", "gpu", "spotprice")
     ladders = (
         rank_offers(cells.offers, [CELL])
@@ -149,13 +152,12 @@ def rightsizing_savings(jobs: DataFrame, offers: DataFrame) -> DataFrame:
 def reshape_jobs(jobs: DataFrame, offers: DataFrame) -> DataFrame:
     """The cheapest fleet of one type for each CPU job, if it may spread over any number of them.
 
-    The search runs once per distinct total of cores and memory. Its result is stored, so that
-    Spark knows its size and broadcasts it to the jobs only if it is small.
+    The search runs once per distinct total of cores and memory, not once per job.
     """
     shape = ["num_cores", "mem_gb"]
     flexible = jobs.where("num_gpus = 0 AND num_cores > 0 AND mem_gb IS NOT NULL")
     fleets = _cheapest_fleets(flexible.select(*shape).distinct(), offers)
-    priced = flexible.join(materialize(fleets, "fleets"), shape).select(
+    priced = join_lookup(flexible, fleets, shape).select(
         "id",
         "instancetype",
         "instances",

@@ -15,6 +15,7 @@ from clustercost.functions.numbers import floor_div, ratio, sum_or_zero
 from clustercost.functions.times import HOUR
 from clustercost.functions.usage import has_run_times
 from clustercost.operators.cells import CELL, size_cells
+from clustercost.operators.joins import join_lookup
 from clustercost.operators.matching import cheapest_fit
 from clustercost.operators.running import Running, after, before, up_to
 from clustercost.operators.timeline import along_time, read_at_both_ends
@@ -56,7 +57,7 @@ def best_offer_at_start(jobs: DataFrame, offers: DataFrame, ticks: DataFrame) ->
         .groupBy(CELL, "second")
         .agg(F.min(F.struct("tick.price", "instancetype", "tick.second")).alias("best"))
     )
-    return cells.jobs.join(best, [CELL, "second"]).select(
+    return join_lookup(cells.jobs, best, [CELL, "second"]).select(
         "id",
         "best.instancetype",
         F.col("best.price").cast("double").alias("spotprice"),
@@ -145,8 +146,10 @@ def interruption_exposure(
 
     A cap is a percentage of the matched offer's on-demand price.
     """
-    runs = cheapest_fit(jobs.where(has_run_times()), offers).withColumnRenamed("start_time", "second")
-    terms = offers.select("offer_id", "instancetype", sheet_price("ondemandprice").alias("on_demand"))
+    started = jobs.where(has_run_times()).withColumnRenamed("start_time", "second")
+    runs = cheapest_fit(started, offers)
+    on_demand = sheet_price("ondemandprice").alias("on_demand")
+    terms = offers.select("offer_id", "instancetype", on_demand)
     offer_ticks = ticks.join(terms, "instancetype").drop("instancetype")
 
     def exceeds(cap: int, prefix: str = "") -> Column:

@@ -1,5 +1,26 @@
 """The market that workloads are priced in unless a job is given another."""
 
+from dataclasses import dataclass, fields
+
+from pyspark.sql import SparkSession
+
 HOME_REGION = "arden-1"
 HOME_ZONE = "arden-1a"
 SPOT_PRODUCT = "Linux/UNIX (VPC)"
+
+SETTING_PREFIX = "spark.clustercost."
+
+
+@dataclass(frozen=True)
+class Market:
+    """The region whose offers apply, and the zone and product whose spot quotes do."""
+
+    region: str = HOME_REGION
+    zone: str = HOME_ZONE
+    product: str = SPOT_PRODUCT
+
+
+def session_market(spark: SparkSession) -> Market:
+    """The market of the named queries, as changed by settings like ``spark.clustercost.region``."""
+    values = (spark.conf.get(SETTING_PREFIX + item.name, item.default) for item in fields(Market))
+    return Market(*values)

@@ -34,7 +34,7 @@ def current_jobs(history: DataFrame) -> DataFrame:
 
 
 def job_links(jobs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """One row per ``parent`` and ``child`` id, with ``parent_x`` and ``child_x`` for each carried x.
+    """One row per ``parent`` and ``child`` id, with ``parent_x`` and ``child_x`` per carried x.
 
     A job's parents are the other jobs of its cluster that a piece of its ``depend`` names.
     """
@@ -53,7 +53,9 @@ def job_links(jobs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     return links.where("parent <> child").drop("source_job_id", "salt")
 
 
-def find_workflows(links: DataFrame, links_per_task: int = LINKS_PER_TASK, level: int = 0) -> DataFrame:
+def find_workflows(
+    links: DataFrame, links_per_task: int = LINKS_PER_TASK, level: int = 0
+) -> DataFrame:
     """Label every linked job ``id`` with a ``workflow``: some id of its connected component.
 
     Each task joins up the links that it holds. Jobs seen by several tasks tie their pieces
@@ -61,17 +63,17 @@ def find_workflows(links: DataFrame, links_per_task: int = LINKS_PER_TASK, level
     even without any locality each level shrinks the graph by a constant factor on average.
     """
     locality = ("cluster_name", "child", "parent")
-    contract = partial(shipped_by_value(traversals.local_components), links_per_task, level)
+    join_up = partial(shipped_by_value(traversals.local_components), links_per_task, level)
     pieces = (
         links.select(*locality)
         .repartitionByRange(*locality)
         .sortWithinPartitions(*locality)
-        .mapInPandas(contract, "cluster_name string, id bigint, piece bigint")
+        .mapInPandas(join_up, "cluster_name string, id bigint, piece bigint")
     )
     pieces = materialize(pieces, "pieces")
     labels = pieces.groupBy("id").agg(F.min("piece").alias("workflow"))
     ties = pieces.join(labels, "id").where("piece <> workflow")
-    ties = ties.select("cluster_name", F.col("piece").alias("child"), F.col("workflow").alias("parent"))
+    ties = ties.selectExpr("cluster_name", "piece AS child", "workflow AS parent")
     ties = materialize(ties.distinct(), "ties")
     if ties.isEmpty():
         return labels
@@ -91,12 +93,13 @@ class DividedLinks:
 
 
 def divide_by_workflow(links: DataFrame, members: DataFrame, links_per_task: int) -> DividedLinks:
-    """Deal workflows out to batches of about ``links_per_task`` links, keeping larger ones apart."""
+    """Deal workflows into batches of about ``links_per_task`` links, keeping larger ones apart."""
     labelled = links.join(members.withColumnRenamed("id", "child"), "child")
     labelled = materialize(labelled.drop("cluster_name"), "workflow-links")
     sizes = labelled.groupBy("workflow").count()
     too_large = F.col("count") > links_per_task
-    total, oversized_links = sizes.agg(F.sum("count"), F.sum(F.when(too_large, F.col("count")))).first()
+    excess = F.when(too_large, F.col("count"))
+    total, oversized_links = sizes.agg(F.sum("count"), F.sum(excess)).first()
     large = sizes.where(too_large)
     small = labelled.join(large, "workflow", "left_anti") if oversized_links else labelled
     batch_count = max(shuffle_partitions(links.sparkSession), (total or 0) // links_per_task + 1)

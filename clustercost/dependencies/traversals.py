@@ -1,13 +1,16 @@
 """Walks over a bounded batch of links. These run inside tasks."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 
 
-def local_components(limit: int, seed: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def local_components(
+    limit: int, seed: int, batches: Iterator[pd.DataFrame]
+) -> Iterator[pd.DataFrame]:
     """Name a representative ``piece`` for every job, working on about ``limit`` links at a time."""
     held, size = [], 0
     for batch in batches:
@@ -35,7 +38,8 @@ def _components(links: pd.DataFrame, seed: int) -> pd.DataFrame:
         pairs = label[pairs]
         pairs = pairs[pairs[:, 0] != pairs[:, 1]]
     clusters = links["cluster_name"].to_numpy()[first_seen // 2]
-    return pd.DataFrame({"cluster_name": clusters, "id": ids, "piece": ids[by_priority[label[priority]]]})
+    pieces = ids[by_priority[label[priority]]]
+    return pd.DataFrame({"cluster_name": clusters, "id": ids, "piece": pieces})
 
 
 def longest_paths(links: pd.DataFrame) -> pd.DataFrame:
@@ -56,20 +60,55 @@ def longest_paths(links: pd.DataFrame) -> pd.DataFrame:
 
 def blast_radii(links: pd.DataFrame) -> pd.DataFrame:
     """Search breadth first from every failed parent that has no failed parent itself."""
-    children = defaultdict(set)
-    for parent, child in zip(links["parent"], links["child"]):
+    children, own = defaultdict(set), {}
+    columns = ["parent", "child", "child_failed", "child_core_secs"]
+    for parent, child, failed, core_secs in links[columns].itertuples(index=False, name=None):
         children[parent].add(child)
-    failed = set(links.loc[links["child_failed"], "child"])
-    core_secs = dict(zip(links["child"], links["child_core_secs"]))
+        own[child] = _Reach(1, int(failed), 0, core_secs)
+    folded = _fold_trees(children, own)
     below_failure = links[links["parent_failed"]]
     rows = []
     for origin in set(below_failure["parent"]) - set(below_failure["child"]):
-        reached, frontier, distance = {origin}, {origin}, 0
-        while frontier := set().union(*(children[job] for job in frontier)) - reached:
-            reached |= frontier
+        reach, seen, frontier, distance = folded[origin], {origin}, {origin}, 0
+        while frontier := set().union(*(children[job] for job in frontier)) - seen:
+            seen |= frontier
             distance += 1
-        reached.remove(origin)
-        downstream = sum(core_secs[job] for job in reached)
-        rows.append((origin, len(reached), len(reached & failed), distance, downstream))
-    columns = ["id", "descendants", "failed_descendants", "farthest", "downstream_core_secs"]
-    return pd.DataFrame(rows, columns=columns)
+            for job in frontier:
+                reach = reach.plus(own[job], distance).plus(folded[job], distance)
+        rows.append((origin, *reach))
+    return pd.DataFrame(rows, columns=["id", *_Reach._fields])
+
+
+class _Reach(NamedTuple):
+    descendants: int = 0
+    failed_descendants: int = 0
+    farthest: int = 0
+    downstream_core_secs: int = 0
+
+    def plus(self, other: "_Reach", distance: int) -> "_Reach":
+        return _Reach(
+            self.descendants + other.descendants,
+            self.failed_descendants + other.failed_descendants,
+            max(self.farthest, other.farthest + distance),
+            self.downstream_core_secs + other.downstream_core_secs,
+        )
+
+
+def _fold_trees(children: dict[int, set[int]], own: dict[int, _Reach]) -> dict[int, _Reach]:
+    """Take the trees that hang from a single job out of ``children``, and total them in that job.
+
+    A long chain is then walked once, and not once for each failure along it.
+    """
+    parent_counts = Counter(child for jobs in children.values() for child in jobs)
+    only_parent = {
+        child: job for job, jobs in children.items() for child in jobs if parent_counts[child] == 1
+    }
+    folded, leaves = defaultdict(_Reach), [job for job in only_parent if not children[job]]
+    while leaves:
+        leaf = leaves.pop()
+        parent = only_parent[leaf]
+        folded[parent] = folded[parent].plus(own[leaf], 1).plus(folded[leaf], 1)
+        children[parent].remove(leaf)
+        if parent in only_parent and not children[parent]:
+            leaves.append(parent)
+    return folded

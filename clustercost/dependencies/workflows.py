@@ -14,6 +14,7 @@ from clustercost.dependencies.graph import (
     find_workflows,
     job_links,
 )
+from clustercost.operators.joins import join_lookup
 from clustercost.operators.running import with_even_blocks
 from clustercost.session import shipped_by_value
 from clustercost.sources.scratch import materialize, scratch_path
@@ -28,13 +29,14 @@ _RADII = (
 def dependency_workflows(history: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Every job that is linked to another, with the least id, size and work of its workflow."""
     jobs = current_jobs(history)
-    members = jobs.join(find_workflows(materialize(job_links(jobs), "links"), links_per_task), "id")
+    workflows = find_workflows(materialize(job_links(jobs), "links"), links_per_task)
+    members = materialize(jobs.select(*JOB, "core_secs").join(workflows, "id"), "members")
     totals = members.groupBy("workflow").agg(
         F.min("id").alias("workflow_id"),
         F.count("*").alias("workflow_jobs"),
         F.sum("core_secs").alias("workflow_core_secs"),
     )
-    return members.select(*JOB, "workflow").join(totals, "workflow").drop("workflow")
+    return join_lookup(members, totals, ["workflow"]).drop("workflow", "core_secs")
 
 
 def critical_paths(history: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
@@ -44,7 +46,9 @@ def critical_paths(history: DataFrame, links_per_task: int = LINKS_PER_TASK) ->
     """
     jobs = current_jobs(history)
     forward = job_links(jobs, ["end_time", "secs"]).where("parent_end_time < child_end_time")
-    seeded = forward.withColumnRenamed("parent_secs", "parent_path").withColumn("parent_depth", F.lit(0))
+    seeded = forward.selectExpr(
+        "* EXCEPT (parent_secs)", "parent_secs AS parent_path", "0 AS parent_depth"
+    )
     links = materialize(seeded, "links")
     members = find_workflows(links, links_per_task)
     divided = divide_by_workflow(links, members, links_per_task)

@@ -7,6 +7,7 @@ from clustercost.functions.times import record_seconds, utc_date
 from clustercost.operators.joins import combine_by_name, join_null_safe
 from clustercost.operators.records import RECORD_IDENTITY, end_records, with_digest
 from clustercost.operators.staging import with_evaluated
+from clustercost.sources.jobs import write_partitioned
 from clustercost.sources.scratch import materialize
 
 _RECORD = (*RECORD_IDENTITY, "col3", "record_date")
@@ -25,7 +26,7 @@ def is_late() -> Column:
 
 def create_record_table(records: DataFrame, path: str) -> None:
     """Store each distinct one of the ``dated_records`` in a new table, partitioned by day."""
-    _write(records.select(*_RECORD).distinct(), path, "error")
+    write_partitioned(records.select(*_RECORD).distinct(), path, ["record_date"])
 
 
 def backfill_records(late: DataFrame, path: str) -> DataFrame:
@@ -42,20 +43,17 @@ def backfill_records(late: DataFrame, path: str) -> DataFrame:
         return table.where(F.col("record_date").isin(days))
 
     before = stored()
-    missing = join_null_safe(late.distinct(), before.select(*RECORD_IDENTITY), RECORD_IDENTITY, "left_anti")
+    known = before.select(*RECORD_IDENTITY)
+    missing = join_null_safe(late.distinct(), known, RECORD_IDENTITY, "left_anti")
     added = materialize(missing, "new-records")
     if not added.isEmpty():
-        _write(added, path, "append")
+        write_partitioned(added, path, ["record_date"], append=True)
     # A DataFrame keeps the list of files that it was created with, so ``before`` is unaffected.
     return _count_by_day(
         late_lines=late, records_before=before, records_added=added, records_after=stored()
     )
 
 
-def _write(records: DataFrame, path: str, mode: str) -> None:
-    records.hint("rebalance", "record_date").write.partitionBy("record_date").parquet(path, mode)
-
-
 def _count_by_day(**tables: DataFrame) -> DataFrame:
     tagged = (rows.select("record_date", F.lit(1).alias(name)) for name, rows in tables.items())
     counts = (F.count(name).alias(name) for name in tables)

@@ -14,7 +14,7 @@ def price_periods(ticks: DataFrame) -> DataFrame:
     """Join each series' consecutive ticks of equal price. The last period has no ``valid_to``."""
     outlook = along_time(ticks, SERIES, following=after(F.min, F.struct("second", "price")))
     change = F.when(F.col("following.price") != F.col("price"), F.col("following.second"))
-    marked = materialize(outlook.select(*SERIES, "second", "price", change.alias("change")), "changes")
+    marked = materialize(outlook.withColumn("change", change).drop("following"), "changes")
     return (
         along_time(marked, SERIES, until=onward(F.min, "change"))
         .groupBy(*SERIES, "until", "price")
@@ -47,7 +47,8 @@ def merge_price_periods(usable: DataFrame, path: str, load_id: str) -> DataFrame
         restarts = materialize(_restart_points(usable, stored), "restarts")
 
         def affected(rows: DataFrame, time: str) -> DataFrame:
-            return rows.join(restarts, list(SERIES)).where(f"restart IS NULL OR {time} >= restart").drop("restart")
+            in_load = rows.join(restarts, list(SERIES))
+            return in_load.where(f"restart IS NULL OR {time} >= restart").drop("restart")
 
         rebuilt = price_periods(affected(ticks.read(), "timestamp_seconds(second)"))
         periods.replace(load_id, rebuilt, affected(stored, "valid_from"))

@@ -43,7 +43,8 @@ def refresh_price_sheets(
         .when(old_terms == new_terms, "same")
         .otherwise("changed")
     )
-    compared = materialize(compare_by_key(old, new, _OFFER).withColumn("change_kind", kind), "offers")
+    compared = compare_by_key(old, new, _OFFER).withColumn("change_kind", kind)
+    compared = materialize(compared, "offers")
     prices = (
         F.col(f"{side}.{name}").alias(f"{side}_{name}")
         for name in ("spotprice", "ondemandprice")
@@ -56,7 +57,8 @@ def refresh_price_sheets(
         # The log comes first: after a stop between the two, a change is logged again, not never.
         with new_edition(spark, change_log) as path:
             changes.write.parquet(path)
-        write_price_sheets(compared.where(F.isnotnull("new")).select(*_OFFER, "new.*"), sheets, outdated)
+        current = compared.where(F.isnotnull("new")).select(*_OFFER, "new.*")
+        write_price_sheets(current, sheets, outdated)
     return outcome
 
 
@@ -66,7 +68,9 @@ def reprice_estimate(jobs: DataFrame, offers: DataFrame, path: str, load_id: str
     Only the rows that differ are written. Returns the jobs whose instance type or cost changed.
     """
     table = KeyedTable(jobs.sparkSession, path, ["id"])
-    priced = estimate_costs(jobs, offers).select("id", "cluster_name", "instancetype", "spotprice", "job_cost")
+    priced = estimate_costs(jobs, offers).select(
+        "id", "cluster_name", "instancetype", "spotprice", "job_cost"
+    )
     kind = (
         F.when(F.isnull("old"), "added")
         .when(F.isnull("new"), "dropped")

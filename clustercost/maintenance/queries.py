@@ -5,14 +5,14 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clustercost.defaults import HOME_REGION
+from clustercost.defaults import session_market
 from clustercost.maintenance import backfill, jobs, periods, prices
 from clustercost.operators.offers import build_offers
 from clustercost.operators.quotes import usable_quotes
 from clustercost.plans.pricing import region_codes
-from clustercost.sources.prices import read_price_sources, write_price_sheets
+from clustercost.sources.prices import write_price_sheets
 from clustercost.sources.scratch import materialize, scratch_path
-from clustercost.sources.tables import jobs_and_offers, read_table
+from clustercost.sources.tables import jobs_and_offers, read_price_sources, read_table
 from clustercost.streaming.replay import deliveries
 
 
@@ -55,13 +55,15 @@ def reprice_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the estimate from the stored offers to fresh ones, and list the jobs that changed."""
     (history, stored), path = jobs_and_offers(spark, data_dir), scratch_path(spark, "estimate")
     prices.reprice_estimate(history, stored, path, "stored-prices")
-    fresh = build_offers(read_price_sources(spark, data_dir).in_regions([HOME_REGION]))
-    return prices.reprice_estimate(history, materialize(fresh, "offers"), path, "fresh-prices")
+    sources = read_price_sources(spark, data_dir).in_regions([session_market(spark).region])
+    fresh = materialize(build_offers(sources), "offers")
+    return prices.reprice_estimate(history, fresh, path, "fresh-prices")
 
 
 def spot_price_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the history of spot price periods, mending it with quotes that arrive late."""
     quotes, path = read_table(spark, data_dir, "spot_quotes"), scratch_path(spark, "price-history")
     for load_id, load in deliveries(quotes, *quotes.columns).items():
-        table = periods.merge_price_periods(usable_quotes(load), path, load_id)
+        usable = usable_quotes(load, session_market(spark).product)
+        table = periods.merge_price_periods(usable, path, load_id)
     return table

@@ -32,11 +32,12 @@ def spot_price_correlation(usable: DataFrame, types_per_band: int = TYPES_PER_BA
         .select(*SERIES, F.col("lows.day").alias("days"), F.col("lows.price").alias("prices"))
     )
     vectors = materialize(vectors, "daily-lows")
-    bands = vectors.groupBy("availabilityzone").agg(ceil_div(F.count("*"), types_per_band).alias("bands"))
+    bands = ceil_div(F.count("*"), types_per_band).alias("bands")
+    tile = F.sort_array(F.array("band", "other_band"))
     return (
-        vectors.join(bands, "availabilityzone")
+        vectors.join(vectors.groupBy("availabilityzone").agg(bands), "availabilityzone")
         .withColumn("band", F.pmod(F.xxhash64("instancetype"), F.col("bands")))
         .withColumn("other_band", F.explode(F.sequence(F.lit(0), F.col("bands") - 1)))
-        .groupBy("availabilityzone", F.least("band", "other_band"), F.greatest("band", "other_band"))
+        .groupBy("availabilityzone", tile)
         .applyInPandas(shipped_by_value(correlate_tile), _CORRELATIONS)
     )

@@ -1,4 +1,4 @@
-"""Pearson correlations over the days that two series share. This runs inside a task, on one tile."""
+"""Pearson correlations over the days that two series share, computed by a task for one tile."""
 
 import numpy as np
 import pandas as pd

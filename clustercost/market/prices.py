@@ -26,6 +26,7 @@ def spot_daily_bars(usable: DataFrame) -> DataFrame:
     """
     second, price, midnight = F.col("second"), F.col("price"), F.col("day") * DAY
     next_tick = F.lead(second).over(Window.partitionBy(*SERIES, "day").orderBy(second))
+    last_close = F.lag("close_price").over(Window.partitionBy(*SERIES).orderBy("day"))
     days = (
         price_ticks(usable)
         .select("*", _day())
@@ -40,7 +41,7 @@ def spot_daily_bars(usable: DataFrame) -> DataFrame:
             F.sum("held_secs").alias("held_secs"),
             F.sum(price * F.col("held_secs")).cast("decimal(20,12)").alias("accrued"),
         )
-        .withColumn("carried", F.lag("close_price").over(Window.partitionBy(*SERIES).orderBy("day")))
+        .withColumn("carried", last_close)
     )
     accrued, held_secs = F.col("accrued"), F.col("held_secs")
     whole_day = ratio(accrued + F.col("carried") * (DAY - held_secs), F.lit(DAY))
@@ -54,7 +55,7 @@ def spot_daily_bars(usable: DataFrame) -> DataFrame:
 
 
 def cheapest_zone_daily(usable: DataFrame, zones: DataFrame) -> DataFrame:
-    """Each region's cheapest zone for a type at the end of every day. Prices hold until replaced."""
+    """Each region's cheapest zone for a type at each day's end. Prices hold until replaced."""
     closing = F.max_by("price", F.struct("second", -F.col("price"))).alias("price")
     closes = quotes_in_zones(usable.groupBy(*SERIES, _day()).agg(closing), zones)
     closes = materialize(closes, "daily-closes")
@@ -88,11 +89,12 @@ def spot_price_spikes(usable: DataFrame) -> DataFrame:
         return until_now - until_last_week
 
     quotes, total = F.col("baseline_quotes"), F.col("baseline_total")
-    is_spike = (quotes >= MIN_BASELINE_QUOTES) & (price * 100 * quotes.cast("int") > total * SPIKE_PERCENT)
+    stands_out = price * 100 * quotes.cast("int") > total * SPIKE_PERCENT
+    baseline = {"baseline_quotes": trailing(F.count("*")), "baseline_total": trailing(F.sum(price))}
     return (
         price_ticks(usable)
         .withColumn("week", F.explode(F.array(own_week, own_week + 1)))
-        .withColumns({"baseline_quotes": trailing(F.count("*")), "baseline_total": trailing(F.sum(price))})
+        .withColumns(baseline)
         .where(F.col("week") == own_week)
         .select(
             *SERIES,
@@ -100,6 +102,6 @@ def spot_price_spikes(usable: DataFrame) -> DataFrame:
             price.cast("double").alias("spotprice"),
             quotes,
             ratio(total, quotes).alias("baseline_price"),
-            is_spike.alias("is_spike"),
+            ((quotes >= MIN_BASELINE_QUOTES) & stands_out).alias("is_spike"),
         )
     )

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clustercost.defaults import session_market
 from clustercost.market import correlation, prices
 from clustercost.operators.quotes import usable_quotes
 from clustercost.sources.tables import read_table
 
 
 def _usable(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usable_quotes(read_table(spark, data_dir, "spot_quotes"))
+    return usable_quotes(read_table(spark, data_dir, "spot_quotes"), session_market(spark).product)
 
 
 def spot_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from clustercost.sources.scratch import materialize
 
 @dataclass(frozen=True)
 class Effect:
-    """A grouping of jobs. ``shrinkage`` is the number of jobs at which half its mean is believed."""
+    """A grouping of jobs. A group of ``shrinkage`` jobs is believed half of its mean."""
 
     name: str
     features: tuple[str, ...]
@@ -43,7 +43,8 @@ def fit_effects(examples: DataFrame, label: Column, effects: Sequence[Effect], f
             table = groups.groupBy(*effect.features).agg(shrunk_mean.alias("effect"))
             table.write.parquet(f"{path}/{effect.name}")
             remainder = F.col("unexplained") - F.col("jobs") * F.col("effect")
-            groups = _join_effect(groups, effect, path).withColumn("unexplained", remainder).drop("effect")
+            explained = _join_effect(groups, effect, path)
+            groups = explained.withColumn("unexplained", remainder).drop("effect")
 
 
 def with_score(rows: DataFrame, effects: Sequence[Effect], folder: str) -> DataFrame:

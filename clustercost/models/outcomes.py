@@ -1,9 +1,8 @@
 """Predict a job's run time, wait, risk of failure and memory from what is known at submission."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clustercost.functions.numbers import ratio
@@ -19,10 +18,8 @@ FEATURES = {
     "has_parents": "depend IS NOT NULL",
 }
 
-_PARENTS = Effect("parents", ("has_parents",), 1)
 _WIDTH = Effect("width", ("width", "num_gpus"), 1)
 _QUEUE = Effect("queue", ("cluster_name", "queue"), 5)
-_USER = Effect("user", ("user_name",), 5)
 
 
 def _program(shrinkage: float) -> Effect:
@@ -61,7 +58,7 @@ OUTCOMES = {
         effects=(_QUEUE, _program(0.2), _PROGRAM_SIZE),
     ),
     "wait": Outcome(
-        label="IF(0 < queued_time AND queued_time <= start_time, log1p(start_time - queued_time), NULL)",
+        label="IF(queued_time BETWEEN 1 AND start_time, log1p(start_time - queued_time), NULL)",
         known="start_time < {cutoff}",
         wanted=_QUEUED_SINCE,
         prediction=("expm1(score) AS predicted_wait_secs",),
@@ -90,8 +87,8 @@ OUTCOMES = {
 
 
 def _examples(jobs: DataFrame, outcome: Outcome, cutoff: int) -> DataFrame:
-    labelled = jobs.where(outcome.known.format(cutoff=int(cutoff))).withColumn("label", F.expr(outcome.label))
-    return labelled.where(F.isnotnull("label"))
+    known = jobs.where(outcome.known.format(cutoff=int(cutoff)))
+    return known.withColumn("label", F.expr(outcome.label)).where(F.isnotnull("label"))
 
 
 def _with_features(jobs: DataFrame) -> DataFrame:
@@ -100,7 +97,8 @@ def _with_features(jobs: DataFrame) -> DataFrame:
 
 def train(jobs: DataFrame, outcome: Outcome, cutoff: int, model: str) -> None:
     """Learn from what was known at the epoch second ``cutoff``, and store the model in a folder."""
-    fit_effects(_with_features(_examples(jobs, outcome, cutoff)), F.col("label"), outcome.effects, model)
+    examples = _with_features(_examples(jobs, outcome, cutoff))
+    fit_effects(examples, F.col("label"), outcome.effects, model)
 
 
 def score(jobs: DataFrame, outcome: Outcome, model: str) -> DataFrame:
@@ -134,8 +132,8 @@ def run_backtest(jobs: DataFrame, outcome: Outcome, cutoff: int, model: str) ->
 
 
 def _errors(tested: DataFrame, examples: DataFrame) -> DataFrame:
-    label = F.col("label")
-    return tested.withColumn("median", examples.agg(F.percentile_approx("label", 0.5)).scalar()).agg(
+    label, median = F.col("label"), examples.agg(F.percentile_approx("label", 0.5)).scalar()
+    return tested.withColumn("median", median).agg(
         F.count("*").alias("tested_jobs"),
         F.avg(F.abs(label - F.col("score"))).alias("model_error"),
         F.avg(F.abs(label - F.col("median"))).alias("baseline_error"),

@@ -21,7 +21,8 @@ def learn_job_profiles(jobs: DataFrame, folder: str, profiles: int = 8, seed: in
     """
     sized = jobs.where(" AND ".join(f"{name} > 0" for name in AXES.values()))
     points = sized.select("id", *(F.log2(name).alias(name) for name in AXES.values()))
-    summary = (*(F.avg(name).alias(axis) for axis, name in AXES.items()), F.count("*").alias("jobs"))
+    means = (F.avg(name).alias(axis) for axis, name in AXES.items())
+    summary = (*means, F.count("*").alias("jobs"))
     grid = (F.floor(F.col(name) * GRID_STEPS_PER_DOUBLING).alias(name) for name in AXES.values())
     cells = materialize(points.groupBy(*grid).agg(*summary).orderBy(*AXES.values()), "profile-grid")
     assigned = points.withColumn("profile_no", _nearest(_find_centres(cells, profiles, seed)))
@@ -33,8 +34,9 @@ def learn_job_profiles(jobs: DataFrame, folder: str, profiles: int = 8, seed: in
 
 
 def _find_centres(cells: DataFrame, profiles: int, seed: int) -> list[list[float]]:
-    if cells.isEmpty():
-        return [[0.0] * len(AXES)]
+    first_cells = cells.select(*AXES).take(profiles + 1)
+    if len(first_cells) <= profiles:
+        return sorted(map(list, first_cells)) or [[0.0] * len(AXES)]
     weighted = cells.select(array_to_vector(F.array(*AXES)).alias("features"), "jobs")
     model = KMeans(k=profiles, weightCol="jobs", maxIter=100, tol=0.01, seed=seed).fit(weighted)
     return sorted(centre.tolist() for centre in model.clusterCenters())

@@ -47,7 +47,7 @@ def size_cells(jobs: DataFrame, offers: DataFrame) -> SizeCells:
     """Relate jobs, by ``num_cpus``, ``mem_gb`` and ``num_gpus``, to the offers that fit them."""
     offers = offers.dropna(subset=["vcpu", "memory"])
     sizes = offers.select("vcpu", "memory").distinct().take(MAX_GRID_SIZES + 1)
-    gpu_flags = F.sequence(F.lit(0), is_gpu_type(F.col("instancetype")).eqNullSafe(True).cast("int"))
+    gpu_flags = F.when(is_gpu_type(F.col("instancetype")), F.lit([0, 1])).otherwise(F.lit([0]))
     flagged = offers.withColumn("_gpu", F.explode(gpu_flags))
     if len(sizes) > MAX_GRID_SIZES:
         return _cells_of_needs(jobs, flagged)
@@ -94,7 +94,7 @@ def _place(amount: str, levels: Sequence[int], first: int = 0) -> str:
 def _cells_of_needs(jobs: DataFrame, offers: DataFrame) -> SizeCells:
     """Join distinct needs to offers on their powers of two, and test the exact sizes there."""
     if jobs.isStreaming:
-        raise ValueError(f"with over {MAX_GRID_SIZES} instance sizes, price a stream batch by batch")
+        raise ValueError(f"with over {MAX_GRID_SIZES} sizes on offer, price a stream by batches")
 
     def power_of_two(amount: str) -> Column:
         return F.ceil(F.log2(F.greatest(amount, F.lit(1))))

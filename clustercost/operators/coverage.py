@@ -51,7 +51,8 @@ def unmatched_jobs(jobs: DataFrame, offers: DataFrame) -> DataFrame:
     )
     reason = F.expr(
         """CASE
-            WHEN num_cpus IS NULL OR mem_gb IS NULL OR (num_gpus >= 0) IS NOT TRUE THEN 'unknown_needs'
+            WHEN num_cpus IS NULL OR mem_gb IS NULL OR (num_gpus >= 0) IS NOT TRUE
+                THEN 'unknown_needs'
             WHEN (vcpu >= num_cpus) IS NOT TRUE THEN 'too_many_cpus'
             WHEN (memory >= mem_gb) IS NOT TRUE THEN 'too_much_memory'
             ELSE 'no_single_offer'
@@ -80,6 +81,7 @@ def stage_profile(jobs: DataFrame, offers: DataFrame) -> DataFrame:
     cpu_jobs, gpu_jobs = sum_or_zero("cpu_jobs"), sum_or_zero("gpu_jobs")
     all_offers, gpu_types = F.count("offer_id"), F.count_if(is_gpu_type(F.col("instancetype")))
     fitting = F.col("fitting")
+    matched_jobs = sum_or_zero(F.when(fitting > 0, F.col("jobs")))
     job_schema, offer_schema = dict(jobs.dtypes), dict(offers.dtypes)
     pair_schema = job_schema | offer_schema
     stages = (
@@ -92,9 +94,7 @@ def stage_profile(jobs: DataFrame, offers: DataFrame) -> DataFrame:
         _stage("gpu_pairs", gpu_jobs * gpu_types, pair_schema),
         _stage("cpu_feasible", sum_or_zero(fitting * F.col("cpu_jobs")), pair_schema),
         _stage("gpu_feasible", sum_or_zero(fitting * F.col("gpu_jobs")), pair_schema),
-        _stage(
-            "estimate", sum_or_zero(F.when(fitting > 0, F.col("jobs"))), schemas.ESTIMATE | job_schema
-        ),
+        _stage("estimate", matched_jobs, schemas.ESTIMATE | job_schema),
     )
     return tallies.agg(F.array(*stages).alias("stages")).select(F.inline("stages"))
 

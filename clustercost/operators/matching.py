@@ -38,7 +38,9 @@ def rank_offers(candidates: DataFrame, per: Sequence[str], price: str = "spotpri
     return priced.withColumn("offer_rank", F.row_number().over(cheapest_first))
 
 
-def cheapest_offers(candidates: DataFrame, per: Sequence[str], price: str = "spotprice") -> DataFrame:
+def cheapest_offers(
+    candidates: DataFrame, per: Sequence[str], price: str = "spotprice"
+) -> DataFrame:
     """Each group's first offer in the order of ``rank_offers``."""
     return rank_offers(candidates, per, price).where("offer_rank = 1").drop("offer_rank")
 
@@ -61,8 +63,8 @@ def top_offers(jobs: DataFrame, offers: DataFrame, k: int = 3) -> DataFrame:
     types = cheapest_offers(cells.offers, [CELL, "instancetype"])
     price = sheet_price("spotprice")
     extra = (price - F.min(price).over(Window.partitionBy(CELL))).cast("double")
-    best = rank_offers(types, [CELL]).where(F.col("offer_rank") <= k).withColumn("extra_price", extra)
-    return cells.attach(best, rows_per_cell=k).select(
+    best = rank_offers(types, [CELL]).where(F.col("offer_rank") <= k)
+    return cells.attach(best.withColumn("extra_price", extra), rows_per_cell=k).select(
         "id", "offer_rank", "instancetype", "spotprice", "extra_price"
     )
 

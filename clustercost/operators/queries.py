@@ -93,7 +93,7 @@ def feasible_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each job's three cheapest fitting types, as fallbacks for when spot capacity runs out."""
+    """List each job's three cheapest fitting types, as fallbacks if spot capacity runs out."""
     return matching.top_offers(*jobs_and_offers(spark, data_dir))
 
 

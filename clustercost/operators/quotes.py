@@ -68,7 +68,9 @@ def recent_quotes(quotes: DataFrame, zones: DataFrame, product: str = SPOT_PRODU
     )
 
 
-def lowest_spot_prices(quotes: DataFrame, zones: DataFrame, product: str = SPOT_PRODUCT) -> DataFrame:
+def lowest_spot_prices(
+    quotes: DataFrame, zones: DataFrame, product: str = SPOT_PRODUCT
+) -> DataFrame:
     """Each type's current spot price per region: the lowest of its ``recent_quotes``, if any."""
     price = F.col("spotprice")
     return (

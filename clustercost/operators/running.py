@@ -88,7 +88,8 @@ def _frame(window: WindowSpec, includes_current: bool) -> WindowSpec:
 
 def magnitude_block(name: str) -> Column:
     """Blocks for amounts of unknown range: about 1% wide, so 64 bits need only a few thousand."""
-    return F.floor(F.signum(name) * F.log2(F.abs(F.col(name).cast("double")) + 1) * _BLOCKS_PER_DOUBLING)
+    doublings = F.log2(F.abs(F.col(name).cast("double")) + 1)
+    return F.floor(F.signum(name) * doublings * _BLOCKS_PER_DOUBLING)
 
 
 def with_even_blocks(rows: DataFrame, order: Sequence[str], blocks: int | None = None) -> DataFrame:

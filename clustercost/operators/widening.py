@@ -100,7 +100,8 @@ def extra_attributes(
     """The given keys or, after one pass over the log, all of its keys that aren't in ``skip``."""
     if keys is not None:
         return ExtraAttributes(sorted(set(map(attributes.normalized_key, keys))))
-    found = attribute_keys(raw).where(~F.col("attr_key").isin(*skip))
+    anywhere = raw.withColumn("cluster_name", F.lit(""))
+    found = attribute_keys(anywhere).where(~F.col("attr_key").isin(*skip))
     commonest = found.orderBy(F.desc("records"), "attr_key").select("attr_key")
     keys = [row.attr_key for row in commonest.take(MAX_ATTRIBUTE_COLUMNS + 1)]
     overflows = len(keys) > MAX_ATTRIBUTE_COLUMNS

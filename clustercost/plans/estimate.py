@@ -29,7 +29,9 @@ def run_estimate(
     offers = read_price_sheet(spark, sheet_path, region)
     estimate = write_estimate(estimate_costs(jobs, offers, keep_unmatched, require_spot), output)
     cpu_jobs, gpu_jobs = split_by_gpu(jobs)
-    counts = count_rows(cpu_jobs=cpu_jobs, gpu_jobs=gpu_jobs, offers=offers, estimated_jobs=estimate)
+    counts = count_rows(
+        cpu_jobs=cpu_jobs, gpu_jobs=gpu_jobs, offers=offers, estimated_jobs=estimate
+    )
     return finish("estimate", estimate, **counts)
 
 

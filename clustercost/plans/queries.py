@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clustercost.defaults import HOME_REGION
+from clustercost.defaults import session_market
 from clustercost.operators import matching
 from clustercost.operators.normalize import SGE_NAMES
 from clustercost.plans.estimate import run_estimate, run_estimate_of_logs
@@ -15,9 +15,9 @@ from clustercost.session import run_together
 from clustercost.sources import catalog, schemas
 from clustercost.sources.jobs import write_estimate, write_jobs
 from clustercost.sources.logs import read_torque_log, write_log_files
-from clustercost.sources.prices import read_price_sources, write_price_sheet
+from clustercost.sources.prices import write_price_sheet
 from clustercost.sources.scratch import scratch_path
-from clustercost.sources.tables import jobs_and_offers, read_table, table_path
+from clustercost.sources.tables import jobs_and_offers, read_price_sources, read_table, table_path
 
 _ORIGIN = ("line_id", "cluster_name", "source_job_id")
 _NEEDS = ("node_ct", "num_cpus", "num_gpus", "mem_gb", "walltime_hrs")
@@ -57,15 +57,16 @@ def build_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
 def estimate_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price every job of the history on the cheapest spot instance that fits it."""
     jobs, offers = table_path(data_dir, "job_history"), table_path(data_dir, "offers")
-    estimate = run_estimate(spark, jobs, offers, scratch_path(spark, "estimate")).table
+    output = scratch_path(spark, "estimate")
+    estimate = run_estimate(spark, jobs, offers, output, session_market(spark).region).table
     return estimate.select(*schemas.JOBS, *schemas.OFFER_TERMS, "job_cost")
 
 
 def estimate_from_logs(spark: SparkSession, data_dir: str, customer: str = "workflow") -> DataFrame:
     """Run the whole workflow from the Torque log, the price list and the quotes."""
     log, prices = table_path(data_dir, "torque_log"), read_price_sources(spark, data_dir)
-    output = scratch_path(spark, "workflow")
-    estimate = run_workflow(spark, customer, "torque", log, HOME_REGION, prices, output).table
+    region, output = session_market(spark).region, scratch_path(spark, "workflow")
+    estimate = run_workflow(spark, customer, "torque", log, region, prices, output).table
     job = (*_ORIGIN, "user_name", "queue", *schemas.DATE_PARTITIONS, *_NEEDS)
     return estimate.select(*job, *schemas.OFFER_TERMS, "job_cost")
 
@@ -90,13 +91,14 @@ def register_tables(spark: SparkSession, data_dir: str, customer: str = "demo")
     jobs, offers = jobs_and_offers(spark, data_dir)
     sheet, *_ = run_together(
         spark,
-        partial(write_price_sheet, offers, f"{output}/pricing", HOME_REGION),
+        partial(write_price_sheet, offers, f"{output}/pricing", session_market(spark).region),
         partial(write_log_files, read_table(spark, data_dir, "torque_log"), raw, by_cluster=False),
         partial(write_jobs, jobs, jobs_folder),
         partial(write_estimate, matching.estimate_costs(jobs, offers), estimate),
     )
     folders = catalog.CustomerFolders(f"{output}/database", raw, sheet, jobs_folder, estimate)
-    return catalog.describe_tables(spark, catalog.register_tables(spark, customer, "torque", folders))
+    database = catalog.register_tables(spark, customer, "torque", folders)
+    return catalog.describe_tables(spark, database)
 
 
 def read_log_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ def run_workflow(
     Every run publishes new editions in ``output/jobs``, ``output/pricing`` and
     ``output/estimate``, so the tables of the last good run stay intact if one fails.
     """
-    required = {"customer": customer, "scheduler": scheduler, "log_path": log_path, "region": region}
+    required = {"customer": customer, "scheduler": scheduler, "log": log_path, "region": region}
     missing = [name for name, value in required.items() if not value]
     if missing:
         raise ValueError(f"missing {', '.join(missing)}")

@@ -30,10 +30,11 @@ def validate_job_history(jobs: DataFrame, tolerated_percent: float = 1) -> DataF
         )
         for name, violated in RULES.items()
     )
+    passed = F.col("violations") * 100 <= F.col("checked_rows") * tolerated_percent
     return (
         flag_repeats(jobs, ["cluster_name", "source_job_id", "end_time"], "id")
         .groupBy("cluster_name")
         .agg(F.array(*tallies).alias("tallies"))
         .select("cluster_name", F.inline("tallies"))
-        .withColumn("passed", F.col("violations") * 100 <= F.col("checked_rows") * tolerated_percent)
+        .withColumn("passed", passed)
     )

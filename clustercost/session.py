@@ -14,6 +14,11 @@ MAX_CONCURRENT_ACTIONS = 8
 # Parsing and pricing a whole record generates one long Java method. HotSpot compiles none above
 # 8000 bytes, so Spark is asked to split such stages, which makes them several times faster.
 WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+# Opening a file for each day takes longer than filling it, so small loads stay on many tasks too.
+WRITE_SETTINGS = {
+    **WIDE_ROW_SETTINGS,
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+}
 
 
 def build_session(

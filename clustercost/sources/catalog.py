@@ -16,7 +16,7 @@ TABLE_NAMES = ("o_raw", "o_pricing", "p_hpc", "p_estimate")
 
 @dataclass(frozen=True)
 class CustomerFolders:
-    """Where a customer's raw log, price sheet, jobs and estimate lie, and a home for the database."""
+    """The home of a customer's database, and where the log, price sheet, jobs and estimate lie."""
 
     home: str
     raw: str
@@ -65,7 +65,7 @@ def register_tables(
 
 
 def describe_tables(spark: SparkSession, database: str) -> DataFrame:
-    """Each declared table's format and partitioning, and the number of rows that SQL finds in it."""
+    """Each declared table's format and partitioning, and the number of rows that SQL finds."""
 
     def describe(name: str) -> DataFrame:
         declared = _declaration(spark, f"{database}.{name}")

@@ -1,33 +1,39 @@
 """The stored jobs and estimate tables. Writers refuse to replace what is already there."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clustercost.session import WIDE_ROW_SETTINGS, default_settings
-from clustercost.sources import schemas
+from clustercost.session import WRITE_SETTINGS, default_settings
+from clustercost.sources import files, schemas
 from clustercost.sources.editions import current_path
 from clustercost.sources.schemas import quoted
 
 Day = tuple[int, int, int]
 
-# Opening a file for each day takes longer than filling it, so small loads stay on many tasks too.
-MANY_FILES_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
+def write_partitioned(
+    rows: DataFrame, path: str, partitions: Sequence[str], append: bool = False
+) -> None:
+    """Write partitioned Parquet. A small partition gets one file, and a large one many tasks."""
+    writer = rows.hint("rebalance", *partitions).write.partitionBy(*partitions)
+    with default_settings(rows.sparkSession, WRITE_SETTINGS):
+        writer.parquet(path, "append" if append else "error")
 
-def write_jobs(jobs: DataFrame, path: str, append: bool = False) -> None:
-    """Write jobs as Parquet by year, month and day. Jobs without a date get a null partition.
 
-    Rebalancing gives a quiet day one file and splits a busy day over many tasks.
-    """
-    writer = jobs.hint("rebalance", *schemas.DATE_PARTITIONS).write
-    with default_settings(jobs.sparkSession, WIDE_ROW_SETTINGS | MANY_FILES_SETTINGS):
-        writer.partitionBy(*schemas.DATE_PARTITIONS).parquet(path, "append" if append else "error")
+def write_jobs(jobs: DataFrame, path: str, append: bool = False) -> None:
+    """Write jobs as Parquet by year, month and day. Jobs without a date get a null partition."""
+    write_partitioned(jobs, path, schemas.DATE_PARTITIONS, append)
 
 
 def read_jobs(spark: SparkSession, path: str, where: Column | str | None = None) -> DataFrame:
     """Scan a jobs folder, discovering its partitions and the union of its files' columns."""
-    jobs = spark.read.option("mergeSchema", True).parquet(current_path(spark, path))
-    # Folder names give no type to a partition column that is always null or, if empty, absent.
+    path, reader = current_path(spark, path), spark.read.option("mergeSchema", True)
+    if not any(files.file_sizes(spark, path)):
+        reader = reader.schema(schemas.ddl(schemas.JOBS))
+    jobs = reader.parquet(path)
+    # Folder names give no type to a partition column that is always null.
     found = dict(jobs.dtypes)
     untyped = [name for name in schemas.DATE_PARTITIONS if found.get(name, "void") == "void"]
     jobs = jobs.withColumns({name: F.lit(None).cast("int") for name in untyped})
@@ -65,6 +71,6 @@ def write_estimate(estimate: DataFrame, path: str) -> DataFrame:
     It has the columns of ``schemas.ESTIMATE``, followed by any extra ones of the jobs.
     """
     declared = conform(estimate, schemas.ESTIMATE)
-    with default_settings(estimate.sparkSession, WIDE_ROW_SETTINGS):
+    with default_settings(estimate.sparkSession, WRITE_SETTINGS):
         declared.write.parquet(path)
     return estimate.sparkSession.read.schema(declared.schema).parquet(path)

@@ -61,7 +61,9 @@ class KeyedTable:
         """Insert or replace rows with distinct keys, unless this load has been applied already."""
         self._apply(load_id, _marked(rows, deleted=False))
 
-    def merge(self, load_id: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+    def merge(
+        self, load_id: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
+    ) -> None:
         """Fold a load into the stored rows of its keys, unless it has been applied already.
 
         ``combine`` reduces rows to one per key, and must accept its own output as input.
@@ -75,7 +77,9 @@ class KeyedTable:
             merged = combine(known.unionByName(load))
         self.apply(load_id, merged)
 
-    def replace(self, load_id: str, rows: DataFrame, outdated: DataFrame | None = None) -> DataFrame:
+    def replace(
+        self, load_id: str, rows: DataFrame, outdated: DataFrame | None = None
+    ) -> DataFrame:
         """Put ``rows`` in the place of the ``outdated`` part of the table, by default all of it.
 
         Returns the differences, in the form of ``compare_by_key``. Only they are written.
@@ -87,7 +91,8 @@ class KeyedTable:
             return compare_by_key(rows.limit(0), self.read(), self.keys)
         compared = compare_by_key(self.read() if outdated is None else outdated, rows, self.keys)
         differences = materialize(compared.where("old IS DISTINCT FROM new"), "differences")
-        self._apply(load_id, differences.select(*self.keys, "new.*", F.isnull("new").alias("_deleted")))
+        changes = differences.select(*self.keys, "new.*", F.isnull("new").alias("_deleted"))
+        self._apply(load_id, changes)
         return differences
 
     def _apply(self, load_id: str, changes: DataFrame) -> None:

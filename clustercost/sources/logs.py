@@ -23,7 +23,7 @@ _DATE_IN_NAME = r"[0-9]{4}-?[0-9]{2}-?[0-9]{2}"
 
 def split_log_lines(lines: DataFrame) -> DataFrame:
     """Replace ``raw_line`` by its first four fields. Missing and empty fields are null."""
-    split = lines.withColumn("_fields", F.split("raw_line", LOG_DELIMITER, len(schemas.LOG_FIELDS) + 1))
+    split = lines.withColumn("_fields", F.split("raw_line", LOG_DELIMITER))
     fields = {
         name: F.nullif(F.get("_fields", place), F.lit(""))
         for place, name in enumerate(schemas.LOG_FIELDS)

@@ -14,7 +14,6 @@ from clustercost.session import run_together
 from clustercost.sources import files, schemas
 from clustercost.sources.editions import current_path, new_edition, published_datasets
 from clustercost.sources.scans import spread_scan
-from clustercost.sources.tables import table_path
 
 # Field names of an exported spot price history, by the column that they fill.
 QUOTE_FIELDS = {
@@ -73,22 +72,6 @@ class PriceSources:
         return replace(self, regions=self.regions.where(chosen), zones=self.zones.where(chosen))
 
 
-def read_price_sources(spark: SparkSession, folder: str, product: str = SPOT_PRODUCT) -> PriceSources:
-    """Open the four price tables of a folder: Parquet if present, else JSON or CSV exports."""
-
-    def locate(name: str, export_suffix: str) -> str:
-        table = table_path(folder, name)
-        return table if files.exists(spark, table) else f"{folder}/{name}.{export_suffix}"
-
-    return PriceSources(
-        price_list=read_price_list(spark, locate("price_list", "json")),
-        quotes=read_spot_history(spark, locate("spot_quotes", "json")),
-        regions=read_by_name(spark, locate("cloud_regions", "csv"), schemas.CLOUD_REGIONS),
-        zones=read_by_name(spark, locate("cloud_zones", "csv"), schemas.CLOUD_ZONES),
-        product=product,
-    )
-
-
 def write_price_sheet(offers: DataFrame, folder: str, region: str) -> str:
     """Replace a region's sheet by a new edition in ``folder/region``, and return its path.
 
@@ -125,23 +108,27 @@ def read_price_sheet(spark: SparkSession, path: str, region: str = HOME_REGION)
         return read_by_name(spark, path, schemas.OFFERS).where(F.col("region_code") == region)
     regions = published_datasets(spark, path)
     if not regions:
-        return _as_offers(read_by_name(spark, current_path(spark, path), schemas.OFFER_TERMS), region)
+        sheet = read_by_name(spark, current_path(spark, path), schemas.OFFER_TERMS)
+        return _numbered(sheet.withColumn("region_code", F.lit(region)))
     if region not in regions:
         raise ValueError(f"{path} has no sheet for region {region}")
-    return _read_stored_sheet(spark, path, region)
+    return _numbered(_read_stored_sheet(spark, path, region))
 
 
 def read_price_sheets(spark: SparkSession, folder: str) -> DataFrame:
     """Scan the current offers of all regions in a folder of sheets as ``schemas.OFFERS``."""
     sheets = [_read_stored_sheet(spark, folder, code) for code in published_datasets(spark, folder)]
-    return combine_by_name(*sheets) if sheets else spark.createDataFrame([], schemas.ddl(schemas.OFFERS))
+    if not sheets:
+        return spark.createDataFrame([], schemas.ddl(schemas.OFFERS))
+    return _numbered(combine_by_name(*sheets))
 
 
 def _read_stored_sheet(spark: SparkSession, folder: str, region: str) -> DataFrame:
     path = current_path(spark, f"{folder}/{region}")
-    return _as_offers(spark.read.csv(path, schemas.ddl(schemas.PRICE_SHEET), header=True), region)
+    sheet = spark.read.csv(path, schemas.ddl(schemas.PRICE_SHEET), header=True)
+    return sheet.withColumn("region_code", F.lit(region))
 
 
-def _as_offers(sheet: DataFrame, region: str) -> DataFrame:
-    line_number = F.monotonically_increasing_id().alias("offer_id")
-    return sheet.select(line_number, F.lit(region).alias("region_code"), *schemas.OFFER_TERMS)
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Give the lines of sheets an ``offer_id`` that follows their order."""
+    return lines.withColumn("offer_id", F.monotonically_increasing_id()).select(*schemas.OFFERS)

@@ -1,12 +1,19 @@
-"""The input tables of a data folder, each a Parquet file or folder called ``<table>.parquet``."""
+"""The input tables of a data folder, each a Parquet file or folder called ``<table>.parquet``.
+
+The output folder of the workflow is a data folder too: its jobs stand in for ``job_history`` and
+its price sheets for ``offers``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clustercost.defaults import HOME_REGION
-from clustercost.sources import schemas
+from clustercost.defaults import session_market
+from clustercost.sources import files, prices, schemas
+from clustercost.sources.editions import current_path
 from clustercost.sources.scans import spread_scan
 
+WORKFLOW_FOLDERS = {"job_history": "jobs", "offers": "pricing"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the table called ``name``."""
@@ -15,7 +22,15 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one of ``schemas.TABLES`` under its declared schema."""
-    return spark.read.schema(schemas.ddl(schemas.TABLES[name])).parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    if name in WORKFLOW_FOLDERS and not files.exists(spark, path):
+        folder = f"{data_dir}/{WORKFLOW_FOLDERS[name]}"
+        if not files.exists(spark, folder):
+            raise FileNotFoundError(f"there is neither {path} nor {folder}")
+        if name == "offers":
+            return prices.read_price_sheets(spark, folder)
+        path = current_path(spark, folder)
+    return spark.read.schema(schemas.ddl(schemas.TABLES[name])).parquet(path)
 
 
 def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,10 +39,29 @@ def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def home_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored offers of the home region."""
-    return read_table(spark, data_dir, "offers").where(F.col("region_code") == HOME_REGION)
+    """The stored offers of the session's region."""
+    offers = read_table(spark, data_dir, "offers")
+    return offers.where(F.col("region_code") == session_market(spark).region)
 
 
 def jobs_and_offers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The two inputs of an estimate: the job history and the home region's offers."""
+    """The two inputs of an estimate: the job history and the offers of the session's region."""
     return read_table(spark, data_dir, "job_history"), home_offers(spark, data_dir)
+
+
+def read_price_sources(
+    spark: SparkSession, folder: str, product: str | None = None
+) -> prices.PriceSources:
+    """Open the four price tables of a folder: Parquet if present, else JSON or CSV exports."""
+
+    def locate(name: str, export_suffix: str) -> str:
+        table = table_path(folder, name)
+        return table if files.exists(spark, table) else f"{folder}/{name}.{export_suffix}"
+
+    return prices.PriceSources(
+        price_list=prices.read_price_list(spark, locate("price_list", "json")),
+        quotes=prices.read_spot_history(spark, locate("spot_quotes", "json")),
+        regions=prices.read_by_name(spark, locate("cloud_regions", "csv"), schemas.CLOUD_REGIONS),
+        zones=prices.read_by_name(spark, locate("cloud_zones", "csv"), schemas.CLOUD_ZONES),
+        product=product or session_market(spark).product,
+    )

@@ -84,7 +84,9 @@ def stream_budget_alerts(
     return upsert_stream(alerts, folders, [*month, "budget"])
 
 
-def stream_failure_bursts(spark: SparkSession, folders: StreamFolders, min_failures: int = 3) -> DataFrame:
+def stream_failure_bursts(
+    spark: SparkSession, folders: StreamFolders, min_failures: int = 3
+) -> DataFrame:
     """Keep each cluster's failures per slot of time, and return the bursts that they form.
 
     Slots are stored rather than bursts, so a late failure that joins two bursts changes one row.

@@ -22,7 +22,10 @@ OPEN_STATES = {"Q": "waiting", "R": "waiting", "S": "running"}
 
 
 def ingest_new_logs(
-    spark: SparkSession, scheduler: str, folders: StreamFolders, extra_keys: Sequence[str] = EXTRA_KEYS
+    spark: SparkSession,
+    scheduler: str,
+    folders: StreamFolders,
+    extra_keys: Sequence[str] = EXTRA_KEYS,
 ) -> DataFrame:
     """Normalize the log files not seen before, and append their jobs under their record's date.
 
@@ -46,7 +49,8 @@ def stream_log_estimates(offers: DataFrame, folders: StreamFolders) -> DataFrame
     Records are parsed before repeats are dropped, so only their few numbers are shuffled.
     """
     needs = ("node_ct", "num_cpus", "num_gpus", "mem_gb", "walltime_hrs")
-    parsed = with_digest(parse_jobs(read_torque_log(offers.sparkSession, folders.source, stream=True)))
+    raw = read_torque_log(offers.sparkSession, folders.source, stream=True)
+    parsed = with_digest(parse_jobs(raw))
     runs = drop_repeats(parsed.select("line_id", *RECORD_IDENTITY, *needs), RECORD_IDENTITY)
     priced = estimate_costs(runs, offers).select(
         "cluster_name",

@@ -4,14 +4,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clustercost.defaults import session_market
 from clustercost.sources import schemas
-from clustercost.sources.tables import home_offers, read_table, read_texts
+from clustercost.sources.tables import home_offers, read_table
 from clustercost.streaming import jobs, logs, quotes
 from clustercost.streaming.replay import deliveries, replay
 
 
 def _day_files(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return deliveries(read_texts(spark, data_dir, "torque_log"), "log_date")
+    return deliveries(read_table(spark, data_dir, "torque_log"), "log_date")
 
 
 def _job_files(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -76,5 +77,6 @@ def stream_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of current spot prices from the stream of quotes."""
     arriving = read_table(spark, data_dir, "spot_quotes")
-    job = partial(quotes.stream_latest_quotes, read_table(spark, data_dir, "cloud_zones"))
+    zones = read_table(spark, data_dir, "cloud_zones")
+    job = partial(quotes.stream_latest_quotes, zones, product=session_market(spark).product)
     return replay(deliveries(arriving, *arriving.columns), job)

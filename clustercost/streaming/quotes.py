@@ -11,7 +11,9 @@ from clustercost.sources.streams import parquet_stream
 from clustercost.streaming.runner import StreamFolders, upsert_stream
 
 
-def stream_latest_quotes(zones: DataFrame, folders: StreamFolders, product: str = SPOT_PRODUCT) -> DataFrame:
+def stream_latest_quotes(
+    zones: DataFrame, folders: StreamFolders, product: str = SPOT_PRODUCT
+) -> DataFrame:
     """Keep the current, lowest and highest price of each type in each of the zones.
 
     A late quote may move the extremes, but never replaces a newer price.

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from clustercost.sources.scratch import scratch_path
 from clustercost.streaming.runner import StreamFolders
 
+# Small row groups let many tasks share a load that comes as a single file.
+ROW_GROUP_BYTES = 4 * 2**20
+
 
 def deliveries(rows: DataFrame, *together: str) -> dict[str, DataFrame]:
     """Deal all rows, unchanged, into two named loads. Rows that agree in ``together`` share one.
@@ -23,6 +26,6 @@ def replay(loads: dict[str, DataFrame], job: Callable[[StreamFolders], DataFrame
     base = scratch_path(next(iter(loads.values())).sparkSession, "replay")
     folders = StreamFolders(f"{base}/source", f"{base}/output", f"{base}/checkpoint")
     for load in loads.values():
-        load.write.parquet(folders.source, mode="append")
+        load.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(folders.source, "append")
         table = job(folders)
     return table

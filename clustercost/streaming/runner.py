@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from clustercost.session import WIDE_ROW_SETTINGS, default_settings, is_local
+from clustercost.session import WRITE_SETTINGS, default_settings, is_local
 from clustercost.sources import files
 from clustercost.sources.keyed_table import KeyedTable
 
@@ -33,9 +33,14 @@ class StreamFolders:
     checkpoint: str
 
 
-def append_stream(rows: DataFrame, folders: StreamFolders, partition_by: Sequence[str] = ()) -> DataFrame:
+def append_stream(
+    rows: DataFrame, folders: StreamFolders, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Append the stream's new rows, each exactly once, to a Parquet table, and return the table."""
     spark = rows.sparkSession
+    if partition_by:
+        # Otherwise every task would leave a small file in every partition.
+        rows = rows.hint("rebalance", *partition_by)
     writer = rows.writeStream.format("parquet").option("path", folders.output)
     _run(spark, writer.partitionBy(*partition_by), folders)
     if not files.exists(spark, folders.output):
@@ -64,12 +69,13 @@ def drop_repeats(lines: DataFrame, identity: Sequence[str]) -> DataFrame:
     Streaming deduplication sends all copies to one task. A first, salted stage makes sure that at
     most ``REPEAT_SALTS`` of them get that far, even if a sender is stuck repeating one line.
     """
-    salted = lines.withColumn("_salt", F.pmod(F.hash("line_id"), F.lit(REPEAT_SALTS))).drop("line_id")
+    salt = F.pmod(F.hash("line_id"), F.lit(REPEAT_SALTS))
+    salted = lines.withColumn("_salt", salt).drop("line_id")
     return salted.dropDuplicates([*identity, "_salt"]).drop("_salt").dropDuplicates(list(identity))
 
 
 def _run(spark: SparkSession, writer: DataStreamWriter, folders: StreamFolders) -> None:
-    settings = WIDE_ROW_SETTINGS | _STATE_SETTINGS
+    settings = WRITE_SETTINGS | _STATE_SETTINGS
     if is_local(spark):
         # Stateful shuffles are never coalesced, and every partition is a store of its own.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)

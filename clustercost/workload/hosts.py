@@ -33,7 +33,7 @@ def host_usage(raw: DataFrame) -> DataFrame:
     entry = F.col("entry")
     core_range = F.substring_index(entry, "/", -1)
     first, last = (F.substring_index(core_range, "-", side).try_cast("bigint") for side in (1, -1))
-    cores = F.col("cores")
+    cores, run_secs = F.col("cores"), F.col("end_time") - F.col("start_time")
     return (
         host_runs(raw)
         .withColumn("entry", F.explode("entries"))
@@ -44,7 +44,7 @@ def host_usage(raw: DataFrame) -> DataFrame:
         .groupBy("cluster_name", "host")
         .agg(
             F.count("*").alias("jobs"),
-            F.try_sum(F.try_multiply(cores, F.col("end_time") - F.col("start_time"))).alias("core_secs"),
+            F.try_sum(F.try_multiply(cores, run_secs)).alias("core_secs"),
             F.max(cores).alias("max_job_cores"),
             F.max("end_time").alias("last_end"),
         )

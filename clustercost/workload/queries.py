@@ -83,7 +83,8 @@ def shared_host_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate distinct users and programs by cluster and month from stored daily sketches."""
     path = scratch_path(spark, "activity")
-    return summaries.approx_active_users(summaries.append_activity_sketches(_jobs(spark, data_dir), path))
+    sketches = summaries.append_activity_sketches(_jobs(spark, data_dir), path)
+    return summaries.approx_active_users(sketches)
 
 
 def approx_usage_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ def shared_host_runs(raw: DataFrame) -> DataFrame:
     """Each run that overlapped others on a node: with how many, on how many nodes, for how long."""
     named = F.filter("entries", lambda entry: F.instr(entry, "/") > 1)
     hosts = F.array_distinct(F.transform(named, lambda entry: F.substring_index(entry, "/", 1)))
-    runs = materialize(host_runs(raw).select(*_RUN, F.sort_array(hosts).alias("hosts")), "runs")
+    runs = materialize(host_runs(raw).select(*_RUN, hosts.alias("hosts")), "runs")
     stays = runs.select(*_RUN, F.explode("hosts").alias("host"))
     timeline = materialize(_with_crowded_spells(_run_counts(stays, _HOST)), "host-timeline")
     readings = read_at_both_ends(stays, timeline, _HOST)
@@ -36,7 +36,7 @@ def shared_host_runs(raw: DataFrame) -> DataFrame:
         (F.col("at_end.opened") - F.col("at_end.opens")).alias("last_spell"),
     )
     shared = materialize(shared, "shared-stays")
-    contributions = combine_by_name(shared, _surplus(runs), _shared_seconds(shared, timeline))
+    contributions = combine_by_name(shared, _surplus(shared), _shared_seconds(shared, timeline))
     totals = contributions.groupBy("line_id", "cluster_name").agg(
         F.sum("neighbours").alias("neighbours"),
         F.count("host").alias("shared_hosts"),
@@ -64,7 +64,10 @@ def _with_crowded_spells(counts: DataFrame) -> DataFrame:
     """Number the spells during which a host has two or more runs, as they open and close."""
     load = F.col("started") - F.col("ended")
     crowded, was_crowded = load > 1, load - F.col("starting") + F.col("ending") > 1
-    turns = {"opens": (crowded & ~was_crowded).cast("int"), "closes": (was_crowded & ~crowded).cast("int")}
+    turns = {
+        "opens": (crowded & ~was_crowded).cast("int"),
+        "closes": (was_crowded & ~crowded).cast("int"),
+    }
     marked = materialize(counts.withColumns(turns), "host-counts")
     return along_time(marked, _HOST, opened=up_to(F.sum, "opens"), closed=up_to(F.sum, "closes"))
 
@@ -90,10 +93,11 @@ def _shared_seconds(shared: DataFrame, timeline: DataFrame) -> DataFrame:
     )
 
 
-def _surplus(runs: DataFrame) -> DataFrame:
+def _surplus(shared: DataFrame) -> DataFrame:
     """Negative ``neighbours`` that cancel the repeated counts of those met on several hosts."""
+    runs = shared.groupBy(*_RUN).agg(F.sort_array(F.collect_list("host")).alias("hosts"))
     set_id = F.unhex(F.sha2(F.to_json(F.struct("cluster_name", "hosts")), 256))
-    wide = runs.where(F.size("hosts") > 1).withColumn("host_set", set_id)
+    wide = materialize(runs.where(F.size("hosts") > 1).withColumn("host_set", set_id), "wide-runs")
     daily = wide.withColumn("day", F.explode(days_touched(F.col("start_time"), F.col("end_time"))))
     asked = (
         daily.join(_entangled_sets(daily), ["host_set", "day"])
@@ -106,7 +110,9 @@ def _surplus(runs: DataFrame) -> DataFrame:
         )
     )
     asked = materialize(asked.distinct(), "set-questions")
-    spans = combine_by_name(wide.withColumn("weight", F.lit(1)), asked.withColumn("weight", F.lit(0)))
+    spans = combine_by_name(
+        wide.withColumn("weight", F.lit(1)), asked.withColumn("weight", F.lit(0))
+    )
     counts = materialize(_run_counts(spans, ["host_set"], F.col("weight")), "set-counts")
     surplus = (_overlapping() - F.col("itself")) * (F.col("common_hosts") - 1)
     readings = read_at_both_ends(asked, counts, ["host_set"])
@@ -131,7 +137,12 @@ def _entangled_sets(daily: DataFrame) -> DataFrame:
         .where("place > 1")
         .select(*_HOST, "day", "host_set", "since", "until")
     )
-    other = {"host_set": "other_set", "since": "other_since", "until": "other_until", "hosts": "other_hosts"}
+    other = {
+        "host_set": "other_set",
+        "since": "other_since",
+        "until": "other_until",
+        "hosts": "other_hosts",
+    }
     hosts = sets.select("host_set", "day", "hosts")
     return (
         listed.join(listed.withColumnsRenamed(other), [*_HOST, "day"])

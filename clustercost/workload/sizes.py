@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from clustercost.functions.attributes import attribute
 from clustercost.functions.numbers import floor_div, ratio, sum_or_zero
 from clustercost.functions.usage import core_secs, strict_clock_seconds
+from clustercost.operators.joins import join_lookup
 from clustercost.operators.ranking import histogram, medians, with_descending_rank
 from clustercost.operators.records import finished_jobs
 from clustercost.operators.staging import with_evaluated
@@ -17,7 +18,8 @@ SIZE_CLASSES = {
     "length_class": """CASE WHEN walltime_secs < 3600 THEN 'minutes'
         WHEN walltime_secs < 86400 THEN 'hours' WHEN walltime_secs >= 86400 THEN 'days'
         ELSE 'unknown' END""",
-    "gpu_class": "CASE WHEN num_gpus > 0 THEN 'gpu' WHEN num_gpus <= 0 THEN 'cpu' ELSE 'unknown' END",
+    "gpu_class": """CASE WHEN num_gpus > 0 THEN 'gpu' WHEN num_gpus <= 0 THEN 'cpu'
+        ELSE 'unknown' END""",
 }
 
 
@@ -53,7 +55,8 @@ def cpu_efficiency(jobs: DataFrame) -> DataFrame:
             F.count_if(F.try_multiply(used, F.lit(4)) < reserved).alias("poor_jobs"),
         )
     )
-    return with_descending_rank(materialize(users, "users"), ["cluster_name"], "idle_secs", "idle_rank")
+    users = materialize(users, "users")
+    return with_descending_rank(users, ["cluster_name"], "idle_secs", "idle_rank")
 
 
 def runtime_outliers(jobs: DataFrame, min_jobs: int = 10, max_score: float = 5) -> DataFrame:
@@ -74,7 +77,7 @@ def runtime_outliers(jobs: DataFrame, min_jobs: int = 10, max_score: float = 5)
     )
     spreads = medians(deviations, [*program, "median_secs"], "deviation", "mad_secs")
     return (
-        runs.join(materialize(spreads.where(F.col("mad_secs") > 0), "spreads"), program)
+        join_lookup(runs, spreads.where(F.col("mad_secs") > 0), program)
         .withColumn("score", F.try_divide(distance, "mad_secs"))
         .where(F.abs("score") > max_score)
         .select("id", *program, "walltime_secs", "median_secs", "mad_secs", "score")

@@ -61,7 +61,7 @@ def job_lifecycles(raw: DataFrame) -> DataFrame:
 
 
 def slurm_step_summary(sacct: DataFrame) -> DataFrame:
-    """Each Slurm job with its steps, as last exported, and the CPU time that numbered steps took."""
+    """Each Slurm job with its steps, as last exported, and the CPU time of the numbered ones."""
     entries = sacct_entries(sacct).select(
         *("cluster_name", "jobid", "export_date", "line_id"),
         (F.col("job_state") != "COMPLETED").alias("unsuccessful"),

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from clustercost.functions.numbers import ratio
 from clustercost.functions.times import utc_date
 from clustercost.functions.usage import core_secs
-from clustercost.sources.scratch import materialize
+from clustercost.operators.joins import join_lookup
 
 # 2^14 registers: at most 16 KB a sketch, and a standard error below 1%.
 SKETCH_PRECISION = 14
-# A quantile's rank is off by at most this fraction of the values.
-QUANTILE_RANK_ERROR = 0.0002
+# A quantile's rank is off by at most one in this many values.
+QUANTILE_ACCURACY = 5000
 USAGE_METRICS = ("walltime_secs", "mem_gb", "num_cores")
 SHAPE = ("node_ct", "num_cpus", "num_gpus", "mem_gb")
 
@@ -59,7 +59,7 @@ def approx_usage_quantiles(
         F.struct(
             F.lit(metric).alias("metric"),
             F.count(metric).alias("value_count"),
-            F.percentile_approx(metric, fractions, round(1 / QUANTILE_RANK_ERROR)).alias("quantiles"),
+            F.percentile_approx(metric, fractions, QUANTILE_ACCURACY).alias("quantiles"),
         )
         for metric in USAGE_METRICS
     )
@@ -98,7 +98,7 @@ def sample_jobs_by_size(
     chance = F.least(F.lit(1.0), F.greatest(F.lit(min_rate), proportional))
     uniform = F.shiftrightunsigned(F.xxhash64("id", F.lit(seed)), 11) / 2.0**53
     return (
-        sized.join(materialize(means, "cluster-means"), "cluster_name")
+        join_lookup(sized, means, ["cluster_name"])
         .where(uniform < chance)
         .select("id", "cluster_name", "core_secs", (1 / chance).alias("weight"))
     )

@@ -1,7 +1,9 @@
 """Compare Spark results with DuckDB's or with rows written out in a test."""
 
+import contextlib
 import datetime
 import decimal
+import io
 import math
 from collections.abc import Iterable
 
@@ -28,6 +30,18 @@ def rows_of(table: pyarrow.Table | DataFrame) -> list[tuple]:
     return list(zip(*([_plain(value) for value in column.to_pylist()] for column in table.columns)))
 
 
+def records_of(table: DataFrame) -> list[dict]:
+    """A table's rows as dictionaries."""
+    return table.toArrow().to_pylist()
+
+
+def plan_of(table: DataFrame) -> str:
+    """The text of a DataFrame's physical plan."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        table.explain()
+    return text.getvalue()
+
+
 def assert_same_rows(actual: pyarrow.Table | DataFrame, expected: Iterable[tuple]) -> None:
     """The rows are equal as multisets, but for rounding in the last digits of doubles."""
     found, wanted = sorted(rows_of(actual), key=_order), sorted(expected, key=_order)

@@ -1,15 +1,24 @@
 """Every query that SQL can state returns what its plain, brute-force statement returns."""
 
+import re
+
 import pytest
 
 from clustercost.definitions import definition, has_definition
-from clustercost.registry import all_queries
-from tests.comparing import assert_matches_sql
+from clustercost.registry import all_queries, queries_of
+from tests.comparing import assert_matches_sql, plan_of
 
 QUERIES = all_queries()
-DEFINED = [name for name in QUERIES if has_definition(name)]
+UNSCALABLE_STEPS = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
 
 
-@pytest.mark.parametrize("name", DEFINED)
+@pytest.mark.parametrize("name", [name for name in QUERIES if has_definition(name)])
 def test_query_matches_its_definition_on_awkward_rows(spark, awkward_data, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_data), definition(name), awkward_data)
+    result = QUERIES[name](spark, awkward_data)
+    assert not re.findall(UNSCALABLE_STEPS, plan_of(result))
+    assert_matches_sql(result, definition(name), awkward_data)
+
+
+@pytest.mark.parametrize("name", queries_of("plans"))
+def test_batch_job_matches_its_definition_on_the_sample_tables(spark, medium_data, name):
+    assert_matches_sql(QUERIES[name](spark, medium_data), definition(name), medium_data)
