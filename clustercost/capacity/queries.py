@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clustercost.capacity import demand, fleet, packing, shortlist
+from clustercost.capacity import autoscaling, demand, fleet, packing, shortlist
 from clustercost.operators.matching import cheapest_fit
 from clustercost.sources.tables import jobs_and_offers, read_table
 
@@ -31,6 +31,11 @@ def reserved_capacity_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.reserved_capacity_plan(_matched(spark, data_dir))
 
 
+def autoscaling_overhead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh the launches saved by keeping idle instances for ten minutes against their cost."""
+    return autoscaling.autoscaling_overhead(_matched(spark, data_dir))
+
+
 def pack_jobs_on_instances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let small jobs that overlap in time share instances, and give the saving of each."""
     return packing.pack_jobs_on_instances(*jobs_and_offers(spark, data_dir))

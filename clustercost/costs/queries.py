@@ -72,6 +72,11 @@ def burst_overflow_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return scenarios.burst_overflow_cost(_costed(spark, data_dir))
 
 
+def billing_increment_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what boot time and billing by the second, minute or hour add to the estimate."""
+    return scenarios.billing_increment_cost(_costed(spark, data_dir))
+
+
 def estimate_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price every job, charging unquoted offers their on-demand price."""
     return scenarios.estimate_with_fallback(*jobs_and_offers(spark, data_dir))

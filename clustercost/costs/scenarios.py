@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clustercost.functions.money import as_doubles, job_cost, sheet_price
 from clustercost.functions.numbers import ceil_div, extract, ratio, sum_or_zero
+from clustercost.functions.times import HOUR
 from clustercost.functions.usage import has_wait, wait_secs
 from clustercost.operators.cells import CELL, size_cells
 from clustercost.operators.joins import join_lookup
@@ -19,6 +20,8 @@ from clustercost.operators.matching import (
 )
 
 WAIT_THRESHOLDS_SECS = (600, 3600, 14400, 86400)
+INCREMENTS_SECS = (1, 60, HOUR)
+BOOT_SECS = 120
 OFFERS_PER_MENU = 1000
 
 
@@ -71,6 +74,31 @@ def burst_overflow_cost(
     )
 
 
+def billing_increment_cost(
+    costed: DataFrame, increments_secs: Sequence[int] = INCREMENTS_SECS, boot_secs: int = BOOT_SECS
+) -> DataFrame:
+    """Each cluster's bill if every instance first boots and is billed in whole increments."""
+    nodes, secs = F.col("node_ct"), F.col("walltime_secs")
+
+    def bill(increment: int) -> Column:
+        billed = nodes * ceil_div(secs + boot_secs, increment) * increment
+        return F.struct(
+            F.lit(increment).alias("increment_secs"),
+            F.count("*").alias("jobs"),
+            F.sum(nodes * secs).alias("run_secs"),
+            F.sum(billed).alias("billed_secs"),
+            ratio(F.sum(sheet_price("spotprice") * billed), F.lit(HOUR)).alias("billed_cost"),
+            F.sum("job_cost").cast("double").alias("estimated_cost"),
+        )
+
+    return (
+        costed.where(secs >= 0)
+        .groupBy("cluster_name")
+        .agg(F.array(*map(bill, increments_secs)).alias("bills"))
+        .select("cluster_name", F.inline("bills"))
+    )
+
+
 def estimate_with_fallback(jobs: DataFrame, offers: DataFrame) -> DataFrame:
     """Price every job at the lower of an offer's real prices, so that nothing runs for free."""
     spot, on_demand = (

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clustercost.dependencies import workflows
-from clustercost.sources.tables import read_table
+from clustercost.operators.matching import estimate_costs
+from clustercost.sources.tables import jobs_and_offers, read_table
 
 
 def dependency_workflows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -11,6 +12,13 @@ def dependency_workflows(spark: SparkSession, data_dir: str) -> DataFrame:
     return workflows.dependency_workflows(read_table(spark, data_dir, "job_history"))
 
 
+def workflow_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price each workflow as a whole, and show whether all of its jobs could move."""
+    jobs, offers = jobs_and_offers(spark, data_dir)
+    members = workflows.dependency_workflows(jobs)
+    return workflows.workflow_costs(members, estimate_costs(jobs, offers))
+
+
 def critical_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the longest chain of dependencies behind each job."""
     return workflows.critical_paths(read_table(spark, data_dir, "job_history"))

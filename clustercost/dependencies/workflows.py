@@ -14,6 +14,8 @@ from clustercost.dependencies.graph import (
     find_workflows,
     job_links,
 )
+from clustercost.functions.money import as_doubles
+from clustercost.functions.numbers import sum_or_zero
 from clustercost.operators.joins import join_lookup
 from clustercost.operators.running import with_even_blocks
 from clustercost.session import shipped_by_value
@@ -39,6 +41,23 @@ def dependency_workflows(history: DataFrame, links_per_task: int = LINKS_PER_TAS
     return join_lookup(members, totals, ["workflow"]).drop("workflow", "core_secs")
 
 
+def workflow_costs(members: DataFrame, estimate: DataFrame) -> DataFrame:
+    """Total an estimate over ``dependency_workflows``, counting the jobs that it can't price."""
+    priced = estimate.select("id", "instancetype", "exit_status", "job_cost")
+    failed_cost = F.when(F.col("exit_status") != 0, F.col("job_cost"))
+    return as_doubles(
+        members.join(priced, "id", "left")
+        .groupBy("cluster_name", "workflow_id")
+        .agg(
+            F.count("*").alias("jobs"),
+            F.count_if(F.isnull("job_cost")).alias("unpriced_jobs"),
+            F.count_distinct("instancetype").alias("instance_types"),
+            sum_or_zero("job_cost").alias("total_cost"),
+            sum_or_zero(failed_cost).alias("failed_cost"),
+        )
+    )
+
+
 def critical_paths(history: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """The longest chain of run times behind each linked job: its least time with unlimited nodes.
 

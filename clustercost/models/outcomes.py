@@ -108,6 +108,11 @@ def score(jobs: DataFrame, outcome: Outcome, model: str) -> DataFrame:
     return scored.withColumn("score", F.least(F.greatest("score", F.lit(0.0)), ceiling))
 
 
+def with_prediction(jobs: DataFrame, outcome: Outcome, model: str) -> DataFrame:
+    """Add the stored model's prediction to jobs, in the outcome's own unit."""
+    return score(jobs, outcome, model).selectExpr("* EXCEPT (score)", *outcome.prediction)
+
+
 def predict(jobs: DataFrame, outcome: Outcome, model: str) -> DataFrame:
     """Each job's ``id`` with the stored model's prediction."""
     return score(jobs, outcome, model).selectExpr("id", *outcome.prediction)

@@ -1,12 +1,14 @@
 """The models, trained on the earlier jobs of a data folder and applied to the later ones."""
 
 import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clustercost.models import forecast, outcomes, profiles
+from clustercost.models import forecast, outcomes, profiles, quoting
+from clustercost.session import run_together
 from clustercost.sources.scratch import scratch_path
-from clustercost.sources.tables import read_table
+from clustercost.sources.tables import jobs_and_offers, read_table
 
 FIRST_TRAINING_DAY = datetime.date(2023, 11, 1)
 LAST_TRAINING_DAY = datetime.date(2024, 1, 31)
@@ -38,6 +40,19 @@ def impute_job_memory(spark: SparkSession, data_dir: str) -> DataFrame:
     return _backtest(spark, data_dir, "memory")
 
 
+def quote_job_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quote each job's instance type and cost at submission, from its predicted time and memory."""
+    jobs, offers = jobs_and_offers(spark, data_dir)
+
+    def trained(outcome: str) -> str:
+        model = scratch_path(spark, "model")
+        outcomes.train(jobs, outcomes.OUTCOMES[outcome], CUTOFF, model)
+        return model
+
+    models = run_together(spark, partial(trained, "walltime"), partial(trained, "memory"))
+    return quoting.quote_job_costs(jobs.where(jobs.queued_time >= CUTOFF), offers, *models)
+
+
 def learn_job_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort jobs into up to eight profiles by width, memory and duration."""
     jobs = read_table(spark, data_dir, "job_history")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from clustercost.functions import attributes
 from clustercost.functions.attributes import NODE_REQUEST, attribute, token_key, token_value
 from clustercost.operators import records
+from clustercost.session import JVM_SETTINGS, default_settings
 
 # The keys that stand for a node request, and the column of ``with_node_request`` behind each.
 REQUEST_KEYS = {
@@ -103,7 +104,8 @@ def extra_attributes(
     anywhere = raw.withColumn("cluster_name", F.lit(""))
     found = attribute_keys(anywhere).where(~F.col("attr_key").isin(*skip))
     commonest = found.orderBy(F.desc("records"), "attr_key").select("attr_key")
-    keys = [row.attr_key for row in commonest.take(MAX_ATTRIBUTE_COLUMNS + 1)]
+    with default_settings(raw.sparkSession, JVM_SETTINGS):
+        keys = [row.attr_key for row in commonest.take(MAX_ATTRIBUTE_COLUMNS + 1)]
     overflows = len(keys) > MAX_ATTRIBUTE_COLUMNS
     return ExtraAttributes(sorted(keys[:MAX_ATTRIBUTE_COLUMNS]), skip, overflows)
 

@@ -1,5 +1,7 @@
 """Find broken, repeated and missing lines in a four-field accounting log."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,7 +34,7 @@ def _first_failed_check() -> Column:
         .when(kind != END_RECORD, None)
         .when(detail == "", "no_detail")
         .when(spaced.rlike(" [^ =]*+ "), "bad_token")
-        .when(~F.lower(spaced).contains(f" {NODE_REQUEST}"), "no_request")
+        .when(~spaced.rlike(f"(?i) {re.escape(NODE_REQUEST)}"), "no_request")
     )
 
 

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clustercost.quality import jobs, logs, products
+from clustercost.quality import jobs, logs, products, reconciliation
 from clustercost.sources import schemas
 from clustercost.sources.scratch import scratch_path
-from clustercost.sources.tables import read_table, read_texts
+from clustercost.sources.tables import home_offers, read_table, read_texts
 
 
 def quarantine_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,3 +29,14 @@ def rejected_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain why product documents don't become offers."""
     price_list = read_texts(spark, data_dir, "price_list")
     return products.rejected_products(price_list, read_table(spark, data_dir, "cloud_regions"))
+
+
+def request_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the forms of node request in the log, to find those that are sized wrongly."""
+    return reconciliation.request_forms(read_texts(spark, data_dir, "torque_log"))
+
+
+def reconcile_log_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every end record: priced, billed twice, or missing from the estimate."""
+    raw = read_texts(spark, data_dir, "torque_log")
+    return reconciliation.reconcile_log_estimate(raw, home_offers(spark, data_dir))

@@ -11,14 +11,15 @@ from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_ACTIONS = 8
 
-# Parsing and pricing a whole record generates one long Java method. HotSpot compiles none above
-# 8000 bytes, so Spark is asked to split such stages, which makes them several times faster.
-WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
-# Opening a file for each day takes longer than filling it, so small loads stay on many tasks too.
-WRITE_SETTINGS = {
-    **WIDE_ROW_SETTINGS,
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+JVM_SETTINGS = {
+    # Parsing and pricing a whole record generates one long Java method. HotSpot compiles none
+    # above 8000 bytes, so Spark is asked to split such stages, which makes them much faster.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Java's own case mapping will do for names, and ICU's stalls each new executor for seconds.
+    "spark.sql.icu.caseMappings.enabled": "false",
 }
+# Opening a file for each day takes longer than filling it, so small loads stay on many tasks too.
+WRITE_SETTINGS = JVM_SETTINGS | {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
 
 def build_session(
@@ -34,7 +35,7 @@ def build_session(
         .config("spark.sql.session.timeZone", "UTC")
         # Recording a Python call site for every column expression dominates planning time.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map={**WIDE_ROW_SETTINGS, **(settings or {})})
+        .config(map={**JVM_SETTINGS, **(settings or {})})
     )
     spark = (builder.master(master) if master else builder).getOrCreate()
     if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:

@@ -10,7 +10,7 @@ from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clustercost.session import is_local
+from clustercost.session import JVM_SETTINGS, default_settings, is_local
 from clustercost.sources import files
 
 
@@ -37,5 +37,6 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once and read them back, which cuts lineage and gives Spark their size."""
     path = scratch_path(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    with default_settings(rows.sparkSession, JVM_SETTINGS):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -5,12 +5,13 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from clustercost.models import outcomes, profiles, queries
+from clustercost.definitions import definition
+from clustercost.models import outcomes, profiles, queries, quoting
 from clustercost.models.queries import CUTOFF
 from clustercost.sources.editions import current_path
 from clustercost.sources.tables import read_table, table_path
 from tests import building
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, rows_of, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -77,6 +78,31 @@ def test_a_model_without_any_history_still_predicts(spark, tmp_path):
     assert rows_of(predicted) == [(1, 1.0)]
 
 
+def test_quotes_are_far_closer_to_the_final_cost_than_a_flat_rate(spark, large_data, history):
+    quotes = queries.quote_job_costs(spark, large_data).toArrow().to_pandas().set_index("id")
+    assert sorted(quotes.index) == sorted(history.index[history.queued_time >= CUTOFF])
+    final = run_sql(definition("estimate_costs"), large_data).to_pandas().set_index("id")
+    costs, quoted = np.log1p(final.job_cost), np.log1p(quotes.quoted_cost)
+    later = costs.reindex(quoted.dropna().index)
+    flat_rate = costs[final.end_time < CUTOFF].median()
+    assert (quoted - later).abs().mean() <= 0.5 * (flat_rate - later).abs().mean()
+    assert (quotes.instancetype == final.instancetype.reindex(quotes.index)).mean() >= 0.75
+
+
+def test_a_quote_needs_only_the_request(spark, tmp_path):
+    ran = {"queued_time": 1, "end_time": 2, "walltime_secs": 7200, "mem_gb": 3}
+    models = [str(tmp_path / name) for name in ("walltime", "memory")]
+    for name, model in zip(("walltime", "memory"), models):
+        outcomes.train(building.jobs(spark, ran), outcomes.OUTCOMES[name], CUTOFF, model)
+    request = {"node_ct": 3, "mem_gb": None, "walltime_hrs": None}
+    submitted = building.jobs(spark, request, request | {"num_cpus": None})
+    offers = building.offers(spark, {"instancetype": "c1.large", "spotprice": 0.1})
+    assert_same_rows(
+        quoting.quote_job_costs(submitted, offers, *models).drop("cluster_name"),
+        [(1, 2.0, 3, "c1.large", 0.6), (2, 2.0, 3, None, None)],
+    )
+
+
 def test_profiles_are_tight_and_nearly_all_jobs_have_their_nearest(
     spark, large_data, history, tmp_path
 ):
