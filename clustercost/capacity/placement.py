@@ -64,9 +64,11 @@ def _pack(pool: Iterable[dict], cheapest: Callable[[Need], dict | None]) -> list
         running = [instance for instance in running if instance.end > start]
         host = _Instance(job, start, end)
         chosen, least = job, host.bill()
-        for instance in running:
+        for instance in reversed(running):
+            if least <= 0:
+                break
             # A larger type is no cheaper, so the overtime alone rules out most instances.
-            if least <= 0 or instance.offer["spotprice"] * (end - instance.end) >= least:
+            if instance.offer["spotprice"] * (end - instance.end) >= least:
                 continue
             peak = instance.peak_with(job)
             if offer := instance.offer if _holds(instance.offer, *peak) else cheapest(peak):

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clustercost.functions.money import job_cost, sheet_price
+from clustercost.functions.money import QUOTE_PRICE, job_cost, sheet_price
 from clustercost.functions.numbers import floor_div, ratio, sum_or_zero
 from clustercost.functions.times import HOUR
 from clustercost.functions.usage import has_run_times
@@ -106,27 +106,7 @@ def estimate_over_price_history(jobs: DataFrame, offers: DataFrame, ticks: DataF
     key = ["instancetype"]
     runs = cheapest_fit(jobs.where(has_run_times()), offers)
     ends = runs.select(*key, F.explode(F.array("start_time", "end_time")).alias("second"))
-    steps = along_time(
-        _timeline(ticks, ends, "instancetype"),
-        key,
-        tick=_last_tick("price"),
-        until=after(F.min, "second"),
-    )
-    length = F.col("until") - F.col("second")
-    steps = steps.select(
-        *key,
-        "second",
-        F.when(F.isnotnull("tick"), length).alias("priced"),
-        (F.col("tick.price") * length).alias("accrued"),
-    )
-    totals = along_time(
-        materialize(steps, "price-steps"),
-        key,
-        priced=before(F.sum, "priced"),
-        accrued=before(F.sum, "accrued"),
-    )
-    # A difference of 38-digit decimals would lose its last place.
-    totals = totals.fillna(0).withColumn("accrued", F.col("accrued").cast("decimal(36,12)"))
+    totals = _accrued_prices(ticks, ends)
     priced_secs = F.col("at_end.priced") - F.col("at_start.priced")
     accrued = F.when(priced_secs > 0, F.col("at_end.accrued") - F.col("at_start.accrued"))
     return read_at_both_ends(runs, totals, key).select(
@@ -139,6 +119,31 @@ def estimate_over_price_history(jobs: DataFrame, offers: DataFrame, ticks: DataF
     )
 
 
+def _accrued_prices(ticks: DataFrame, asked: DataFrame) -> DataFrame:
+    """Each type's ``priced`` seconds and its ``accrued`` price up to the seconds asked about.
+
+    A change of price at second s adds ``change × (t - s)`` by second t, so two sums are enough.
+    """
+    key, second = ["instancetype"], F.col("second")
+    change = F.col("price") - F.zeroifnull("previous.price")
+    moves = along_time(ticks, key, previous=before(F.max, F.struct(second, "price")))
+    sums = along_time(
+        _timeline(moves.select(*key, second, change.alias("change")), asked, "instancetype"),
+        key,
+        first_quoted=up_to(F.min, F.when(F.isnotnull("change"), second)),
+        price=up_to(F.sum, "change"),
+        offset=up_to(F.sum, F.col("change") * second),
+    )
+    # Sums have 38 digits, at which further arithmetic would lose places.
+    accrued = F.col("price").cast(QUOTE_PRICE) * second - F.col("offset").cast("decimal(35,12)")
+    return sums.where(second > 0).select(
+        *key,
+        second,
+        F.zeroifnull(second - F.col("first_quoted")).alias("priced"),
+        F.zeroifnull(accrued).alias("accrued"),
+    )
+
+
 def interruption_exposure(
     jobs: DataFrame, offers: DataFrame, ticks: DataFrame, cap_percents: Sequence[int] = CAP_PERCENTS
 ) -> DataFrame:

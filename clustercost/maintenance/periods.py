@@ -1,30 +1,49 @@
 """A history table of the periods during which each spot price held."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clustercost.functions.numbers import floor_div
+from clustercost.functions.times import DAY
 from clustercost.operators.quotes import SERIES, price_ticks
-from clustercost.operators.running import after, onward
-from clustercost.operators.timeline import along_time
 from clustercost.sources.keyed_table import KeyedTable
 from clustercost.sources.scratch import materialize
 
 
 def price_periods(ticks: DataFrame) -> DataFrame:
-    """Join each series' consecutive ticks of equal price. The last period has no ``valid_to``."""
-    outlook = along_time(ticks, SERIES, following=after(F.min, F.struct("second", "price")))
-    change = F.when(F.col("following.price") != F.col("price"), F.col("following.second"))
-    marked = materialize(outlook.withColumn("change", change).drop("following"), "changes")
+    """Join each series' consecutive ticks of equal price. The last period has no ``valid_to``.
+
+    Ticks are joined day by day. Only a day's first and last period can go on in another day, so
+    no task sees more of a series than one day, or two rows for each day.
+    """
+    pieces = ticks.selectExpr(
+        *SERIES, "price", "second AS since", "CAST(NULL AS bigint) AS until", "1L AS quotes"
+    )
+    daily = _join_equal(pieces, floor_div(F.col("since"), DAY))
+    return _join_equal(daily, F.expr("IF(number = 1 OR until IS NULL, NULL, scope)")).select(
+        *SERIES,
+        F.timestamp_seconds("since").alias("valid_from"),
+        F.timestamp_seconds("until").alias("valid_to"),
+        F.col("price").cast("double").alias("spotprice"),
+        "quotes",
+    )
+
+
+def _join_equal(pieces: DataFrame, scope: Column) -> DataFrame:
+    """Within each scope, end open pieces where the next begins, and join those of equal price."""
+    in_order = Window.partitionBy(*SERIES, "scope").orderBy("since")
+    open_price = F.when(F.isnull("until"), F.col("price"))
+    continues = F.lag(open_price).over(in_order) == F.col("price")
+    until = F.coalesce("until", F.lead("since").over(in_order))
     return (
-        along_time(marked, SERIES, until=onward(F.min, "change"))
-        .groupBy(*SERIES, "until", "price")
-        .agg(F.min("second").alias("since"), F.count("*").alias("quotes"))
-        .select(
-            *SERIES,
-            F.timestamp_seconds("since").alias("valid_from"),
-            F.timestamp_seconds("until").alias("valid_to"),
-            F.col("price").cast("double").alias("spotprice"),
-            "quotes",
+        pieces.withColumn("scope", scope)
+        .withColumns({"opens": F.when(continues, 0).otherwise(1), "until": until})
+        .withColumn("number", F.sum("opens").over(in_order))
+        .groupBy(*SERIES, "scope", "number", "price")
+        .agg(
+            F.min("since").alias("since"),
+            F.max_by("until", "since").alias("until"),
+            F.sum("quotes").alias("quotes"),
         )
     )
 

@@ -9,6 +9,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clustercost.sources.scratch import materialize
+
 
 def digest(text: str) -> Column:
     """A 32-byte stand-in for a long text column, to compare it without shuffling it."""
@@ -48,11 +50,10 @@ def _one_per_key(
 def flag_repeats(rows: DataFrame, content: Sequence[Column | str], unique_id: str) -> DataFrame:
     """Add ``is_repeat``: whether a row with a smaller id has the same content, nulls being equal.
 
-    The verdict is joined back by id, which is unique, so that the copies never meet in one task.
+    Only the ids of the repeats are joined back. They are unique, so the copies never meet in one
+    task, and they are stored, so Spark broadcasts them if they are few.
     """
-    originals = rows.groupBy(*content).agg(F.min(unique_id).alias("_original"))
-    return (
-        rows.join(originals.select("_original"), F.col(unique_id) == F.col("_original"), "left")
-        .withColumn("is_repeat", F.isnull("_original"))
-        .drop("_original")
-    )
+    originals = rows.groupBy(*content).agg(F.min(unique_id).alias(unique_id)).select(unique_id)
+    repeats = materialize(rows.select(unique_id).join(originals, unique_id, "left_anti"), "repeats")
+    marked = rows.join(repeats.withColumn("is_repeat", F.lit(True)), unique_id, "left")
+    return marked.withColumn("is_repeat", F.isnotnull("is_repeat"))

@@ -11,6 +11,7 @@ from clustercost.operators.events import EVENT_ORDER
 from clustercost.operators.records import END_RECORD
 from clustercost.operators.repeats import digest, flag_repeats
 from clustercost.plans.results import JobResult, finish
+from clustercost.session import default_settings
 from clustercost.sources import files
 
 CLEAN, QUARANTINE = "clean", "quarantine"
@@ -47,7 +48,9 @@ def run_quarantine(raw: DataFrame, output: str) -> JobResult:
     spark = raw.sparkSession
     checked = with_reject_reason(raw)
     verdict = F.when(F.isnull("reason"), CLEAN).otherwise(QUARANTINE)
-    checked.withColumn("verdict", verdict).write.partitionBy("verdict").parquet(output)
+    # With a file open for each verdict, Spark need not sort the lines by it.
+    with default_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "4"}):
+        checked.withColumn("verdict", verdict).write.partitionBy("verdict").parquet(output)
     tables = {name: f"{output}/verdict={name}" for name in (CLEAN, QUARANTINE)}
     for path in tables.values():
         if not files.exists(spark, path):
