@@ -8,6 +8,7 @@ import typing
 from collections.abc import Callable, Sequence
 from typing import Literal
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from clustercost import registry
@@ -336,7 +337,7 @@ def _list_queries() -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. Bad arguments end it with a message and exit status 2."""
+    """Run one command. Bad arguments or inputs end it with a message and exit status 2."""
     parser = build_parser()
     options = vars(parser.parse_args(argv))
     name = options.pop("command")
@@ -347,7 +348,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("clustercost").setLevel(logging.INFO)
     try:
         table = COMMANDS[name](build_session(f"clustercost {name}"), **options)
-    except (ValueError, FileNotFoundError) as error:
+    except (ValueError, FileNotFoundError, AnalysisException) as error:
         parser.exit(2, f"{parser.prog}: error: {error}\n")
     if table is not None:
         table.show()

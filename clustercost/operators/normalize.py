@@ -105,6 +105,13 @@ def normalize_sge_long_names(
     return parsed.select(*renamed, *extras.columns({*_RESERVED_NAMES, *names.values()}))
 
 
+def with_common_names(jobs: DataFrame) -> DataFrame:
+    """A jobs table under the common column names, whether or not it has the ``SGE_NAMES``."""
+    if not set(SGE_NAMES.values()) <= set(jobs.columns):
+        return jobs
+    return jobs.drop(*SGE_NAMES).withColumnsRenamed({own: name for name, own in SGE_NAMES.items()})
+
+
 def sacct_entries(sacct: DataFrame) -> DataFrame:
     """The lines of Slurm exports that describe a job or a step, rather than echo the header."""
     return sacct.where(F.col("jobid") != SACCT_HEADER)

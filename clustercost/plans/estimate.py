@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clustercost.defaults import HOME_REGION
 from clustercost.operators.joins import combine_by_name
 from clustercost.operators.matching import estimate_costs, split_by_gpu
+from clustercost.operators.normalize import with_common_names
 from clustercost.plans.results import JobResult, count_rows, finish
 from clustercost.plans.schedulers import scheduler_named
 from clustercost.sources.jobs import read_jobs, write_estimate
@@ -25,7 +26,7 @@ def run_estimate(
     require_spot: bool = False,
 ) -> JobResult:
     """Price a stored jobs table with a region's sheet, into the new folder ``output``."""
-    jobs = read_jobs(spark, jobs_path)
+    jobs = with_common_names(read_jobs(spark, jobs_path))
     offers = read_price_sheet(spark, sheet_path, region)
     estimate = write_estimate(estimate_costs(jobs, offers, keep_unmatched, require_spot), output)
     cpu_jobs, gpu_jobs = split_by_gpu(jobs)

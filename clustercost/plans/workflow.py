@@ -10,7 +10,7 @@ from clustercost.plans.schedulers import scheduler_named
 from clustercost.session import run_together
 from clustercost.sources import files
 from clustercost.sources.catalog import CustomerFolders, database_name, register_tables
-from clustercost.sources.editions import current_path, new_edition
+from clustercost.sources.editions import new_edition
 from clustercost.sources.prices import PriceSources
 
 
@@ -40,24 +40,24 @@ def run_workflow(
     regions = region_codes(prices.regions, [region])
     if not files.exists(spark, log_path):
         raise FileNotFoundError(f"there is no log at {log_path}")
-    jobs_folder, sheets = f"{output}/jobs", f"{output}/pricing"
+    sheets = f"{output}/pricing"
+    folders = CustomerFolders(
+        home=f"{output}/database",
+        raw=log_path,
+        pricing=f"{sheets}/{region}",
+        jobs=f"{output}/jobs",
+        estimate=f"{output}/estimate",
+    )
 
     def normalize() -> JobResult:
-        with new_edition(spark, jobs_folder) as path:
+        with new_edition(spark, folders.jobs) as path:
             return run_normalize(spark, scheduler, log_path, path)
 
     jobs, _ = run_together(spark, normalize, lambda: run_pricing(prices, sheets, regions))
-    with new_edition(spark, f"{output}/estimate") as estimate_path:
+    with new_edition(spark, folders.estimate) as path:
         estimate = run_estimate(
-            spark, jobs_folder, sheets, estimate_path, region, keep_unmatched, require_spot
+            spark, folders.jobs, sheets, path, region, keep_unmatched, require_spot
         )
-    folders = CustomerFolders(
-        home=f"{output}/database",
-        raw=log_path,
-        pricing=current_path(spark, f"{sheets}/{region}"),
-        jobs=current_path(spark, jobs_folder),
-        estimate=estimate_path,
-    )
     register_tables(spark, customer, scheduler, folders)
     table = spark.table(f"{database}.p_estimate")
     return finish("workflow", table, database=database, **jobs.report, **estimate.report)

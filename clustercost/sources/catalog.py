@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clustercost.sources import files, logs, schemas
+from clustercost.sources.editions import current_path
 from clustercost.sources.jobs import read_jobs
 
 TABLE_NAMES = ("o_raw", "o_pricing", "p_hpc", "p_estimate")
@@ -52,12 +53,14 @@ def register_tables(
     database = database_name(customer)
     home = files.qualified(spark, folders.home)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_literal(home)}")
-    jobs_schema = dict(read_jobs(spark, folders.jobs).dtypes)
+    sheet, jobs, estimate = (
+        current_path(spark, folder) for folder in (folders.pricing, folders.jobs, folders.estimate)
+    )
     tables = (
         _raw_table(spark, scheduler, folders.raw),
-        _Table(folders.pricing, "csv", schemas.PRICE_SHEET, options={"header": "true"}),
-        _Table(folders.jobs, "parquet", jobs_schema, schemas.DATE_PARTITIONS),
-        _Table(folders.estimate, "parquet", dict(spark.read.parquet(folders.estimate).dtypes)),
+        _Table(sheet, "csv", schemas.PRICE_SHEET, options={"header": "true"}),
+        _Table(jobs, "parquet", dict(read_jobs(spark, jobs).dtypes), schemas.DATE_PARTITIONS),
+        _Table(estimate, "parquet", dict(spark.read.parquet(estimate).dtypes)),
     )
     for name, table in zip(TABLE_NAMES, tables):
         _declare(spark, f"{database}.{name}", table)

@@ -14,6 +14,7 @@ from clustercost.session import run_together
 from clustercost.sources import files, schemas
 from clustercost.sources.editions import current_path, new_edition, published_datasets
 from clustercost.sources.scans import spread_scan
+from clustercost.sources.scratch import materialize
 
 # Field names of an exported spot price history, by the column that they fill.
 QUOTE_FIELDS = {
@@ -130,5 +131,6 @@ def _read_stored_sheet(spark: SparkSession, folder: str, region: str) -> DataFra
 
 
 def _numbered(lines: DataFrame) -> DataFrame:
-    """Give the lines of sheets an ``offer_id`` that follows their order."""
-    return lines.withColumn("offer_id", F.monotonically_increasing_id()).select(*schemas.OFFERS)
+    """Give lines an ``offer_id`` in their order. Streams may join such ids only once stored."""
+    numbered = lines.withColumn("offer_id", F.monotonically_increasing_id())
+    return materialize(numbered.select(*schemas.OFFERS), "sheet")

@@ -12,7 +12,6 @@ from clustercost.plans.workflow import run_workflow
 from clustercost.registry import all_queries
 from clustercost.session import default_settings
 from clustercost.sources import catalog, schemas
-from clustercost.sources.editions import current_path
 from clustercost.sources.tables import read_price_sources
 from tests import exports
 from tests.comparing import assert_same_rows, rows_of
@@ -91,8 +90,7 @@ def test_the_workflow_can_be_rerun_and_its_output_queried(spark, tmp_path, log,
     with default_settings(spark, {"spark.clustercost.region": "brae-1"}):
         assert instance_mix(spark, output).first().spot_cost == 1.4
 
-    names = ("pricing/brae-1", "jobs", "estimate")
-    stored = (current_path(spark, f"{output}/{name}") for name in names)
+    stored = (f"{output}/{name}" for name in ("pricing/brae-1", "jobs", "estimate"))
     catalog.register_tables(spark, "acme", "torque", catalog.CustomerFolders(output, log, *stored))
     assert_same_rows(
         catalog.describe_tables(spark, "acme_db"),
@@ -149,6 +147,23 @@ def test_commands_chain_from_a_dirty_log_to_an_estimate(spark, tmp_path, log, sh
     assert rows_of(rejected.select("col2", "reason")) == [("3.head", "bad_time")]
 
 
+def test_long_named_jobs_can_be_estimated(spark, tmp_path, log, sheet, command):
+    command(f"normalize --scheduler sge --logs {log} --output {tmp_path}/jobs --long-names")
+    assert "resources_used_walltime_hrs" in spark.read.parquet(f"{tmp_path}/jobs").columns
+    command(f"estimate --jobs {tmp_path}/jobs --sheets {sheet} --output {tmp_path}/estimate")
+    estimate = spark.read.parquet(f"{tmp_path}/estimate")
+    assert_same_rows(estimate.select("instancetype"), [("c5.large",), ("p2.xlarge",)])
+
+
+def test_commands_price_a_stream_from_a_csv_sheet(tmp_path, log, sheet, command, capsys):
+    def into(name: str) -> str:
+        return f"--output {tmp_path}/{name} --checkpoint {tmp_path}/{name}-progress"
+
+    command(f"ingest --scheduler torque --source {log} {into('jobs')}")
+    command(f"stream-costs --job estimates --source {tmp_path}/jobs --sheets {sheet} {into('out')}")
+    assert "p2.xlarge" in capsys.readouterr().out
+
+
 def test_commands_list_and_run_queries(command, small_data, capsys):
     command("list")
     assert set(all_queries()) <= set(capsys.readouterr().out.split())
