@@ -70,8 +70,8 @@ def parse_jobs(raw: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
 
 
 def conform_jobs(parsed: DataFrame, extras: ExtraAttributes) -> DataFrame:
-    """Cut ``parse_jobs`` down to ``line_id``, ``schemas.JOBS`` and the extra attributes."""
-    return parsed.select("line_id", *schemas.JOBS, *extras.columns(_RESERVED_NAMES))
+    """Cut ``parse_jobs`` down to ``schemas.NORMALIZED_JOBS`` and the extra attributes."""
+    return parsed.select(*schemas.NORMALIZED_JOBS, *extras.columns(_RESERVED_NAMES))
 
 
 def normalize_torque(raw: DataFrame, extra_keys: Sequence[str] | None = None) -> DataFrame:
@@ -99,7 +99,7 @@ def normalize_sge_long_names(
     extras = extra_attributes(raw, extra_keys, skip)
     cores = F.try_multiply(parse_integer(F.col("nodes")), "num_cpus")
     parsed = parse_jobs(raw, extras.keys).withColumn("num_cores", cores)
-    kept = ("line_id", *schemas.JOBS, "eligible_time", "o_dt", "record_date")
+    kept = (*schemas.NORMALIZED_JOBS, "eligible_time", "o_dt", "record_date")
     names = {name: SGE_NAMES.get(name, name) for name in kept}
     renamed = (F.col(name).alias(alias) for name, alias in names.items())
     return parsed.select(*renamed, *extras.columns({*_RESERVED_NAMES, *names.values()}))
@@ -150,4 +150,4 @@ def normalize_slurm(sacct: DataFrame, extra_keys: Sequence[str] | None = None) -
         F.dayofmonth("export_date").alias("log_day"),
     )
     extras = {key: "string" for key in sorted(extra_keys or ()) if key not in _RESERVED_NAMES}
-    return conform(jobs, {"line_id": "bigint"} | schemas.JOBS | extras)
+    return conform(jobs, schemas.NORMALIZED_JOBS | extras)

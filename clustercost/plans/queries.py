@@ -27,7 +27,7 @@ def normalize_torque(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the Torque log into the typed, date-partitioned table of finished jobs."""
     log = table_path(data_dir, "torque_log")
     jobs = run_normalize(spark, "torque", log, scratch_path(spark, "jobs")).table
-    return jobs.select("line_id", *schemas.JOBS)
+    return jobs.select(*schemas.NORMALIZED_JOBS)
 
 
 def normalize_sge(spark: SparkSession, data_dir: str) -> DataFrame:

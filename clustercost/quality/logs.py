@@ -13,6 +13,7 @@ from clustercost.operators.repeats import digest, flag_repeats
 from clustercost.plans.results import JobResult, finish
 from clustercost.session import default_settings
 from clustercost.sources import files
+from clustercost.sources.scratch import materialize
 
 CLEAN, QUARANTINE = "clean", "quarantine"
 
@@ -65,7 +66,8 @@ def missing_log_days(raw: DataFrame) -> DataFrame:
     The line counts of the days on either side hint at how much is missing.
     """
     days = raw.groupBy("cluster_name", "log_date").agg(F.count("*").alias("lines"))
-    period = raw.agg(F.array(F.date_sub(F.min("log_date"), 1), F.date_add(F.max("log_date"), 1)))
+    days = materialize(days, "log-days")
+    period = days.agg(F.array(F.date_sub(F.min("log_date"), 1), F.date_add(F.max("log_date"), 1)))
     in_order = Window.partitionBy("cluster_name").orderBy("log_date")
     # A day just outside each end of the period makes the gaps at its edges ordinary ones.
     edges = days.select("cluster_name").distinct().withColumn("edges", period.scalar())

@@ -38,24 +38,34 @@ def build_session(
         .config(map={**JVM_SETTINGS, **(settings or {})})
     )
     spark = (builder.master(master) if master else builder).getOrCreate()
-    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
-        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    _fill_in(spark, local_settings(spark))
     return spark
 
 
+def local_settings(spark: SparkSession) -> dict[str, str]:
+    """On one machine, a shuffle partition per core. A stream keeps a state store for each."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return {"spark.sql.shuffle.partitions": cores} if is_local(spark) else {}
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Fill in, for the length of a block, those of the settings that the session leaves unset."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    filled = _fill_in(spark, settings)
     try:
         yield
     finally:
-        for name in unset:
+        for name in filled:
             spark.conf.unset(name)
 
 
+def _fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run on this machine, so that its disk is shared by all of them."""
     return spark.sparkContext.master.startswith("local")

@@ -50,6 +50,7 @@ JOBS = {
     "start_time": "bigint",
     "end_time": "bigint",
 }
+NORMALIZED_JOBS = {"line_id": "bigint"} | JOBS
 JOB_HISTORY = JOBS | {"account": "string", "depend": "string"}
 
 PRICE_LIST = {"entry_id": "bigint", "product_json": "string"}

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from clustercost.session import WRITE_SETTINGS, default_settings, is_local
+from clustercost.session import WRITE_SETTINGS, default_settings, local_settings
 from clustercost.sources import files
 from clustercost.sources.keyed_table import KeyedTable
 
@@ -75,12 +75,8 @@ def drop_repeats(lines: DataFrame, identity: Sequence[str]) -> DataFrame:
 
 
 def _run(spark: SparkSession, writer: DataStreamWriter, folders: StreamFolders) -> None:
-    settings = WRITE_SETTINGS | _STATE_SETTINGS
-    if is_local(spark):
-        # Stateful shuffles are never coalesced, and every partition is a store of its own.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     # A query takes its own copy of the settings as it starts.
-    with default_settings(spark, settings):
+    with default_settings(spark, WRITE_SETTINGS | _STATE_SETTINGS | local_settings(spark)):
         query = writer.trigger(availableNow=True).start(checkpointLocation=folders.checkpoint)
     try:
         query.awaitTermination()

@@ -1,9 +1,7 @@
 """Compare Spark results with DuckDB's or with rows written out in a test."""
 
-import contextlib
 import datetime
 import decimal
-import io
 import math
 from collections.abc import Iterable
 
@@ -36,10 +34,8 @@ def records_of(table: DataFrame) -> list[dict]:
 
 
 def plan_of(table: DataFrame) -> str:
-    """The text of a DataFrame's physical plan."""
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        table.explain()
-    return text.getvalue()
+    """The physical plan that ``explain`` would print."""
+    return table._jdf.queryExecution().simpleString()
 
 
 def assert_same_rows(actual: pyarrow.Table | DataFrame, expected: Iterable[tuple]) -> None:
@@ -50,10 +46,12 @@ def assert_same_rows(actual: pyarrow.Table | DataFrame, expected: Iterable[tuple
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(
+    actual: DataFrame, sql: str, data_dir: str, may_be_empty: bool = False
+) -> None:
     """A result has the columns and rows that a statement gives over the same tables."""
     expected = run_sql(sql, data_dir)
-    assert expected.num_rows > 0, "an empty result would prove nothing"
+    assert may_be_empty or expected.num_rows > 0, "an empty result would prove nothing"
     assert actual.columns == expected.column_names, (actual.columns, expected.column_names)
     assert_same_rows(actual, rows_of(expected))
 

@@ -2,10 +2,13 @@
 
 import os
 
+import pyarrow.parquet
 import pytest
 
 from clustercost.session import build_session
-from tests import awkward_tables
+from clustercost.sources import schemas
+from clustercost.sources.tables import table_path
+from tests import awkward_tables, building
 
 
 @pytest.fixture(scope="session")
@@ -18,7 +21,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "2",
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("tests", "local[4]", settings)
+    session = build_session("tests", "local[8]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -49,3 +52,13 @@ def large_data(data_root):
 def awkward_data(tmp_path_factory):
     """Made-up tables that are dense in ties, nulls, repeats and broken text."""
     return awkward_tables.write_all(str(tmp_path_factory.mktemp("awkward")))
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory):
+    """A catalog, but no logs, jobs or quotes yet."""
+    folder = awkward_tables.write_all(str(tmp_path_factory.mktemp("empty")))
+    for name in ("torque_log", "sge_log", "slurm_sacct", "job_history", "spot_quotes"):
+        no_rows = building.arrow_table([], schemas.TABLES[name])
+        pyarrow.parquet.write_table(no_rows, table_path(folder, name))
+    return folder

@@ -1,24 +1,38 @@
 """Every query that SQL can state returns what its plain, brute-force statement returns."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from clustercost.definitions import definition, has_definition
-from clustercost.registry import all_queries, queries_of
+from clustercost.registry import all_queries
 from tests.comparing import assert_matches_sql, plan_of
 
 QUERIES = all_queries()
 UNSCALABLE_STEPS = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if has_definition(name)])
-def test_query_matches_its_definition_on_awkward_rows(spark, awkward_data, name):
-    result = QUERIES[name](spark, awkward_data)
+def check(spark, name: str, data_dir: str, may_be_empty: bool) -> None:
+    result = QUERIES[name](spark, data_dir)
     assert not re.findall(UNSCALABLE_STEPS, plan_of(result))
-    assert_matches_sql(result, definition(name), awkward_data)
+    assert_matches_sql(result, definition(name), data_dir, may_be_empty)
+
 
+@pytest.fixture(scope="module")
+def checks(spark, request):
+    """The selected checks, started a few at a time, since small queries mostly wait on planning."""
+    pool, started = ThreadPoolExecutor(5), {}
+    for test in request.session.items:
+        if test.module is request.module:
+            data, name = (test.callspec.params[argument] for argument in ("data", "name"))
+            folder = request.getfixturevalue(data)
+            started[data, name] = pool.submit(check, spark, name, folder, data == "empty_data")
+    yield started
+    pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("name", queries_of("plans"))
-def test_batch_job_matches_its_definition_on_the_sample_tables(spark, medium_data, name):
-    assert_matches_sql(QUERIES[name](spark, medium_data), definition(name), medium_data)
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if has_definition(name)])
+@pytest.mark.parametrize("data", ["awkward_data", "medium_data", "empty_data"])
+def test_query_matches_its_definition(checks, data, name):
+    checks[data, name].result()

@@ -1,5 +1,7 @@
 """The models beat simple baselines on held-out jobs, and learn nothing from those jobs."""
 
+import datetime
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clustercost.definitions import definition
 from clustercost.models import outcomes, profiles, queries, quoting
+from clustercost.models.forecast import forecast_daily_submissions
 from clustercost.models.queries import CUTOFF
 from clustercost.sources.editions import current_path
 from clustercost.sources.tables import read_table, table_path
@@ -71,6 +74,20 @@ def test_predictions_are_finite_and_ignore_what_came_later(spark, awkward_data,
     assert_same_rows(again.table, predicted)
 
 
+def test_a_programs_new_run_is_predicted_from_its_earlier_ones(spark, tmp_path):
+    def runs(program: str, secs: int) -> list[dict]:
+        ran = {"user_name": "ann", "queued_time": 1, "end_time": 2, "walltime_secs": secs}
+        return [ran | {"job_name": f"{program}_{number}"} for number in range(20)]
+
+    walltime = outcomes.OUTCOMES["walltime"]
+    earlier = building.jobs(spark, *runs("quick", 10), *runs("slow", 1000), *runs("slow", 0))
+    outcomes.train(earlier, walltime, CUTOFF, str(tmp_path))
+    names = ("quick_99", "slow", "unseen", None)
+    new = building.jobs(spark, *({"user_name": "ann", "job_name": name} for name in names))
+    predicted = dict(rows_of(outcomes.predict(new, walltime, str(tmp_path))))
+    assert predicted == pytest.approx({1: 10, 2: 1000, 3: 100, 4: 100}, rel=0.01)
+
+
 def test_a_model_without_any_history_still_predicts(spark, tmp_path):
     walltime = outcomes.OUTCOMES["walltime"]
     outcomes.train(building.jobs(spark), walltime, CUTOFF, str(tmp_path))
@@ -143,6 +160,15 @@ def test_the_forecast_beats_repeating_the_last_week(spark, large_data, history):
     assert error <= 0.95 * baseline
 
 
+def test_a_steady_weekly_pattern_is_forecast_exactly(spark):
+    days = [day for day in range(42) for _ in range(day % 7)]
+    submitted = [{"queued_time": building.NEW_YEAR + day * 86400} for day in days]
+    jobs = building.jobs(spark, *submitted, {}, submitted[-1] | {"cluster_name": "too new"})
+    period = datetime.date(2024, 1, 1), datetime.date(2024, 1, 28)
+    counts = forecast_daily_submissions(jobs, *period).drop("forecast_date")
+    assert_same_rows(counts, [("tarn", float(day % 7), day % 7, day % 7) for day in range(14)])
+
+
 def test_forecasts_of_sparse_histories_are_finite(spark, awkward_data):
     forecast = queries.forecast_daily_submissions(spark, awkward_data)
     values = [value for (value,) in rows_of(forecast.select("forecast_jobs"))]
