@@ -11,13 +11,8 @@ from clustercost.functions.times import HOUR
 from clustercost.functions.usage import has_wait, wait_secs
 from clustercost.operators.cells import CELL, size_cells
 from clustercost.operators.joins import join_lookup
-from clustercost.operators.matching import (
-    cheapest_fit,
-    estimate_costs,
-    quoted_offers,
-    rank_offers,
-    with_job_cost,
-)
+from clustercost.operators.matching import cheapest_fit, quoted_offers, rank_offers, with_job_cost
+from clustercost.operators.staging import with_evaluated
 
 WAIT_THRESHOLDS_SECS = (600, 3600, 14400, 86400)
 INCREMENTS_SECS = (1, 60, HOUR)
@@ -156,25 +151,32 @@ def rightsizing_savings(jobs: DataFrame, offers: DataFrame) -> DataFrame:
     nodes = F.col("node_ct")
     busy_cpus = ceil_div(ceil_div(F.col("cpu_time"), F.col("walltime_secs")), nodes)
     measured = jobs.where("node_ct > 0 AND num_cpus > 0 AND walltime_secs > 0 AND cpu_time > 0")
-    resized = estimate_costs(measured, offers).select(
+    offers = offers.withColumn("price", sheet_price("spotprice"))
+    resized = cheapest_fit(measured, offers).select(
         "id",
         "node_ct",
         "walltime_hrs",
         "num_gpus",
         F.least(busy_cpus, "num_cpus").cast("int").alias("num_cpus"),
         ceil_div(F.col("mem_gb"), nodes).alias("mem_gb"),
-        F.struct("instancetype", "job_cost").alias("requested"),
+        F.struct("instancetype", "price").alias("requested"),
     )
-    savings = estimate_costs(resized, offers).select(
+    costed = with_evaluated(
+        cheapest_fit(resized, offers).where("price < requested.price"),
+        job_cost=job_cost(F.col("requested.price")),
+        rightsized_cost=job_cost(F.col("price")),
+    )
+    savings = costed.where("rightsized_cost < job_cost").select(
         "id",
         F.col("num_cpus").alias("used_cpus"),
         F.col("mem_gb").alias("node_mem_gb"),
-        "requested.*",
+        "requested.instancetype",
+        "job_cost",
         F.col("instancetype").alias("rightsized_type"),
-        F.col("job_cost").alias("rightsized_cost"),
-        (F.col("requested.job_cost") - F.col("job_cost")).alias("saving"),
+        "rightsized_cost",
+        (F.col("job_cost") - F.col("rightsized_cost")).alias("saving"),
     )
-    return as_doubles(savings.where(F.col("saving") > 0))
+    return as_doubles(savings)
 
 
 def reshape_jobs(jobs: DataFrame, offers: DataFrame) -> DataFrame:

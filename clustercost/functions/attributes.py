@@ -17,15 +17,17 @@ NODE_REQUEST = "resource_list.nodes"
 
 
 def scan_attributes(text: Column, keys: Sequence[str]) -> Column:
-    """An array of the whole node request and ``=value`` for each key; empty text where absent.
+    """An array of the whole node request, empty if there is none, and each key's value or null.
 
     One pattern steps through the tokens and has a group for each key. A group keeps what it
     matched last, so a record is read once however many of its values are wanted.
     """
     request = f"({re.escape(NODE_REQUEST)}[^ =]*=[^ ]*)"
     choices = "|".join([request, *(f"{_spellings(key)}(=[^ =]*)" for key in keys)])
-    groups = " ".join(f"${number}" for number in range(1, len(keys) + 2))
-    return F.split(F.regexp_replace(text, rf"(?i)\A(?:(?:{choices}|)[^ ]* ?)*+", groups), " ")
+    # Values are taken with their '=', which tells an empty one from an absent one.
+    groups = "=" + " ".join(f"${number}" for number in range(1, len(keys) + 2))
+    found = F.split(F.regexp_replace(text, rf"(?i)\A(?:(?:{choices}|)[^ ]* ?)*+", groups), " ")
+    return F.transform(found, lambda value: F.when(value != "", F.substr(value, F.lit(2))))
 
 
 def _spellings(key: str) -> str:

@@ -12,6 +12,7 @@ from clustercost.functions.times import DAY, HOUR
 UNFINISHED_STATES = ("PENDING", "RUNNING", "SUSPENDED", "REQUEUED", "RESIZING")
 
 _GB_PER_KB = Decimal("0.000001")
+_SECS = "decimal(31,12)"
 _CLOCK_FIELD = r"([0-9]++(?:\.[0-9]{1,12})?)[0-9]*+"
 _STRICT_CLOCK = r"([0-9]{1,9}):([0-9]{2}):([0-9]{2})"
 _ELAPSED = r"(?:([0-9]+)-)?([0-9]{2}):([0-9]{2}):([0-9]{2})"
@@ -23,11 +24,11 @@ def clock_seconds(text: Column) -> Column:
     Fields may have fractions. Any field to the left of the hours is ignored.
     """
     fields = F.split(F.concat(F.lit("0:0:"), F.when(text != "", text).otherwise("0")), ":")
-    hours, minutes, seconds = (
-        extract(F.element_at(fields, place), _CLOCK_FIELD, 1).try_cast("decimal(31,12)")
-        for place in (-3, -2, -1)
-    )
-    return (hours * HOUR + minutes * 60 + seconds).try_cast("bigint")
+
+    def carry(total: Column, field: Column) -> Column:
+        return (total * 60 + extract(field, _CLOCK_FIELD, 1).try_cast(_SECS)).try_cast(_SECS)
+
+    return F.aggregate(F.slice(fields, -3, 3), F.lit(0).cast(_SECS), carry).try_cast("bigint")
 
 
 def strict_clock_seconds(text: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from clustercost.defaults import SPOT_PRODUCT
 from clustercost.functions.money import QUOTE_PRICE
 from clustercost.functions.numbers import parse_decimal
+from clustercost.operators.staging import with_evaluated
 
 # A quote this high means that there is no capacity, not that it costs this much.
 PRICE_CEILING = 99
@@ -15,12 +16,13 @@ SERIES = ("instancetype", "availabilityzone")
 
 def usable_quotes(quotes: DataFrame, product: str = SPOT_PRODUCT) -> DataFrame:
     """The product's complete quotes, as a series, an epoch ``second`` and an exact ``price``."""
-    typed = quotes.where(F.col("productdescription") == product).select(
-        *SERIES,
-        F.unix_seconds("quoted_at").alias("second"),
-        parse_decimal(F.col("spotprice"), QUOTE_PRICE).alias("price"),
+    listed = quotes.where(F.col("productdescription") == product)
+    priced = with_evaluated(
+        listed.dropna(subset=[*SERIES, "quoted_at"]),
+        second=F.unix_seconds("quoted_at"),
+        price=parse_decimal(F.col("spotprice"), QUOTE_PRICE),
     )
-    return typed.dropna(subset=[*SERIES, "second"]).where(F.col("price") < PRICE_CEILING)
+    return priced.where(F.col("price") < PRICE_CEILING).select(*SERIES, "second", "price")
 
 
 def price_ticks(usable: DataFrame) -> DataFrame:

@@ -66,11 +66,8 @@ def finished_jobs(raw: DataFrame, keys: Sequence[str] = JOB_KEYS) -> DataFrame:
 def with_attributes(raw: DataFrame, keys: Sequence[str] = JOB_KEYS) -> DataFrame:
     """Read the node request and these normalized keys from ``col3``, for ``attribute`` to find."""
     keys = list(dict.fromkeys(keys))
-    request = F.expr("IF(_found[0] = '', NULL, _found[0])").alias(NODE_REQUEST)
-    values = (
-        F.expr(f"IF(_found[{place}] = '', NULL, substr(_found[{place}], 2))").alias(key)
-        for place, key in enumerate(keys, 1)
-    )
+    request = F.expr("nullif(get(_found, 0), '')").alias(NODE_REQUEST)
+    values = (F.expr(f"get(_found, {place})").alias(key) for place, key in enumerate(keys, 1))
     scanned = raw.withColumn("_found", attributes.scan_attributes(F.col("col3"), keys))
     return scanned.withColumn(attributes.ATTRIBUTES, F.struct(request, *values)).drop("_found")
 

@@ -60,5 +60,5 @@ def run_estimate_of_logs(
 
 def _site_jobs(spark: SparkSession, scheduler: str, path: str) -> DataFrame:
     site = scheduler_named(scheduler)
-    jobs = site.normalize(spread_scan(site.read(spark, path), path), extra_keys=())
+    jobs = site.normalize(spread_scan(site.read(spark, path), path, "line_id"), extra_keys=())
     return jobs.withColumn("scheduler", F.lit(site.name))

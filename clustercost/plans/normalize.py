@@ -29,7 +29,7 @@ def run_normalize(
         raise ValueError("only SGE logs have a long-named layout")
     normalize = normalize_sge_long_names if long_names else chosen.normalize
     raw = chosen.read(spark, log_path)
-    jobs = normalize(spread_scan(raw, log_path), extra_keys)
+    jobs = normalize(spread_scan(raw, log_path, "line_id"), extra_keys)
     write_jobs(jobs, output)
     return finish(
         f"normalize {chosen.name}",

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from clustercost.functions.instances import is_standard_type
 from clustercost.operators import products
+from clustercost.operators.staging import with_evaluated
 
 
 def rejected_products(price_list: DataFrame, regions: DataFrame) -> DataFrame:
@@ -17,11 +18,11 @@ def rejected_products(price_list: DataFrame, regions: DataFrame) -> DataFrame:
         .when(F.isnull("vcpu") | F.isnull("memory"), "no_specs")
         .when(F.isnull("ondemandprice"), "no_price")
     )
-    return (
+    examined = (
         products.parse_products(price_list)
         .transform(products.with_instance_specs)
         .transform(products.products_in_regions, regions, "left")
         .transform(products.with_on_demand_price)
-        .select("entry_id", reason.alias("reason"))
-        .where(F.isnotnull("reason"))
     )
+    judged = with_evaluated(examined, reason=reason)
+    return judged.where(F.isnotnull("reason")).select("entry_id", "reason")

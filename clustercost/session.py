@@ -12,8 +12,8 @@ from pyspark.sql import SparkSession
 MAX_CONCURRENT_ACTIONS = 8
 
 JVM_SETTINGS = {
-    # Parsing and pricing a whole record generates one long Java method. HotSpot compiles none
-    # above 8000 bytes, so Spark is asked to split such stages, which makes them much faster.
+    # Rows with many extra columns make Spark generate long Java methods, and HotSpot compiles
+    # none above 8000 bytes. Such stages run several times faster if they are split.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Java's own case mapping will do for names, and ICU's stalls each new executor for seconds.
     "spark.sql.icu.caseMappings.enabled": "false",

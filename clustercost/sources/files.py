@@ -3,6 +3,7 @@
 import re
 import uuid
 from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -34,33 +35,37 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
-def holds_parquet(spark: SparkSession, path: str) -> bool:
-    """Whether ``path``, or else the first data file below it, is named like Parquet."""
-    if path.rstrip("/").endswith(".parquet"):
-        return True
+def data_files(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:
+    """The path and size of each data file at or below ``path``, listed as they are asked for."""
     file_system, location = _locate(spark, path)
-    if not file_system.isDirectory(location):
-        return False
+    if not file_system.exists(location):
+        return
     entries = file_system.listStatusIterator(location)
     while entries.hasNext():
-        entry = entries.next().getPath()
-        if not entry.getName().startswith(_HIDDEN):
-            return holds_parquet(spark, entry.toString())
-    return False
-
-
-def file_sizes(spark: SparkSession, path: str) -> Iterator[int]:
-    """The bytes of each data file at or below ``path``, listed only as far as they are consumed."""
-    file_system, location = _locate(spark, path)
-    entries = file_system.listStatusIterator(location) if file_system.exists(location) else None
-    while entries and entries.hasNext():
         entry = entries.next()
-        if entry.getPath().getName().startswith(_HIDDEN):
+        found = entry.getPath().toString()
+        if found.rpartition("/")[2].startswith(_HIDDEN):
             continue
         if entry.isDirectory():
-            yield from file_sizes(spark, entry.getPath().toString())
+            yield from data_files(spark, found)
         else:
-            yield entry.getLen()
+            yield found, entry.getLen()
+
+
+def holds_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether ``path``, or else the first data file below it, is named like Parquet."""
+    if path.rstrip("/").endswith(".parquet"):
+        return True
+    return next((file.endswith(".parquet") for file, _ in data_files(spark, path)), False)
+
+
+def row_group_count(spark: SparkSession, path: str) -> int:
+    """The number of row groups that a Parquet file's footer lists."""
+    file_system, location = _locate(spark, path)
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    source = parquet.util.HadoopInputFile.fromPath(location, file_system.getConf())
+    with closing(parquet.ParquetFileReader.open(source)) as reader:
+        return reader.getRowGroups().size()
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

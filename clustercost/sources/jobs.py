@@ -30,7 +30,7 @@ def write_jobs(jobs: DataFrame, path: str, append: bool = False) -> None:
 def read_jobs(spark: SparkSession, path: str, where: Column | str | None = None) -> DataFrame:
     """Scan a jobs folder, discovering its partitions and the union of its files' columns."""
     path, reader = current_path(spark, path), spark.read.option("mergeSchema", True)
-    if not any(files.file_sizes(spark, path)):
+    if not any(files.data_files(spark, path)):
         reader = reader.schema(schemas.ddl(schemas.NORMALIZED_JOBS))
     jobs = reader.parquet(path)
     # Folder names give no type to a partition column that is always null.

@@ -33,7 +33,7 @@ def read_price_list(spark: SparkSession, path: str) -> DataFrame:
     else:
         lines = spark.read.text(path).select(F.monotonically_increasing_id(), "value")
         documents = lines.toDF(*schemas.PRICE_LIST)
-    return spread_scan(documents, path)
+    return spread_scan(documents, path, "entry_id")
 
 
 def read_spot_history(spark: SparkSession, path: str) -> DataFrame:

@@ -2,22 +2,36 @@
 
 from itertools import islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from clustercost.sources import files
 
 MIN_SPREAD_BYTES = 2**19
-MAX_SPREAD_BYTES_PER_CORE = 2**27
+MAX_SPREAD_FILES = 256
+# Spark cuts plain text into splits of at least this size.
+_TEXT_SPLIT_BYTES = 4 * 2**20
+_UNSPLITTABLE = (".gz", ".zst", ".lz4", ".snappy", ".deflate")
 
 
-def spread_scan(rows: DataFrame, path: str) -> DataFrame:
-    """Deal the scan of a few files out to all cores, by the unique id in its first column.
+def spread_scan(rows: DataFrame, path: str, unique_id: str) -> DataFrame:
+    """Deal the scan of ``path`` out to all cores if it would leave most of them idle.
 
-    One task reads a whole compressed file or Parquet row group, and would then parse it alone.
-    An input with enough files or bytes to occupy the cluster anyway is never shuffled.
+    One task reads a whole compressed file or Parquet row group, and would then parse or rewrite
+    it alone. An input with enough such pieces, as any large table has, is never shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    sizes = list(islice(files.file_sizes(rows.sparkSession, path), cores))
-    if len(sizes) < cores and MIN_SPREAD_BYTES <= sum(sizes) <= MAX_SPREAD_BYTES_PER_CORE * cores:
-        return rows.repartition(cores, rows.columns[0])
-    return rows
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    enough_files = min(cores, MAX_SPREAD_FILES)
+    sizes = dict(islice(files.data_files(spark, path), enough_files))
+    if len(sizes) == enough_files or sum(sizes.values()) < MIN_SPREAD_BYTES:
+        return rows
+    largest = max(sizes, key=sizes.get)
+    tasks = sum(sizes.values()) / _piece_bytes(spark, largest, sizes[largest])
+    return rows.repartition(cores, unique_id) if tasks < cores / 2 else rows
+
+
+def _piece_bytes(spark: SparkSession, file: str, size: int) -> float:
+    """How much of a file one task has to read in one go."""
+    if file.endswith(".parquet"):
+        return size / max(files.row_group_count(spark, file), 1)
+    return size if file.endswith(_UNSPLITTABLE) else min(size, _TEXT_SPLIT_BYTES)

@@ -34,8 +34,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan a table whose texts are about to be parsed, on all cores even if it is a single file."""
-    return spread_scan(read_table(spark, data_dir, name), table_path(data_dir, name))
+    """Scan a log or the price list for parsing, on all cores even if it is a single piece."""
+    rows = read_table(spark, data_dir, name)
+    return spread_scan(rows, table_path(data_dir, name), unique_id=rows.columns[0])
 
 
 def home_offers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,14 @@ def test_logs_are_parsed_once_and_priced_without_a_shuffle(spark, small_data, no
     assert "Python" not in plan
 
 
+def test_the_generated_code_is_short_enough_to_be_compiled(spark, small_data, capsys):
+    jobs = normalize_torque(read_table(spark, small_data, "torque_log"), extra_keys=["account"])
+    with default_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        estimate_costs(jobs, home_offers(spark, small_data)).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:([0-9]+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) <= 8000
+
+
 def test_an_estimate_reads_only_the_columns_that_its_reader_needs(spark, small_data):
     plan = plan_of(estimate_costs(*jobs_and_offers(spark, small_data)).select("job_cost"))
     read = set(re.findall(r"(\w+):", re.search(r"ReadSchema: struct<(.*?)>", plan)[1]))

@@ -4,6 +4,7 @@ import datetime
 import gzip
 from unittest.mock import Mock
 
+import pyarrow.parquet
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
@@ -135,14 +136,19 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch.shared_folder(cluster)
 
 
-def test_only_an_input_of_few_files_is_spread(spark, tmp_path, monkeypatch):
+def test_only_an_input_in_few_pieces_is_spread(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(scans, "MIN_SPREAD_BYTES", 1)
-    rows = spark.range(1)
-    write_lines(tmp_path / "day-0", "line")
-    assert scans.spread_scan(rows, str(tmp_path)) is not rows
-    for number in range(spark.sparkContext.defaultParallelism):
-        write_lines(tmp_path / "more" / f"day-{number}", "line")
-    assert scans.spread_scan(rows, str(tmp_path)) is rows
+    numbers, rows = pyarrow.table({"id": range(100)}), spark.range(100)
+
+    def is_spread(name: str) -> bool:
+        return scans.spread_scan(rows, str(tmp_path / name), "id") is not rows
+
+    pyarrow.parquet.write_table(numbers, tmp_path / "whole.parquet")
+    pyarrow.parquet.write_table(numbers, tmp_path / "groups.parquet", row_group_size=10)
+    for day in range(10):
+        write_lines(tmp_path / "days" / f"{day}.gz", "never read")
+    assert is_spread("whole.parquet") and is_spread("days/0.gz")
+    assert not is_spread("groups.parquet") and not is_spread("days")
 
 
 def test_default_settings_yield_to_the_sessions_own_and_are_undone(spark):
