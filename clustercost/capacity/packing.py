@@ -16,11 +16,13 @@ from clustercost.functions.instances import is_gpu_type
 from clustercost.functions.numbers import ceil_div, floor_div, ratio
 from clustercost.functions.times import DAY, HOUR
 from clustercost.functions.usage import has_run_times
-from clustercost.operators.joins import join_lookup
+from clustercost.operators.lookups import join_lookup
 from clustercost.operators.matching import cheapest_fit, quoted_offers
-from clustercost.session import shipped_by_value, shuffle_partitions
+from clustercost.operators.staging import on_all_tasks
+from clustercost.session import shipped_by_value
 
-JOBS_PER_POOL = 500
+# Packing a job takes time in proportion to the size of its pool.
+JOBS_PER_POOL = 250
 MAX_MENU_OFFERS = 10_000
 
 _TERMS = ("instancetype", "vcpu", "memory", "has_gpus", "spotprice")
@@ -79,8 +81,7 @@ def _place(runs: DataFrame, menu: list[dict], jobs_per_pool: int) -> DataFrame:
         join_lookup(dated, pools, day)
         .withColumn("pool", F.pmod(F.xxhash64("id"), F.col("pools")))
         .drop("pools", "node_ct")
-        # Pools are small in bytes but slow to pack, so Spark must not merge their partitions.
-        .repartition(shuffle_partitions(runs.sparkSession), *day, "pool")
+        .transform(on_all_tasks, *day, "pool")
         .sortWithinPartitions(*day, "pool", "start_time", "id")
         .mapInArrow(partial(shipped_by_value(place_pools), menu), _PLACEMENT)
         .withColumn("node_ct", F.lit(1))

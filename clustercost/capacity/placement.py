@@ -30,7 +30,8 @@ class _Instance:
             if other["end_time"] > job["start_time"]:
                 cpus += other["num_cpus"]
                 gigabytes += other["mem_gb"]
-        return tuple(map(max, self.peak, (cpus, gigabytes, job["num_gpus"] > 0)))
+        most_cpus, most_gigabytes, gpus = self.peak
+        return max(most_cpus, cpus), max(most_gigabytes, gigabytes), gpus or job["num_gpus"] > 0
 
     def bill(self) -> float:
         return self.offer["spotprice"] * (self.end - self.start)

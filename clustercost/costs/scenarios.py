@@ -10,7 +10,7 @@ from clustercost.functions.numbers import ceil_div, extract, ratio, sum_or_zero
 from clustercost.functions.times import HOUR
 from clustercost.functions.usage import has_wait, wait_secs
 from clustercost.operators.cells import CELL, size_cells
-from clustercost.operators.joins import join_lookup
+from clustercost.operators.lookups import join_lookup
 from clustercost.operators.matching import cheapest_fit, quoted_offers, rank_offers, with_job_cost
 from clustercost.operators.staging import with_evaluated
 

@@ -15,7 +15,7 @@ from clustercost.functions.numbers import floor_div, ratio, sum_or_zero
 from clustercost.functions.times import HOUR
 from clustercost.functions.usage import has_run_times
 from clustercost.operators.cells import CELL, size_cells
-from clustercost.operators.joins import join_lookup
+from clustercost.operators.lookups import broadcast_if_few, join_salted
 from clustercost.operators.matching import cheapest_fit
 from clustercost.operators.running import Running, after, before, up_to
 from clustercost.operators.timeline import along_time, read_at_both_ends
@@ -57,7 +57,7 @@ def best_offer_at_start(jobs: DataFrame, offers: DataFrame, ticks: DataFrame) ->
         .groupBy(CELL, "second")
         .agg(F.min(F.struct("tick.price", "instancetype", "tick.second")).alias("best"))
     )
-    return join_lookup(cells.jobs, best, [CELL, "second"]).select(
+    return join_salted(cells.jobs, best, [CELL, "second"]).select(
         "id",
         "best.instancetype",
         F.col("best.price").cast("double").alias("spotprice"),
@@ -109,7 +109,7 @@ def estimate_over_price_history(jobs: DataFrame, offers: DataFrame, ticks: DataF
     totals = _accrued_prices(ticks, ends)
     priced_secs = F.col("at_end.priced") - F.col("at_start.priced")
     accrued = F.when(priced_secs > 0, F.col("at_end.accrued") - F.col("at_start.accrued"))
-    return read_at_both_ends(runs, totals, key).select(
+    return read_at_both_ends(runs, totals, key, "id").select(
         "id",
         "instancetype",
         priced_secs.alias("priced_secs"),
@@ -155,7 +155,7 @@ def interruption_exposure(
     runs = cheapest_fit(started, offers)
     on_demand = sheet_price("ondemandprice").alias("on_demand")
     terms = offers.select("offer_id", "instancetype", on_demand)
-    offer_ticks = ticks.join(terms, "instancetype").drop("instancetype")
+    offer_ticks = ticks.join(broadcast_if_few(terms), "instancetype").drop("instancetype")
 
     def exceeds(cap: int, prefix: str = "") -> Column:
         return F.col(f"{prefix}price") * 100 > F.col(f"{prefix}on_demand") * cap
@@ -183,7 +183,7 @@ def interruption_exposure(
         )
 
     return (
-        runs.join(outlook, ["offer_id", "second"])
+        join_salted(runs, outlook, ["offer_id", "second"])
         .groupBy("instancetype")
         .agg(F.array(*map(exposure, cap_percents)).alias("caps"))
         .select("instancetype", F.inline("caps"))

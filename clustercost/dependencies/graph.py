@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clustercost.dependencies import traversals
 from clustercost.functions.usage import core_secs
+from clustercost.operators.lookups import join_salted, stored_lookup
 from clustercost.operators.repeats import latest_per_key
 from clustercost.session import shipped_by_value, shuffle_partitions
 from clustercost.sources.scratch import materialize
@@ -17,8 +18,6 @@ LINKS_PER_TASK = 200_000
 
 JOB = ("id", "cluster_name", "source_job_id")
 
-_WORD_SALTS = 256
-
 
 def current_jobs(history: DataFrame) -> DataFrame:
     """The latest run of every job that has an id, with what the walks need to know about it."""
@@ -42,15 +41,10 @@ def job_links(jobs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     def end(role: str) -> list[Column]:
         return [F.col("id").alias(role), *(F.col(name).alias(f"{role}_{name}") for name in carry)]
 
-    # Words such as "afterok" are in every list, so pieces without a digit are spread out.
-    salts = F.when(F.col("source_job_id").rlike("[0-9]"), 1).otherwise(_WORD_SALTS)
-    key = ["cluster_name", "source_job_id", "salt"]
-    parents = jobs.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    children = jobs.withColumn(
-        "source_job_id", F.explode(F.array_distinct(F.split("depend", "[,:]")))
-    ).withColumn("salt", F.pmod(F.hash("id"), salts))
-    links = children.select(*key, *end("child")).join(parents.select(*key, *end("parent")), key)
-    return links.where("parent <> child").drop("source_job_id", "salt")
+    key, pieces = JOB[1:], F.array_distinct(F.split("depend", "[,:]"))
+    children = jobs.withColumn("source_job_id", F.explode(pieces)).select(*key, *end("child"))
+    links = join_salted(children, jobs.select(*key, *end("parent")), key, "child")
+    return links.where("parent <> child").drop("source_job_id")
 
 
 def find_workflows(
@@ -100,11 +94,13 @@ def divide_by_workflow(links: DataFrame, members: DataFrame, links_per_task: int
     too_large = F.col("count") > links_per_task
     excess = F.when(too_large, F.col("count"))
     total, oversized_links = sizes.agg(F.sum("count"), F.sum(excess)).first()
-    large = sizes.where(too_large)
-    small = labelled.join(large, "workflow", "left_anti") if oversized_links else labelled
+    small, oversized = labelled, labelled.limit(0)
+    if oversized_links:
+        large = stored_lookup(sizes.where(too_large))
+        small, oversized = (labelled.join(large, "workflow", how) for how in ("anti", "semi"))
     batch_count = max(shuffle_partitions(links.sparkSession), (total or 0) // links_per_task + 1)
     return DividedLinks(
         batches=small.groupBy(F.pmod(F.xxhash64("workflow"), F.lit(batch_count))),
-        oversized=labelled.join(large, "workflow", "left_semi"),
+        oversized=oversized,
         oversized_links=oversized_links or 0,
     )

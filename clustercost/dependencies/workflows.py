@@ -16,7 +16,7 @@ from clustercost.dependencies.graph import (
 )
 from clustercost.functions.money import as_doubles
 from clustercost.functions.numbers import sum_or_zero
-from clustercost.operators.joins import join_lookup
+from clustercost.operators.lookups import join_lookup
 from clustercost.operators.running import with_even_blocks
 from clustercost.session import shipped_by_value
 from clustercost.sources.scratch import materialize, scratch_path

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from clustercost.functions.numbers import floor_div
 from clustercost.functions.times import DAY
+from clustercost.operators.joins import combine_by_name
+from clustercost.operators.lookups import stored_lookup
 from clustercost.operators.quotes import SERIES, price_ticks
 from clustercost.sources.keyed_table import KeyedTable
-from clustercost.sources.scratch import materialize
 
 
 def price_periods(ticks: DataFrame) -> DataFrame:
@@ -63,20 +64,20 @@ def merge_price_periods(usable: DataFrame, path: str, load_id: str) -> DataFrame
         periods.apply(load_id, price_periods(ticks.read()))
     elif not periods.has_load(load_id):
         stored = periods.read()
-        restarts = materialize(_restart_points(usable, stored), "restarts")
+        restarts = stored_lookup(_restart_points(usable, stored))
 
-        def affected(rows: DataFrame, time: str) -> DataFrame:
-            in_load = rows.join(restarts, list(SERIES))
-            return in_load.where(f"restart IS NULL OR {time} >= restart").drop("restart")
+        def affected(rows: DataFrame, time: Column) -> DataFrame:
+            return rows.join(restarts, list(SERIES)).where(time >= F.col("restart")).drop("restart")
 
-        rebuilt = price_periods(affected(ticks.read(), "timestamp_seconds(second)"))
-        periods.replace(load_id, rebuilt, affected(stored, "valid_from"))
+        rebuilt = price_periods(affected(ticks.read(), F.timestamp_seconds("second")))
+        periods.replace(load_id, rebuilt, affected(stored, F.col("valid_from")))
     return periods.read()
 
 
 def _restart_points(usable: DataFrame, periods: DataFrame) -> DataFrame:
-    """Per series of a load, the last period start that it can't affect; null if there is none."""
-    earliest = usable.groupBy(*SERIES).agg(F.timestamp_seconds(F.min("second")).alias("earliest"))
-    settled = F.when(F.col("valid_from") < F.col("earliest"), F.col("valid_from"))
-    known = earliest.join(periods, list(SERIES), "left")
-    return known.groupBy(*SERIES).agg(F.max(settled).alias("restart"))
+    """Per series of a load, the last period start that it can't affect, or else its first quote."""
+    earliest = F.timestamp_seconds(F.min("second")).alias("earliest")
+    series = stored_lookup(usable.groupBy(*SERIES).agg(earliest))
+    settled = periods.join(series, list(SERIES)).where("valid_from < earliest")
+    restart = F.coalesce(F.max("valid_from"), F.max("earliest")).alias("restart")
+    return combine_by_name(settled, series).groupBy(*SERIES).agg(restart)

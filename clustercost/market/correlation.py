@@ -12,6 +12,7 @@ from clustercost.functions.numbers import ceil_div, floor_div
 from clustercost.functions.times import DAY
 from clustercost.market.pearson import correlate_tile
 from clustercost.operators.quotes import SERIES
+from clustercost.operators.staging import on_all_tasks
 from clustercost.session import shipped_by_value
 from clustercost.sources.scratch import materialize
 
@@ -33,11 +34,12 @@ def spot_price_correlation(usable: DataFrame, types_per_band: int = TYPES_PER_BA
     )
     vectors = materialize(vectors, "daily-lows")
     bands = ceil_div(F.count("*"), types_per_band).alias("bands")
-    tile = F.sort_array(F.array("band", "other_band"))
     return (
         vectors.join(vectors.groupBy("availabilityzone").agg(bands), "availabilityzone")
         .withColumn("band", F.pmod(F.xxhash64("instancetype"), F.col("bands")))
         .withColumn("other_band", F.explode(F.sequence(F.lit(0), F.col("bands") - 1)))
-        .groupBy("availabilityzone", tile)
+        .withColumn("tile", F.sort_array(F.array("band", "other_band")))
+        .transform(on_all_tasks, "availabilityzone", "tile")
+        .groupBy("availabilityzone", "tile")
         .applyInPandas(shipped_by_value(correlate_tile), _CORRELATIONS)
     )

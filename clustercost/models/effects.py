@@ -14,13 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clustercost.operators.joins import join_null_safe
+from clustercost.operators.lookups import broadcast_if_small
 from clustercost.sources.editions import current_path, new_edition
 from clustercost.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
 class Effect:
-    """A grouping of jobs. A group of ``shrinkage`` jobs is believed half of its mean."""
+    """A grouping of jobs. In a group of ``shrinkage`` jobs, half of the mean counts."""
 
     name: str
     features: tuple[str, ...]
@@ -59,7 +60,8 @@ def with_score(rows: DataFrame, effects: Sequence[Effect], folder: str) -> DataF
 
 def _join_effect(rows: DataFrame, effect: Effect, path: str) -> DataFrame:
     schema = rows.select(*effect.features, F.lit(0.0).alias("effect")).schema
-    table = rows.sparkSession.read.schema(schema).parquet(f"{path}/{effect.name}")
+    folder = f"{path}/{effect.name}"
+    table = rows.sparkSession.read.schema(schema).parquet(folder)
     if not effect.features:
         return rows.withColumn("effect", table.scalar())
-    return join_null_safe(rows, table, effect.features, "left")
+    return join_null_safe(rows, broadcast_if_small(table, folder), effect.features, "left")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clustercost.sources.editions import new_edition
-from clustercost.sources.scratch import materialize
+from clustercost.sources.scratch import materialize, store
 
 # Each coordinate of a profile, and the job column whose base-2 logarithm it is.
 AXES = {"centre_cores": "num_cores", "centre_mem": "mem_gb", "centre_secs": "walltime_secs"}
@@ -28,8 +28,7 @@ def learn_job_profiles(jobs: DataFrame, folder: str, profiles: int = 8, seed: in
     assigned = points.withColumn("profile_no", _nearest(_find_centres(cells, profiles, seed)))
     centres = assigned.groupBy("profile_no").agg(*summary)
     with new_edition(jobs.sparkSession, folder) as path:
-        centres.write.parquet(path)
-    stored = jobs.sparkSession.read.schema(centres.schema).parquet(path)
+        stored = store(centres, path)
     return assigned.join(F.broadcast(stored), "profile_no").select("id", "profile_no", *AXES)
 
 

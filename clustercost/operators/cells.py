@@ -17,11 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clustercost.functions.instances import is_gpu_type
+from clustercost.operators.lookups import MAX_BROADCAST_ROWS
 
 CELL = "size_cell"
 
 MAX_GRID_SIZES = 500
-MAX_BROADCAST_ROWS = 500_000
 
 
 @dataclass(frozen=True)

@@ -6,8 +6,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clustercost.sources.scratch import materialize
-
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -18,16 +16,6 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join rows to a computed table that has one row per key, however many rows share a key.
-
-    Spark would run such a join in the tasks that aggregate the lookup, a whole key in each. Once
-    stored, the lookup is broadcast if its files are small. If they aren't, both sides are plain
-    shuffles, whose hot keys adaptive execution splits.
-    """
-    return rows.join(materialize(lookup, "lookup"), list(keys))
-
-
 def combine_by_name(*tables: DataFrame) -> DataFrame:
     """Stack tables by column name, keeping repeats. A column that one of them lacks is null."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from clustercost.defaults import SPOT_PRODUCT
 from clustercost.functions.money import QUOTE_PRICE
 from clustercost.functions.numbers import parse_decimal
+from clustercost.operators.lookups import broadcast_if_few
 from clustercost.operators.staging import with_evaluated
 
 # A quote this high means that there is no capacity, not that it costs this much.
@@ -46,7 +47,8 @@ def region_zones(zones: DataFrame) -> DataFrame:
 
 def quotes_in_zones(quotes: DataFrame, zones: DataFrame) -> DataFrame:
     """The quotes of the listed zones, with the zones' other columns, such as ``region_code``."""
-    return quotes.join(zones.withColumnRenamed("zone_name", "availabilityzone"), "availabilityzone")
+    listed = zones.withColumnRenamed("zone_name", "availabilityzone")
+    return quotes.join(broadcast_if_few(listed), "availabilityzone")
 
 
 def recent_quotes(quotes: DataFrame, zones: DataFrame, product: str = SPOT_PRODUCT) -> DataFrame:

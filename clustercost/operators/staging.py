@@ -1,8 +1,10 @@
-"""Keep Spark from evaluating a costly expression more than once for a row."""
+"""Tell Spark about steps that cost more than it would think."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clustercost.session import shuffle_partitions
+
 
 def with_evaluated(rows: DataFrame, **columns: Column) -> DataFrame:
     """Like ``withColumns``, for new columns that are costly to compute and filtered on later.
@@ -13,3 +15,8 @@ def with_evaluated(rows: DataFrame, **columns: Column) -> DataFrame:
     """
     values = F.struct(*(column.alias(name) for name, column in columns.items()))
     return rows.select("*", F.inline_outer(F.array(values)))
+
+
+def on_all_tasks(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows for a step that is slow for their size, which Spark would give few tasks."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)

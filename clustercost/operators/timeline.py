@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clustercost.functions.numbers import floor_div
 from clustercost.functions.times import DAY
+from clustercost.operators.lookups import hot_keys, join_salted
 from clustercost.operators.running import Running, after, up_to, with_running
 
 
@@ -42,13 +43,16 @@ def load_steps(jobs: DataFrame, keys: Sequence[str], weight: Column) -> DataFram
     return steps.where(F.col("load") > 0)
 
 
-def read_at_both_ends(spans: DataFrame, timeline: DataFrame, keys: Sequence[str]) -> DataFrame:
+def read_at_both_ends(
+    spans: DataFrame, timeline: DataFrame, keys: Sequence[str], span_id: str
+) -> DataFrame:
     """Add the timeline's values at each span's first and last instant: ``at_start``, ``at_end``."""
     values = F.struct(*(name for name in timeline.columns if name not in (*keys, "second")))
+    hot = hot_keys(spans, [*keys, "start_time"], [*keys, "end_time"])
     for end in ("start", "end"):
         time = f"{end}_time"
         readings = timeline.select(*keys, F.col("second").alias(time), values.alias(f"at_{end}"))
-        spans = spans.join(readings, [*keys, time])
+        spans = join_salted(spans, readings, [*keys, time], span_id, hot)
     return spans
 
 

@@ -9,6 +9,7 @@ from clustercost.session import WRITE_SETTINGS, default_settings
 from clustercost.sources import files, schemas
 from clustercost.sources.editions import current_path
 from clustercost.sources.schemas import quoted
+from clustercost.sources.scratch import store
 
 Day = tuple[int, int, int]
 
@@ -70,7 +71,4 @@ def write_estimate(estimate: DataFrame, path: str) -> DataFrame:
 
     It has the columns of ``schemas.ESTIMATE``, followed by any extra ones of the jobs.
     """
-    declared = conform(estimate, schemas.ESTIMATE)
-    with default_settings(estimate.sparkSession, WRITE_SETTINGS):
-        declared.write.parquet(path)
-    return estimate.sparkSession.read.schema(declared.schema).parquet(path)
+    return store(conform(estimate, schemas.ESTIMATE), path)

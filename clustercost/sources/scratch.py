@@ -36,7 +36,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once and read them back, which cuts lineage and gives Spark their size."""
-    path = scratch_path(rows.sparkSession, purpose)
+    return store(rows, scratch_path(rows.sparkSession, purpose))
+
+
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows to a new Parquet folder, and return a scan of it."""
     with default_settings(rows.sparkSession, JVM_SETTINGS):
         rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clustercost.functions.times import DAY
 from clustercost.operators import events
+from clustercost.operators.lookups import join_lookup
 from clustercost.operators.matching import estimate_costs
 from clustercost.operators.normalize import parse_jobs
 from clustercost.operators.records import RECORD_IDENTITY, end_records, with_digest
@@ -102,13 +103,10 @@ def stream_open_jobs(spark: SparkSession, folders: StreamFolders) -> DataFrame:
     second, event = events.clock_second(F.col("clock")), events.clock_event(F.col("clock"))
     states = F.map_from_arrays(F.lit(list(OPEN_STATES)), F.lit(list(OPEN_STATES.values())))
     clusters = jobs.groupBy("cluster_name").agg(F.max(second).alias("now"))
-    return (
-        jobs.where(event.isin(*OPEN_STATES))
-        .join(clusters, "cluster_name")
-        .select(
-            *events.JOB,
-            states[event].alias("job_state"),
-            F.timestamp_seconds(second).alias("since"),
-            (F.col("now") - second).alias("open_secs"),
-        )
+    still_open = jobs.where(event.isin(*OPEN_STATES))
+    return join_lookup(still_open, clusters, ["cluster_name"], "source_job_id").select(
+        *events.JOB,
+        states[event].alias("job_state"),
+        F.timestamp_seconds(second).alias("since"),
+        (F.col("now") - second).alias("open_secs"),
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clustercost.functions.numbers import ceil_div, ratio
 from clustercost.functions.usage import has_wait, wait_secs
+from clustercost.operators.lookups import join_salted
 from clustercost.operators.ranking import histogram, value_at, with_positions
 from clustercost.operators.running import up_to
 from clustercost.operators.timeline import along_time, event, net_changes
@@ -57,6 +58,6 @@ def queue_backlog(jobs: DataFrame) -> DataFrame:
     )
     own = amounts((queued < start).cast("int"), ((queued == start) & (start < end)).cast("int"))
     levels = along_time(changes, QUEUE, **{name: up_to(F.sum, name) for name in own})
-    met = timed.join(levels.withColumnRenamed("second", "queued_time"), [*QUEUE, "queued_time"])
+    met = join_salted(timed.withColumn("second", queued), levels, [*QUEUE, "second"])
     others = ((F.col(name) - share).alias(name) for name, share in own.items())
     return met.select("id", *QUEUE, wait_secs().alias("wait_secs"), *others)

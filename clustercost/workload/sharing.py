@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from clustercost.functions.times import days_touched
 from clustercost.operators.joins import combine_by_name
+from clustercost.operators.lookups import join_salted
 from clustercost.operators.running import up_to
+from clustercost.operators.staging import on_all_tasks
 from clustercost.operators.timeline import along_time, event, net_changes, read_at_both_ends
 from clustercost.sources.scratch import materialize
 from clustercost.workload.hosts import host_runs
@@ -27,7 +29,7 @@ def shared_host_runs(raw: DataFrame) -> DataFrame:
     runs = materialize(host_runs(raw).select(*_RUN, hosts.alias("hosts")), "runs")
     stays = runs.select(*_RUN, F.explode("hosts").alias("host"))
     timeline = materialize(_with_crowded_spells(_run_counts(stays, _HOST)), "host-timeline")
-    readings = read_at_both_ends(stays, timeline, _HOST)
+    readings = read_at_both_ends(stays, timeline, _HOST, "line_id")
     shared = readings.where(_overlapping() > 1).select(
         *_RUN,
         "host",
@@ -86,10 +88,9 @@ def _shared_seconds(shared: DataFrame, timeline: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("line_id").orderBy("since", "until")
     covered = F.max("until").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     added = F.least("until", "end_time") - F.greatest("since", "start_time", covered)
-    return (
-        shared.withColumn("spell", F.explode(F.sequence("first_spell", "last_spell")))
-        .join(spells, [*_HOST, "spell"])
-        .select("line_id", "cluster_name", F.greatest(added, F.lit(0)).alias("shared_secs"))
+    visits = shared.withColumn("spell", F.explode(F.sequence("first_spell", "last_spell")))
+    return join_salted(visits, spells, [*_HOST, "spell"], "line_id").select(
+        "line_id", "cluster_name", F.greatest(added, F.lit(0)).alias("shared_secs")
     )
 
 
@@ -100,7 +101,7 @@ def _surplus(shared: DataFrame) -> DataFrame:
     wide = materialize(runs.where(F.size("hosts") > 1).withColumn("host_set", set_id), "wide-runs")
     daily = wide.withColumn("day", F.explode(days_touched(F.col("start_time"), F.col("end_time"))))
     asked = (
-        daily.join(_entangled_sets(daily), ["host_set", "day"])
+        join_salted(daily, _entangled_sets(daily), ["host_set", "day"], "line_id")
         .where("start_time < other_until AND other_since < end_time")
         .select(
             *_RUN,
@@ -115,7 +116,7 @@ def _surplus(shared: DataFrame) -> DataFrame:
     )
     counts = materialize(_run_counts(spans, ["host_set"], F.col("weight")), "set-counts")
     surplus = (_overlapping() - F.col("itself")) * (F.col("common_hosts") - 1)
-    readings = read_at_both_ends(asked, counts, ["host_set"])
+    readings = read_at_both_ends(asked, counts, ["host_set"], "line_id")
     return readings.select("line_id", "cluster_name", (-surplus).alias("neighbours"))
 
 
@@ -136,6 +137,7 @@ def _entangled_sets(daily: DataFrame) -> DataFrame:
         .withColumn("place", F.row_number().over(most_popular_first))
         .where("place > 1")
         .select(*_HOST, "day", "host_set", "since", "until")
+        .transform(on_all_tasks, *_HOST, "day")
     )
     other = {
         "host_set": "other_set",

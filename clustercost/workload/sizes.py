@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clustercost.functions.attributes import attribute
 from clustercost.functions.numbers import floor_div, ratio, sum_or_zero
 from clustercost.functions.usage import core_secs, strict_clock_seconds
-from clustercost.operators.joins import join_lookup
+from clustercost.operators.lookups import join_lookup
 from clustercost.operators.ranking import histogram, medians, with_descending_rank
 from clustercost.operators.records import finished_jobs
 from clustercost.operators.staging import with_evaluated
@@ -69,9 +69,10 @@ def runtime_outliers(jobs: DataFrame, min_jobs: int = 10, max_score: float = 5)
     runs = jobs.where("exit_status = 0 AND walltime_secs > 0").dropna(subset=program)
     times = materialize(histogram(runs, program, "walltime_secs"), "run-times")
     centres = medians(times, program, "walltime_secs", "median_secs")
+    judged = centres.where(F.col("group_size") >= min_jobs)
     distance = F.col("walltime_secs") - F.col("median_secs")
     deviations = (
-        times.join(centres.where(F.col("group_size") >= min_jobs), program)
+        join_lookup(times, judged, program, unique_id="walltime_secs")
         .groupBy(*program, "median_secs", F.abs(distance).alias("deviation"))
         .agg(F.sum("frequency").alias("frequency"))
     )

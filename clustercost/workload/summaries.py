@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clustercost.functions.numbers import ratio
 from clustercost.functions.times import utc_date
 from clustercost.functions.usage import core_secs
-from clustercost.operators.joins import join_lookup
+from clustercost.operators.lookups import join_lookup
 
 # 2^14 registers: at most 16 KB a sketch, and a standard error below 1%.
 SKETCH_PRECISION = 14
