@@ -9,9 +9,9 @@ from clustercost.sources.prices import QUOTE_FIELDS
 
 SHEET = """\
 instanceType,vCPU,Memory,onDemandPrice,spotPrice,discount,gpu
-c5.large,2,4,0.08500,0.03000,64,0
-c5.2xlarge,8,16,0.34000,0.13000,61,0
-p2.xlarge,4,61,0.90000,0.28000,68,1
+c25.large,2,4,0.08500,0.03000,64,0
+c25.2xlarge,8,16,0.34000,0.13000,61,0
+p22.xlarge,4,61,0.90000,0.28000,68,1
 """
 
 SACCT_HEADER = "JobID|Elapsed|NCPUS|State|User|Partition|ElapsedRaw"

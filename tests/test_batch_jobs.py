@@ -37,8 +37,8 @@ def sheet(tmp_path):
 
 @pytest.fixture
 def prices(spark, tmp_path):
-    products = [product("c5.large"), product("m5.large", location="Brae")]
-    quotes = [quote("c5.large", "0.05"), quote("m5.large", "0.07", zone="brae-1a")]
+    products = [product("c25.large"), product("m25.large", location="Brae")]
+    quotes = [quote("c25.large", "0.05"), quote("m25.large", "0.07", zone="brae-1a")]
     return read_price_sources(spark, exports.write_price_folder(tmp_path / "p", products, quotes))
 
 
@@ -56,8 +56,8 @@ def test_normalize_then_estimate(spark, tmp_path, log, sheet):
     assert dict(stored.dtypes) == schemas.ESTIMATE | {"line_id": "bigint", "account": "string"}
     shown = stored.orderBy("id").select("instancetype", "job_cost", "account", "etime", "rank")
     assert rows_of(shown) == [
-        ("c5.large", pytest.approx(0.6), "lab", None, None),
-        ("p2.xlarge", pytest.approx(2.8), None, None, None),
+        ("c25.large", pytest.approx(0.6), "lab", None, None),
+        ("p22.xlarge", pytest.approx(2.8), None, None, None),
     ]
 
 
@@ -74,7 +74,7 @@ def test_all_schedulers_reach_one_estimate(spark, tmp_path, log, sheet):
     result = run_estimate_of_logs(spark, logs, sheet, str(tmp_path / "estimate"))
     assert result.report == {"jobs": 7, "unmatched_jobs": 2}
     slurm = result.table.where("scheduler = 'slurm'").first()
-    assert (slurm.instancetype, slurm.job_cost) == ("c5.2xlarge", pytest.approx(0.26))
+    assert (slurm.instancetype, slurm.job_cost) == ("c25.2xlarge", pytest.approx(0.26))
     with pytest.raises(ValueError, match="unknown scheduler 'lsf'"):
         run_estimate_of_logs(spark, {"lsf": log}, sheet, str(tmp_path / "other"))
 
@@ -82,9 +82,9 @@ def test_all_schedulers_reach_one_estimate(spark, tmp_path, log, sheet):
 def test_the_workflow_can_be_rerun_and_its_output_queried(spark, tmp_path, log, prices):
     output, costs = str(tmp_path / "out"), "SELECT instancetype, job_cost FROM acme_db.p_estimate"
     run_workflow(spark, "Acme", "torque", log, HOME_REGION, prices, output)
-    assert rows_of(spark.sql(costs)) == [("c5.large", 1.0)]
+    assert rows_of(spark.sql(costs)) == [("c25.large", 1.0)]
     run_workflow(spark, "Acme", "torque", log, "brae-1", prices, output)
-    assert rows_of(spark.sql(costs)) == [("m5.large", pytest.approx(1.4))]
+    assert rows_of(spark.sql(costs)) == [("m25.large", pytest.approx(1.4))]
 
     assert instance_mix(spark, output).first().spot_cost == 1.0
     with default_settings(spark, {"spark.clustercost.region": "brae-1"}):
@@ -152,7 +152,7 @@ def test_long_named_jobs_can_be_estimated(spark, tmp_path, log, sheet, command):
     assert "resources_used_walltime_hrs" in spark.read.parquet(f"{tmp_path}/jobs").columns
     command(f"estimate --jobs {tmp_path}/jobs --sheets {sheet} --output {tmp_path}/estimate")
     estimate = spark.read.parquet(f"{tmp_path}/estimate")
-    assert_same_rows(estimate.select("instancetype"), [("c5.large",), ("p2.xlarge",)])
+    assert_same_rows(estimate.select("instancetype"), [("c25.large",), ("p22.xlarge",)])
 
 
 def test_commands_price_a_stream_from_a_csv_sheet(tmp_path, log, sheet, command, capsys):
@@ -161,7 +161,7 @@ def test_commands_price_a_stream_from_a_csv_sheet(tmp_path, log, sheet, command,
 
     command(f"ingest --scheduler torque --source {log} {into('jobs')}")
     command(f"stream-costs --job estimates --source {tmp_path}/jobs --sheets {sheet} {into('out')}")
-    assert "p2.xlarge" in capsys.readouterr().out
+    assert "p22.xlarge" in capsys.readouterr().out
 
 
 def test_commands_list_and_run_queries(command, small_data, capsys):

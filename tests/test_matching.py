@@ -11,11 +11,11 @@ from tests import building
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
 CATALOG = (
-    {"instancetype": "m5.large", "memory": 8, "spotprice": 0.03},
-    {"instancetype": "c5.large", "spotprice": 0.03},
-    {"instancetype": "c5.large", "spotprice": 0.03},
-    {"instancetype": "m5.8xlarge", "vcpu": 32, "memory": 32, "spotprice": 0.55},
-    {"instancetype": "p2.xlarge", "vcpu": 4, "memory": 61, "spotprice": 0.28},
+    {"instancetype": "m25.large", "memory": 8, "spotprice": 0.03},
+    {"instancetype": "c25.large", "spotprice": 0.03},
+    {"instancetype": "c25.large", "spotprice": 0.03},
+    {"instancetype": "m25.8xlarge", "vcpu": 32, "memory": 32, "spotprice": 0.55},
+    {"instancetype": "p22.xlarge", "vcpu": 4, "memory": 61, "spotprice": 0.28},
     {"instancetype": "r9.unpriced", "vcpu": 96, "memory": 768, "spotprice": None},
 )
 
@@ -28,13 +28,13 @@ def estimate(spark, jobs, offers=CATALOG, **options):
 
 def test_each_job_takes_the_cheapest_offer_that_fits(spark):
     cases = [
-        ({"num_cpus": 2, "mem_gb": 4}, ("c5.large", 0.03)),
-        ({"mem_gb": 5, "walltime_hrs": 100.0}, ("m5.large", 3)),
-        ({"num_gpus": 1}, ("p2.xlarge", 0.28)),
-        ({"mem_gb": 33}, ("p2.xlarge", 0.28)),
-        ({"num_cpus": 12, "node_ct": 3, "walltime_hrs": 0.5}, ("m5.8xlarge", 0.83)),
-        ({"walltime_hrs": 0.003}, ("c5.large", 0)),
-        ({"node_ct": None}, ("c5.large", None)),
+        ({"num_cpus": 2, "mem_gb": 4}, ("c25.large", 0.03)),
+        ({"mem_gb": 5, "walltime_hrs": 100.0}, ("m25.large", 3)),
+        ({"num_gpus": 1}, ("p22.xlarge", 0.28)),
+        ({"mem_gb": 33}, ("p22.xlarge", 0.28)),
+        ({"num_cpus": 12, "node_ct": 3, "walltime_hrs": 0.5}, ("m25.8xlarge", 0.83)),
+        ({"walltime_hrs": 0.003}, ("c25.large", 0)),
+        ({"node_ct": None}, ("c25.large", None)),
     ]
     jobs, expected = zip(*cases)
     assert estimate(spark, jobs) == list(expected)
@@ -57,7 +57,7 @@ def test_jobs_that_nothing_fits_are_dropped_kept_or_explained(spark):
 def test_an_unquoted_offer_is_free_unless_a_quote_is_required(spark):
     offers = (*CATALOG, {"instancetype": "m9.unquoted", "spotprice": 0.0})
     assert estimate(spark, [{}], offers) == [("m9.unquoted", 0)]
-    assert estimate(spark, [{}], offers, require_spot=True) == [("c5.large", 0.03)]
+    assert estimate(spark, [{}], offers, require_spot=True) == [("c25.large", 0.03)]
 
 
 def test_an_empty_catalog_matches_nothing(spark):

@@ -17,21 +17,21 @@ def sources(spark, folder, products, quotes):
 
 def test_offers_take_the_lowest_of_the_newest_quotes(spark, tmp_path):
     products = [
-        product("c5.large", "0.085"),
-        product("r4.xlarge", "1.0", memory="30.5 GiB"),
-        product("m5ad.large", "0.1030051"),
-        product("p3.8xlarge", "12.24", gpu="4"),
+        product("c25.large", "0.085"),
+        product("r24.xlarge", "1.0", memory="30.5 GiB"),
+        product("m25ad.large", "0.1030051"),
+        product("p23.8xlarge", "12.24", gpu="4"),
         product("r9.huge", "120", memory="1,952 GiB"),
         product("c9.free", "0"),
     ]
     quotes = [
-        quote("c5.large", "0.001", day=1),
-        quote("c5.large", "0.030", day=2),
-        quote("c5.large", "0.032", day=3),
-        quote("c5.large", "0.002", day=4, zone="elsewhere"),
-        quote("c5.large", "0.003", day=4, kind="Windows"),
-        quote("r4.xlarge", "0.9"),
-        quote("p3.8xlarge", "13.000005"),
+        quote("c25.large", "0.001", day=1),
+        quote("c25.large", "0.030", day=2),
+        quote("c25.large", "0.032", day=3),
+        quote("c25.large", "0.002", day=4, zone="elsewhere"),
+        quote("c25.large", "0.003", day=4, kind="Windows"),
+        quote("r24.xlarge", "0.9"),
+        quote("p23.8xlarge", "13.000005"),
         quote("r9.huge", "99.0"),
         quote("c9.free", "0.5"),
     ]
@@ -39,10 +39,10 @@ def test_offers_take_the_lowest_of_the_newest_quotes(spark, tmp_path):
     assert_same_rows(
         offers.select("instancetype", "memory", "gpu", "ondemandprice", "spotprice", "discount"),
         [
-            ("c5.large", 4, 0, 0.085, 0.03, 64),
-            ("r4.xlarge", 31, 0, 1.0, 0.9, 9),
-            ("m5ad.large", 4, 0, 0.10301, 0.0, 0),
-            ("p3.8xlarge", 4, 4, 12.24, 13.00001, -6),
+            ("c25.large", 4, 0, 0.085, 0.03, 64),
+            ("r24.xlarge", 31, 0, 1.0, 0.9, 9),
+            ("m25ad.large", 4, 0, 0.10301, 0.0, 0),
+            ("p23.8xlarge", 4, 4, 12.24, 13.00001, -6),
             ("r9.huge", 1952, 0, 120.0, 0.0, 0),
             ("c9.free", 4, 0, 0.0, 0.5, None),
         ],
@@ -51,30 +51,30 @@ def test_offers_take_the_lowest_of_the_newest_quotes(spark, tmp_path):
 
 def test_exotic_ineligible_and_broken_products_are_left_out(spark, tmp_path):
     products = [
-        *map(product, ("m5a.large", "p3dn.24xlarge", "m5.metal", "g3.4xlarge", "c5")),
-        product("c5.large", tenancy="Dedicated"),
-        product("c5.large", location="Elsewhere"),
-        product("c5.large", vcpu="many"),
-        product("c5.large", "n/a"),
-        product("c5.large")[:-1],
-        product("C5.Large", tenancy="SHARED", location="ARDEN"),
+        *map(product, ("m25a.large", "p23dn.24xlarge", "m25.metal", "g23.4xlarge", "c25")),
+        product("c25.large", tenancy="Dedicated"),
+        product("c25.large", location="Elsewhere"),
+        product("c25.large", vcpu="many"),
+        product("c25.large", "n/a"),
+        product("c25.large")[:-1],
+        product("C25.Large", tenancy="SHARED", location="ARDEN"),
     ]
     offers = build_offers(sources(spark, tmp_path, products, []))
-    assert_same_rows(offers.select("region_code", "instancetype"), [(HOME_REGION, "C5.Large")])
+    assert_same_rows(offers.select("region_code", "instancetype"), [(HOME_REGION, "C25.Large")])
 
 
 def test_a_rerun_replaces_only_its_own_regions_sheet(spark, tmp_path):
     sheets = tmp_path / "sheets"
-    products = [product("c5.large", "0.085"), product("c5.large", location="Brae")]
+    products = [product("c25.large", "0.085"), product("c25.large", location="Brae")]
     old, new = (
-        sources(spark, tmp_path / price, products, [quote("c5.large", price)])
+        sources(spark, tmp_path / price, products, [quote("c25.large", price)])
         for price in ("0.03", "0.05")
     )
     assert run_pricing(old, str(sheets)).report == {"regions": [HOME_REGION, "brae-1"], "offers": 2}
     (sheet,) = (sheets / HOME_REGION).rglob("part-*.csv")
     assert sheet.read_text().splitlines() == [
         "discount,gpu,instancetype,memory,ondemandprice,spotprice,vcpu",
-        "64,0,c5.large,4,0.08500,0.03000,2",
+        "64,0,c25.large,4,0.08500,0.03000,2",
     ]
     other_region = data_files(sheets / "brae-1")
 
@@ -97,6 +97,6 @@ def test_an_unknown_region_is_rejected_before_anything_is_written(spark, tmp_pat
 
 def test_a_sheet_is_read_by_column_name_in_any_case(spark, tmp_path):
     offers = read_price_sheet(spark, write_lines(tmp_path / "sheet.csv", SHEET))
-    assert tuple(offers.first())[1:] == (HOME_REGION, "c5.large", 2, 4, 0, 0.085, 0.03, 64)
+    assert tuple(offers.first())[1:] == (HOME_REGION, "c25.large", 2, 4, 0, 0.085, 0.03, 64)
     with pytest.raises(ValueError, match="lacks the columns vcpu"):
         read_price_sheet(spark, write_lines(tmp_path / "bad.csv", SHEET.replace("vCPU", "cpus")))
