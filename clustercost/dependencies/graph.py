@@ -2,20 +2,17 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from clustercost.dependencies import traversals
 from clustercost.functions.usage import core_secs
+from clustercost.operators.components import connected_components
 from clustercost.operators.lookups import join_salted, stored_lookup
 from clustercost.operators.repeats import latest_per_key
-from clustercost.session import shipped_by_value, shuffle_partitions
+from clustercost.session import shuffle_partitions
 from clustercost.sources.scratch import materialize
 
-LINKS_PER_TASK = 200_000
-
 JOB = ("id", "cluster_name", "source_job_id")
 
 
@@ -47,34 +44,10 @@ def job_links(jobs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     return links.where("parent <> child").drop("source_job_id")
 
 
-def find_workflows(
-    links: DataFrame, links_per_task: int = LINKS_PER_TASK, level: int = 0
-) -> DataFrame:
-    """Label every linked job ``id`` with a ``workflow``: some id of its connected component.
-
-    Each task joins up the links that it holds. Jobs seen by several tasks tie their pieces
-    together, and these ties are the next, smaller graph. Representatives are drawn by hash, so
-    even without any locality each level shrinks the graph by a constant factor on average.
-    """
-    locality = ("cluster_name", "child", "parent")
-    join_up = partial(shipped_by_value(traversals.local_components), links_per_task, level)
-    pieces = (
-        links.select(*locality)
-        .repartitionByRange(*locality)
-        .sortWithinPartitions(*locality)
-        .mapInPandas(join_up, "cluster_name string, id bigint, piece bigint")
-    )
-    pieces = materialize(pieces, "pieces")
-    labels = pieces.groupBy("id").agg(F.min("piece").alias("workflow"))
-    ties = pieces.join(labels, "id").where("piece <> workflow")
-    ties = ties.selectExpr("cluster_name", "piece AS child", "workflow AS parent")
-    ties = materialize(ties.distinct(), "ties")
-    if ties.isEmpty():
-        return labels
-    merged = find_workflows(ties, links_per_task, level + 1).toDF("workflow", "merged")
-    return labels.join(merged, "workflow", "left").select(
-        "id", F.coalesce("merged", "workflow").alias("workflow")
-    )
+def find_workflows(links: DataFrame, links_per_task: int) -> DataFrame:
+    """Label every linked job ``id`` with its ``workflow``, the least id connected to it."""
+    components = connected_components(links.select("child", "parent"), links_per_task)
+    return components.withColumnRenamed("component", "workflow")
 
 
 @dataclass(frozen=True)

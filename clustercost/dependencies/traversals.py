@@ -1,47 +1,11 @@
 """Walks over a bounded batch of links. These run inside tasks."""
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
 from typing import NamedTuple
 
-import numpy as np
 import pandas as pd
 
 
-def local_components(
-    limit: int, seed: int, batches: Iterator[pd.DataFrame]
-) -> Iterator[pd.DataFrame]:
-    """Name a representative ``piece`` for every job, working on about ``limit`` links at a time."""
-    held, size = [], 0
-    for batch in batches:
-        held.append(batch)
-        size += len(batch)
-        while size >= limit:
-            links = pd.concat(held)
-            yield _components(links[:limit], seed)
-            held, size = [links[limit:]], size - limit
-    if size:
-        yield _components(pd.concat(held), seed)
-
-
-def _components(links: pd.DataFrame, seed: int) -> pd.DataFrame:
-    ids, first_seen, ends = np.unique(
-        links[["parent", "child"]].to_numpy().ravel(), return_index=True, return_inverse=True
-    )
-    by_priority = np.argsort(pd.util.hash_array(ids ^ seed))
-    priority = np.argsort(by_priority)
-    pairs, label = priority[ends].reshape(-1, 2), np.arange(len(ids))
-    while len(pairs):
-        np.minimum.at(label, pairs.max(axis=1), pairs.min(axis=1))
-        while (label[label] != label).any():
-            label = label[label]
-        pairs = label[pairs]
-        pairs = pairs[pairs[:, 0] != pairs[:, 1]]
-    clusters = links["cluster_name"].to_numpy()[first_seen // 2]
-    pieces = ids[by_priority[label[priority]]]
-    return pd.DataFrame({"cluster_name": clusters, "id": ids, "piece": pieces})
-
-
 def longest_paths(links: pd.DataFrame) -> pd.DataFrame:
     """Each child's longest chain. A parent that is no child here brings its own path and depth."""
     known: dict[int, tuple[int, int, int]] = {}

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from clustercost.dependencies import traversals
 from clustercost.dependencies.graph import (
     JOB,
-    LINKS_PER_TASK,
     current_jobs,
     divide_by_workflow,
     find_workflows,
@@ -16,6 +15,7 @@ from clustercost.dependencies.graph import (
 )
 from clustercost.functions.money import as_doubles
 from clustercost.functions.numbers import sum_or_zero
+from clustercost.operators.components import LINKS_PER_TASK
 from clustercost.operators.lookups import join_lookup
 from clustercost.operators.running import with_even_blocks
 from clustercost.session import shipped_by_value
@@ -31,7 +31,7 @@ _RADII = (
 def dependency_workflows(history: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Every job that is linked to another, with the least id, size and work of its workflow."""
     jobs = current_jobs(history)
-    workflows = find_workflows(materialize(job_links(jobs), "links"), links_per_task)
+    workflows = find_workflows(job_links(jobs), links_per_task)
     members = materialize(jobs.select(*JOB, "core_secs").join(workflows, "id"), "members")
     totals = members.groupBy("workflow").agg(
         F.min("id").alias("workflow_id"),

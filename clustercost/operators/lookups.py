@@ -34,31 +34,36 @@ def join_salted(
     keys: Sequence[str],
     unique_id: str = "id",
     hot: Sequence[int] | None = None,
+    how: str = "inner",
 ) -> DataFrame:
-    """An inner join that deals a hot key's rows out to all tasks, and copies its matches to each.
+    """A join that deals a hot key's rows out to all tasks, and copies its matches to each.
 
-    ``unique_id`` tells the rows of one key apart.
+    ``unique_id`` tells the rows of one key apart. ``how`` is inner, left, semi or anti.
     """
     hot = hot_keys(rows, keys) if hot is None else hot
     if not hot:
-        return rows.join(lookup, list(keys))
+        return rows.join(lookup, list(keys), how)
     # Equal numbers of different types have different hashes.
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     salts = F.when(key_hash.isin(hot), shuffle_partitions(rows.sparkSession)).otherwise(1)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(unique_id), salts))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copies, [*keys, "_salt"]).drop("_salt")
+    return dealt.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], unique_id: str = "id"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    unique_id: str = "id",
+    how: str = "inner",
 ) -> DataFrame:
     """Store a computed lookup to learn its size. Broadcast it if it is small, or else salt it."""
     path = scratch_path(rows.sparkSession, "lookup")
     stored = store(lookup, path)
     if _is_small(rows.sparkSession, path):
-        return rows.join(F.broadcast(stored), list(keys))
-    return join_salted(rows, stored, keys, unique_id)
+        return rows.join(F.broadcast(stored), list(keys), how)
+    return join_salted(rows, stored, keys, unique_id, how=how)
 
 
 def stored_lookup(lookup: DataFrame) -> DataFrame:

@@ -68,6 +68,13 @@ def row_group_count(spark: SparkSession, path: str) -> int:
         return reader.getRowGroups().size()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The whole of a small UTF-8 file, which the executors need not be able to reach."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it is already there."""
     file_system, location = _locate(spark, path)
