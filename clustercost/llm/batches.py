@@ -12,9 +12,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from clustercost.llm.columns import unwrapped, whole_row
-
-SLICE_BYTES = 2 * 2**20
+# The working arrays of this much text fit in a processor's cache.
+SLICE_BYTES = 2**18
 
 
 def task(function: Callable, *settings: object) -> Callable:
@@ -76,17 +75,32 @@ def with_computed(
     compute: Callable[[pa.Array], Sequence[pa.Array | np.ndarray]],
     schema: str,
     budget: int = SLICE_BYTES,
+    drop_source: bool = False,
 ) -> DataFrame:
-    """Add the columns of ``schema``, which ``compute`` derives from slices of ``source``."""
-    wrapped = rows.select(whole_row(), source)
-    result = StructType([wrapped.schema["row"], *StructType.fromDDL(schema)])
-    return unwrapped(wrapped.mapInArrow(task(_extend, compute, result.names, budget), result))
+    """Add the columns of ``schema``, which ``compute`` derives from slices of ``source``.
+
+    Spark cannot prune what a Python task returns, so a caller that has no more use for the source
+    says so.
+    """
+    added = StructType.fromDDL(schema)
+    dropped = [*added.names, source] if drop_source else added.names
+    names = [name.lower() for name in rows.columns]
+    kept = [place for place, name in enumerate(names) if name not in dropped]
+    numbered = rows.toDF(*(f"column_{place}" for place in range(len(names))))
+    result = StructType([*(numbered.schema[place] for place in kept), *added])
+    extend = task(_extend, compute, names.index(source), kept, result.names, budget)
+    return numbered.mapInArrow(extend, result).toDF(*(rows.columns[at] for at in kept), *added.names)
 
 
 def _extend(
-    compute: Callable, names: list[str], budget: int, batches: Iterator[pa.RecordBatch]
+    compute: Callable,
+    source: int,
+    kept: list[int],
+    names: list[str],
+    budget: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows, values = batch.columns
-        for part in slices(values, budget):
-            yield pa.record_batch([rows[part], *compute(values[part])], names=names)
+        for part in slices(batch[source], budget):
+            rows = batch[part]
+            yield pa.record_batch([*rows.select(kept).columns, *compute(rows[source])], names=names)

@@ -41,14 +41,15 @@ def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
 
 def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """``encode`` and then ``decode`` in one step, to see what a tokenizer keeps of each text."""
-    schema = "ids array<int>, decoded string"
-    return with_computed(docs, "text", partial(_ids_and_texts, tokenizer), schema, _SLICE_BYTES)
+    """Replace ``text`` by its ``ids`` and their ``decoded`` text, to see what a tokenizer keeps."""
+    compute, schema = partial(_ids_and_texts, tokenizer), "ids array<int>, decoded string"
+    return with_computed(docs, "text", compute, schema, _SLICE_BYTES, drop_source=True)
 
 
 def count_tokens(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Add ``n_tokens``, the number of ids that ``encode`` would give."""
-    return with_computed(docs, "text", partial(_counts, tokenizer), "n_tokens int", _SLICE_BYTES)
+    """Replace ``text`` by ``n_tokens``, the number of ids that ``encode`` would give."""
+    compute = partial(_counts, tokenizer)
+    return with_computed(docs, "text", compute, "n_tokens int", _SLICE_BYTES, drop_source=True)
 
 
 def _ids(tokenizer: Tokenizer, texts: pa.Array) -> list[pa.Array]:

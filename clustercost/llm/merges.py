@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 
 from clustercost.llm.batches import run_starts
 
@@ -57,12 +58,13 @@ class MergeTable:
         return symbols[order], words[order]
 
     def _ranks(self, symbols: np.ndarray, words: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """The ranks of the pairs that start at some positions, by binary search."""
+        """The ranks of the pairs that start at some positions, by one binary search per kind."""
         following = np.minimum(at + 1, len(symbols) - 1)
-        keys = _pair_keys(symbols[at], symbols[following])
+        kinds, keys = pd.factorize(_pair_keys(symbols[at], symbols[following]), size_hint=1024)
         found = np.searchsorted(self.keys, keys)
-        is_rule = (self.keys[found] == keys) & (words[at] == words[following]) & (at < following)
-        return np.where(is_rule, self.ranks[found], np.int32(self.no_rule))
+        ranks = np.where(self.keys[found] == keys, self.ranks[found], np.int32(self.no_rule))[kinds]
+        ranks[(words[at] != words[following]) | (at == following)] = self.no_rule
+        return ranks
 
     def _lowest_nearby(self, ranks: np.ndarray) -> np.ndarray:
         """The lowest rank within at least ``reach`` symbols of each position.

@@ -26,8 +26,6 @@ from clustercost.sources.scratch import materialize
 DOCS_PER_CHUNK = 1024
 # A document with more shingles than this takes up several places in a chunk.
 _SHINGLES_PER_PLACE = 256
-# All permutations pass over a slice, so it should fit in the processor's cache.
-_SLICE_BYTES = 2**19
 
 _SIGNATURE = "n_shingles bigint, digest binary, bands array<bigint>, sketch array<bigint>"
 
@@ -47,8 +45,8 @@ def near_duplicate_groups(
     these are kept. Rows that share an id are one document, linked through each of its texts.
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text")
-    signed = with_computed(texts, "text", partial(_sign, minhash), _SIGNATURE, _SLICE_BYTES)
-    signatures = materialize(signed.drop("text"), "signatures")
+    signed = with_computed(texts, "text", partial(_sign, minhash), _SIGNATURE, drop_source=True)
+    signatures = materialize(signed, "signatures")
     linkable = signatures.where("id IS NOT NULL AND n_shingles > 0")
     distinct, copies = _collapse_equal_sets(linkable)
 
@@ -58,7 +56,7 @@ def near_duplicate_groups(
     clusters = connect_within_groups(in_bands, sketches, sketch_test, docs_per_chunk)
 
     candidates = texts.join(stored_lookup(clusters), "id").distinct()
-    signed = with_computed(candidates, "text", partial(_sign, minhash), _SIGNATURE, _SLICE_BYTES)
+    signed = with_computed(candidates, "text", partial(_sign, minhash), _SIGNATURE)
     candidates = materialize(signed.where("n_shingles > 0").drop("digest", "bands"), "candidates")
     weight = F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE).alias("weight")
     in_clusters = candidates.select(F.col("component").alias("group"), "id", weight)

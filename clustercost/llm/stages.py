@@ -57,8 +57,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pack all documents by their tokens, keeping equal texts and those of one source apart."""
-    measured = count_tokens(docs.select("doc_id", "source", "text"), default_tokenizer(spark))
-    return pack_documents(measured, cluster=F.hex(F.xxhash64("text")))
+    clustered = docs.select("doc_id", "source", "text", F.hex(F.xxhash64("text")).alias("cluster"))
+    return pack_documents(count_tokens(clustered, default_tokenizer(spark)))
 
 
 def _text_apart(docs: DataFrame) -> DataFrame:

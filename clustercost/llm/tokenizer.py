@@ -13,12 +13,10 @@ import regex
 
 from clustercost.llm.batches import offsets_of
 from clustercost.llm.merges import MergeTable
+from clustercost.llm.word_patterns import SPACED_WORD, SPACELESS_WORD, spaceless_words
 from clustercost.llm.words import Words
 
-# The pattern by which a ByteLevel step cuts words.
-_BYTE_LEVEL_WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# The pattern of vocabularies that mark word ends. No word holds or depends on white space.
-_SPACELESS_WORD = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_COLLAPSE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 # The bytes that a vocabulary writes as themselves. The others become U+0100 onward.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
@@ -43,26 +41,30 @@ class Tokenizer:
         characters = _byte_characters()
         self.inner_ids = np.array([vocabulary[each] for each in characters], np.int32)
         self.final_ids = np.array([vocabulary[each + suffix] for each in characters], np.int32)
-        self.special_ids = {token["content"]: token["id"] for token in added}
+        self.special_ids = {token["content"].encode(): token["id"] for token in added}
         longest_first = sorted(self.special_ids, key=len, reverse=True)
-        self.special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
-        self.normalizers = [_normalizer(step) for step in _steps(config["normalizer"])]
+        self.special = regex.compile(b"(%s)" % b"|".join(map(regex.escape, longest_first)))
         self.word = regex.compile(_word_pattern(config["pre_tokenizer"]))
+        # Where white space is dropped anyway, collapsing it would only lose the breaks of chunks.
+        needless = [_COLLAPSE_SPACES] if self.word.pattern == SPACELESS_WORD else []
+        steps = (step for step in _steps(config["normalizer"]) if step not in needless)
+        self.normalizers = list(map(_normalizer, steps))
 
         spellings = {number: token.encode() for token, number in vocabulary.items()}
         self.separator = b"" if config["decoder"] else b" "
         if config["decoder"]:
             byte_of = {character: byte for byte, character in enumerate(characters)}
             spellings = {at: bytes(map(byte_of.get, token)) for token, at in vocabulary.items()}
-        spellings |= {number: token.encode() for token, number in self.special_ids.items()}
+        spellings |= {number: token for token, number in self.special_ids.items()}
         self.spellings = pa.array(map(spellings.get, range(max(spellings) + 1)), pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text, null being empty. Each distinct word is merged once."""
-        if self.word.pattern != _SPACELESS_WORD:
-            return self._encode_each(texts.cast(pa.binary()).fill_null(b""))
+        if self.word.pattern != SPACELESS_WORD:
+            return self._encode_each(texts.cast(pa.large_binary()).fill_null(b""), self._cut_texts)
         chunks = Words(texts)
-        return _concatenated(self._encode_each(chunks.vocabulary).take(chunks.codes), chunks.offsets)
+        encoded = self._encode_each(chunks.vocabulary, self._cut_chunks)
+        return _concatenated(encoded.take(chunks.codes), chunks.offsets)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids. Null and unknown ids are skipped, and null is empty."""
@@ -75,28 +77,45 @@ class Tokenizer:
         joined = pc.binary_join(known, self.separator).to_pylist()
         return pa.array([text.decode(errors="replace") for text in joined], pa.string())
 
-    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        cut = [self._cut(text.decode(errors="replace")) for text in texts.to_numpy(False)]
-        places: dict[str | int, int] = {special: at for at, special in enumerate(self.special_ids.values())}
-        codes = [places.setdefault(word, len(places)) for word in chain.from_iterable(cut)]
-        specials = pa.array([[number] for number in self.special_ids.values()], pa.list_(pa.int32()))
-        tokens = pa.concat_arrays([specials, self._merged(list(places)[len(specials) :])])
-        offsets = offsets_of(np.fromiter(map(len, cut), np.int64))
-        return _concatenated(tokens.take(np.array(codes, np.int64)), offsets)
-
-    def _cut(self, text: str) -> list[str | int]:
-        """The normalized words of a text, and the ids of the special tokens between them."""
-        if self.special.search(text):
-            parts = enumerate(self.special.split(text))
-            each = ([self.special_ids[part]] if at % 2 else self._cut(part) for at, part in parts)
-            return list(chain.from_iterable(each))
+    def _encode_each(self, texts: pa.Array, cut: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+        """Encode UTF-8 texts, which ``cut`` turns into words where no special token stands."""
+        parts, offsets, special_ids = self._split_at_specials(texts)
+        words = cut(parts)
+        distinct = words.values.dictionary_encode()
+        tokens = self._merged(distinct.dictionary).take(distinct.indices)
+        ordinary = _concatenated(tokens, words.offsets)
+        if special_ids is None:
+            return ordinary
+        return _concatenated(pc.coalesce(special_ids, ordinary), offsets)
+
+    def _split_at_specials(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, pa.Array | None]:
+        """The texts' parts, each text's offset among them, and the ids of those that are special."""
+        if not any(pc.match_substring(texts, token).true_count for token in self.special_ids):
+            return texts, np.arange(len(texts) + 1), None
+        split = [self.special.split(text) for text in texts.to_pylist()]
+        parts = list(chain.from_iterable(split))
+        ids = [[self.special_ids[part]] if part in self.special_ids else None for part in parts]
+        offsets = offsets_of(np.fromiter(map(len, split), np.int64))
+        return pa.array(parts, texts.type), offsets, pa.array(ids, pa.list_(pa.int32()))
+
+    def _normalized(self, utf8: bytes) -> str:
+        text = utf8.decode(errors="replace")
         for normalize in self.normalizers:
             text = normalize(text)
-        return self.word.findall(text)
+        return text
 
-    def _merged(self, words: list[str]) -> pa.ListArray:
-        lengths = pc.binary_length(pa.array(words, pa.string())).to_numpy()
-        data = np.frombuffer("".join(words).encode(), np.uint8)
+    def _cut_texts(self, texts: pa.Array) -> pa.ListArray:
+        words = [self.word.findall(self._normalized(text)) for text in texts.to_pylist()]
+        return pa.array(words, pa.list_(pa.string()))
+
+    def _cut_chunks(self, chunks: pa.Array) -> pa.ListArray:
+        """Cut texts without ASCII white space in one go, as the lines of a single text."""
+        lines = b"\n".join([*chunks.to_numpy(zero_copy_only=False).tolist(), b""])
+        return spaceless_words(self._normalized(lines))
+
+    def _merged(self, words: pa.Array) -> pa.ListArray:
+        lengths = pc.binary_length(words).to_numpy()
+        data = np.frombuffer(words.buffers()[2] or b"", np.uint8, lengths.sum())
         symbols, ends = self.inner_ids[data], np.cumsum(lengths) - 1
         symbols[ends] = self.final_ids[data[ends]]
         numbers = np.arange(len(words), dtype=np.int32)
@@ -105,7 +124,7 @@ class Tokenizer:
         return pa.ListArray.from_arrays(offsets.astype(np.int32), tokens)
 
 
-def _concatenated(lists: pa.ListArray, offsets: np.ndarray) -> pa.ListArray:
+def _concatenated(lists: pa.ListArray, offsets: np.ndarray | pa.Array) -> pa.ListArray:
     """Each run of lists, from one offset to the next, as a single list."""
     return pa.ListArray.from_arrays(lists.offsets.take(offsets), lists.values)
 
@@ -134,7 +153,7 @@ def _normalizer(step: dict) -> Callable[[str], str]:
             return partial(unicodedata.normalize, form)
         case {"type": "Lowercase"}:
             return _lowercase
-        case {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}:
+        case _ if step == _COLLAPSE_SPACES:
             return partial(regex.compile(r"\s+").sub, " ")
     raise ValueError(f"unsupported normalizer: {step}")
 
@@ -142,7 +161,7 @@ def _normalizer(step: dict) -> Callable[[str], str]:
 def _word_pattern(stage: dict | None) -> str:
     match list(_steps(stage)):
         case [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}]:
-            return _BYTE_LEVEL_WORD
+            return SPACED_WORD
         case [
             {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
             {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
