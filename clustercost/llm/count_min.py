@@ -67,6 +67,7 @@ class MergedShard:
         return np.minimum.reduce([row[cells] for row, cells in self._cells(keys)])
 
     def _cells(self, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each row with the keys' counters in it, which two halves of one hash choose."""
+        first, step = combine(keys.view(np.uint64), np.uint64(1)).view(np.uint32).reshape(-1, 2).T
         for number, row in enumerate(self.counters):
-            hashes = combine(keys.view(np.uint64), np.uint64(number))
-            yield row, (hashes % np.uint64(len(row))).view(np.int64)
+            yield row, (first + number * step).astype(np.int64) * len(row) >> 32

@@ -44,7 +44,7 @@ class MinHash:
 
     def _shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         words = Words(pc.ascii_lower(texts))
-        hashes, _ = words.hashes()
+        hashes = words.hashes()
         shingles, sets = window_hashes(hashes, self.shingle_words), []
         for start, end in pairwise(words.offsets.tolist()):
             if end - start >= self.shingle_words:

@@ -77,12 +77,12 @@ def judge_repetition(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
 
 def _measure(min_repeat: int, texts: pa.Array) -> list[np.ndarray]:
     words = Words(texts)
-    owners = words.owners()
-    symbols = np.append(owners * len(words.vocabulary) + words.codes, -1)
+    owners, (codes, vocabulary) = words.owners(), words.numbered()
+    symbols = np.append(owners * len(vocabulary) + codes, -1)
     starts, lengths = maximal_repeats(symbols, min_repeat)
     in_repeat = covered_by(starts, lengths, len(words))
     longest = np.zeros(len(texts), np.int64)
     np.maximum.at(longest, owners[starts], lengths)
-    chars = pc.utf8_length(words.vocabulary.view(pa.large_string())).to_numpy()[words.codes]
+    chars = pc.utf8_length(vocabulary.view(pa.large_string())).to_numpy()[codes]
     per_word = (chars, in_repeat, chars * in_repeat)
     return [words.counts, *(totals_by_run(each, words.offsets) for each in per_word), longest]

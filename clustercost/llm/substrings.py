@@ -31,7 +31,8 @@ BLOCKS_PER_TASK = 4
 
 _SKETCHES = "block int, shard int, keys binary"
 _MESSAGES = f"{_SKETCHES}, payload binary"
-_CLAIM = np.dtype([("high", "<u8"), ("low", "<u8"), ("doc_id", "<i8")])
+# Claims are the columns of a matrix: the two halves of a window's fingerprint, and a document's id.
+_CLAIM_ROWS = 3
 _ADDED = ("n_words", "n_removed")
 
 
@@ -99,30 +100,34 @@ class _Windows:
         starts, owners = self.words.window_starts(self.width), self.words.owners()
         self.starts = starts[docs["doc_id"].is_valid().to_numpy()[owners[starts]]]
         self.doc_ids = docs["doc_id"].fill_null(0).to_numpy()[owners[self.starts]]
-        first_hashes, self._second_hashes = self.words.hashes()
-        self.high = window_hashes(first_hashes, self.width)[self.starts]
+        self.high = window_hashes(self.words.hashes(seed=0), self.width)[self.starts]
         self.keys = count_min.keys_of(self.high, layout.shards)
 
     def suspects(self, replies: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """The windows whose keys the replies list, and their claims, sorted by claim."""
+        """The windows whose keys the replies list, and their claims, sorted by fingerprint."""
         listed = map(count_min.unpack, replies["keys"].to_pylist(), replies["shard"].to_pylist())
         keys = pa.array(np.concatenate([np.empty(0, np.int64), *listed]))
         chosen = np.flatnonzero(pc.is_in(self.keys, keys).to_numpy(zero_copy_only=False))
-        low = window_hashes(self._second_hashes, self.width)[self.starts[chosen]]
-        claims = np.rec.fromarrays([self.high[chosen], low, self.doc_ids[chosen]], dtype=_CLAIM)
-        order = _claim_order(claims)
-        return chosen[order], claims[order]
+        low = window_hashes(self.words.hashes(seed=1), self.width)[self.starts[chosen]]
+        claims = np.stack([self.high[chosen].view(np.int64), low.view(np.int64), self.doc_ids[chosen]])
+        order = _fingerprint_order(claims)
+        return chosen[order], claims.take(order, axis=1)
 
 
-def _claim_order(claims: np.ndarray) -> np.ndarray:
-    return np.lexsort((claims["doc_id"], claims["low"], claims["high"]))
+def _fingerprint_order(claims: np.ndarray) -> np.ndarray:
+    """Sort by the high half alone, which is much faster, unless that leaves a tie to break."""
+    high, low, _ = claims.view(np.uint64)
+    order = np.argsort(high)
+    if np.array_equal(run_starts(high[order]), run_starts(low[order])):
+        return order
+    return np.lexsort((low, high))
 
 
 def _contests(claims: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For sorted claims, whether each is the first to its window, and whether a smaller id wins."""
-    is_first = run_starts(claims["high"], claims["low"])
-    winners = claims["doc_id"][is_first][np.cumsum(is_first) - 1]
-    return is_first, claims["doc_id"] > winners
+    """For sorted claims, whether each is the first to its window, and the window's least id."""
+    high, low, doc_ids = claims
+    is_first = run_starts(high, low)
+    return is_first, np.minimum.reduceat(doc_ids, np.flatnonzero(is_first))[np.cumsum(is_first) - 1]
 
 
 def _from_block(docs: pa.Table, shards: list[int], **contents: list[bytes]) -> pa.Table:
@@ -149,24 +154,25 @@ def _claim(layout: _Layout, docs: pa.Table, estimates: pa.Table) -> pa.Table:
     """Claim each suspect window for the block's first document that holds it."""
     windows = _Windows(layout, docs)
     chosen, claims = windows.suspects(estimates)
-    is_first, _ = _contests(claims)
-    keys, claims = windows.keys[chosen[is_first]], claims[is_first]
+    is_first, claims[-1] = _contests(claims)
+    keys, claims = windows.keys[chosen[is_first]], claims.compress(is_first, axis=1)
     runs = dict(count_min.by_shard(keys))
     return _from_block(
         docs,
         list(runs),
         keys=[count_min.pack(keys[run]) for run in runs.values()],
-        payload=[claims[run].tobytes() for run in runs.values()],
+        payload=[claims[:, run].tobytes() for run in runs.values()],
     )
 
 
 def _settle(messages: pa.Table) -> pa.Table:
     """Group a shard's claims by window, and answer each with whether it lost."""
-    parts = [np.frombuffer(payload, _CLAIM) for payload in messages["payload"].to_pylist()]
-    claims = np.concatenate(parts)
-    order, lost = _claim_order(claims), np.empty(len(claims), bool)
-    _, lost[order] = _contests(claims[order])
-    answers = np.split(lost, np.cumsum([len(part) for part in parts])[:-1])
+    received = (np.frombuffer(payload, np.int64) for payload in messages["payload"].to_pylist())
+    parts = [part.reshape(_CLAIM_ROWS, -1) for part in received]
+    claims = np.hstack(parts)
+    order, winners = _fingerprint_order(claims), np.empty_like(claims[-1])
+    _, winners[order] = _contests(claims.take(order, axis=1))
+    answers = np.split(winners < claims[-1], np.cumsum([part.shape[1] for part in parts])[:-1])
     payloads = pa.array([answer.tobytes() for answer in answers], pa.binary())
     return messages.drop_columns("payload").append_column("payload", payloads)
 
@@ -175,9 +181,9 @@ def _cut(layout: _Layout, docs: pa.Table, verdicts: pa.Table) -> pa.Table:
     """Remove the words of the windows that lost to another block, or within this one."""
     windows = _Windows(layout, docs)
     chosen, claims = windows.suspects(verdicts)
-    is_first, lost_here = _contests(claims)
+    is_first, winners = _contests(claims)
     lost_elsewhere = np.frombuffer(b"".join(verdicts.sort_by("shard")["payload"].to_pylist()), bool)
-    lost = chosen[lost_here | lost_elsewhere[np.cumsum(is_first) - 1]]
+    lost = chosen[(winners < claims[-1]) | lost_elsewhere[np.cumsum(is_first) - 1]]
     words = windows.words
     removed = covered_by(windows.starts[lost], layout.window, len(words))
     texts = pc.if_else(docs["text"].is_valid(), words.texts_without(removed), docs["text"])

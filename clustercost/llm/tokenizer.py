@@ -63,8 +63,9 @@ class Tokenizer:
         if self.word.pattern != SPACELESS_WORD:
             return self._encode_each(texts.cast(pa.large_binary()).fill_null(b""), self._cut_texts)
         chunks = Words(texts)
-        encoded = self._encode_each(chunks.vocabulary, self._cut_chunks)
-        return _concatenated(encoded.take(chunks.codes), chunks.offsets)
+        codes, distinct = chunks.numbered()
+        encoded = self._encode_each(distinct, self._cut_chunks)
+        return _concatenated(encoded.take(codes), chunks.offsets)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids. Null and unknown ids are skipped, and null is empty."""

@@ -12,13 +12,15 @@ _GOLDEN, _MIX_1, _MIX_2 = map(
     np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 )
 
+_SHORT_BYTES = 32
+_CACHED_HASHES = 2**14
+
 
 class Words:
     """Texts cut at ASCII white space. A null text has no words.
 
-    Word i is ``data[starts[i]:ends[i]]`` and equals ``vocabulary[codes[i]]``. Text t holds the
-    words from ``offsets[t]`` to ``offsets[t + 1]``, and the bytes from ``byte_offsets[t]`` on,
-    with one space added at its end.
+    Word i is ``data[starts[i]:ends[i]]``. Text t holds the words from ``offsets[t]`` to
+    ``offsets[t + 1]``, and the bytes from ``byte_offsets[t]`` on, with one space added at its end.
     """
 
     def __init__(self, texts: pa.Array):
@@ -26,17 +28,21 @@ class Words:
         self.byte_offsets = offsets_of(pc.binary_length(spaced).to_numpy())
         self.data = np.frombuffer(spaced.buffers()[2] or b"", np.uint8, self.byte_offsets[-1])
         is_space = (self.data == 0x20) | ((self.data >= 0x09) & (self.data <= 0x0D))
-        edges = np.flatnonzero(np.diff(is_space, prepend=True))
-        self.starts, self.ends = edges[0::2], edges[1::2]
-        self.offsets = np.searchsorted(edges, self.byte_offsets) // 2
+        self._edges = np.flatnonzero(np.diff(is_space, prepend=True))
+        self.starts, self.ends = self._edges[0::2], self._edges[1::2]
+        self.offsets = np.searchsorted(self._edges, self.byte_offsets) // 2
         self.counts = np.diff(self.offsets)
-        buffers = [None, pa.py_buffer(np.append(edges, len(self.data))), pa.py_buffer(self.data)]
-        words_and_gaps = pa.Array.from_buffers(pa.large_binary(), len(edges), buffers)
-        encoded = words_and_gaps.take(np.arange(0, len(edges), 2)).dictionary_encode()
-        self.codes, self.vocabulary = encoded.indices.to_numpy(), encoded.dictionary
 
     def __len__(self) -> int:
-        return len(self.codes)
+        return len(self.starts)
+
+    def numbered(self) -> tuple[np.ndarray, pa.Array]:
+        """Each word's place among the distinct words, and those words as UTF-8."""
+        cuts = np.append(self._edges, len(self.data))
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(self.data)]
+        words_and_gaps = pa.Array.from_buffers(pa.large_binary(), len(self._edges), buffers)
+        encoded = words_and_gaps.take(np.arange(0, len(self._edges), 2)).dictionary_encode()
+        return encoded.indices.to_numpy(), encoded.dictionary
 
     def owners(self) -> np.ndarray:
         """The text that each word belongs to."""
@@ -47,11 +53,21 @@ class Words:
         text_ends = np.repeat(self.offsets[1:], self.counts)
         return np.flatnonzero(np.arange(width, len(self) + width) <= text_ends)
 
-    def hashes(self) -> tuple[np.ndarray, np.ndarray]:
-        """Two independent 64-bit hashes of every word."""
-        distinct = self.vocabulary.to_numpy(zero_copy_only=False)
-        halves = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, distinct)), "<u8")
-        return halves[0::2][self.codes], halves[1::2][self.codes]
+    def hashes(self, seed: int = 0) -> np.ndarray:
+        """A 64-bit hash of every word. Short words are hashed together, eight bytes at a time."""
+        padded = np.append(self.data, np.zeros(8, np.uint8))
+        eight_from = np.ndarray(len(self.data), "<u8", padded, strides=1)
+        masks = np.array([256**length - 1 for length in range(9)], np.uint64)
+        by_length = combine(np.arange(_SHORT_BYTES + 1, dtype=np.uint64), np.uint64(seed))
+        lengths = self.ends - self.starts
+        hashes, rest = by_length.take(lengths, mode="clip"), slice(None)
+        for done in range(0, _SHORT_BYTES, 8):
+            part = eight_from[self.starts[rest] + done]
+            hashes[rest] = combine(hashes[rest], part & masks.take(lengths[rest] - done, mode="clip"))
+            rest = np.flatnonzero(lengths > done + 8)
+        long_words = (self.data[start:end] for start, end in zip(self.starts[rest], self.ends[rest]))
+        hashes[rest] = [xxhash.xxh3_64_intdigest(word, seed) for word in long_words]
+        return hashes
 
     def texts_without(self, removed: np.ndarray) -> pa.Array:
         """The texts less the flagged words and the white space that follows each of them."""
@@ -82,12 +98,15 @@ def combine(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """The hash of the ``width`` values from each position on, in about log2(width) passes."""
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        hashes = combine(hashes[:-step], hashes[step:])
-        covered += step
-    return hashes
+    parts = [hashes[:0]]
+    for start in range(0, len(hashes), _CACHED_HASHES):
+        part, covered = hashes[start : start + _CACHED_HASHES + width - 1], 1
+        while covered < width:
+            step = min(covered, width - covered)
+            part = combine(part[:-step], part[step:])
+            covered += step
+        parts.append(part)
+    return np.concatenate(parts)
 
 
 def covered_by(starts: np.ndarray, lengths: np.ndarray | int, size: int) -> np.ndarray:
