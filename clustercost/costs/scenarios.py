@@ -10,9 +10,10 @@ from clustercost.functions.numbers import ceil_div, extract, ratio, sum_or_zero
 from clustercost.functions.times import HOUR
 from clustercost.functions.usage import has_wait, wait_secs
 from clustercost.operators.cells import CELL, size_cells
-from clustercost.operators.lookups import join_lookup
+from clustercost.operators.lookups import join_bounded, join_lookup
 from clustercost.operators.matching import cheapest_fit, quoted_offers, rank_offers, with_job_cost
 from clustercost.operators.staging import with_evaluated
+from clustercost.sources.scratch import materialize
 
 WAIT_THRESHOLDS_SECS = (600, 3600, 14400, 86400)
 INCREMENTS_SECS = (1, 60, HOUR)
@@ -32,9 +33,10 @@ def compare_regions(jobs: DataFrame, offers: DataFrame, regions: Sequence[str])
     best_first = Window.partitionBy("cluster_name").orderBy(
         "unmatched_jobs", "total_cost", "region_code"
     )
+    each_region = F.explode(F.lit(list(regions)).cast("array<string>"))
+    asked = cells.jobs.withColumn("region_code", each_region)
     return as_doubles(
-        cells.jobs.withColumn("region_code", F.explode(F.lit(list(regions)).cast("array<string>")))
-        .join(cells.lookup(prices, len(regions)), ["region_code", CELL], "left")
+        join_bounded(asked, prices, ["region_code", CELL], cells.grid_size * len(regions), "left")
         .groupBy("cluster_name", "region_code")
         .agg(
             F.count("price").alias("matched_jobs"),
@@ -197,9 +199,18 @@ def reshape_jobs(jobs: DataFrame, offers: DataFrame) -> DataFrame:
     return as_doubles(priced)
 
 
+def _undominated(offers: DataFrame) -> DataFrame:
+    """The offers for which no cheaper one has as many CPUs and as much memory."""
+    as_jobs = offers.selectExpr(
+        "struct(*) AS own", "vcpu AS num_cpus", "memory AS mem_gb", "0 AS num_gpus"
+    )
+    is_best = sheet_price("own.spotprice").eqNullSafe(sheet_price("spotprice"))
+    return materialize(cheapest_fit(as_jobs, offers).where(is_best).select("own.*"), "offers")
+
+
 def _cheapest_fleets(shapes: DataFrame, offers: DataFrame) -> DataFrame:
     """Let each shape pick from the offers, which are packed into menus of a bounded length."""
-    candidates = quoted_offers(offers).where("vcpu > 0 AND memory > 0")
+    candidates = _undominated(quoted_offers(offers).where("vcpu > 0 AND memory > 0"))
     menu_count = candidates.count() // OFFERS_PER_MENU + 1
     item = F.struct("instancetype", "vcpu", "memory", sheet_price("spotprice").alias("price"))
     menus = candidates.groupBy(F.pmod(F.hash("offer_id"), F.lit(menu_count)).alias("menu_no")).agg(

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clustercost.operators.joins import join_null_safe
-from clustercost.operators.lookups import broadcast_if_small
+from clustercost.operators.lookups import is_small, join_salted
 from clustercost.sources.editions import current_path, new_edition
 from clustercost.sources.scratch import materialize
 
@@ -44,7 +44,7 @@ def fit_effects(examples: DataFrame, label: Column, effects: Sequence[Effect], f
             table = groups.groupBy(*effect.features).agg(shrunk_mean.alias("effect"))
             table.write.parquet(f"{path}/{effect.name}")
             remainder = F.col("unexplained") - F.col("jobs") * F.col("effect")
-            explained = _join_effect(groups, effect, path)
+            explained = _join_effect(groups, effect, path, F.struct(*features))
             groups = explained.withColumn("unexplained", remainder).drop("effect")
 
 
@@ -54,14 +54,20 @@ def with_score(rows: DataFrame, effects: Sequence[Effect], folder: str) -> DataF
     scored = rows.withColumn("score", F.lit(0.0))
     for effect in (_OVERALL, *effects):
         raised = F.col("score") + F.zeroifnull("effect")
-        scored = _join_effect(scored, effect, path).withColumn("score", raised).drop("effect")
+        joined = _join_effect(scored, effect, path, F.col("id"))
+        scored = joined.withColumn("score", raised).drop("effect")
     return scored
 
 
-def _join_effect(rows: DataFrame, effect: Effect, path: str) -> DataFrame:
+def _join_effect(rows: DataFrame, effect: Effect, path: str, unique_id: Column) -> DataFrame:
     schema = rows.select(*effect.features, F.lit(0.0).alias("effect")).schema
     folder = f"{path}/{effect.name}"
     table = rows.sparkSession.read.schema(schema).parquet(folder)
     if not effect.features:
         return rows.withColumn("effect", table.scalar())
-    return join_null_safe(rows, broadcast_if_small(table, folder), effect.features, "left")
+    if is_small(rows.sparkSession, folder):
+        return join_null_safe(rows, F.broadcast(table), effect.features, "left")
+    # Within a struct, null equals null.
+    group = F.struct(*effect.features).alias("_group")
+    keyed, effects = rows.select("*", group), table.select(group, "effect")
+    return join_salted(keyed, effects, ["_group"], unique_id, how="left").drop("_group")

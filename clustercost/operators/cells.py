@@ -1,27 +1,29 @@
-"""Turn "which offers are big enough for this job?" into an equi-join.
+"""Turn "which offers are big enough for this job?" into an equi-join, for a catalog of any size.
 
 An offer fits a job if it has at least the job's CPUs and memory and, for a GPU job, is of a GPU
-type. Nulls never fit. The distinct CPU and memory sizes on offer cut all possible needs into a
-grid of cells, and the jobs of one cell fit exactly the same offers. So any choice among offers is
-made once per cell, on a table that doesn't grow with the jobs, and each job looks its cell up in a
-broadcast hash table. Jobs are neither shuffled nor paired with offers, and may be a stream.
-
-If a catalog has too many sizes for a grid, the cells are the jobs' distinct needs instead, and
-nothing is broadcast unless Spark finds it small.
+type. Nulls never fit. The distinct sizes on offer cut all possible needs into cells, and the jobs
+of one cell fit exactly the same offers. So any choice among offers is made once per cell, on a
+table that doesn't grow with the jobs. A job finds its cell by bisection and looks it up. Jobs are
+never paired with offers, and may be a stream.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clustercost.functions.instances import is_gpu_type
-from clustercost.operators.lookups import MAX_BROADCAST_ROWS
+from clustercost.operators.lookups import broadcast_if_few, join_bounded
 
 CELL = "size_cell"
 
-MAX_GRID_SIZES = 500
+# Beyond this, finding the cells that hold jobs costs less than listing the offers of all cells.
+CELLS_WORTH_A_SCAN = 20_000
+
+# The need of a job that each capacity of an offer must cover.
+_NEEDS = {"vcpu": "num_cpus", "memory": "mem_gb"}
 
 
 @dataclass(frozen=True)
@@ -30,88 +32,93 @@ class SizeCells:
 
     jobs: DataFrame
     offers: DataFrame
-    grid_size: int | None
+    grid_size: int
 
-    def lookup(self, per_cell: DataFrame, rows_per_cell: int = 1) -> DataFrame:
-        """Mark a table with so many rows per cell for broadcast, if that proves it small."""
-        if self.grid_size is not None and self.grid_size * rows_per_cell <= MAX_BROADCAST_ROWS:
-            return F.broadcast(per_cell)
-        return per_cell
+    def lookup(self, per_cell: DataFrame) -> DataFrame:
+        """Mark a table with a row per cell for broadcast, if that proves it small."""
+        return broadcast_if_few(per_cell, self.grid_size)
 
     def attach(self, per_cell: DataFrame, how: str = "inner", rows_per_cell: int = 1) -> DataFrame:
         """Join the jobs to the rows of their cell."""
-        return self.jobs.join(self.lookup(per_cell, rows_per_cell), CELL, how).drop(CELL)
+        max_rows = self.grid_size * rows_per_cell
+        return join_bounded(self.jobs, per_cell, [CELL], max_rows, how).drop(CELL)
 
 
 def size_cells(jobs: DataFrame, offers: DataFrame) -> SizeCells:
-    """Relate jobs, by ``num_cpus``, ``mem_gb`` and ``num_gpus``, to the offers that fit them."""
-    offers = offers.dropna(subset=["vcpu", "memory"])
-    sizes = offers.select("vcpu", "memory").distinct().take(MAX_GRID_SIZES + 1)
-    gpu_flags = F.when(is_gpu_type(F.col("instancetype")), F.lit([0, 1])).otherwise(F.lit([0]))
-    flagged = offers.withColumn("_gpu", F.explode(gpu_flags))
-    if len(sizes) > MAX_GRID_SIZES:
-        return _cells_of_needs(jobs, flagged)
-    cpu_levels = sorted({size.vcpu for size in sizes} or {0})
-    memory_levels = sorted({size.memory for size in sizes} or {0})
-    return _cells_of_grid(jobs, flagged, cpu_levels, memory_levels)
+    """Relate jobs, by ``num_cpus``, ``mem_gb`` and ``num_gpus``, to all offers that fit them."""
+    offers, levels = _sized_offers(offers)
+    placed, depth = _with_cell(jobs, levels), len(levels["memory"])
+    grid_size = 2 * math.prod(map(len, levels.values()))
+    columns = _in_cpu_columns(offers, levels["vcpu"])
+    first = F.col("_column") * depth
+    last = first + F.expr(_own_place("memory", levels["memory"]))
+    if jobs.isStreaming or grid_size <= CELLS_WORTH_A_SCAN:
+        fitting = columns.withColumn(CELL, F.explode(F.sequence(first, last)))
+    else:
+        in_use = placed.selectExpr(CELL, f"{CELL} div {depth} AS _column").distinct()
+        fitting = columns.withColumn("_last", last).join(in_use, "_column")
+        fitting = fitting.where(F.col(CELL).between(first, F.col("_last")))
+    return SizeCells(placed, fitting.drop("_column", "_last"), grid_size)
+
+
+def first_fit(jobs: DataFrame, offers: DataFrame, order: Sequence[str], how: str) -> DataFrame:
+    """Join each job to the first offer, in the order of some columns, that fits it.
+
+    For a GPU flag and a CPU level, an offer can come first only if it has more memory than all
+    before it. These form a ladder, and a job takes the one rung that spans its memory.
+    """
+    offers, levels = _sized_offers(offers)
+    earlier = Window.partitionBy(CELL).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    rungs = (
+        _in_cpu_columns(offers, levels["vcpu"])
+        .withColumnRenamed("_column", CELL)
+        .withColumns({"_above": F.max("memory").over(earlier), "_up_to": F.col("memory")})
+        .where("_above IS NULL OR _above < _up_to")
+    )
+    # From a bare comparison Spark would infer a filter on mem_gb, and parse each record again for it.
+    on_rung = F.expr("coalesce(mem_gb <= _up_to, false) AND coalesce(_above < mem_gb, true)")
+    placed = _with_cell(jobs, {"vcpu": levels["vcpu"]})
+    max_rungs = 2 * math.prod(map(len, levels.values()))
+    matched = join_bounded(placed, rungs, [CELL], max_rungs, how, on_rung)
+    return matched.drop(CELL, "_above", "_up_to")
 
 
-def _cells_of_grid(
-    jobs: DataFrame, offers: DataFrame, cpu_levels: list[int], memory_levels: list[int]
-) -> SizeCells:
-    def cell_number(gpu: str, cpu: str, memory: str) -> str:
-        return f"({gpu} * {len(cpu_levels)} + {cpu}) * {len(memory_levels)} + {memory}"
+def _sized_offers(offers: DataFrame) -> tuple[DataFrame, dict[str, list[int]]]:
+    """The offers whose capacities are known, and the ascending levels of each capacity."""
+    sized = offers.dropna(subset=list(_NEEDS))
+    found = sized.agg(*map(F.collect_set, _NEEDS)).first()
+    return sized, {capacity: sorted(levels or [0]) for capacity, levels in zip(_NEEDS, found)}
 
-    def places_up_to(capacity: str, levels: list[int]) -> Column:
-        return F.explode(F.expr(f"sequence(0, {_place(capacity, levels)})"))
 
-    on_grid = f"num_gpus >= 0 AND num_cpus <= {cpu_levels[-1]} AND mem_gb <= {memory_levels[-1]}"
-    own_cell = cell_number(
-        "IF(num_gpus > 0, 1, 0)", _place("num_cpus", cpu_levels), _place("mem_gb", memory_levels)
-    )
-    fitting = (
-        offers.withColumn("_cpu", places_up_to("vcpu", cpu_levels))
-        .withColumn("_memory", places_up_to("memory", memory_levels))
-        .withColumn(CELL, F.expr(cell_number("_gpu", "_cpu", "_memory")))
-        .drop("_gpu", "_cpu", "_memory")
-    )
-    return SizeCells(
-        jobs=jobs.withColumn(CELL, F.expr(f"IF({on_grid}, {own_cell}, -1)")),
-        offers=fitting,
-        grid_size=2 * len(cpu_levels) * len(memory_levels),
-    )
+def _in_cpu_columns(offers: DataFrame, cpu_levels: list[int]) -> DataFrame:
+    """Each offer once for every ``_column`` of the grid, a GPU flag and CPU level, that it suits."""
+    gpu_flags = F.when(is_gpu_type(F.col("instancetype")), F.lit([0, 1])).otherwise(F.lit([0]))
+    first = F.col("_gpu") * len(cpu_levels)
+    columns = F.sequence(first, first + F.expr(_own_place("vcpu", cpu_levels)))
+    flagged = offers.withColumn("_gpu", F.explode(gpu_flags))
+    return flagged.withColumn("_column", F.explode(columns)).drop("_gpu")
 
 
-def _place(amount: str, levels: Sequence[int], first: int = 0) -> str:
-    """SQL that bisects ascending levels for the place of the first one that covers ``amount``."""
-    if len(levels) == 1:
-        return str(first)
-    half = len(levels) // 2
-    low, high = _place(amount, levels[:half], first), _place(amount, levels[half:], first + half)
-    return f"IF({amount} <= {levels[half - 1]}, {low}, {high})"
+def _with_cell(jobs: DataFrame, levels: dict[str, list[int]]) -> DataFrame:
+    """Number each job's cell by its GPU flag and the first levels that cover it, or else -1."""
+    cell, on_grid, steps = "IF(num_gpus > 0, 1L, 0L)", ["num_gpus >= 0"], {}
+    for capacity, own in levels.items():
+        need, place, halvings = _NEEDS[capacity], "0", (len(own) - 1).bit_length()
+        padded = _array(own + own[-1:] * (2**halvings - len(own)))
+        for step in (2**power for power in reversed(range(halvings))):
+            name = f"_{capacity}_place_{step}"
+            steps[name] = f"{place} + IF({need} > {padded}[{place} + {step - 1}], {step}, 0)"
+            place = name
+        cell = f"({cell}) * {len(own)} + {place}"
+        on_grid.append(f"{need} <= {own[-1]}")
+    bisection = (f"{sql} AS {name}" for name, sql in steps.items())
+    numbered = f"IF({' AND '.join(on_grid)}, {cell}, -1) AS {CELL}"
+    return jobs.selectExpr("*", *bisection, numbered).drop(*steps)
 
 
-def _cells_of_needs(jobs: DataFrame, offers: DataFrame) -> SizeCells:
-    """Join distinct needs to offers on their powers of two, and test the exact sizes there."""
-    if jobs.isStreaming:
-        raise ValueError(f"with over {MAX_GRID_SIZES} sizes on offer, price a stream by batches")
+def _own_place(capacity: str, levels: list[int]) -> str:
+    return f"array_position({_array(levels)}, {capacity}) - 1"
 
-    def power_of_two(amount: str) -> Column:
-        return F.ceil(F.log2(F.greatest(amount, F.lit(1))))
 
-    need = F.struct(F.signum("num_gpus").cast("int").alias("gpu"), "num_cpus", "mem_gb")
-    placed = jobs.withColumn(CELL, need)
-    needs = placed.select(CELL).distinct().select(
-        CELL,
-        F.col(f"{CELL}.gpu").alias("_gpu"),
-        power_of_two(f"{CELL}.num_cpus").alias("_cpu"),
-        power_of_two(f"{CELL}.mem_gb").alias("_memory"),
-    )
-    fitting = (
-        offers.withColumn("_cpu", F.explode(F.sequence(F.lit(0), power_of_two("vcpu"))))
-        .withColumn("_memory", F.explode(F.sequence(F.lit(0), power_of_two("memory"))))
-        .join(needs, ["_gpu", "_cpu", "_memory"])
-        .where(f"vcpu >= {CELL}.num_cpus AND memory >= {CELL}.mem_gb")
-        .drop("_gpu", "_cpu", "_memory")
-    )
-    return SizeCells(jobs=placed, offers=fitting, grid_size=None)
+def _array(levels: list[int]) -> str:
+    return f"array({', '.join(f'{level}L' for level in levels)})"

@@ -7,16 +7,18 @@ execution, which goes by bytes and so can overlook copies of a row, as they comp
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clustercost.session import shuffle_partitions
 from clustercost.sources import files
-from clustercost.sources.scratch import scratch_path, store
+from clustercost.sources.schemas import quoted
+from clustercost.sources.scratch import materialize, scratch_path, store
 
 HOT_PERCENT = 1
 MAX_BROADCAST_BYTES = 4 * 2**20
 MAX_BROADCAST_ROWS = 500_000
+MAX_BLIND_SALTS = 64
 
 
 def hot_keys(rows: DataFrame, *key_lists: Sequence[str]) -> list[int]:
@@ -32,7 +34,7 @@ def join_salted(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
-    unique_id: str = "id",
+    unique_id: Column | str = "id",
     hot: Sequence[int] | None = None,
     how: str = "inner",
 ) -> DataFrame:
@@ -61,11 +63,39 @@ def join_lookup(
     """Store a computed lookup to learn its size. Broadcast it if it is small, or else salt it."""
     path = scratch_path(rows.sparkSession, "lookup")
     stored = store(lookup, path)
-    if _is_small(rows.sparkSession, path):
+    if is_small(rows.sparkSession, path):
         return rows.join(F.broadcast(stored), list(keys), how)
     return join_salted(rows, stored, keys, unique_id, how=how)
 
 
+def join_bounded(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    max_rows: int,
+    how: str = "inner",
+    *conditions: Column,
+) -> DataFrame:
+    """Join a narrow lookup of at most ``max_rows`` rows, reading ``rows`` once, even as a stream.
+
+    If that bound is too high for a broadcast, the lookup is stored and counted. If it really is
+    too large, every key is salted, since finding the hot ones would take another pass.
+    """
+    if max_rows > MAX_BROADCAST_ROWS:
+        lookup = materialize(lookup, "lookup")
+        max_rows = lookup.count()
+    if max_rows > MAX_BROADCAST_ROWS:
+        salts = min(shuffle_partitions(rows.sparkSession), MAX_BLIND_SALTS)
+        hashable = (quoted(name) for name, sql_type in rows.dtypes if "map<" not in sql_type)
+        rows = rows.withColumn("_salt", F.pmod(F.hash(*hashable), F.lit(salts)))
+        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        keys = [*keys, "_salt"]
+    aliases = {key: f"_lookup_{key}" for key in keys}
+    on = [*(F.col(key) == F.col(alias) for key, alias in aliases.items()), *conditions]
+    renamed = broadcast_if_few(lookup.withColumnsRenamed(aliases), max_rows)
+    return rows.join(renamed, on, how).drop("_salt", *aliases.values())
+
+
 def stored_lookup(lookup: DataFrame) -> DataFrame:
     """Compute a lookup once for several joins, and mark it for broadcast if it is small."""
     path = scratch_path(lookup.sparkSession, "lookup")
@@ -74,14 +104,16 @@ def stored_lookup(lookup: DataFrame) -> DataFrame:
 
 def broadcast_if_small(stored: DataFrame, path: str) -> DataFrame:
     """Mark the scan of a folder for broadcast if its files are small."""
-    return F.broadcast(stored) if _is_small(stored.sparkSession, path) else stored
+    return F.broadcast(stored) if is_small(stored.sparkSession, path) else stored
 
 
-def broadcast_if_few(names: DataFrame) -> DataFrame:
-    """Mark a narrow table, such as that of the zones, for broadcast if it has few rows."""
-    return F.broadcast(names) if names.count() <= MAX_BROADCAST_ROWS else names
+def broadcast_if_few(names: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """Mark a narrow table for broadcast if it has few rows. Without a known bound, count them."""
+    rows = names.count() if max_rows is None else max_rows
+    return F.broadcast(names) if rows <= MAX_BROADCAST_ROWS else names
 
 
-def _is_small(spark: SparkSession, path: str) -> bool:
+def is_small(spark: SparkSession, path: str) -> bool:
+    """Whether the files of a folder are few enough bytes to broadcast."""
     sizes = (size for _, size in files.data_files(spark, path))
     return all(total <= MAX_BROADCAST_BYTES for total in accumulate(sizes))

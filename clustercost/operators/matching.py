@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from clustercost.functions.instances import is_gpu_type
 from clustercost.functions.money import instance_hours, job_cost, sheet_price
-from clustercost.operators.cells import CELL, size_cells
+from clustercost.operators.cells import CELL, first_fit, size_cells
+
+# What decides between offers of the same price.
+_TIE_BREAKERS = ("instancetype", "offer_id")
 
 
 def split_by_gpu(jobs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -33,7 +36,7 @@ def feasible_offers(jobs: DataFrame, offers: DataFrame) -> DataFrame:
 
 def rank_offers(candidates: DataFrame, per: Sequence[str], price: str = "spotprice") -> DataFrame:
     """Number each group's priced offers as ``offer_rank``; ties go by type, then ``offer_id``."""
-    cheapest_first = Window.partitionBy(*per).orderBy(price, "instancetype", "offer_id")
+    cheapest_first = Window.partitionBy(*per).orderBy(price, *_TIE_BREAKERS)
     priced = candidates.where(F.isnotnull(price))
     return priced.withColumn("offer_rank", F.row_number().over(cheapest_first))
 
@@ -52,9 +55,8 @@ def cheapest_fit(
 
     Jobs that nothing fits are left out, or with ``keep_unmatched`` get nulls.
     """
-    cells = size_cells(jobs, offers)
-    winners = cheapest_offers(cells.offers, [CELL], price)
-    return cells.attach(winners, "left" if keep_unmatched else "inner")
+    priced = offers.where(F.isnotnull(price))
+    return first_fit(jobs, priced, (price, *_TIE_BREAKERS), "left" if keep_unmatched else "inner")
 
 
 def top_offers(jobs: DataFrame, offers: DataFrame, k: int = 3) -> DataFrame:

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from clustercost.models import effects
 from clustercost.operators import lookups
 from clustercost.session import default_settings
 from tests.comparing import assert_same_rows, plan_of, rows_of
@@ -40,3 +41,14 @@ def test_a_small_lookup_is_broadcast(skewed):
     joined = lookups.join_lookup(rows, lookup, ["key"])
     assert "BroadcastHashJoin" in plan_of(joined)
     assert_same_rows(joined, rows_of(rows.join(lookup, "key")))
+
+
+def test_a_large_model_is_salted_and_scores_the_same(spark, tmp_path, monkeypatch):
+    rows = spark.range(300).selectExpr("id", "IF(id % 3 = 0, NULL, id % 50) AS user_name")
+    by_user = [effects.Effect("user", ("user_name",), 1)]
+    effects.fit_effects(rows.where("id < 40"), F.col("id"), by_user, str(tmp_path))
+    expected = rows_of(effects.with_score(rows, by_user, str(tmp_path)))
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 0)
+    scored = effects.with_score(rows, by_user, str(tmp_path))
+    assert "_salt" in plan_of(scored)
+    assert_same_rows(scored, expected)

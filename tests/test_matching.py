@@ -1,14 +1,19 @@
 """Matching jobs to offers, and the plans that do it."""
 
+import random
+
 import pytest
 
 from clustercost.definitions import definition
-from clustercost.operators import cells, coverage, matching
+from clustercost.operators import cells, coverage, lookups, matching
 from clustercost.operators.joins import combine_by_name
 from clustercost.registry import all_queries
+from clustercost.session import default_settings
 from clustercost.sources.tables import jobs_and_offers
+from clustercost.streaming.jobs import estimate_new_jobs
+from clustercost.streaming.replay import replay
 from tests import building
-from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, plan_of, rows_of
 
 CATALOG = (
     {"instancetype": "m25.large", "memory": 8, "spotprice": 0.03},
@@ -75,13 +80,56 @@ def test_one_pass_equals_ranking_all_feasible_offers_of_cpu_and_gpu_jobs(spark,
     assert_same_rows(matching.cheapest_fit(jobs, offers).select("id", "offer_id"), rows_of(ranked))
 
 
-@pytest.mark.parametrize("name", ["top_offers", "offer_coverage", "unmatched_jobs"])
-def test_a_catalog_too_large_for_a_grid_gives_the_same(spark, awkward_data, monkeypatch, name):
-    monkeypatch.setattr(cells, "MAX_GRID_SIZES", 2)
-    assert cells.size_cells(*jobs_and_offers(spark, awkward_data)).grid_size is None
+@pytest.mark.parametrize(
+    "name", ["top_offers", "offer_coverage", "unmatched_jobs", "stream_log_estimates"]
+)
+def test_a_catalog_too_large_to_broadcast_gives_the_same(spark, awkward_data, monkeypatch, name):
+    monkeypatch.setattr(cells, "CELLS_WORTH_A_SCAN", 2)
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_ROWS", 2)
     assert_matches_sql(all_queries()[name](spark, awkward_data), definition(name), awkward_data)
 
 
+def test_without_a_broadcast_jobs_are_scanned_once_and_salted(spark, awkward_data, monkeypatch):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_ROWS", 2)
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(matching.estimate_costs(*jobs_and_offers(spark, awkward_data)))
+    shuffles = [line for line in plan.splitlines() if "Exchange" in line]
+    assert len(shuffles) == plan.count("FileScan") == 2
+    assert all("_salt" in shuffle for shuffle in shuffles)
+
+
+def test_two_thousand_sizes_equal_brute_force_in_batch_and_on_a_stream(spark):
+    dice = random.Random(0)
+    sizes = zip([*range(10, 2001, 10)] * 10, dice.sample(range(1, 9000), 2000))
+    catalog = [
+        {
+            "instancetype": f"{dice.choice('cp')}{memory}",
+            "vcpu": cpus,
+            "memory": memory,
+            "spotprice": (cpus * 4 + memory + dice.randrange(900)) // 50 / 100,
+        }
+        for cpus, memory in sizes
+    ]
+    limits = {"num_cpus": 2100, "mem_gb": 9500, "num_gpus": 2}
+    needs = [{name: dice.randrange(limit) for name, limit in limits.items()} for _ in range(300)]
+    needs += [{"num_cpus": own["vcpu"], "mem_gb": own["memory"], "num_gpus": 0} for own in catalog]
+
+    def cheapest(job: dict) -> str | None:
+        fitting = (
+            (offer["spotprice"], offer["instancetype"])
+            for offer in catalog
+            if offer["vcpu"] >= job["num_cpus"] and offer["memory"] >= job["mem_gb"]
+            if offer["instancetype"][0] == "p" or not job["num_gpus"]
+        )
+        return min(fitting, default=(None, None))[1]
+
+    expected = [match for match in enumerate(map(cheapest, needs), 1) if match[1]]
+    jobs, offers = building.jobs(spark, *needs), building.offers(spark, *catalog)
+    streamed = replay({"all": jobs}, lambda folders: estimate_new_jobs(offers, folders))
+    for priced in (matching.estimate_costs(jobs, offers), streamed):
+        assert_same_rows(priced.select("id", "instancetype"), expected)
+
+
 def test_the_stage_profile_counts_the_pairs_that_it_never_forms(spark, awkward_data):
     profile = coverage.stage_profile(*jobs_and_offers(spark, awkward_data))
     assert_matches_sql(profile.drop("schema_text"), definition("stage_counts"), awkward_data)
