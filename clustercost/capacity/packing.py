@@ -1,90 +1,113 @@
 """Let single-node jobs that overlap in time share instances.
 
 The estimate gives every job instances of its own, which are rarely full and not always of the type
-with the cheapest CPUs. Here the jobs that start on one day in one cluster are dealt into pools of
-a bounded size, and each pool is packed greedily. No job is delayed or moved and no instance is
-ever overfull, so the saving can really be had. It is a cautious figure, not the best possible one.
+with the cheapest CPUs. Here the jobs of a cluster form a cohort if they have the same shape, run
+about equally long and start in the same window of time. A cohort is lined up by end time and cut
+into parties of 2, 4, 8 or more, whichever is cheapest, and a party shares the cheapest instance
+that holds all of its jobs at once.
+
+The rule is the same for any number of jobs, and a busier cluster only gives each job closer
+neighbours. No job is delayed or moved and no instance is ever overfull, so the saving can really
+be had. It is a cautious figure, not the best possible one.
 """
 
-from functools import partial
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clustercost.capacity.placement import place_pools
-from clustercost.functions.instances import is_gpu_type
-from clustercost.functions.numbers import ceil_div, floor_div, ratio
-from clustercost.functions.times import DAY, HOUR
+from clustercost.functions.numbers import floor_div, ratio
+from clustercost.functions.times import HOUR
 from clustercost.functions.usage import has_run_times
-from clustercost.operators.lookups import join_lookup
 from clustercost.operators.matching import cheapest_fit, quoted_offers
-from clustercost.operators.staging import on_all_tasks
-from clustercost.session import shipped_by_value
-
-# Packing a job takes time in proportion to the size of its pool.
-JOBS_PER_POOL = 250
-MAX_MENU_OFFERS = 10_000
+from clustercost.operators.running import before, with_even_blocks, with_running
+from clustercost.sources.scratch import materialize
 
-_TERMS = ("instancetype", "vcpu", "memory", "has_gpus", "spotprice")
-_PLACEMENT = (
-    "id bigint, cluster_name string, solo_type string, solo_cost double, "
-    "instance_id bigint, instancetype string, cost_share double"
-)
+_COHORT = ["cluster_name", "solo_type", "num_cpus", "num_gpus", "doublings", "window"]
 
 
-def pack_jobs_on_instances(
-    jobs: DataFrame, offers: DataFrame, jobs_per_pool: int = JOBS_PER_POOL
-) -> DataFrame:
+def pack_jobs_on_instances(jobs: DataFrame, offers: DataFrame) -> DataFrame:
     """Place every job of the estimate on an instance, named by the ``id`` of its first job.
 
     Instances are billed by the second. ``solo_cost`` is the bill for the job's own, of type
     ``solo_type``. Jobs that share an instance split its bill in that proportion, as
-    ``packed_cost``. Multi-node jobs and jobs without run times keep their own instances.
+    ``packed_cost``, which is never more. Multi-node jobs and jobs without run times keep their
+    own instances.
     """
-    offers = offers.withColumn("has_gpus", is_gpu_type(F.col("instancetype")))
     hours = F.when(has_run_times(), (F.col("end_time") - F.col("start_time")) / HOUR)
     solo_cost = F.col("spotprice") * F.col("node_ct") * F.coalesce(hours, "walltime_hrs")
+    is_small = F.expr("node_ct = 1 AND num_cpus > 0 AND mem_gb >= 0 AND spotprice > 0")
     matched = cheapest_fit(jobs, offers).select(
         *("id", "cluster_name", "start_time", "end_time"),
-        *("node_ct", "num_cpus", "mem_gb", "num_gpus", *_TERMS),
+        *("node_ct", "num_cpus", "mem_gb", "num_gpus"),
+        F.col("instancetype").alias("solo_type"),
         solo_cost.alias("solo_cost"),
+        (has_run_times() & is_small).eqNullSafe(True).alias("may_share"),
     )
-    is_small = F.expr("node_ct = 1 AND num_cpus > 0 AND mem_gb >= 0 AND spotprice > 0")
-    shareable = (has_run_times() & is_small).eqNullSafe(True)
-    placed = _place(matched.where(shareable), _menu(offers), jobs_per_pool)
-    alone = matched.where(~shareable).withColumns(
-        {"solo_type": F.col("instancetype"), "instance_id": F.col("id"), "cost_share": F.lit(1.0)}
-    )
-    packed_cost = F.col("solo_cost") * F.col("cost_share")
-    return placed.unionByName(alone.select(*placed.columns)).select(
-        *("id", "cluster_name", "node_ct", "solo_type", "solo_cost", "instance_id", "instancetype"),
+    lined_up = _lined_up(matched.where("may_share"))
+    seated = lined_up.join(_seats(lined_up, quoted_offers(offers)), [*_COHORT, "place"], "left")
+    packed_cost = F.col("solo_cost") * F.coalesce("cost_share", F.lit(1.0))
+    return seated.unionByName(matched.where("NOT may_share"), allowMissingColumns=True).select(
+        *("id", "cluster_name", "node_ct", "solo_type", "solo_cost"),
+        F.coalesce("instance_id", "id").alias("instance_id"),
+        F.coalesce("instancetype", "solo_type").alias("instancetype"),
         packed_cost.alias("packed_cost"),
         (F.col("solo_cost") - packed_cost).alias("saving"),
     )
 
 
-def _menu(offers: DataFrame) -> list[dict]:
-    """The types that a shared instance may grow into, cheapest first. Every task gets a copy.
+def _lined_up(runs: DataFrame) -> DataFrame:
+    """Add each job's cohort, and its ``place`` in it by end time, from 0.
 
-    If the catalog is too long for that, instances keep the type of their first job.
+    A job's window is its run time in seconds, rounded up to a power of two.
     """
-    quoted = quoted_offers(offers).select(*_TERMS).dropna()
-    menu = quoted.orderBy("spotprice", *_TERMS).take(MAX_MENU_OFFERS + 1)
-    return [offer.asDict() for offer in menu] if len(menu) <= MAX_MENU_OFFERS else []
+    doublings = F.least(F.ceil(F.log2(F.col("end_time") - F.col("start_time"))), F.lit(62))
+    in_cohorts = (
+        runs.withColumn("doublings", doublings.cast("int"))
+        .withColumn("window", F.expr("shiftright(start_time, doublings)"))
+        .withColumn("finish", F.struct("end_time", "id"))
+    )
+    blocked = with_even_blocks(in_cohorts, [*_COHORT, "end_time", "id"])
+    placed = with_running(blocked, _COHORT, "finish", F.col("block"), place=before(F.sum, F.lit(1)))
+    placed = placed.withColumn("place", F.zeroifnull("place")).drop("finish", "block")
+    return materialize(placed, "cohorts")
+
 
+def _seats(lined_up: DataFrame, offers: DataFrame) -> DataFrame:
+    """For each place that is worth sharing, its instance and the share of its own cost to pay.
 
-def _place(runs: DataFrame, menu: list[dict], jobs_per_pool: int) -> DataFrame:
-    day = ["cluster_name", "day"]
-    dated = runs.withColumn("day", floor_div(F.col("start_time"), DAY))
-    pools = dated.groupBy(*day).agg(ceil_div(F.count("*"), jobs_per_pool).alias("pools"))
+    The size of party is chosen anew for each stretch of as many jobs as the largest could hold.
+    """
+    most_cpus = max(offers.agg(F.max("vcpu")).first()[0] or 0, 2)
+    sizes = [2**power for power in range(1, most_cpus.bit_length())]
+    parties = (
+        lined_up.withColumn("size", F.explode(F.lit(sizes)))
+        .groupBy(*_COHORT, "size", floor_div(F.col("place"), F.col("size")))
+        .agg(
+            F.min("place").alias("first_place"),
+            F.max("place").alias("last_place"),
+            F.min(F.struct("start_time", "id"))["id"].alias("instance_id"),
+            ((F.max("end_time") - F.min("start_time")) / HOUR).alias("hours"),
+            F.sum("num_cpus").alias("all_cpus"),
+            F.try_sum("mem_gb").alias("mem_gb"),
+            # An exact sum does not depend on the order of the rows.
+            F.sum(F.col("solo_cost").try_cast("decimal(34,18)")).cast("double").alias("alone"),
+        )
+        .withColumns({"cohort": F.struct(*_COHORT), "num_cpus": F.col("all_cpus")})
+    )
+    bill, stretch = F.col("spotprice") * F.col("hours"), floor_div(F.col("first_place"), sizes[-1])
+    of_stretch = Window.partitionBy("cohort", "stretch")
+    total_saving = F.sum("saving").over(of_stretch.orderBy("size").rangeBetween(0, 0))
     return (
-        join_lookup(dated, pools, day)
-        .withColumn("pool", F.pmod(F.xxhash64("id"), F.col("pools")))
-        .drop("pools", "node_ct")
-        .transform(on_all_tasks, *day, "pool")
-        .sortWithinPartitions(*day, "pool", "start_time", "id")
-        .mapInArrow(partial(shipped_by_value(place_pools), menu), _PLACEMENT)
-        .withColumn("node_ct", F.lit(1))
+        cheapest_fit(parties, offers)
+        .withColumns({"saving": (F.col("alone") - bill).cast("decimal(28,9)"), "stretch": stretch})
+        .where("saving > 0")
+        .withColumn("total_saving", total_saving)
+        .withColumn("rank", F.rank().over(of_stretch.orderBy(F.desc("total_saving"), "size")))
+        .where("rank = 1")
+        .select(
+            *("cohort.*", "instance_id", "instancetype"),
+            (bill / F.col("alone")).alias("cost_share"),
+            F.explode(F.sequence("first_place", "last_place")).alias("place"),
+        )
     )
 
 

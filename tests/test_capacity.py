@@ -4,6 +4,7 @@ from collections import defaultdict
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from clustercost.capacity import packing
 from clustercost.capacity.shortlist import instance_shortlist
@@ -31,37 +32,45 @@ def test_jobs_share_an_instance_only_where_that_is_cheaper(spark):
     jobs = building.jobs(
         spark,
         run(1, 3),
-        run(2, 1),
+        run(2, 3),
         run(4, 1),
         run(10, 1, num_cpus=2),
         run(10, 1, num_cpus=2),
-        run(1, 1, node_ct=2),
-        run(2, 1, cluster_name="other"),
+        run(1, 3, node_ct=2),
+        run(2, 3, cluster_name="other"),
         {},
+        run(1, 3, num_cpus=2),
+        run(3, 3, num_cpus=2),
     )
     placed = packing.pack_jobs_on_instances(jobs, building.offers(spark, SMALL, TWICE))
     assert_same_rows(
         placed.select("id", "instance_id", "instancetype", "solo_cost", "packed_cost"),
         [
-            (1, 1, "c1.large", 0.3, 0.225),
-            (2, 1, "c1.large", 0.1, 0.075),
+            (1, 1, "c1.large", 0.3, 0.2),
+            (2, 1, "c1.large", 0.3, 0.2),
             (3, 3, "c1.large", 0.1, 0.1),
             (4, 4, "c1.xlarge", 0.1, 0.075),
             (5, 4, "c1.xlarge", 0.1, 0.075),
-            (6, 6, "c1.large", 0.2, 0.2),
-            (7, 7, "c1.large", 0.1, 0.1),
+            (6, 6, "c1.large", 0.6, 0.6),
+            (7, 7, "c1.large", 0.3, 0.3),
             (8, 8, "c1.large", 0.1, 0.1),
+            (9, 9, "c1.large", 0.3, 0.3),
+            (10, 10, "c1.large", 0.3, 0.3),
         ],
     )
     totals = packing.packing_savings(placed).where("cluster_name = 'tarn'")
-    assert_same_rows(totals, [("tarn", 7, 2, 8, 6, 1.0, 0.85, 0.15, 0.15)])
+    assert_same_rows(totals, [("tarn", 9, 2, 10, 8, 2.2, 1.95, 0.25, 0.25 / 2.2)])
 
 
-def test_instances_keep_their_type_if_the_catalog_is_too_long_to_send(spark, monkeypatch):
-    monkeypatch.setattr(packing, "MAX_MENU_OFFERS", 1)
-    jobs, offers = building.jobs(spark, *[run(1, 1)] * 4), building.offers(spark, SMALL, TWICE)
-    placed = packing.pack_jobs_on_instances(jobs, offers)
-    assert_same_rows(placed.select("instance_id"), [(1,), (1,), (3,), (3,)])
+def test_the_share_saved_does_not_fall_on_a_hundred_times_the_jobs(spark, small_data):
+    jobs, offers = jobs_and_offers(spark, small_data)
+    copies = jobs.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(99))))
+    busy = copies.withColumn("id", F.col("id") * 100 + F.col("copy"))
+    quiet_share, busy_share = (
+        packing.pack_jobs_on_instances(each, offers).selectExpr("sum(saving) / sum(solo_cost)")
+        for each in (jobs, busy)
+    )
+    assert 0 < quiet_share.first()[0] <= busy_share.first()[0]
 
 
 @pytest.mark.parametrize("data", ["awkward_data", "medium_data"])
@@ -70,7 +79,7 @@ def test_no_instance_is_overfull_and_its_jobs_pay_its_whole_bill(spark, request,
     offers = offers.where("spotprice > 0")
     catalog = records_of(offers)
     matched = {job["id"]: job for job in records_of(cheapest_fit(jobs, offers))}
-    placed = packing.pack_jobs_on_instances(jobs, offers, jobs_per_pool=20).toArrow()
+    placed = packing.pack_jobs_on_instances(jobs, offers).toArrow()
     assert sorted(placed["id"].to_pylist()) == sorted(matched)
 
     instances = defaultdict(list)
@@ -91,7 +100,7 @@ def test_no_instance_is_overfull_and_its_jobs_pay_its_whole_bill(spark, request,
         assert paid == pytest.approx(min(offer["spotprice"] for offer in holding) * secs / 3600)
         assert all(job["saving"] > -1e-9 and job["node_ct"] == 1 for job in tenants)
 
-    reordered = packing.pack_jobs_on_instances(jobs.repartition(5), offers, jobs_per_pool=20)
+    reordered = packing.pack_jobs_on_instances(jobs.repartition(5), offers)
     assert_same_rows(reordered, rows_of(placed))
 
 
