@@ -14,7 +14,7 @@ from clustercost.functions import usage
 from clustercost.functions.numbers import parse_integer
 from clustercost.operators import records
 from clustercost.operators.cells import CELL
-from clustercost.operators.widening import REQUEST_KEYS, ExtraAttributes, extra_attributes
+from clustercost.operators.widening import REQUEST_KEYS, attribute_columns, extra_attributes
 from clustercost.sources import schemas
 from clustercost.sources.jobs import conform
 from clustercost.sources.logs import split_log_lines
@@ -69,16 +69,16 @@ def parse_jobs(raw: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def conform_jobs(parsed: DataFrame, extras: ExtraAttributes) -> DataFrame:
+def conform_jobs(parsed: DataFrame, extra_keys: Sequence[str]) -> DataFrame:
     """Cut ``parse_jobs`` down to ``schemas.NORMALIZED_JOBS`` and the extra attributes."""
-    return parsed.select(*schemas.NORMALIZED_JOBS, *extras.columns(_RESERVED_NAMES))
+    return parsed.select(*schemas.NORMALIZED_JOBS, *attribute_columns(extra_keys, _RESERVED_NAMES))
 
 
 def normalize_torque(raw: DataFrame, extra_keys: Sequence[str] | None = None) -> DataFrame:
     """The finished jobs of a Torque log."""
     skip = {*DISCARDED_KEYS, *records.TYPED_KEYS, *_RAW_USAGE_KEYS}
     extras = extra_attributes(raw, extra_keys, skip)
-    return conform_jobs(parse_jobs(raw, extras.keys), extras)
+    return conform_jobs(parse_jobs(raw, extras), extras)
 
 
 def normalize_sge(lines: DataFrame, extra_keys: Sequence[str] | None = None) -> DataFrame:
@@ -98,11 +98,11 @@ def normalize_sge_long_names(
     skip = {*DISCARDED_KEYS, *records.TYPED_KEYS, *SGE_NAMES.values()}
     extras = extra_attributes(raw, extra_keys, skip)
     cores = F.try_multiply(parse_integer(F.col("nodes")), "num_cpus")
-    parsed = parse_jobs(raw, extras.keys).withColumn("num_cores", cores)
+    parsed = parse_jobs(raw, extras).withColumn("num_cores", cores)
     kept = (*schemas.NORMALIZED_JOBS, "eligible_time", "o_dt", "record_date")
     names = {name: SGE_NAMES.get(name, name) for name in kept}
     renamed = (F.col(name).alias(alias) for name, alias in names.items())
-    return parsed.select(*renamed, *extras.columns({*_RESERVED_NAMES, *names.values()}))
+    return parsed.select(*renamed, *attribute_columns(extras, {*_RESERVED_NAMES, *names.values()}))
 
 
 def with_common_names(jobs: DataFrame) -> DataFrame:

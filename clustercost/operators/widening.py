@@ -1,7 +1,6 @@
 """Discover which attributes the end records of a log hold, and turn them into rows or columns."""
 
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,10 +18,6 @@ REQUEST_KEYS = {
     "resource_list_gpu_type": "gpu_type",
 }
 
-# Free text with a '=' in it makes up keys without end. The rarer ones share one last column.
-MAX_ATTRIBUTE_COLUMNS = 1000
-OTHER_ATTRIBUTES = "other_attributes"
-
 
 def log_attributes(raw: DataFrame) -> DataFrame:
     """One row per end record and attribute, leaving out the node request."""
@@ -71,51 +66,31 @@ def attribute_keys(raw: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class ExtraAttributes:
-    """The ``keys`` that get a column each, and whether the log has more that aren't ``skipped``."""
-
-    keys: Sequence[str]
-    skipped: Collection[str] = ()
-    overflows: bool = False
-
-    def columns(self, taken: Collection[str] = ()) -> list[Column]:
-        """The text columns, for records read with these keys and ``with_node_request``.
-
-        A key that is empty or whose name is ``taken`` gets the prefix ``attr_``.
-        """
-        names = _column_names(self.keys, {"", OTHER_ATTRIBUTES, *taken})
-        columns = [_value(key).alias(name) for key, name in names.items()]
-        return [*columns, self._other_tokens()] if self.overflows else columns
-
-    def _other_tokens(self) -> Column:
-        placed = (NODE_REQUEST, *self.keys, *self.skipped)
-        tokens = F.reverse(attributes.split_tokens(F.col("col3")))
-        others = F.filter(tokens, lambda token: ~token_key(token).isin(*placed))
-        return F.array_join(others, " ").alias(OTHER_ATTRIBUTES)
-
-
 def extra_attributes(
     raw: DataFrame, keys: Sequence[str] | None = None, skip: Collection[str] = ()
-) -> ExtraAttributes:
+) -> list[str]:
     """The given keys or, after one pass over the log, all of its keys that aren't in ``skip``."""
     if keys is not None:
-        return ExtraAttributes(sorted(set(map(attributes.normalized_key, keys))))
-    anywhere = raw.withColumn("cluster_name", F.lit(""))
-    found = attribute_keys(anywhere).where(~F.col("attr_key").isin(*skip))
-    commonest = found.orderBy(F.desc("records"), "attr_key").select("attr_key")
+        return sorted(set(map(attributes.normalized_key, keys)))
+    found = attribute_keys(raw.withColumn("cluster_name", F.lit(""))).select("attr_key")
     with default_settings(raw.sparkSession, JVM_SETTINGS):
-        keys = [row.attr_key for row in commonest.take(MAX_ATTRIBUTE_COLUMNS + 1)]
-    overflows = len(keys) > MAX_ATTRIBUTE_COLUMNS
-    return ExtraAttributes(sorted(keys[:MAX_ATTRIBUTE_COLUMNS]), skip, overflows)
+        return sorted(key for (key,) in found.collect() if key not in skip)
+
+
+def attribute_columns(keys: Sequence[str], taken: Collection[str] = ()) -> list[Column]:
+    """A text column for each key, for records read with these keys and ``with_node_request``.
+
+    A key that is empty or whose name is ``taken`` gets the prefix ``attr_``.
+    """
+    return [_value(key).alias(name) for key, name in _column_names(keys, {"", *taken}).items()]
 
 
 def widen_attributes(raw: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
     """Each end record's origin and a text column per key, null where the record lacks it."""
     origin = ("line_id", "cluster_name", "log_date", "source_job_id")
-    extras = extra_attributes(raw, keys)
-    parsed = records.with_node_request(records.finished_jobs(raw, extras.keys))
-    return parsed.select(*origin, *extras.columns(taken=origin))
+    keys = extra_attributes(raw, keys)
+    parsed = records.with_node_request(records.finished_jobs(raw, keys))
+    return parsed.select(*origin, *attribute_columns(keys, taken=origin))
 
 
 def _value(key: str) -> Column:

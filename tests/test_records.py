@@ -7,6 +7,7 @@ import pytest
 
 from clustercost.operators import normalize, widening
 from clustercost.sources import schemas
+from clustercost.sources.jobs import read_jobs, write_jobs
 from tests import building
 from tests.comparing import assert_same_rows, rows_of
 
@@ -134,10 +135,12 @@ def test_named_extra_keys_may_be_spelled_as_in_the_log(spark):
         normalize.normalize_torque(raw, ["two words"])
 
 
-def test_keys_beyond_the_limit_on_columns_are_kept_together(spark, monkeypatch):
-    monkeypatch.setattr(widening, "MAX_ATTRIBUTE_COLUMNS", 1)
-    wide = widening.widen_attributes(building.log(spark, "x=1 usual=2 Y=3", "usual=4"))
-    assert_same_rows(wide.select("usual", "other_attributes"), [("2", "x=1 Y=3"), ("4", "")])
+def test_each_of_fifteen_hundred_keys_gets_a_column(spark, tmp_path):
+    values = {f"key{number}": str(number) for number in range(1500)}
+    raw = building.log(spark, " ".join(map("=".join, values.items())))
+    write_jobs(normalize.normalize_torque(raw), str(tmp_path / "jobs"))
+    for table in (widening.widen_attributes(raw), read_jobs(spark, str(tmp_path / "jobs"))):
+        assert values.items() <= table.first().asDict().items()
 
 
 def test_long_named_jobs_take_each_time_and_their_cores_from_their_own_attribute(spark):
