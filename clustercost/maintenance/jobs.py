@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clustercost.functions.usage import slurm_finished
+from clustercost.operators.lookups import join_salted
 from clustercost.operators.normalize import sacct_jobs
 from clustercost.operators.repeats import latest_per_key
 from clustercost.sources.keyed_table import KeyedTable
@@ -18,21 +19,24 @@ _SLURM_STATE = ("job_state", "user_name", "ncpus", "elapsedraw")
 def upsert_latest_runs(load: DataFrame, path: str, load_id: str) -> DataFrame:
     """Merge job records into ``path/current``, so that reruns and double loads are billed once.
 
-    A job keeps the record that ended last and counts all in ``records_seen``. Records without a
-    job id go to ``path/unidentified``. Returns the current table.
+    A job keeps the record that ended last and counts all in ``records_seen``. Both are worked out
+    from ``path/records``, which holds each ``id`` once, so a record that comes again changes
+    nothing, whatever its load is called. Records without a job id go to ``path/unidentified``.
+    Returns the current table.
     """
-    spark = load.sparkSession
-    KeyedTable(spark, f"{path}/unidentified", ["id"]).apply(load_id, load.where(F.isnull(_JOB[1])))
-    runs = load.where(F.isnotnull(_JOB[1])).select(*_JOB, *_RUN, F.lit(1).alias("records_seen"))
+    spark, has_job = load.sparkSession, F.isnotnull(_JOB[1])
+    unidentified = load.where(~has_job).dropDuplicates(["id"])
+    KeyedTable(spark, f"{path}/unidentified", ["id"]).apply(load_id, unidentified)
+    runs = load.where(has_job).select(*_JOB, *_RUN)
+    records = KeyedTable(spark, f"{path}/records", ["id"])
+    records.apply(load_id, runs.distinct())
+    touched = join_salted(records.read(), runs.select(*_JOB).distinct(), _JOB, how="left_semi")
+    latest = latest_per_key(touched, _JOB, ["end_time", "id"], records_seen=F.count("*"))
     current = KeyedTable(spark, f"{path}/current", _JOB)
-    current.merge(load_id, runs, _latest_runs)
+    current.apply(load_id, latest)
     return current.read()
 
 
-def _latest_runs(runs: DataFrame) -> DataFrame:
-    return latest_per_key(runs, _JOB, ["end_time", "id"], records_seen=F.sum("records_seen"))
-
-
 def merge_slurm_exports(sacct: DataFrame, path: str, load_id: str) -> DataFrame:
     """Merge Slurm exports into a table of each job's last known state, and return that table."""
     seen_on = F.array("export_date").alias("export_dates")

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from clustercost.functions.times import utc_date
 from clustercost.sources import files, schemas
+from clustercost.sources.line_ids import with_line_ids
 from clustercost.sources.streams import file_stream
 
 LOG_DELIMITER = ";"
@@ -90,20 +91,13 @@ def _read_text_lines(spark: SparkSession, path: str, stream: bool) -> DataFrame:
 
 def _with_origin(rows: DataFrame, path: str, date_name: str) -> DataFrame:
     """Add what loading a line tells about it: its id, its cluster and the day of its file."""
-    origin = {"line_id": _line_id(rows), date_name: _file_date()}
+    origin = {date_name: _file_date()}
     if "cluster_name" in rows.columns:
         # Spark reads the folder of an empty name back as null.
         origin["cluster_name"] = F.coalesce("cluster_name", F.lit(""))
     else:
         origin["cluster_name"] = F.lit(path.rstrip("/").rpartition("/")[2])
-    return rows.withColumns(origin)
-
-
-def _line_id(rows: DataFrame) -> Column:
-    """Number the lines. A stream cannot, so there equal lines of one file share a fingerprint."""
-    if rows.isStreaming:
-        return F.xxhash64("_metadata.file_path", *rows.columns)
-    return F.monotonically_increasing_id()
+    return with_line_ids(rows.withColumns(origin))
 
 
 def _file_date() -> Column:

@@ -4,14 +4,16 @@ import datetime
 
 from clustercost.defaults import HOME_REGION
 from clustercost.maintenance import backfill, jobs, periods, prices
+from clustercost.operators.normalize import normalize_torque
 from clustercost.operators.quotes import usable_quotes
 from clustercost.sources import schemas
 from clustercost.sources.editions import current_path
 from clustercost.sources.keyed_table import KeyedTable
+from clustercost.sources.logs import read_torque_log
 from clustercost.sources.prices import read_price_sheet, write_price_sheets
 from tests import building
 from tests.comparing import assert_same_rows, rows_of
-from tests.exports import data_files
+from tests.exports import data_files, end_line, write_lines
 
 
 def test_a_late_older_run_is_counted_but_replaces_nothing(spark, tmp_path):
@@ -31,6 +33,19 @@ def test_a_late_older_run_is_counted_but_replaces_nothing(spark, tmp_path):
     assert rows_of(KeyedTable(spark, f"{path}/unidentified", ["id"]).read().select("id")) == [(2,)]
 
 
+def test_loads_from_text_keep_all_their_records_and_count_each_once(spark, tmp_path):
+    def load(name: str):
+        return normalize_torque(read_torque_log(spark, str(tmp_path / name / "tarn")), extra_keys=())
+
+    path = str(tmp_path / "table")
+    for name in ("monday", "tuesday"):
+        write_lines(tmp_path / name / "tarn" / "20240115", end_line(""), end_line("1.head"))
+        jobs.upsert_latest_runs(load(name), path, name)
+    table = jobs.upsert_latest_runs(load("monday"), path, "monday-resent")
+    assert rows_of(table.select("records_seen")) == [(2,)]
+    assert KeyedTable(spark, f"{path}/unidentified", ["id"]).read().count() == 2
+
+
 def test_an_export_that_comes_again_under_another_name_changes_nothing(spark, tmp_path):
     def export(day: int, state: str):
         line = {"export_date": datetime.date(2024, 1, day), "jobid": "7", "job_state": state}
