@@ -1,6 +1,8 @@
 """Session helpers. No result depends on session settings such as the time zone or ANSI mode."""
 
 import sys
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -21,6 +23,10 @@ JVM_SETTINGS = {
 # Opening a file for each day takes longer than filling it, so small loads stay on many tasks too.
 WRITE_SETTINGS = JVM_SETTINGS | {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
+# How many open blocks rely on each setting that ``default_settings`` has filled in.
+_users: Counter[tuple[SparkSession, str]] = Counter()
+_users_lock = threading.Lock()
+
 
 def build_session(
     app_name: str = "clustercost",
@@ -50,13 +56,23 @@ def local_settings(spark: SparkSession) -> dict[str, str]:
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in, for the length of a block, those of the settings that the session leaves unset."""
-    filled = _fill_in(spark, settings)
+    """Fill in, for the length of a block, those of the settings that the session leaves unset.
+
+    Blocks may overlap across threads. A setting stays until the last one that names it ends.
+    """
+    with _users_lock:
+        filled = _fill_in(spark, settings)
+        used = [(spark, name) for name in settings if name in filled or (spark, name) in _users]
+        _users.update(used)
     try:
         yield
     finally:
-        for name in filled:
-            spark.conf.unset(name)
+        with _users_lock:
+            _users.subtract(used)
+            for _, name in used:
+                if not _users[spark, name]:
+                    del _users[spark, name]
+                    spark.conf.unset(name)
 
 
 def _fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
@@ -77,8 +93,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Submit independent Spark actions at once and return their results, or raise if any fails."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    """Submit independent Spark actions at once and return their results, or raise if any fails.
+
+    The writers' settings are filled in beforehand, so no thread changes them under another.
+    """
+    pool = ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS)
+    with default_settings(spark, WRITE_SETTINGS), pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 

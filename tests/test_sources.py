@@ -2,6 +2,7 @@
 
 import datetime
 import gzip
+from contextlib import ExitStack
 from unittest.mock import Mock
 
 import pyarrow.parquet
@@ -42,6 +43,19 @@ def test_one_clusters_folder_may_hold_nested_and_compressed_files(spark, tmp_pat
     assert raw.select("line_id").distinct().count() == 3
 
 
+def test_line_ids_follow_the_file_however_it_is_split(spark, tmp_path):
+    for name in ("20240101", "20240102"):
+        write_lines(tmp_path / name, *(f"t;E;{number // 2};x" for number in range(300)))
+    whole = rows_of(logs.read_torque_log(spark, str(tmp_path)))
+    assert len({row[0] for row in whole}) == 600
+    in_pieces = {
+        "spark.sql.files.maxPartitionBytes": "900",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    }
+    with default_settings(spark, in_pieces):
+        assert_same_rows(logs.read_torque_log(spark, str(tmp_path)), whole)
+
+
 def test_slurm_exports_are_typed_and_dated_by_their_name(spark, tmp_path):
     lines = (SACCT_HEADER, "7|00:01:00|4|COMPLETED|ann|batch|60", "8.0|INVALID|many|FAILED|||")
     path = write_lines(tmp_path / "sacct-2024-01-07.txt", *lines)
@@ -159,6 +173,15 @@ def test_default_settings_yield_to_the_sessions_own_and_are_undone(spark):
     assert spark.conf.get(unset, None) is None
 
 
+def test_a_default_setting_lasts_until_the_last_of_overlapping_blocks_ends(spark):
+    name = "spark.sql.files.maxRecordsPerFile"
+    with ExitStack() as later:
+        with default_settings(spark, {name: "77"}):
+            later.enter_context(default_settings(spark, {name: "77"}))
+        assert spark.conf.get(name) == "77"
+    assert spark.conf.get(name, None) is None
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="job_history.parquet"):
         read_table(spark, str(tmp_path), "job_history")
