@@ -1,5 +1,6 @@
 """The provider's price list and spot quotes, and the CSV price sheets built from them."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -24,25 +25,64 @@ QUOTE_FIELDS = {
     "spotprice": "SpotPrice",
     "quoted_at": "Timestamp",
 }
+# The arrays in which the provider's responses hold their products and their quotes.
+PRODUCT_PAGE, QUOTE_PAGE = "PriceList", "SpotPriceHistory"
+
+logger = logging.getLogger("clustercost")
 
 
 def read_price_list(spark: SparkSession, path: str) -> DataFrame:
-    """Scan product documents from a Parquet table or from files with one document per line."""
+    """Scan product documents from a Parquet table, from JSON lines or from saved pages."""
     if files.holds_parquet(spark, path):
         documents = spark.read.schema(schemas.ddl(schemas.PRICE_LIST)).parquet(path)
     else:
-        lines = spark.read.text(path).select(F.monotonically_increasing_id(), "value")
-        documents = lines.toDF(*schemas.PRICE_LIST)
+        page = F.from_json("value", f"{PRODUCT_PAGE} array<string>")[PRODUCT_PAGE]
+        items = _json_texts(spark, path).select(F.explode(F.coalesce(page, F.array("value"))))
+        documents = items.select(F.monotonically_increasing_id(), "col").toDF(*schemas.PRICE_LIST)
     return spread_scan(documents, path, "entry_id")
 
 
 def read_spot_history(spark: SparkSession, path: str) -> DataFrame:
-    """Scan spot quotes from a Parquet table or from JSON lines with the ``QUOTE_FIELDS``."""
+    """Scan spot quotes from a Parquet table, or as ``QUOTE_FIELDS`` in JSON lines or saved pages.
+
+    An offer without quotes is free, so unreadable input must not pass for none. Unreadable lines
+    are counted in a warning, and a file that holds nothing else raises ``ValueError``.
+    """
     if files.holds_parquet(spark, path):
         return spark.read.schema(schemas.ddl(schemas.SPOT_QUOTES)).parquet(path)
-    exported = {field: schemas.SPOT_QUOTES[name] for name, field in QUOTE_FIELDS.items()}
-    quotes = spark.read.schema(schemas.ddl(exported)).option("timeZone", "UTC").json(path)
-    return quotes.toDF(*QUOTE_FIELDS)
+    fields = schemas.ddl({field: schemas.SPOT_QUOTES[name] for name, field in QUOTE_FIELDS.items()})
+    either = f"{fields}, {QUOTE_PAGE} array<struct<{fields}>>"
+    parsed = F.from_json("value", either, {"timeZone": "UTC"})
+    texts = _json_texts(spark, path).select("file", F.inline(F.array(parsed)))
+    quotes = F.coalesce(QUOTE_PAGE, F.array(F.struct(*QUOTE_FIELDS.values())))
+    texts = texts.select("file", quotes.alias("quotes"))
+    _require_readable(texts, path)
+    return texts.select(F.inline("quotes")).toDF(*QUOTE_FIELDS)
+
+
+def _json_texts(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``value`` with its ``file``: a line, or a whole file if the export is indented."""
+    first_line = spark.read.text(path).first()
+    is_indented = first_line is not None and first_line.value.strip() == "{"
+    texts = spark.read.text(path, wholetext=is_indented).where(F.col("value").rlike(r"\S"))
+    return texts.select("value", F.col("_metadata.file_path").alias("file"))
+
+
+def _require_readable(texts: DataFrame, path: str) -> None:
+    name, price = QUOTE_FIELDS["instancetype"], QUOTE_FIELDS["spotprice"]
+    has_quote = F.exists("quotes", lambda quote: quote[name].isNotNull() & quote[price].isNotNull())
+    # The last page of a response may be empty.
+    per_file = texts.groupBy("file").agg(
+        F.count_if(has_quote).alias("readable"),
+        F.count_if(~has_quote & (F.size("quotes") > 0)).alias("unreadable"),
+    )
+    readable, unreadable, useless_file = per_file.selectExpr(
+        "sum(readable)", "sum(unreadable)", "min(IF(readable = 0 AND unreadable > 0, file, NULL))"
+    ).first()
+    if useless_file or readable == 0:
+        raise ValueError(f"{useless_file or path} holds no readable spot quote")
+    if unreadable:
+        logger.warning("%s: %d lines hold no readable spot quote", path, unreadable)
 
 
 def read_by_name(spark: SparkSession, path: str, schema: schemas.Schema) -> DataFrame:
@@ -81,7 +121,7 @@ def write_price_sheet(offers: DataFrame, folder: str, region: str) -> str:
     """
     lines = (
         offers.where(F.col("region_code") == region)
-        .repartition(1)
+        .coalesce(1)
         .sortWithinPartitions("offer_id")
         .withColumns({name: sheet_price(name) for name in ("ondemandprice", "spotprice")})
         .select(*schemas.PRICE_SHEET)

@@ -1,5 +1,7 @@
 """Building price sheets from made-up product documents and quotes."""
 
+import json
+
 import pytest
 
 from clustercost.defaults import HOME_REGION
@@ -63,6 +65,26 @@ def test_exotic_ineligible_and_broken_products_are_left_out(spark, tmp_path):
     assert_same_rows(offers.select("region_code", "instancetype"), [(HOME_REGION, "C25.Large")])
 
 
+@pytest.mark.parametrize("indent", [None, 4])
+def test_saved_pages_give_the_same_offers_as_lines(spark, tmp_path, indent):
+    products, quotes = [product("c25.large"), product("m25.large")], [quote("c25.large", "0.05")]
+    pages = ({"PriceList": products}, {"SpotPriceHistory": list(map(json.loads, quotes))})
+    saved = ([json.dumps(page | {"NextToken": ""}, indent=indent)] for page in pages)
+    offers = build_offers(sources(spark, tmp_path, *saved)).select("instancetype", "spotprice")
+    assert_same_rows(offers, [("c25.large", 0.05), ("m25.large", 0.0)])
+
+
+@pytest.mark.parametrize("text", ["type,price", '{"Quotes": []}', '{"SpotPriceHistory": []}'])
+def test_a_quote_file_without_a_readable_quote_is_an_error(spark, tmp_path, text):
+    with pytest.raises(ValueError, match="spot_quotes.json holds no readable spot quote"):
+        sources(spark, tmp_path, [], [text])
+
+
+def test_unreadable_lines_among_quotes_are_reported(spark, tmp_path, caplog):
+    sources(spark, tmp_path, [], [quote("c25.large", "0.05"), "cut off", "", "{"])
+    assert "2 lines hold no readable spot quote" in caplog.text
+
+
 def test_a_rerun_replaces_only_its_own_regions_sheet(spark, tmp_path):
     sheets = tmp_path / "sheets"
     products = [product("c25.large", "0.085"), product("c25.large", location="Brae")]
