@@ -15,6 +15,8 @@ from clustercost.functions.times import DAY
 from clustercost.operators.lookups import hot_keys, join_salted
 from clustercost.operators.running import Running, after, up_to, with_running
 
+_SPAN, _PERIOD = ("start_time", "end_time"), ("since", "until")
+
 
 def along_time(seconds: DataFrame, keys: Sequence[str], **columns: Running) -> DataFrame:
     """Add running aggregates to rows that are unique in ``keys`` and the epoch ``second``."""
@@ -56,6 +58,36 @@ def read_at_both_ends(
     return spans
 
 
+def join_overlapping(
+    spans: DataFrame, periods: DataFrame, keys: Sequence[str], span_id: str
+) -> DataFrame:
+    """Pair spans ``[start_time, end_time)`` with the periods ``[since, until)`` that they overlap.
+
+    Time is cut into buckets of 1, 4, 16, ... seconds. A pair meets in the buckets that are about
+    as long as the longer of the two, and may do so twice. No length makes many rows, and intervals
+    that lie apart are hardly ever compared.
+    """
+
+    def with_scale(rows: DataFrame, start: str, end: str) -> DataFrame:
+        bits = F.least(2 * F.ceil(F.log2(F.col(end) - F.col(start)) / 2), F.lit(62))
+        return rows.withColumn("_own", bits.cast("int"))
+
+    def in_buckets(rows: DataFrame, start: str, end: str) -> DataFrame:
+        buckets = F.expr(f"sequence(shiftright({start}, _bits), shiftright({end} - 1, _bits))")
+        coarser = rows.withColumn("_bits", F.explode(scales)).where("_bits >= _own")
+        return coarser.withColumn("_bucket", F.explode(buckets))
+
+    spans, periods = with_scale(spans, *_SPAN), with_scale(periods, *_PERIOD)
+    (in_use,) = spans.select("_own").union(periods.select("_own")).agg(F.collect_set("_own")).first()
+    scales = F.lit(sorted(in_use)).cast("array<int>")
+    spans = in_buckets(spans, *_SPAN).withColumn("_span_is_shorter", F.expr("_bits > _own"))
+    roles = F.expr("IF(_bits = _own, array(true, false), array(false))")
+    periods = in_buckets(periods, *_PERIOD).withColumn("_span_is_shorter", F.explode(roles))
+    meeting = ["_bits", "_bucket", "_span_is_shorter"]
+    met = join_salted(spans.drop("_own"), periods.drop("_own"), [*keys, *meeting], span_id)
+    return met.where("start_time < until AND since < end_time").drop(*meeting)
+
+
 def repeat_until_next(
     periods: DataFrame, keys: Sequence[str], number: str, last: Column | None = None
 ) -> DataFrame:

@@ -9,12 +9,16 @@ the runs that have the same set of hosts, and only sets with two or more common
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clustercost.functions.times import days_touched
 from clustercost.operators.joins import combine_by_name
-from clustercost.operators.lookups import join_salted
+from clustercost.operators.lookups import join_lookup, join_salted
 from clustercost.operators.running import up_to
-from clustercost.operators.staging import on_all_tasks
-from clustercost.operators.timeline import along_time, event, net_changes, read_at_both_ends
+from clustercost.operators.timeline import (
+    along_time,
+    event,
+    join_overlapping,
+    net_changes,
+    read_at_both_ends,
+)
 from clustercost.sources.scratch import materialize
 from clustercost.workload.hosts import host_runs
 
@@ -99,18 +103,7 @@ def _surplus(shared: DataFrame) -> DataFrame:
     runs = shared.groupBy(*_RUN).agg(F.sort_array(F.collect_list("host")).alias("hosts"))
     set_id = F.unhex(F.sha2(F.to_json(F.struct("cluster_name", "hosts")), 256))
     wide = materialize(runs.where(F.size("hosts") > 1).withColumn("host_set", set_id), "wide-runs")
-    daily = wide.withColumn("day", F.explode(days_touched(F.col("start_time"), F.col("end_time"))))
-    asked = (
-        join_salted(daily, _entangled_sets(daily), ["host_set", "day"], "line_id")
-        .where("start_time < other_until AND other_since < end_time")
-        .select(
-            *_RUN,
-            F.col("other_set").alias("host_set"),
-            (F.col("other_set") == F.col("host_set")).cast("int").alias("itself"),
-            "common_hosts",
-        )
-    )
-    asked = materialize(asked.distinct(), "set-questions")
+    asked = materialize(_entangled_sets(wide), "set-questions")
     spans = combine_by_name(
         wide.withColumn("weight", F.lit(1)), asked.withColumn("weight", F.lit(0))
     )
@@ -120,39 +113,38 @@ def _surplus(shared: DataFrame) -> DataFrame:
     return readings.select("line_id", "cluster_name", (-surplus).alias("neighbours"))
 
 
-def _entangled_sets(daily: DataFrame) -> DataFrame:
-    """The host sets that have two or more hosts in common and are in use at the same time of a day.
+def _entangled_sets(wide: DataFrame) -> DataFrame:
+    """Each run with the host sets that are in use during it and have two or more of its hosts.
 
-    Such sets still meet when each leaves out its most popular host. That keeps a node which nearly
+    The runs of a set that are about as long and start about together count as one stint. Runs and
+    stints still meet when each leaves out its most popular host. That keeps a node which nearly
     every run touches from linking all sets with each other.
     """
-    sets = daily.groupBy("cluster_name", "host_set", "hosts", "day").agg(
-        F.min("start_time").alias("since"), F.max("end_time").alias("until")
-    )
-    sets = materialize(sets, "host-sets")
-    members = sets.withColumn("host", F.explode("hosts"))
-    most_popular_first = Window.partitionBy("host_set", "day").orderBy(F.desc("count"), "host")
+    stays = wide.select(*_RUN, "host_set", F.explode("hosts").alias("host"))
+    popularity = stays.groupBy(*_HOST).count()
+    most_popular_first = Window.partitionBy("line_id").orderBy(F.desc("count"), "host")
     listed = (
-        members.join(members.groupBy(*_HOST, "day").count(), [*_HOST, "day"])
+        join_lookup(stays, popularity, _HOST, "line_id")
         .withColumn("place", F.row_number().over(most_popular_first))
         .where("place > 1")
-        .select(*_HOST, "day", "host_set", "since", "until")
-        .transform(on_all_tasks, *_HOST, "day")
+        .select(*_RUN, "host", F.col("host_set").alias("own_set"))
     )
-    other = {
-        "host_set": "other_set",
-        "since": "other_since",
-        "until": "other_until",
-        "hosts": "other_hosts",
-    }
-    hosts = sets.select("host_set", "day", "hosts")
+    bits = "least(CAST(log2(end_time - start_time) AS int), 62)"
+    stints = (
+        listed.groupBy(*_HOST, "own_set", F.expr(bits), F.expr(f"shiftright(start_time, {bits})"))
+        .agg(F.min("start_time").alias("since"), F.max("end_time").alias("until"))
+        .select(*_HOST, F.col("own_set").alias("host_set"), "since", "until")
+    )
+    met = join_overlapping(listed, stints, _HOST, "line_id").select("line_id", "host_set").distinct()
+    own = wide.withColumnsRenamed({"host_set": "own_set", "hosts": "own_hosts"})
+    sets = wide.select("host_set", "hosts").distinct()
     return (
-        listed.join(listed.withColumnsRenamed(other), [*_HOST, "day"])
-        .where("since < other_until AND other_since < until")
-        .select("day", "host_set", "other_set", "other_since", "other_until")
-        .distinct()
-        .join(hosts, ["host_set", "day"])
-        .join(hosts.withColumnsRenamed(other), ["other_set", "day"])
-        .withColumn("common_hosts", F.size(F.array_intersect("hosts", "other_hosts")))
-        .drop("hosts", "other_hosts")
+        join_lookup(met.join(own, "line_id"), sets, ["host_set"], "line_id")
+        .select(
+            *_RUN,
+            "host_set",
+            (F.col("host_set") == F.col("own_set")).cast("int").alias("itself"),
+            F.size(F.array_intersect("hosts", "own_hosts")).alias("common_hosts"),
+        )
+        .where("common_hosts > 1")
     )
