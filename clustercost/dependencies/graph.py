@@ -52,11 +52,11 @@ def find_workflows(links: DataFrame, links_per_task: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class DividedLinks:
-    """Links in ``batches`` of whole workflows, and those of workflows too large for a batch."""
+    """Links in ``batches`` of whole workflows, and those of larger ones, which need ``slices``."""
 
     batches: GroupedData
     oversized: DataFrame
-    oversized_links: int
+    slices: int
 
 
 def divide_by_workflow(links: DataFrame, members: DataFrame, links_per_task: int) -> DividedLinks:
@@ -75,5 +75,5 @@ def divide_by_workflow(links: DataFrame, members: DataFrame, links_per_task: int
     return DividedLinks(
         batches=small.groupBy(F.pmod(F.xxhash64("workflow"), F.lit(batch_count))),
         oversized=oversized,
-        oversized_links=oversized_links or 0,
+        slices=-(-(oversized_links or 0) // links_per_task),
     )

@@ -1,7 +1,5 @@
 """Reports on workflows: their members, their critical paths and the reach of their failures."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,19 +11,14 @@ from clustercost.dependencies.graph import (
     find_workflows,
     job_links,
 )
+from clustercost.dependencies.slices import paths_in_slices, radii_in_slices
+from clustercost.dependencies.traversals import PATHS, RADII
 from clustercost.functions.money import as_doubles
 from clustercost.functions.numbers import sum_or_zero
 from clustercost.operators.components import LINKS_PER_TASK
 from clustercost.operators.lookups import join_lookup
-from clustercost.operators.running import with_even_blocks
 from clustercost.session import shipped_by_value
-from clustercost.sources.scratch import materialize, scratch_path
-
-_PATHS = "id bigint, path_secs bigint, depth int, critical_parent bigint"
-_RADII = (
-    "id bigint, descendants bigint, failed_descendants bigint, farthest int, "
-    "downstream_core_secs bigint"
-)
+from clustercost.sources.scratch import materialize
 
 
 def dependency_workflows(history: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
@@ -71,10 +64,9 @@ def critical_paths(history: DataFrame, links_per_task: int = LINKS_PER_TASK) ->
     links = materialize(seeded, "links")
     members = find_workflows(links, links_per_task)
     divided = divide_by_workflow(links, members, links_per_task)
-    paths = divided.batches.applyInPandas(shipped_by_value(traversals.longest_paths), _PATHS)
-    if divided.oversized_links:
-        slices = divided.oversized_links // links_per_task + 1
-        paths = paths.unionByName(_paths_in_slices(divided.oversized, slices))
+    paths = divided.batches.applyInPandas(shipped_by_value(traversals.longest_paths), PATHS)
+    if divided.slices:
+        paths = paths.unionByName(paths_in_slices(divided.oversized, divided.slices))
     return (
         jobs.join(members, "id", "left_semi")
         .join(paths, "id", "left")
@@ -87,62 +79,12 @@ def critical_paths(history: DataFrame, links_per_task: int = LINKS_PER_TASK) ->
     )
 
 
-def _paths_in_slices(links: DataFrame, slices: int) -> DataFrame:
-    """Solve slices of time separately, and pass their results on until no path grows any more."""
-    sliced = with_even_blocks(links, ["workflow", "child_end_time", "child"], slices)
-    informed, previous_totals = sliced, None
-    while True:
-        solved = informed.groupBy("block").applyInPandas(traversals.longest_paths, _PATHS)
-        paths = materialize(solved, "paths")
-        totals = paths.agg(F.sum(F.col("path_secs").cast("decimal(19,0)")), F.sum("depth")).first()
-        if totals == previous_totals:
-            return paths
-        previous_totals = totals
-        informed = sliced.join(paths.withColumnRenamed("id", "parent"), "parent", "left").select(
-            *("block", "child", "child_end_time", "child_secs", "parent"),
-            F.coalesce("path_secs", "parent_path").alias("parent_path"),
-            F.coalesce("depth", "parent_depth").alias("parent_depth"),
-        )
-
-
 def failure_blast_radius(history: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """For each failed job without a failed parent, the later work that depended on it at all."""
     jobs = current_jobs(history)
-    links = materialize(job_links(jobs, ["failed", "core_secs"]), "links")
+    links = materialize(job_links(jobs, ["failed", "core_secs", "end_time"]), "links")
     divided = divide_by_workflow(links, find_workflows(links, links_per_task), links_per_task)
-    radii = divided.batches.applyInPandas(shipped_by_value(traversals.blast_radii), _RADII)
-    if divided.oversized_links:
-        radii = radii.unionByName(_radii_by_joins(materialize(divided.oversized, "links"), jobs))
+    radii = divided.batches.applyInPandas(shipped_by_value(traversals.blast_radii), RADII)
+    if divided.slices:
+        radii = radii.unionByName(radii_in_slices(divided.oversized, divided.slices))
     return jobs.select(*JOB).join(radii, "id")
-
-
-def _radii_by_joins(links: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Search breadth first from all first failures at once, with one join for each step."""
-    below_failure = links.where("parent_failed")
-    origins = below_failure.select("parent").subtract(below_failure.select("child"))
-    frontier = origins.select(F.col("parent").alias("origin"), F.col("parent").alias("id"))
-    folder = scratch_path(links.sparkSession, "reached")
-    reader = links.sparkSession.read.schema("origin bigint, id bigint, distance int")
-    for distance in count():
-        frontier.write.parquet(f"{folder}/distance={distance}")
-        reached = reader.parquet(folder)
-        newest = reached.where(F.col("distance") == distance)
-        if newest.isEmpty():
-            break
-        stepped = newest.join(links, F.col("id") == F.col("parent"))
-        frontier = (
-            stepped.select("origin", F.col("child").alias("id"))
-            .distinct()
-            .join(reached, ["origin", "id"], "left_anti")
-        )
-    return (
-        reached.where("distance > 0")
-        .join(jobs, "id")
-        .groupBy(F.col("origin").alias("id"))
-        .agg(
-            F.count("*").alias("descendants"),
-            F.count_if("failed").alias("failed_descendants"),
-            F.max("distance").alias("farthest"),
-            F.sum("core_secs").alias("downstream_core_secs"),
-        )
-    )

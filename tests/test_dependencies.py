@@ -7,11 +7,11 @@ import pyarrow.parquet
 import pytest
 
 from clustercost.definitions import definition
-from clustercost.dependencies import traversals, workflows
+from clustercost.dependencies import slices, traversals, workflows
 from clustercost.sources import schemas
 from clustercost.sources.tables import read_table, table_path
 from tests import awkward_tables, building
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_same_rows
 
 # The parents of each job: a chain with a diamond, a fan, a cycle, and a pair on its own.
 PARENTS = {
@@ -86,3 +86,22 @@ def test_a_long_chain_with_many_failures_is_not_walked_for_each():
     assert len(radii) == 50_000
     assert (radii["descendants"] == 100_000 - radii["id"]).all()
     assert (radii["farthest"] == radii["descendants"]).all()
+
+
+def test_a_chain_with_two_parents_each_is_searched_from_many_failures_at_once():
+    last = 20_000
+    chain = [(job - back, job) for job in range(last + 1) for back in (1, 2) if job >= back]
+    radii = traversals.blast_radii(links_of(chain, range(0, last, 10)))
+    assert len(radii) == last // 10
+    assert (radii["descendants"] == last - radii["id"]).all()
+    assert (radii["farthest"] == radii["descendants"] // 2).all()
+
+
+def test_a_slice_of_a_deep_workflow_is_solved_only_once(spark):
+    chain = spark.range(1, 41).selectExpr(
+        *("0 AS workflow", "id AS child", "id - 1 AS parent", "id AS child_end_time"),
+        *("2L AS child_secs", "2L AS parent_path", "0 AS parent_depth"),
+    )
+    # Every solution is kept, so a slice that was solved again would repeat its rows.
+    expected = [(job, 2 * job + 2, job, job - 1) for job in range(1, 41)]
+    assert_same_rows(slices.paths_in_slices(chain, 4), expected)
