@@ -15,7 +15,7 @@ from clustercost.operators.matching import estimate_costs
 from clustercost.operators.sessions import time_slots, with_session_no
 from clustercost.operators.staging import with_evaluated
 from clustercost.sources import schemas
-from clustercost.sources.jobs import conform
+from clustercost.sources.jobs import conform, read_jobs
 from clustercost.sources.streams import parquet_stream
 from clustercost.streaming.runner import StreamFolders, append_stream, upsert_stream
 
@@ -28,8 +28,13 @@ def _arriving(spark: SparkSession, folders: StreamFolders) -> DataFrame:
 
 
 def estimate_new_jobs(offers: DataFrame, folders: StreamFolders) -> DataFrame:
-    """Price the jobs not seen before and append them to the estimate. This needs no state."""
-    priced = estimate_costs(_arriving(offers.sparkSession, folders), offers)
+    """Price the jobs not seen before and append them to the estimate. This needs no state.
+
+    Any further columns that the jobs' files have when the run starts are carried along.
+    """
+    spark = offers.sparkSession
+    columns = dict(read_jobs(spark, folders.source).dtypes) | schemas.JOB_HISTORY
+    priced = estimate_costs(parquet_stream(spark, folders.source, columns), offers)
     return append_stream(conform(priced, schemas.ESTIMATE), folders)
 
 

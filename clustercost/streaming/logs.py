@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clustercost.functions.numbers import floor_div
 from clustercost.functions.times import DAY
 from clustercost.operators import events
 from clustercost.operators.lookups import join_lookup
@@ -68,7 +69,8 @@ def stream_log_estimates(offers: DataFrame, folders: StreamFolders) -> DataFrame
 def stream_pair_starts_ends(spark: SparkSession, folders: StreamFolders) -> DataFrame:
     """Append a row for each start of a job and each of its ends within ``LONGEST_RUN_SECS``.
 
-    Either record may arrive first. It waits in the state of the join for its partner.
+    Either record may arrive first. It waits in the state of the join for its partner. The key
+    includes the period of the end, so an id that is used again and again is spread over tasks.
     """
     seen = events.job_events(read_torque_log(spark, folders.source, stream=True))
 
@@ -77,9 +79,11 @@ def stream_pair_starts_ends(spark: SparkSession, folders: StreamFolders) -> Data
         return drop_repeats(lines, [*events.JOB, "second"]).withColumnRenamed("second", name)
 
     run_secs = F.col("ended") - F.col("started")
+    first, last = (floor_div(F.col(name), LONGEST_RUN_SECS) for name in ("started", "ended"))
     pairs = (
         times_of("S", "started")
-        .join(times_of("E", "ended"), list(events.JOB))
+        .withColumn("period", F.explode(F.array(first, first + 1)))
+        .join(times_of("E", "ended").withColumn("period", last), [*events.JOB, "period"])
         .where(run_secs.between(0, LONGEST_RUN_SECS))
         .select(
             *events.JOB,

@@ -57,6 +57,24 @@ def test_new_log_files_flow_into_the_estimate_at_the_prices_of_their_run(
     assert data_files(tmp_path) == written
 
 
+def test_equal_lines_keep_their_own_ids_and_extra_columns_in_the_estimate(
+    spark, tmp_path, source, folders
+):
+    write_lines(source / "20240115", *[end_line("1.head", more="project=x")] * 2)
+    logs.ingest_new_logs(spark, "torque", folders, ["project"])
+    pricing = StreamFolders(folders.output, str(tmp_path / "estimate"), str(tmp_path / "priced"))
+    estimate = jobs.estimate_new_jobs(priced_at(spark, 0.1), pricing)
+    by_project = estimate.groupBy("project").agg(*map(F.count_distinct, ("id", "line_id")))
+    assert rows_of(by_project) == [("x", 2, 2)]
+
+
+def test_an_end_pairs_with_starts_up_to_fourteen_days_before_it(spark, source, folders):
+    times = ("1/1/2024 0:0:0", "1/1/2024 0:0:1", "1/15/2024 0:0:1", "1/15/2024 0:0:2")
+    write_lines(source / "20240115", f"{times[2]};E;1;", *(f"{time};S;1;" for time in times))
+    pairs = logs.stream_pair_starts_ends(spark, folders)
+    assert_same_rows(pairs.select("run_secs"), [(14 * 86400,), (0,)])
+
+
 def test_slurm_exports_can_be_ingested_from_an_empty_start(spark, source, folders):
     assert logs.ingest_new_logs(spark, "slurm", folders).isEmpty()
     write_lines(source / "sacct-2024-01-07.txt", SACCT_HEADER, "9|02:00:00|8|FAILED|bo|batch|")
