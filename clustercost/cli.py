@@ -90,9 +90,10 @@ def normalize(
     output: str,
     extra_keys: list[str] | None = None,
     long_names: bool = False,
+    append: bool = False,
 ) -> None:
     """Turn a scheduler's log into the date-partitioned table of finished jobs."""
-    run_normalize(spark, scheduler, logs, output, extra_keys, long_names)
+    run_normalize(spark, scheduler, logs, output, extra_keys, long_names, append)
 
 
 @command
@@ -131,11 +132,12 @@ def estimate_logs(
     slurm: str = "",
     region: str = HOME_REGION,
     require_spot: bool = False,
+    extra_keys: list[str] | None = None,
 ) -> None:
     """Price the logs of several schedulers into one table."""
     given = {"torque": torque, "sge": sge, "slurm": slurm}
     logs = {scheduler: path for scheduler, path in given.items() if path}
-    run_estimate_of_logs(spark, logs, sheets, output, region, require_spot)
+    run_estimate_of_logs(spark, logs, sheets, output, region, require_spot, extra_keys)
 
 
 @command

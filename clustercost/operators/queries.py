@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clustercost.defaults import session_market
 from clustercost.operators import coverage, matching, products, quotes, records, widening
 from clustercost.operators.products import product_attribute
 from clustercost.sources.tables import jobs_and_offers, read_table, read_texts
@@ -12,8 +13,10 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_texts(spark, data_dir, "torque_log")
 
 
-def _quotes_and_zones(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "spot_quotes"), read_table(spark, data_dir, "cloud_zones")
+def _spot_market(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, str]:
+    """The quotes, the zones and the session's product."""
+    tables = (read_table(spark, data_dir, name) for name in ("spot_quotes", "cloud_zones"))
+    return *tables, session_market(spark).product
 
 
 def finished_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,14 +76,14 @@ def flatten_price_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the quotes behind each current spot price, newest first."""
-    return quotes.recent_quotes(*_quotes_and_zones(spark, data_dir)).select(
+    return quotes.recent_quotes(*_spot_market(spark, data_dir)).select(
         "region_code", "instancetype", "recency", "availabilityzone", "quoted_at", "spotprice"
     )
 
 
 def lowest_spot_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each instance type's current spot price in each region."""
-    return quotes.lowest_spot_prices(*_quotes_and_zones(spark, data_dir))
+    return quotes.lowest_spot_prices(*_spot_market(spark, data_dir))
 
 
 def feasible_offers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,10 +45,10 @@ def region_zones(zones: DataFrame) -> DataFrame:
     )
 
 
-def quotes_in_zones(quotes: DataFrame, zones: DataFrame) -> DataFrame:
+def quotes_in_zones(quotes: DataFrame, zones: DataFrame, max_zones: int | None = None) -> DataFrame:
     """The quotes of the listed zones, with the zones' other columns, such as ``region_code``."""
     listed = zones.withColumnRenamed("zone_name", "availabilityzone")
-    return quotes.join(broadcast_if_few(listed), "availabilityzone")
+    return quotes.join(broadcast_if_few(listed, max_zones), "availabilityzone")
 
 
 def recent_quotes(quotes: DataFrame, zones: DataFrame, product: str = SPOT_PRODUCT) -> DataFrame:
@@ -57,13 +57,14 @@ def recent_quotes(quotes: DataFrame, zones: DataFrame, product: str = SPOT_PRODU
     Repeated quotes and quotes without a valid ``spotprice`` take a place like any other.
     """
     regions = region_zones(zones)
-    most_zones = regions.agg(F.max("zone_count")).first()[0] or 0
+    figures = (F.zeroifnull(aggregate("zone_count")) for aggregate in (F.max, F.sum))
+    most_zones, all_zones = regions.agg(*figures).first()
     listed = regions.select("region_code", "zone_count", F.explode("zone_names").alias("zone_name"))
     newest_first = Window.partitionBy("region_code", "instancetype").orderBy(
         F.desc_nulls_last("quoted_at"), "availabilityzone", F.asc_nulls_last("spotprice")
     )
     return (
-        quotes_in_zones(quotes, listed)
+        quotes_in_zones(quotes, listed, all_zones)
         .where((F.col("productdescription") == product) & F.isnotnull("instancetype"))
         .withColumn("spotprice", parse_decimal(F.col("spotprice")))
         .withColumn("recency", F.row_number().over(newest_first))

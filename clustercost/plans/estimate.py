@@ -1,16 +1,18 @@
 """The jobs that price finished jobs and store the estimate."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clustercost.defaults import HOME_REGION
 from clustercost.operators.joins import combine_by_name
-from clustercost.operators.matching import estimate_costs, split_by_gpu
+from clustercost.operators.matching import estimate_costs
 from clustercost.operators.normalize import with_common_names
-from clustercost.plans.results import JobResult, count_rows, finish
+from clustercost.plans.results import JobResult, Tally, finish
 from clustercost.plans.schedulers import scheduler_named
+from clustercost.session import run_together
 from clustercost.sources.jobs import read_jobs, write_estimate
 from clustercost.sources.prices import read_price_sheet
 from clustercost.sources.scans import spread_scan
@@ -18,22 +20,22 @@ from clustercost.sources.scans import spread_scan
 
 def run_estimate(
     spark: SparkSession,
-    jobs_path: str,
+    jobs: DataFrame | str,
     sheet_path: str,
     output: str,
     region: str = HOME_REGION,
     keep_unmatched: bool = False,
     require_spot: bool = False,
 ) -> JobResult:
-    """Price a stored jobs table with a region's sheet, into the new folder ``output``."""
-    jobs = with_common_names(read_jobs(spark, jobs_path))
-    offers = read_price_sheet(spark, sheet_path, region)
-    estimate = write_estimate(estimate_costs(jobs, offers, keep_unmatched, require_spot), output)
-    cpu_jobs, gpu_jobs = split_by_gpu(jobs)
-    counts = count_rows(
-        cpu_jobs=cpu_jobs, gpu_jobs=gpu_jobs, offers=offers, estimated_jobs=estimate
-    )
-    return finish("estimate", estimate, **counts)
+    """Price a jobs table, or the folder of one, with a region's sheet into the new ``output``."""
+    jobs = with_common_names(read_jobs(spark, jobs) if isinstance(jobs, str) else jobs)
+    gpus = F.col("num_gpus")
+    demand = Tally(jobs, cpu_jobs=F.count_if(gpus == 0), gpu_jobs=F.count_if(gpus > 0))
+    supply = Tally(read_price_sheet(spark, sheet_path, region), offers=F.count("*"))
+    priced = estimate_costs(demand.rows, supply.rows, keep_unmatched, require_spot)
+    result = Tally(priced, estimated_jobs=F.count("*"))
+    estimate = write_estimate(result.rows, output)
+    return finish("estimate", estimate, **demand.figures(), **supply.figures(), **result.figures())
 
 
 def run_estimate_of_logs(
@@ -43,22 +45,28 @@ def run_estimate_of_logs(
     output: str,
     region: str = HOME_REGION,
     require_spot: bool = False,
+    extra_keys: Sequence[str] | None = None,
 ) -> JobResult:
-    """Price the logs of several schedulers, given by name, into one table and in one pass.
+    """Price the logs of several schedulers, given by name, into one table.
 
     Jobs that nothing fits are kept, so that each ``scheduler`` has a row for every finished job.
+    Every further attribute becomes a text column. Naming them in ``extra_keys`` saves the pass
+    that finds them.
     """
     if not log_paths:
         raise ValueError("name at least one scheduler's log")
-    jobs = combine_by_name(*(_site_jobs(spark, name, path) for name, path in log_paths.items()))
+    sites = (partial(_site_jobs, spark, name, path, extra_keys) for name, path in log_paths.items())
+    jobs = combine_by_name(*run_together(spark, *sites))
     offers = read_price_sheet(spark, sheet_path, region)
     priced = estimate_costs(jobs, offers, keep_unmatched=True, require_spot=require_spot)
-    estimate = write_estimate(priced, output)
-    unmatched = estimate.where(F.isnull("instancetype"))
-    return finish("estimate", estimate, **count_rows(jobs=estimate, unmatched_jobs=unmatched))
+    result = Tally(priced, jobs=F.count("*"), unmatched_jobs=F.count_if(F.isnull("instancetype")))
+    estimate = write_estimate(result.rows, output)
+    return finish("estimate", estimate, **result.figures())
 
 
-def _site_jobs(spark: SparkSession, scheduler: str, path: str) -> DataFrame:
+def _site_jobs(
+    spark: SparkSession, scheduler: str, path: str, extra_keys: Sequence[str] | None
+) -> DataFrame:
     site = scheduler_named(scheduler)
-    jobs = site.normalize(spread_scan(site.read(spark, path), path, "line_id"), extra_keys=())
+    jobs = site.normalize(spread_scan(site.read(spark, path), path, "line_id"), extra_keys)
     return jobs.withColumn("scheduler", F.lit(site.name))

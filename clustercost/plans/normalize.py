@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from clustercost.operators.normalize import normalize_sge_long_names
-from clustercost.plans.results import JobResult, finish
+from clustercost.plans.results import JobResult, Tally, finish
 from clustercost.plans.schedulers import scheduler_named
-from clustercost.sources.jobs import write_jobs
+from clustercost.sources.jobs import read_jobs, write_jobs
 from clustercost.sources.scans import spread_scan
 
 
@@ -18,22 +19,24 @@ def run_normalize(
     output: str,
     extra_keys: Sequence[str] | None = None,
     long_names: bool = False,
+    append: bool = False,
 ) -> JobResult:
     """Normalize a scheduler's log into the new folder ``output``, and report on the input.
 
     Every further attribute found in the log becomes a text column. Naming them in ``extra_keys``
-    saves the pass that finds them. ``long_names`` selects the layout that SGE sites use.
+    saves the pass that finds them. ``long_names`` selects the layout that SGE sites use. With
+    ``append`` the jobs are added to those that ``output`` already holds.
     """
     chosen = scheduler_named(scheduler)
     if long_names and chosen.name != "sge":
         raise ValueError("only SGE logs have a long-named layout")
     normalize = normalize_sge_long_names if long_names else chosen.normalize
-    raw = chosen.read(spark, log_path)
-    jobs = normalize(spread_scan(raw, log_path, "line_id"), extra_keys)
-    write_jobs(jobs, output)
+    raw = Tally(chosen.read(spark, log_path), input_rows=F.count("*"))
+    jobs = normalize(spread_scan(raw.rows, log_path, "line_id"), extra_keys)
+    write_jobs(jobs, output, append)
     return finish(
         f"normalize {chosen.name}",
-        spark.read.schema(jobs.schema).parquet(output),
-        input_rows=raw.count(),
-        input_schema=raw.schema.simpleString(),
+        read_jobs(spark, output) if append else spark.read.schema(jobs.schema).parquet(output),
+        **raw.figures(),
+        input_schema=raw.rows.schema.simpleString(),
     )

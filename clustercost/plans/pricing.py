@@ -3,9 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clustercost.operators.offers import build_offers
-from clustercost.plans.results import JobResult, finish
+from clustercost.plans.results import JobResult, Tally, finish
 from clustercost.sources.prices import PriceSources, write_price_sheets
 from clustercost.sources.scratch import materialize
 
@@ -24,6 +25,7 @@ def run_pricing(
 ) -> JobResult:
     """Build the offers of these regions, or of all, and replace their sheets in ``sheets``."""
     codes = region_codes(sources.regions, regions)
-    offers = materialize(build_offers(sources.in_regions(codes)), "offers")
+    built = Tally(build_offers(sources.in_regions(codes)), offers=F.count("*"))
+    offers = materialize(built.rows, "offers")
     write_price_sheets(offers, sheets, codes)
-    return finish("pricing", offers, regions=codes, offers=offers.count())
+    return finish("pricing", offers, regions=codes, **built.figures())

@@ -79,7 +79,7 @@ def estimate_all_schedulers(spark: SparkSession, data_dir: str) -> DataFrame:
         "slurm": table_path(data_dir, "slurm_sacct"),
     }
     offers, output = table_path(data_dir, "offers"), scratch_path(spark, "estimate")
-    estimate = run_estimate_of_logs(spark, logs, offers, output).table
+    estimate = run_estimate_of_logs(spark, logs, offers, output, session_market(spark).region).table
     priced = ("instancetype", "spotprice", "job_cost")
     return estimate.select("scheduler", *_ORIGIN, "user_name", *_NEEDS, *priced)
 
@@ -89,7 +89,7 @@ def register_tables(spark: SparkSession, data_dir: str, customer: str = "demo")
     output = scratch_path(spark, "customer")
     raw, jobs_folder, estimate = (f"{output}/{name}" for name in ("raw", "jobs", "estimate"))
     jobs, offers = jobs_and_offers(spark, data_dir)
-    sheet, *_ = run_together(
+    sheet, *_, priced = run_together(
         spark,
         partial(write_price_sheet, offers, f"{output}/pricing", session_market(spark).region),
         partial(write_log_files, read_table(spark, data_dir, "torque_log"), raw, by_cluster=False),
@@ -97,7 +97,7 @@ def register_tables(spark: SparkSession, data_dir: str, customer: str = "demo")
         partial(write_estimate, matching.estimate_costs(jobs, offers), estimate),
     )
     folders = catalog.CustomerFolders(f"{output}/database", raw, sheet, jobs_folder, estimate)
-    database = catalog.register_tables(spark, customer, "torque", folders)
+    database = catalog.register_tables(spark, customer, "torque", folders, jobs, priced)
     return catalog.describe_tables(spark, database)
 
 

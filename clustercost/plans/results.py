@@ -2,11 +2,9 @@
 
 import logging
 from dataclasses import dataclass
-from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, Observation
 
 logger = logging.getLogger("clustercost")
 
@@ -25,7 +23,17 @@ def finish(job: str, table: DataFrame, **report: Any) -> JobResult:
     return JobResult(table, report)
 
 
-def count_rows(**tables: DataFrame) -> dict[str, int]:
-    """The row counts of several tables from one action. Parquet footers answer most of it."""
-    counts = (rows.agg(F.lit(name), F.count("*")) for name, rows in tables.items())
-    return dict(reduce(DataFrame.union, counts).collect())
+class Tally:
+    """Aggregates that the first action on ``rows`` takes along, which saves a pass of their own."""
+
+    def __init__(self, rows: DataFrame, **aggregates: Column):
+        named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+        self._observation, self._own_pass = Observation(), rows.agg(*named)
+        self.rows = rows.observe(self._observation, *named)
+
+    def figures(self) -> dict[str, Any]:
+        """The aggregates by name. Call this only after an action on ``rows``."""
+        # Spark loses an observation if it finds a result empty and prunes the plan that led to it.
+        if self._observation._jo.getRow().size():
+            return self._observation.get
+        return self._own_pass.first().asDict()

@@ -56,8 +56,8 @@ def run_workflow(
     jobs, _ = run_together(spark, normalize, lambda: run_pricing(prices, sheets, regions))
     with new_edition(spark, folders.estimate) as path:
         estimate = run_estimate(
-            spark, folders.jobs, sheets, path, region, keep_unmatched, require_spot
+            spark, jobs.table, sheets, path, region, keep_unmatched, require_spot
         )
-    register_tables(spark, customer, scheduler, folders)
+    register_tables(spark, customer, scheduler, folders, jobs.table, estimate.table)
     table = spark.table(f"{database}.p_estimate")
     return finish("workflow", table, database=database, **jobs.report, **estimate.report)

@@ -43,24 +43,32 @@ def database_name(customer: str) -> str:
 
 
 def register_tables(
-    spark: SparkSession, customer: str, scheduler: str, folders: CustomerFolders
+    spark: SparkSession,
+    customer: str,
+    scheduler: str,
+    folders: CustomerFolders,
+    jobs: DataFrame | None = None,
+    estimate: DataFrame | None = None,
 ) -> str:
     """Declare ``TABLE_NAMES`` in the customer's database, which is created if missing.
 
     A table that is already declared over the same folder and columns is left as it is, apart from
-    learning of new partitions. No data is moved or removed. Returns the database's name.
+    learning of new partitions. No data is moved or removed. Passing the ``jobs`` and ``estimate``
+    that were just written saves reading their columns from the files. Returns the database's name.
     """
     database = database_name(customer)
     home = files.qualified(spark, folders.home)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_literal(home)}")
-    sheet, jobs, estimate = (
+    sheet, jobs_path, estimate_path = (
         current_path(spark, folder) for folder in (folders.pricing, folders.jobs, folders.estimate)
     )
+    jobs = read_jobs(spark, jobs_path) if jobs is None else jobs
+    estimate = spark.read.parquet(estimate_path) if estimate is None else estimate
     tables = (
         _raw_table(spark, scheduler, folders.raw),
         _Table(sheet, "csv", schemas.PRICE_SHEET, options={"header": "true"}),
-        _Table(jobs, "parquet", dict(read_jobs(spark, jobs).dtypes), schemas.DATE_PARTITIONS),
-        _Table(estimate, "parquet", dict(spark.read.parquet(estimate).dtypes)),
+        _Table(jobs_path, "parquet", dict(jobs.dtypes), schemas.DATE_PARTITIONS),
+        _Table(estimate_path, "parquet", dict(estimate.dtypes)),
     )
     for name, table in zip(TABLE_NAMES, tables):
         _declare(spark, f"{database}.{name}", table)

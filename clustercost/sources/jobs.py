@@ -25,7 +25,8 @@ def write_partitioned(
 
 def write_jobs(jobs: DataFrame, path: str, append: bool = False) -> None:
     """Write jobs as Parquet by year, month and day. Jobs without a date get a null partition."""
-    write_partitioned(jobs, path, schemas.DATE_PARTITIONS, append)
+    target = current_path(jobs.sparkSession, path) if append else path
+    write_partitioned(jobs, target, schemas.DATE_PARTITIONS, append)
 
 
 def read_jobs(spark: SparkSession, path: str, where: Column | str | None = None) -> DataFrame:

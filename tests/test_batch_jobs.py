@@ -61,6 +61,24 @@ def test_normalize_then_estimate(spark, tmp_path, log, sheet):
     ]
 
 
+def test_a_second_log_is_appended_under_new_ids(spark, tmp_path, log):
+    later = write_lines(tmp_path / "later" / "20240117", *[end_line("4.head", more="project=x")] * 2)
+    run_normalize(spark, "torque", log, str(tmp_path / "jobs"))
+    jobs = run_normalize(spark, "torque", later, str(tmp_path / "jobs"), append=True).table
+    counts = jobs.selectExpr("count(*)", "count(DISTINCT id)", "count(account)", "count(project)")
+    assert rows_of(counts) == [(5, 5, 1, 2)]
+
+
+def test_queries_follow_the_sessions_region_and_product(spark, small_data):
+    queries = all_queries()
+    market = {"spark.clustercost.region": "nowhere-1", "spark.clustercost.product": "none"}
+    with default_settings(spark, market):
+        estimate = queries["estimate_all_schedulers"](spark, small_data)
+        assert rows_of(estimate.select("job_cost").distinct()) == [(None,)]
+        assert queries["recent_quotes"](spark, small_data).isEmpty()
+        assert queries["lowest_spot_prices"](spark, small_data).isEmpty()
+
+
 def test_a_log_without_finished_jobs_gives_an_empty_estimate(spark, tmp_path, prices):
     log = write_lines(tmp_path / "tarn" / "20240115", "01/15/2024 07:55:01;Q;1.head;queue=batch")
     output = str(tmp_path / "out")
@@ -73,6 +91,7 @@ def test_all_schedulers_reach_one_estimate(spark, tmp_path, log, sheet):
     logs = {"TORQUE": log, "sge": log, "Slurm": sacct}
     result = run_estimate_of_logs(spark, logs, sheet, str(tmp_path / "estimate"))
     assert result.report == {"jobs": 7, "unmatched_jobs": 2}
+    assert result.table.where("account = 'lab'").count() == 2
     slurm = result.table.where("scheduler = 'slurm'").first()
     assert (slurm.instancetype, slurm.job_cost) == ("c25.2xlarge", pytest.approx(0.26))
     with pytest.raises(ValueError, match="unknown scheduler 'lsf'"):
