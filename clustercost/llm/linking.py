@@ -26,6 +26,8 @@ from clustercost.sources.scratch import materialize
 
 PIVOTS = 16
 
+_MEMBER = ["id", "variant"]
+
 # Given a table of members, a function that tells which pairs of its rows are linked.
 PairTest = Callable[[pa.Table], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
@@ -35,12 +37,13 @@ def connect_within_groups(
 ) -> DataFrame:
     """Give each linked ``id`` its ``component``, the least id that links lead to.
 
-    ``members`` has the columns ``group``, ``id`` and ``weight``. ``features`` has ``id`` and what
-    the test needs to know. The members of a chunk weigh about ``chunk_weight`` together.
+    A member is an ``id`` with a ``variant``, and any variant's links count for the id. ``members``
+    gives each one's ``group`` and ``weight``, and ``features`` what the test needs to know of it.
+    The members of a chunk weigh about ``chunk_weight`` together.
     """
 
     def links(seats: DataFrame) -> DataFrame:
-        tiles = features.join(seats, "id").withColumn("tile", F.explode("tiles")).drop("tiles")
+        tiles = features.join(seats, _MEMBER).withColumn("tile", F.explode("tiles")).drop("tiles")
         in_order = on_all_tasks(tiles, "group", "tile").sortWithinPartitions("group", "tile")
         return in_order.mapInArrow(task(_spanning_links, test), "component bigint, id bigint")
 
@@ -57,7 +60,7 @@ def connect_within_groups(
 
 
 def _draw(choices: Column | str, seed: int) -> Column:
-    return F.pmod(F.xxhash64("group", "id", F.lit(seed)), choices)
+    return F.pmod(F.xxhash64("group", *_MEMBER, F.lit(seed)), choices)
 
 
 def _tile(one: Column, other: Column) -> Column:
@@ -69,15 +72,14 @@ def _seats_with_pivots(members: DataFrame) -> DataFrame:
     chunk, every_chunk = _draw("chunks", 0), F.sequence(F.lit(0), F.col("chunks") - 1)
     visited = F.when(_draw("size", 1) < PIVOTS, every_chunk).otherwise(F.array(chunk))
     tiles = F.transform(visited, lambda each: _tile(each, each))
-    return members.select(
-        "group", "id", F.col("id").alias("component"), chunk.alias("chunk"), tiles.alias("tiles")
-    )
+    alone = F.col("id").alias("component")
+    return members.select("group", *_MEMBER, alone, chunk.alias("chunk"), tiles.alias("tiles"))
 
 
 def _seats_of_outsiders(members: DataFrame, components: DataFrame, chunk_weight: int) -> DataFrame:
     """Number the outsiders' chunks before the core's, and pair each of them with every chunk."""
     labelled = members.join(components, "id", "left").select(
-        "group", "id", "weight", F.coalesce("component", "id").alias("component")
+        "group", *_MEMBER, "weight", F.coalesce("component", "id").alias("component")
     )
     weights = labelled.groupBy("group", "component").agg(F.sum("weight").alias("weight"))
     groups = weights.groupBy("group").agg(
@@ -90,7 +92,7 @@ def _seats_of_outsiders(members: DataFrame, components: DataFrame, chunk_weight:
     partners = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + inner) - 1)
     tiles = F.transform(partners, lambda partner: _tile(F.col("chunk"), partner))
     seated = join_lookup(labelled, groups.where(outer > 0), ["group"]).withColumn("chunk", chunk)
-    return seated.select("group", "id", "component", "chunk", tiles.alias("tiles"))
+    return seated.select("group", *_MEMBER, "component", "chunk", tiles.alias("tiles"))
 
 
 def _spanning_links(test: PairTest, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,7 +12,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clustercost.llm.batches import as_lists, as_matrix, with_computed
@@ -49,23 +49,12 @@ def near_duplicate_groups(
     signatures = materialize(signed, "signatures")
     linkable = signatures.where("id IS NOT NULL AND n_shingles > 0")
     distinct, copies = _collapse_equal_sets(linkable)
-
-    in_bands = distinct.select(F.explode("bands").alias("group"), "id", F.lit(1).alias("weight"))
-    sketches = distinct.select("id", "n_shingles", "sketch")
-    sketch_test = partial(_sketch_test, minhash)
-    clusters = connect_within_groups(in_bands, sketches, sketch_test, docs_per_chunk)
-
-    candidates = texts.join(stored_lookup(clusters), "id").distinct()
-    signed = with_computed(candidates, "text", partial(_sign, minhash), _SIGNATURE)
-    candidates = materialize(signed.where("n_shingles > 0").drop("digest", "bands"), "candidates")
-    weight = F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE).alias("weight")
-    in_clusters = candidates.select(F.col("component").alias("group"), "id", weight)
-    full_test = partial(_full_test, minhash)
-    near = connect_within_groups(in_clusters, candidates.drop("component"), full_test, docs_per_chunk)
-
+    clusters = _candidate_clusters(distinct, minhash, docs_per_chunk)
+    near = _confirmed_groups(texts, clusters, minhash, docs_per_chunk)
     components = connected_components(near.select("component", "id").union(copies))
+    labelled = join_lookup(signatures, components, ["id"], "digest", how="left")
     component_id = F.coalesce("component", "id")
-    return join_lookup(signatures.select("id", "n_shingles"), components, ["id"], how="left").select(
+    return labelled.select(
         F.col("id").alias("doc_id"),
         "n_shingles",
         component_id.alias("component_id"),
@@ -100,6 +89,33 @@ def _collapse_equal_sets(signatures: DataFrame) -> tuple[DataFrame, DataFrame]:
     return marked.where("first IS NULL OR first = id"), copies
 
 
+def _variant() -> Column:
+    """What tells apart the texts of rows that share an id."""
+    return F.hash("digest").alias("variant")
+
+
+def _candidate_clusters(signatures: DataFrame, minhash: MinHash, docs_per_chunk: int) -> DataFrame:
+    """Connect the documents that share a band and whose sketches look alike."""
+    bucket = F.explode("bands").alias("group")
+    members = signatures.select(bucket, "id", _variant(), F.lit(1).alias("weight"))
+    sketches = signatures.select("id", _variant(), "n_shingles", "sketch")
+    return connect_within_groups(members, sketches, partial(_sketch_test, minhash), docs_per_chunk)
+
+
+def _confirmed_groups(
+    texts: DataFrame, clusters: DataFrame, minhash: MinHash, docs_per_chunk: int
+) -> DataFrame:
+    """Connect the documents of each cluster whose full sets reach the threshold."""
+    clustered = texts.join(stored_lookup(clusters), "id").distinct()
+    signed = with_computed(clustered, "text", partial(_sign, minhash), _SIGNATURE)
+    candidates = signed.where("n_shingles > 0").select("*", _variant()).drop("digest", "bands")
+    candidates = materialize(candidates, "candidates")
+    weight = F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE).alias("weight")
+    members = candidates.select(F.col("component").alias("group"), "id", "variant", weight)
+    test = partial(_full_test, minhash)
+    return connect_within_groups(members, candidates.drop("component"), test, docs_per_chunk)
+
+
 def _sign(minhash: MinHash, texts: pa.Array) -> list[pa.Array]:
     sets = minhash.shingle_sets(texts)
     sizes = np.array([len(each) for each in sets])
@@ -115,9 +131,9 @@ def _sketch_test(minhash: MinHash, members: pa.Table):
     cutoff = minhash.least_plausible_estimate()
 
     def may_be_linked(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        smaller, larger = np.minimum(sizes[left], sizes[right]), np.maximum(sizes[left], sizes[right])
+        one, other = sizes[left], sizes[right]
         look_alike = minhash.estimate(sketches[left], sketches[right]) >= cutoff
-        return look_alike & (100 * smaller >= minhash.percent * larger)
+        return look_alike & (100 * np.minimum(one, other) >= minhash.percent * np.maximum(one, other))
 
     return may_be_linked
 
