@@ -24,6 +24,8 @@ from pyspark.sql.types import StructType
 from clustercost.llm import count_min
 from clustercost.llm.batches import group_task, run_starts, task, totals_by_run
 from clustercost.llm.words import Words, covered_by, window_hashes
+from clustercost.operators.lookups import hot_keys
+from clustercost.sources.scratch import materialize
 
 BLOCK_BYTES = 4 * 2**20
 SHARD_BYTES = 16 * 2**20
@@ -68,8 +70,8 @@ def remove_repeated_passages(
     own = docs.drop(*_ADDED)
     names = [_working_name(name, place) for place, name in enumerate(own.columns)]
     rows = own.toDF(*names)
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(block_count)).cast("int")
-    blocks = rows.withColumn("block", block).repartition(tasks, "block").groupBy("block")
+    blocks = _with_block(rows, block_count, text_bytes > block_bytes)
+    blocks = blocks.repartition(tasks, "block").groupBy("block")
 
     def in_shards(messages: DataFrame, step, schema: str) -> DataFrame:
         shards = messages.repartition(layout.shards, "shard").groupBy("shard")
@@ -91,6 +93,16 @@ def _working_name(name: str, place: int) -> str:
     return name.lower() if name.lower() in ("doc_id", "text") else f"carried_{place}"
 
 
+def _with_block(rows: DataFrame, count: int, may_overflow: bool) -> DataFrame:
+    """Deal rows by id and text. Those of a hot id may be all alike, and need a stored number."""
+    if may_overflow and hot_keys(rows, ["doc_id"]):
+        rows = materialize(rows.withColumn("block", F.monotonically_increasing_id()), "numbered")
+        draw = F.xxhash64("block")
+    else:
+        draw = F.xxhash64("doc_id", "text")
+    return rows.withColumn("block", F.pmod(draw, F.lit(count)).cast("int"))
+
+
 class _Windows:
     """The windows of a block's documents that have an id."""
 
@@ -109,7 +121,8 @@ class _Windows:
         keys = pa.array(np.concatenate([np.empty(0, np.int64), *listed]))
         chosen = np.flatnonzero(pc.is_in(self.keys, keys).to_numpy(zero_copy_only=False))
         low = window_hashes(self.words.hashes(seed=1), self.width)[self.starts[chosen]]
-        claims = np.stack([self.high[chosen].view(np.int64), low.view(np.int64), self.doc_ids[chosen]])
+        halves = (half.view(np.int64) for half in (self.high[chosen], low))
+        claims = np.stack([*halves, self.doc_ids[chosen]])
         order = _fingerprint_order(claims)
         return chosen[order], claims.take(order, axis=1)
 

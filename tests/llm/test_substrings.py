@@ -46,6 +46,13 @@ def test_many_blocks_and_a_crowded_sketch_change_nothing(spark, monkeypatch):
     assert_same_rows(report, plain_cuts(rows, 5))
 
 
+def test_a_row_that_makes_up_a_third_of_the_table_is_judged_like_any_other(spark):
+    rows = [(7, "a b c d")] * 100 + [(number, f"{number} b c d") for number in range(200)]
+    cut = remove_repeated_passages(corpora.documents(spark, rows), window=3, block_bytes=100)
+    report = cut.select("doc_id", "n_words", "n_removed", sha256(single_spaced("text")))
+    assert_same_rows(report, plain_cuts(rows, 3))
+
+
 def test_what_is_left_keeps_its_spacing(spark):
     texts = ["a b c", " x\n\na b\tc  y\r\n", "é a b c ", "a b c", None, "p q r p q r"]
     cut = remove_repeated_passages(corpora.documents(spark, enumerate(texts)), window=3)
