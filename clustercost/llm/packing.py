@@ -71,6 +71,27 @@ def pack_documents(
     return by_pool.applyInArrow(group_task(_pack_pool, capacity), _PLACED)
 
 
+def assemble_sequences(placements: DataFrame, encoded: DataFrame) -> DataFrame:
+    """Fill each ``sequence_id`` with its ``ids``, and list its ``doc_ids`` and their ``starts``.
+
+    ``encoded`` has one row of ``ids`` for each ``doc_id``. Sequences are not padded.
+    """
+    own_ids = F.slice("ids", (F.col("token_start") + 1).cast("int"), F.col("n_tokens"))
+    piece = F.struct("position", "doc_id", own_ids.alias("ids"))
+    return (
+        placements.where("n_tokens > 0")
+        .join(encoded.select("doc_id", "ids"), "doc_id")
+        .groupBy("sequence_id")
+        .agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
+        .select(
+            "sequence_id",
+            F.flatten("pieces.ids").alias("ids"),
+            F.col("pieces.doc_id").alias("doc_ids"),
+            F.col("pieces.position").alias("starts"),
+        )
+    )
+
+
 def best_fit(
     capacity: int, sizes: Sequence[int], sources: Sequence[Hashable], clusters: Sequence[Hashable]
 ) -> Iterator[tuple[int, int]]:

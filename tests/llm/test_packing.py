@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from clustercost.llm.packing import best_fit, pack_documents
+from clustercost.llm.packing import assemble_sequences, best_fit, pack_documents
 from tests.comparing import assert_same_rows, records_of, rows_of
 from tests.llm import corpora
 
@@ -40,7 +40,8 @@ def test_a_hot_source_and_cluster_are_packed_whole_and_apart(spark):
     sequences, tokens = defaultdict(list), Counter()
     for piece in sorted(records_of(packed), key=lambda piece: piece["position"]):
         earlier = sequences[piece["sequence_id"]]
-        assert piece["position"] == sum(each["n_tokens"] for each in earlier) <= 100 - piece["n_tokens"]
+        assert piece["position"] == sum(each["n_tokens"] for each in earlier)
+        assert piece["position"] + piece["n_tokens"] <= 100
         assert not any(each[key] == piece[key] for each in earlier for key in ("source", "cluster"))
         earlier.append(piece)
         tokens[piece["doc_id"]] += piece["n_tokens"]
@@ -51,9 +52,22 @@ def test_a_hot_source_and_cluster_are_packed_whole_and_apart(spark):
 
 
 def test_odd_rows_are_all_placed(spark):
-    rows = [(1, 25, "a", 1), (2, 4, "b", 2), (2, 4, "b", 2), (None, 1, None, None), (3, None, "c", 3)]
+    rows = [(1, 25, "a", 1), *[(2, 4, "b", 2)] * 2, (None, 1, None, None), (3, None, "c", 3)]
     docs = corpora.with_namesakes(spark.createDataFrame(rows, DOCS), "pool", "length", "position")
-    placed = pack_documents(docs, 10).drop("source", "cluster")
-    full = [(1, 0, 10, 0, 0), (1, 10, 10, 1, 0), (1, 20, 5, 2, 0), (2, 0, 4, 2, 5), (None, 0, 1, 2, 9)]
-    assert_same_rows(placed, [*full, (2, 0, 4, 3, 0), (3, 0, 0, 3, 4)])
+    assert_same_rows(
+        pack_documents(docs, 10).drop("source", "cluster"),
+        [
+            *((1, 0, 10, 0, 0), (1, 10, 10, 1, 0)),
+            *((1, 20, 5, 2, 0), (2, 0, 4, 2, 5), (None, 0, 1, 2, 9)),
+            *((2, 0, 4, 3, 0), (3, 0, 0, 3, 4)),
+        ],
+    )
     assert pack_documents(docs.limit(0)).isEmpty()
+
+
+def test_sequences_are_filled_with_the_tokens_of_their_pieces(spark):
+    rows = [(1, [10, 11, 12, 13, 14]), (2, [20, 21]), (3, [])]
+    encoded = spark.createDataFrame(rows, "doc_id bigint, ids array<int>")
+    placed = pack_documents(encoded, 4, F.size("ids"), F.lit(None), F.lit(None))
+    expected = [(0, [10, 11, 12, 13], [1], [0]), (1, [20, 21, 14], [2, 1], [0, 2])]
+    assert_same_rows(assemble_sequences(placed, encoded), expected)
