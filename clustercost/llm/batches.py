@@ -89,7 +89,8 @@ def with_computed(
     numbered = rows.toDF(*(f"column_{place}" for place in range(len(names))))
     result = StructType([*(numbered.schema[place] for place in kept), *added])
     extend = task(_extend, compute, names.index(source), kept, result.names, budget)
-    return numbered.mapInArrow(extend, result).toDF(*(rows.columns[at] for at in kept), *added.names)
+    own_names = (rows.columns[place] for place in kept)
+    return numbered.mapInArrow(extend, result).toDF(*own_names, *added.names)
 
 
 def _extend(

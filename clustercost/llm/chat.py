@@ -110,12 +110,12 @@ def audit_prompts(prompts: DataFrame, markup: Markup = Markup()) -> DataFrame:
     """
     turns = F.col("turns")
     lines = F.transform(turns, lambda turn: F.format_string("%s\n%s\n", turn["role"], turn["text"]))
-    trained = excerpts(F.col("formatted"), F.col("loss_spans"))
+    masked = excerpts(F.col("formatted"), F.col("loss_spans"))
     read_back = F.struct(
         F.isnull("segment"),
         "segment",
         F.array_join(lines, "").alias("said"),
-        F.array_join(F.transform(trained, lambda text: markup.unescaped(text)), "").alias("trained"),
+        F.array_join(F.transform(masked, lambda text: markup.unescaped(text)), "").alias("trained"),
     )
     conversations = (
         prompts.withColumn("turns", parse_turns("formatted", markup))

@@ -61,6 +61,7 @@ class Scan:
             self._admit(*self.survivors(asking, members[start : start + BLOCK_VECTORS]))
 
     def survivors(self, asking: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of a query and another vector that no block of dimensions rules out."""
         queries, candidates = self.queries, self.candidates
         # A score of s needs directions within a squared distance of 2 - 2 s / (|q| |x|).
         needed = self.scores[asking, -1] / queries.lengths[asking]
@@ -74,7 +75,8 @@ class Scan:
             gaps = queries.blocks[number].take(query, 0) - candidates.blocks[number].take(member, 0)
             partial += np.einsum("ij,ij->i", gaps, gaps)
             alive = np.flatnonzero(partial <= radii * share + _TOLERANCE)
-            query, member, partial, radii = query[alive], member[alive], partial[alive], radii[alive]
+            query, member = query[alive], member[alive]
+            partial, radii = partial[alive], radii[alive]
         is_other = queries.ids[query] != candidates.ids[member]
         return query[is_other], member[is_other]
 

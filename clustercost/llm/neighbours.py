@@ -65,8 +65,8 @@ def nearest_neighbours(
         .join(demand, "shard")
         .withColumn("block", F.pmod(F.xxhash64("query_id"), "blocks"))
     )
-    every_block = F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
-    copied = index.rows.join(demand.toDF("shard", "copies"), "shard").withColumn("block", every_block)
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    copied = index.rows.join(demand, "shard").withColumn("block", every_block)
     shards, askers = (
         on_all_tasks(side, "shard", "block").groupBy("shard", "block") for side in (copied, dealt)
     )
@@ -154,7 +154,9 @@ def _route(
             yield pa.RecordBatch.from_pylist(routes, pa.schema(types))
 
 
-def _scan_shard(rotation: np.ndarray, search: Search, shard: pa.Table, askers: pa.Table) -> pa.Table:
+def _scan_shard(
+    rotation: np.ndarray, search: Search, shard: pa.Table, askers: pa.Table
+) -> pa.Table:
     if not len(shard) or not len(askers):
         no_ids = np.empty(0, np.int64)
         return pa.table({"query_id": no_ids, "vec_id": no_ids, "score": np.empty(0)})

@@ -120,10 +120,11 @@ def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
         def slide(old: Column, at: Column) -> Column:
             entering = symbols[at]
             leaving = F.coalesce(F.get(symbols, at - window), F.lit(-1))
-            counts = F.transform(
-                old["counts"],
-                lambda count, of: count + (of == entering).cast("int") - (of == leaving).cast("int"),
-            )
+
+            def updated(count: Column, symbol: Column) -> Column:
+                return count + (symbol == entering).cast("int") - (symbol == leaving).cast("int")
+
+            counts = F.transform(old["counts"], updated)
             lost = F.when(leaving >= 0, rises[old["counts"][leaving] - 1]).otherwise(0)
             change = F.when(entering != leaving, rises[old["counts"][entering]] - lost).otherwise(0)
             current = old["sum"] + change

@@ -17,18 +17,24 @@ from clustercost.llm.privacy import sanitise
 from clustercost.llm.repetition import judge_repetition
 from clustercost.llm.substrings import remove_repeated_passages
 from clustercost.llm.tables import default_tokenizer, read_documents
-from clustercost.sources.scratch import materialize
+from clustercost.sources.scratch import scratch_path, store
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def run_stages(
-    spark: SparkSession, data_dir: str, stages: Sequence[tuple[str, Stage]]
+    spark: SparkSession,
+    data_dir: str,
+    stages: Sequence[tuple[str, Stage]],
+    output: str | None = None,
 ) -> DataFrame:
-    """Apply named stages to the documents, storing each result as Parquet for the next to read."""
-    docs = read_documents(spark, data_dir)
+    """Apply named stages to the documents, storing each result as Parquet for the next to read.
+
+    Results go to new folders in ``output``, or else to scratch space.
+    """
+    docs, folder = read_documents(spark, data_dir), output or scratch_path(spark, "stages")
     for name, stage in stages:
-        docs = materialize(stage(spark, docs, data_dir), name)
+        docs = store(stage(spark, docs, data_dir), f"{folder}/{name}")
     return docs
 
 

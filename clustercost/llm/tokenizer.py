@@ -70,7 +70,8 @@ class Tokenizer:
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids. Null and unknown ids are skipped, and null is empty."""
         flat = ids.flatten().fill_null(-1).to_numpy()
-        tokens = self.spellings.take(pa.array(flat, mask=(flat < 0) | (flat >= len(self.spellings))))
+        is_unknown = (flat < 0) | (flat >= len(self.spellings))
+        tokens = self.spellings.take(pa.array(flat, mask=is_unknown))
         offsets = offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy())
         if tokens.null_count:
             offsets = offsets_of(tokens.is_valid().to_numpy(zero_copy_only=False))[offsets]
@@ -78,7 +79,9 @@ class Tokenizer:
         joined = pc.binary_join(known, self.separator).to_pylist()
         return pa.array([text.decode(errors="replace") for text in joined], pa.string())
 
-    def _encode_each(self, texts: pa.Array, cut: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    def _encode_each(
+        self, texts: pa.Array, cut: Callable[[pa.Array], pa.ListArray]
+    ) -> pa.ListArray:
         """Encode UTF-8 texts, which ``cut`` turns into words where no special token stands."""
         parts, offsets, special_ids = self._split_at_specials(texts)
         words = cut(parts)
@@ -90,7 +93,7 @@ class Tokenizer:
         return _concatenated(pc.coalesce(special_ids, ordinary), offsets)
 
     def _split_at_specials(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, pa.Array | None]:
-        """The texts' parts, each text's offset among them, and the ids of those that are special."""
+        """The texts' parts, each text's offset among them, and the ids of the special ones."""
         if not any(pc.match_substring(texts, token).true_count for token in self.special_ids):
             return texts, np.arange(len(texts) + 1), None
         split = [self.special.split(text) for text in texts.to_pylist()]

@@ -62,11 +62,11 @@ class Words:
         lengths = self.ends - self.starts
         hashes, rest = by_length.take(lengths, mode="clip"), slice(None)
         for done in range(0, _SHORT_BYTES, 8):
-            part = eight_from[self.starts[rest] + done]
-            hashes[rest] = combine(hashes[rest], part & masks.take(lengths[rest] - done, mode="clip"))
+            own_bytes = masks.take(lengths[rest] - done, mode="clip")
+            hashes[rest] = combine(hashes[rest], eight_from[self.starts[rest] + done] & own_bytes)
             rest = np.flatnonzero(lengths > done + 8)
-        long_words = (self.data[start:end] for start, end in zip(self.starts[rest], self.ends[rest]))
-        hashes[rest] = [xxhash.xxh3_64_intdigest(word, seed) for word in long_words]
+        for at in rest:
+            hashes[at] = xxhash.xxh3_64_intdigest(self.data[self.starts[at] : self.ends[at]], seed)
         return hashes
 
     def texts_without(self, removed: np.ndarray) -> pa.Array:

@@ -30,11 +30,11 @@ def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]
 def data_folder(folder, rows: Iterable[tuple[int | None, str | None]]) -> str:
     """A data folder whose documents have these ids and texts, from a few sources."""
     records = [
-        {"doc_id": doc_id, "text": text, "source": f"s{at % 5}", "n_chars": text and len(text) or 0}
+        {"doc_id": doc_id, "text": text, "source": f"s{at % 5}", "n_chars": len(text or "")}
         for at, (doc_id, text) in enumerate(rows)
     ]
-    schema = pyarrow.schema([*_DOCUMENTS, ("source", pyarrow.string()), ("n_chars", pyarrow.int64())])
-    table = pyarrow.Table.from_pylist(records, schema)
+    more = pyarrow.schema({"source": pyarrow.string(), "n_chars": pyarrow.int64()})
+    table = pyarrow.Table.from_pylist(records, pyarrow.schema([*_DOCUMENTS, *more]))
     pyarrow.parquet.write_table(table, table_path(folder, "documents"))
     return str(folder)
 

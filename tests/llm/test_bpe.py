@@ -15,9 +15,10 @@ from tests.comparing import assert_same_rows, rows_of
 from tests.llm import corpora, plain
 
 FRAGMENTS = (
-    *("a", "aa", "ha", "The", "'s", "'LL", "'", "!", "...", "-", "12", "²", " ", "  ", "\n", "\u00a0"),
-    *("e\u0301", "\u0301", "İ", "ΟΣ", "ß", "ǅ", "한", "\u1100\u1161", "漢", "🙂", "\x1c", "\x85", "\x00"),
-    *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>", "\u200b", "\u180e", "\u2028"),
+    *("a", "aa", "ha", "The", "'s", "'LL", "'", "!", "...", "-", "12", "²"),
+    *("é", "́", "İ", "ΟΣ", "ß", "ǅ", "한", "가", "漢", "🙂"),
+    *(" ", "  ", "\n", " ", "\x1c", "\x85", "\x00", "​", "᠎", " "),
+    *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>"),
 )
 
 
@@ -52,7 +53,8 @@ def test_digests_of_documents_equal_the_library(spark, medium_data, tmp_path):
         (doc_id, len(ids), plain.sha256(" ".join(map(str, ids))), plain.sha256(decoded))
         for (doc_id, _), (ids, decoded) in zip(rows, trips)
     ]
-    assert_same_rows(queries.token_round_trips(spark, corpora.data_folder(tmp_path, rows)), expected)
+    report = queries.token_round_trips(spark, corpora.data_folder(tmp_path, rows))
+    assert_same_rows(report, expected)
 
 
 def test_byte_level_ids_decode_to_the_text_and_unknown_ones_are_skipped(spark):

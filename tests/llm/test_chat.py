@@ -13,7 +13,10 @@ from tests.llm import corpora, plain
 
 TURNS = "conv_id bigint, turn bigint, role string"
 PARTS = f"parts array<struct<{', '.join(map(': '.join, PART_FIELDS.items()))}>>"
-FRAGMENTS = ("<", "|", "<|turn|>", "<|content|>", "</s>", "/s>", "[INST]", "[", "␛", "\\", "$1", "🙂\n")
+FRAGMENTS = (
+    *("<", "|", "<|turn|>", "<|content|>", "</s>", "/s>", "[INST]", "["),
+    *("␛", "\\", "$1", "🙂\n"),
+)
 
 
 def text_turns(spark, rows):
@@ -42,7 +45,7 @@ def test_hostile_texts_and_roles_make_the_round_trip(spark):
 def test_ties_repeats_and_missing_keys_have_one_order(spark):
     turns = [("assistant", "b"), ("assistant", "b"), ("user", "a"), ("user", "c"), ("system", "z")]
     rows = [(None, None if role == "system" else 4, role, text) for role, text in turns]
-    clashing = corpora.with_namesakes(text_turns(spark, rows[::-1]), "segment", "turns", "formatted")
+    clashing = corpora.with_namesakes(text_turns(spark, rows[::-1]), "segment", "turns", "pieces")
     assert rows_of(audited(clashing)) == [plain_audit(None, turns)]
     assert rows_of(audited(text_turns(spark, []))) == []
 
@@ -66,7 +69,8 @@ def test_attachments_become_ordered_placeholders_with_token_counts(spark):
     )
     trained = [text[span["start"] : span["end"]] for span in prompt["loss_spans"]]
     assert trained == ["<␛/", "s>", "<␛|image|>"]
-    assert [(text[a["start"] : a["end"]], a["uri"], a["tokens"]) for a in prompt["attachments"]] == [
+    attached = prompt["attachments"]
+    assert [(text[at["start"] : at["end"]], at["uri"], at["tokens"]) for at in attached] == [
         ("<|image|>", "a.png", 512),
         ("<|audio|>", "b.wav", 75),
         ("<|document|>", "c.pdf", 1536),
@@ -77,8 +81,8 @@ def test_attachments_become_ordered_placeholders_with_token_counts(spark):
 
 
 def test_a_long_conversation_is_cut_into_segments_without_python(spark):
-    turns = spark.range(5000).selectExpr("1 AS conv_id", "id AS turn", "'user' AS role", "'a' AS text")
-    prompts = chat.format_conversations(chat.with_text_parts(turns))
+    turns = text_turns(spark, [(1, turn, "user", "a") for turn in range(5000)])
+    prompts = chat.format_conversations(turns)
     sizes = prompts.select("segment", F.size(chat.parse_turns("formatted")))
     assert_same_rows(sizes, enumerate([1024, 1024, 1024, 1024, 904]))
     assert not any(step in plan_of(prompts) for step in ("Python", "Arrow"))

@@ -49,9 +49,10 @@ def plain_scores(text: str, weights: dict[str, int]) -> dict[str, float]:
     words, best = file_words(text), {}
     for template in TEMPLATES:
         own, slack = file_words(template.text), template.slack
+        keys = [" ".join(file_words(key)) for key in template.key_phrases]
         for start in range(-len(own), len(words)):
             passage = " ".join(words[max(start - slack, 0) : max(start + len(own) + slack, 0)])
-            if all(f" {' '.join(file_words(key))} " in f" {passage} " for key in template.key_phrases):
+            if all(f" {key} " in f" {passage} " for key in keys):
                 found = sum(
                     weights[word]
                     for at, word in enumerate(own, start)

@@ -36,14 +36,15 @@ RULES = {
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda match: 10 <= len(digits(match)) <= 15),
 }
 FRAGMENTS = (
-    *("a", "_", "@", "b.example", ".", "1.", "255.", "256.", "0.0", "007", "4111 1111", "1111-1111"),
-    *("+1", " (555) ", "-", " ", "é", "🙂", "٣", "\n", "4111111111111111"),
+    *("a", "_", "@", "b.example", ".", "1.", "255.", "256.", "0.0", "007"),
+    *("4111 1111", "1111-1111", "4111111111111111", "+1", " (555) "),
+    *("-", " ", "é", "🙂", "٣", "\n"),
 )
 
 
 def test_identifiers_equal_plain_matching(spark, medium_data, tmp_path):
-    texts = corpora.shuffled_texts(FRAGMENTS, 3000, 30)
-    rows = corpora.with_odd_rows(["a@b.example_c@d.example", *texts]) + corpora.sample_rows(medium_data)
+    texts = ["a@b.example_c@d.example", *corpora.shuffled_texts(FRAGMENTS, 3000, 30)]
+    rows = corpora.with_odd_rows(texts) + corpora.sample_rows(medium_data)
     report = queries.personal_data_spans(spark, corpora.data_folder(tmp_path, rows))
     expected = [(doc_id, *plain.span_summary(text, RULES)) for doc_id, text in rows]
     assert_same_rows(report.drop("spans"), expected)
@@ -64,7 +65,8 @@ def test_revealing_terms_are_generalised_or_removed(spark):
         "Z@A.example is ZYXWELL, of marlowe hill": "[EMAIL] is [REMOVED], of mar* hill",
         "Quenby alone has q@a.example": "Quenby alone has [EMAIL]",
     }
-    cases |= {f"the market of town {number}": f"the market of town {number}" for number in range(40)}
+    clean = [f"the market of town {number}" for number in range(40)]
+    cases |= dict(zip(clean, clean))
     rows = [*enumerate(cases), (None, "Quenby alone has q@a.example")]
     sanitised = sanitise(corpora.documents(spark, rows)).select("text", "sanitised")
     assert_same_rows(sanitised, [(text, cases[text]) for _, text in rows])
@@ -72,12 +74,13 @@ def test_revealing_terms_are_generalised_or_removed(spark):
 
 def test_disclosure_equals_counting_by_hand_with_a_hot_entity(spark, monkeypatch):
     monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 0)
-    dice, names = random.Random(5), [first + last for first in corpora.prose(1, 30) for last in "ab"]
-    texts = []
+    names = [first + last for first in corpora.prose(1, 30) for last in "ab"]
+    dice, texts = random.Random(5), []
     for _ in range(150):
         person = dice.choice([0, dice.randrange(25)])
         address = dice.choice([f"10.0.0.{person}"] * 3 + [""])
-        texts.append(" ".join([names[2 * person], *dice.sample(names, dice.randint(0, 1)), address]))
+        bystanders = dice.sample(names, dice.randint(0, 1))
+        texts.append(" ".join([names[2 * person], *bystanders, address]))
 
     def terms(text: str) -> set[str]:
         own = set(re.findall(r"\w+", text))

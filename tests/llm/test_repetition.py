@@ -22,7 +22,8 @@ def test_suffixes_and_common_prefixes_equal_a_plain_sort(alphabet):
         order = sorted(range(len(text)), key=lambda at: text[at:])
         shared = [len(commonprefix([text[a:], text[b:]])) for a, b in zip(order, order[1:])]
         assert suffix_arrays.suffix_array(np.array(text)).tolist() == order
-        assert suffix_arrays.common_prefixes(np.array(text), np.array(order)).tolist() == [0, *shared]
+        prefixes = suffix_arrays.common_prefixes(np.array(text), np.array(order))
+        assert prefixes.tolist() == [0, *shared]
 
 
 def plain_measures(text: str | None) -> tuple:
@@ -37,7 +38,8 @@ def plain_measures(text: str | None) -> tuple:
     fails = len(words) < 10 or 100 * len(covered) > 20 * len(words)
     kept = not fails and 100 * repeat_chars <= 30 * chars and longest <= 200
     symbols, repeated_lines = sum(map((text or "").count, "#*$%&|<>")), len(lines) - len(set(lines))
-    return len(words), chars, symbols, repeated_lines, len(covered), fails, kept, repeat_chars, longest
+    counts = len(words), chars, symbols, repeated_lines, len(covered)
+    return *counts, fails, kept, repeat_chars, longest
 
 
 def test_measures_equal_counted_windows(spark, small_data, tmp_path):

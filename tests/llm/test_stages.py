@@ -45,10 +45,11 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     after_masking = after_passages | {5: f"{text((6, 30))}\n[EMAIL]"}
     folder = corpora.data_folder(tmp_path, texts.items())
     docs = original = read_documents(spark, folder)
-    for (name, stage), kept in zip(STAGES, (after_quality, after_near, after_passages, after_masking)):
+    outcomes = (after_quality, after_near, after_passages, after_masking)
+    for (name, stage), kept in zip(STAGES, outcomes):
         docs = materialize(stage(spark, docs, folder), name)
         assert docs.dtypes == original.dtypes
-        assert_same_rows(docs.drop("source"), [(key, each, len(each)) for key, each in kept.items()])
+        assert_same_rows(docs.drop("source"), [(*row, len(row[1])) for row in kept.items()])
     packed = run(spark, folder).groupBy("doc_id").sum("n_tokens")
     assert_same_rows(packed, rows_of(encode(docs).select("doc_id", F.size("ids"))))
 
