@@ -1,8 +1,11 @@
 """Prepare a corpus for training: filter, deduplicate, sanitise and pack its documents."""
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clustercost.llm import stages
+from clustercost.session import build_session
 
 STAGES = [
     ("quality_rules", stages.keep_unrepetitive),
@@ -16,3 +19,16 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents of a data folder, and return the packed sequences."""
     return stages.run_stages(spark, sf_dir, STAGES)
+
+
+def main() -> None:
+    """Run the pipeline over a data folder, and keep the result of every stage."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="a folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="gets a Parquet folder for each stage")
+    options = parser.parse_args()
+    stages.run_stages(build_session("corpus pipeline"), options.data, STAGES, options.output)
+
+
+if __name__ == "__main__":
+    main()
