@@ -10,8 +10,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clustercost.dependencies import traversals
-from clustercost.dependencies.traversals import PATHS, REACH
+from clustercost.dependencies.traversals import PATHS, REACH, longest_paths, search_slice
+from clustercost.operators.joins import combine_by_name
 from clustercost.operators.lookups import join_lookup, join_salted, stored_lookup
 from clustercost.operators.repeats import latest_per_key
 from clustercost.operators.running import with_even_blocks
@@ -35,18 +35,19 @@ def paths_in_slices(links: DataFrame, slices: int) -> DataFrame:
         wave_of[block] = max((wave_of[source] + 1 for source in sources[block]), default=0)
         waves[wave_of[block]].append(block)
 
-    folder, reader = scratch_path(links.sparkSession, "paths"), links.sparkSession.read.schema(PATHS)
+    folder = scratch_path(links.sparkSession, "paths")
+    reader, solve = links.sparkSession.read.schema(PATHS), shipped_by_value(longest_paths)
     for wave, blocks in waves.items():
         due = sliced.where(F.col("block").isin(blocks))
-        if needed := {f"{folder}/{wave_of[source]}" for block in blocks for source in sources[block]}:
+        needed = {f"{folder}/{wave_of[source]}" for block in blocks for source in sources[block]}
+        if needed:
             known = reader.parquet(*needed).withColumnRenamed("id", "parent")
             due = join_salted(due, known, ["parent"], "child", how="left").select(
                 *("block", "child", "child_end_time", "child_secs", "parent"),
                 F.coalesce("path_secs", "parent_path").alias("parent_path"),
                 F.coalesce("depth", "parent_depth").alias("parent_depth"),
             )
-        solved = due.groupBy("block").applyInPandas(shipped_by_value(traversals.longest_paths), PATHS)
-        solved.write.parquet(f"{folder}/{wave}")
+        due.groupBy("block").applyInPandas(solve, PATHS).write.parquet(f"{folder}/{wave}")
     return reader.parquet(*(f"{folder}/{wave}" for wave in waves))
 
 
@@ -67,15 +68,15 @@ def radii_in_slices(links: DataFrame, slices: int) -> DataFrame:
     ends = sliced.select(F.explode(F.array("parent", "child")).alias("id"), "block").distinct()
     gates = materialize(entrances.union(ends.join(origins, "id")).distinct(), "gates")
 
-    reached = news = materialize(origins.selectExpr("id AS origin", "id", "0 AS distance"), "origins")
-    folder = scratch_path(links.sparkSession, "searches")
+    reached = materialize(origins.selectExpr("id AS origin", "id", "0 AS distance"), "origins")
+    news, folder = reached, scratch_path(links.sparkSession, "searches")
     for step in count():
         due = join_salted(news, gates, ["id"], "origin").select("origin", "block")
         seeds = join_salted(reached, gates, ["id"], "origin").join(due, ["origin", "block"], "semi")
         found = store(_search(marked, materialize(seeds, "seeds")), f"{folder}/step={step}")
         offered = found.where("distance > 0").select("origin", "id", "distance")
         shortest = (
-            offered.unionByName(reached.withColumn("known", reached.distance), allowMissingColumns=True)
+            combine_by_name(offered, reached.withColumn("known", F.col("distance")))
             .groupBy("origin", "id")
             .agg(F.min("distance").alias("distance"), F.min("known").alias("known"))
         )
@@ -114,4 +115,4 @@ def _search(links: DataFrame, seeds: DataFrame) -> DataFrame:
         on_all_tasks(side, "block", "share").groupBy("block", "share") for side in (copied, dealt)
     )
     schema = f"block int, origin bigint, id bigint, distance int, {REACH}"
-    return slices.cogroup(searches).applyInPandas(shipped_by_value(traversals.search_slice), schema)
+    return slices.cogroup(searches).applyInPandas(shipped_by_value(search_slice), schema)

@@ -75,7 +75,7 @@ def first_fit(jobs: DataFrame, offers: DataFrame, order: Sequence[str], how: str
         .withColumns({"_above": F.max("memory").over(earlier), "_up_to": F.col("memory")})
         .where("_above IS NULL OR _above < _up_to")
     )
-    # From a bare comparison Spark would infer a filter on mem_gb, and parse each record again for it.
+    # From a bare comparison Spark would infer a filter on mem_gb, and parse records again for it.
     on_rung = F.expr("coalesce(mem_gb <= _up_to, false) AND coalesce(_above < mem_gb, true)")
     placed = _with_cell(jobs, {"vcpu": levels["vcpu"]})
     max_rungs = 2 * math.prod(map(len, levels.values()))
@@ -91,7 +91,7 @@ def _sized_offers(offers: DataFrame) -> tuple[DataFrame, dict[str, list[int]]]:
 
 
 def _in_cpu_columns(offers: DataFrame, cpu_levels: list[int]) -> DataFrame:
-    """Each offer once for every ``_column`` of the grid, a GPU flag and CPU level, that it suits."""
+    """Each offer once for every ``_column``, a GPU flag with a CPU level, that it suits."""
     gpu_flags = F.when(is_gpu_type(F.col("instancetype")), F.lit([0, 1])).otherwise(F.lit([0]))
     first = F.col("_gpu") * len(cpu_levels)
     columns = F.sequence(first, first + F.expr(_own_place("vcpu", cpu_levels)))

@@ -78,8 +78,8 @@ def join_overlapping(
         return coarser.withColumn("_bucket", F.explode(buckets))
 
     spans, periods = with_scale(spans, *_SPAN), with_scale(periods, *_PERIOD)
-    (in_use,) = spans.select("_own").union(periods.select("_own")).agg(F.collect_set("_own")).first()
-    scales = F.lit(sorted(in_use)).cast("array<int>")
+    in_use = spans.select("_own").union(periods.select("_own")).agg(F.collect_set("_own"))
+    scales = F.lit(sorted(in_use.first()[0])).cast("array<int>")
     spans = in_buckets(spans, *_SPAN).withColumn("_span_is_shorter", F.expr("_bits > _own"))
     roles = F.expr("IF(_bits = _own, array(true, false), array(false))")
     periods = in_buckets(periods, *_PERIOD).withColumn("_span_is_shorter", F.explode(roles))

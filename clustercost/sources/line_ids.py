@@ -27,7 +27,7 @@ def with_line_ids(lines: DataFrame) -> DataFrame:
     if lines.isStreaming:
         placed = placed.withColumn("_earlier", F.lit(None).cast("bigint"))
     else:
-        placed = placed.join(stored_lookup(_lines_before_splits(lines)), ["_file", "_start"], "left")
+        placed = placed.join(_lines_before_splits(lines), ["_file", "_start"], "left")
     counted_from = F.when(F.isnull("_earlier"), F.col("_start")).otherwise(0)
     first_id = F.shiftrightunsigned(F.xxhash64("_file", counted_from), 2)
     line_id = first_id + F.zeroifnull("_earlier") + F.col("_place")
@@ -40,10 +40,11 @@ def _split() -> list[Column]:
 
 
 def _lines_before_splits(lines: DataFrame) -> DataFrame:
-    earlier = Window.partitionBy("_file").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("_file").orderBy("_start")
+    earlier = F.sum("count").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     splits = lines.select(*_split()).groupBy("_file", "_start").count()
-    counted = splits.select("_file", "_start", F.sum("count").over(earlier).alias("_earlier"))
-    return counted.where(F.isnotnull("_earlier"))
+    counted = splits.select("_file", "_start", earlier.alias("_earlier"))
+    return stored_lookup(counted.where(F.isnotnull("_earlier")))
 
 
 def _number_within_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

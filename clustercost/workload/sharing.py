@@ -135,11 +135,11 @@ def _entangled_sets(wide: DataFrame) -> DataFrame:
         .agg(F.min("start_time").alias("since"), F.max("end_time").alias("until"))
         .select(*_HOST, F.col("own_set").alias("host_set"), "since", "until")
     )
-    met = join_overlapping(listed, stints, _HOST, "line_id").select("line_id", "host_set").distinct()
+    met = join_overlapping(listed, stints, _HOST, "line_id").select("line_id", "host_set")
     own = wide.withColumnsRenamed({"host_set": "own_set", "hosts": "own_hosts"})
     sets = wide.select("host_set", "hosts").distinct()
     return (
-        join_lookup(met.join(own, "line_id"), sets, ["host_set"], "line_id")
+        join_lookup(met.distinct().join(own, "line_id"), sets, ["host_set"], "line_id")
         .select(
             *_RUN,
             "host_set",

@@ -62,7 +62,8 @@ def test_normalize_then_estimate(spark, tmp_path, log, sheet):
 
 
 def test_a_second_log_is_appended_under_new_ids(spark, tmp_path, log):
-    later = write_lines(tmp_path / "later" / "20240117", *[end_line("4.head", more="project=x")] * 2)
+    line = end_line("4.head", more="project=x")
+    later = write_lines(tmp_path / "later" / "20240117", line, line)
     run_normalize(spark, "torque", log, str(tmp_path / "jobs"))
     jobs = run_normalize(spark, "torque", later, str(tmp_path / "jobs"), append=True).table
     counts = jobs.selectExpr("count(*)", "count(DISTINCT id)", "count(account)", "count(project)")

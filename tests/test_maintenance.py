@@ -35,7 +35,8 @@ def test_a_late_older_run_is_counted_but_replaces_nothing(spark, tmp_path):
 
 def test_loads_from_text_keep_all_their_records_and_count_each_once(spark, tmp_path):
     def load(name: str):
-        return normalize_torque(read_torque_log(spark, str(tmp_path / name / "tarn")), extra_keys=())
+        raw = read_torque_log(spark, str(tmp_path / name / "tarn"))
+        return normalize_torque(raw, extra_keys=())
 
     path = str(tmp_path / "table")
     for name in ("monday", "tuesday"):

@@ -31,7 +31,8 @@ def test_a_run_that_ends_in_the_far_future_meets_each_neighbour_once(spark):
 def test_intervals_of_all_lengths_meet_exactly_those_that_they_overlap(spark):
     dice = random.Random(0)
     starts = (dice.randrange(1, 3000) for _ in range(150))
-    intervals = [(1, FAR_FUTURE), *((at, at + dice.randint(1, 4 ** dice.randrange(6))) for at in starts)]
+    intervals = [(at, at + dice.randint(1, 4 ** dice.randrange(6))) for at in starts]
+    intervals.append((1, FAR_FUTURE))
     met = timeline.join_overlapping(*spans_and_periods(spark, intervals), ["host"], "id")
     expected = [
         (one, other)

@@ -39,7 +39,8 @@ def test_every_end_record_has_one_outcome_and_copies_count_as_resent(spark):
     offers = building.offers(spark, SMALL)
     report = reconciliation.reconcile_log_estimate(building.log(spark, *lines), offers)
     missed = [(outcome, 1, 0.0) for outcome in ("no_offer", "unknown_usage", "unknown_needs")]
-    assert_same_rows(report.drop("cluster_name"), [("priced", 1, 0.36), ("resent", 2, 0.72), *missed])
+    expected = [("priced", 1, 0.36), ("resent", 2, 0.72), *missed]
+    assert_same_rows(report.drop("cluster_name"), expected)
 
 
 def test_request_forms_show_where_position_and_name_disagree(spark):
