@@ -65,8 +65,8 @@ def nearest_neighbours(
         .join(demand, "shard")
         .withColumn("block", F.pmod(F.xxhash64("query_id"), "blocks"))
     )
-    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    copied = index.rows.join(demand, "shard").withColumn("block", every_block)
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+    copied = index.rows.join(demand, "shard").select(*index.rows.columns, every_block)
     shards, askers = (
         on_all_tasks(side, "shard", "block").groupBy("shard", "block") for side in (copied, dealt)
     )
