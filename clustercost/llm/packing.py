@@ -1,12 +1,13 @@
 """Pack documents into training sequences by best fit, keeping related ones apart.
 
-Documents that share a sequence can attend to each other, so two of the same source or duplicate
-cluster never do. Pieces are dealt by hash into pools, which are packed independently. Each pool is
-a random sample of the corpus, so a hot source is spread over all of them, and the share of padding
-does not depend on the size of the corpus.
+Documents that share a sequence can attend to each other, so two of the same duplicate cluster never
+do, nor by default two of the same source. Pieces are dealt by hash into pools, which are packed
+independently. Each pool is a random sample of the corpus, so a hot source is spread over all of
+them, and the share of padding does not depend on the size of the corpus.
 """
 
 from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Hashable, Iterator, Sequence
 
 import pyarrow as pa
@@ -31,21 +32,23 @@ def pack_documents(
     length: Column | str = "n_tokens",
     source: Column | str = "source",
     cluster: Column | str = "cluster",
+    per_source: int = 1,
     pieces_per_pool: int = PIECES_PER_POOL,
 ) -> DataFrame:
     """Place every token of every document in a sequence of at most ``capacity`` tokens.
 
     A row says that ``n_tokens`` tokens of ``doc_id``, from ``token_start`` on, stand at
     ``position`` in the sequence ``sequence_id``. Only a document longer than a sequence is cut,
-    into full sequences and a remainder.
+    into full sequences and a remainder. A sequence takes up to ``per_source`` pieces of a source.
+    Raise that where one source holds many short documents, or their sequences stay half empty.
 
     A null source or cluster conflicts with nothing, so ``lit(None)`` turns either rule off. A
     document whose length is null or not positive is one piece without tokens. Repeated rows, and
     rows without an id, are each packed. Equal inputs give equal results in any order: pieces go
     longest first and then by id, and of two equally tight sequences the older one wins.
     """
-    if capacity < 1:
-        raise ValueError("a sequence must have room for a token")
+    if min(capacity, per_source) < 1:
+        raise ValueError("a sequence must have room for a token of any source")
     described = docs.select("doc_id", length, source, cluster).toDF("id", "size", "of", "like")
     described = described.groupBy(
         F.col("id").cast("bigint").alias("doc_id"),
@@ -68,7 +71,7 @@ def pack_documents(
         "cluster",
     )
     by_pool = on_all_tasks(pieces, "pool").groupBy("pool")
-    return by_pool.applyInArrow(group_task(_pack_pool, capacity), _PLACED)
+    return by_pool.applyInArrow(group_task(_pack_pool, capacity, per_source), _PLACED)
 
 
 def assemble_sequences(placements: DataFrame, encoded: DataFrame) -> DataFrame:
@@ -93,27 +96,35 @@ def assemble_sequences(placements: DataFrame, encoded: DataFrame) -> DataFrame:
 
 
 def best_fit(
-    capacity: int, sizes: Sequence[int], sources: Sequence[Hashable], clusters: Sequence[Hashable]
+    capacity: int,
+    sizes: Sequence[int],
+    sources: Sequence[Hashable],
+    clusters: Sequence[Hashable],
+    per_source: int = 1,
 ) -> Iterator[tuple[int, int]]:
     """The bin and the position of each piece, placed in turn in the tightest compatible bin.
 
     Open bins are ordered by their free room, and carry a bitmap each of the sources and clusters
-    that they hold. The search starts at the first bin with enough room and goes on to successors.
+    that they take no more of. The search starts at the first bin with enough room, and goes on to
+    its successors.
     """
     open_bins: list[tuple[int, int, int, int]] = []
-    opened = 0
+    opened, taken = 0, Counter()
     for size, source, cluster in zip(sizes, _bits(sources), _bits(clusters)):
         for place in range(bisect_left(open_bins, (size,)), len(open_bins)):
-            room, number, held_sources, held_clusters = open_bins[place]
-            if not (held_sources & source or held_clusters & cluster):
+            room, number, full_sources, held_clusters = open_bins[place]
+            if not (full_sources & source or held_clusters & cluster):
                 del open_bins[place]
                 break
         else:
-            room, number, held_sources, held_clusters = capacity, opened, 0, 0
+            room, number, full_sources, held_clusters = capacity, opened, 0, 0
             opened += 1
         yield number, capacity - room
+        taken[number, source] += 1
+        if taken[number, source] == per_source:
+            full_sources |= source
         if room > size:
-            insort(open_bins, (room - size, number, held_sources | source, held_clusters | cluster))
+            insort(open_bins, (room - size, number, full_sources, held_clusters | cluster))
 
 
 def _bits(values: Sequence[Hashable]) -> Iterator[int]:
@@ -122,11 +133,11 @@ def _bits(values: Sequence[Hashable]) -> Iterator[int]:
     return (0 if value is None else 1 << places.setdefault(value, len(places)) for value in values)
 
 
-def _pack_pool(capacity: int, pool: pa.Table) -> pa.Table:
+def _pack_pool(capacity: int, per_source: int, pool: pa.Table) -> pa.Table:
     ties = [(name, "ascending") for name in ("doc_id", "token_start", "source", "cluster")]
     pieces = pool.drop_columns("pool").sort_by([("n_tokens", "descending"), *ties])
     columns = (pieces[name].to_pylist() for name in ("n_tokens", "source", "cluster"))
-    bins, positions = zip(*best_fit(capacity, *columns))
+    bins, positions = zip(*best_fit(capacity, *columns, per_source))
     first_id = pool["pool"][0].as_py() << 32
     sequence_ids = pa.array([first_id + number for number in bins], pa.int64())
     placed = pieces.append_column("sequence_id", sequence_ids)

@@ -13,20 +13,26 @@ from tests.llm import corpora
 DOCS = "doc_id bigint, n_tokens bigint, source string, cluster bigint"
 
 
+@pytest.mark.parametrize("per_source", [1, 2])
 @pytest.mark.parametrize("seed", range(5))
-def test_successor_search_equals_trying_every_bin(seed):
+def test_successor_search_equals_trying_every_bin(seed, per_source):
     dice, bins, expected = random.Random(seed), [], []
     labels = ([None, *"aaabcde"], [None, *range(40)])
     pieces = [(dice.randint(1, 50), *map(dice.choice, labels)) for _ in range(300)]
     for size, source, cluster in pieces:
-        tags = {source, cluster} - {None}
-        fitting = [each for each in bins if each["room"] >= size and not each["tags"] & tags]
+        fitting = [
+            each
+            for each in bins
+            if each["room"] >= size
+            if each["held"][source] < per_source and not each["held"][cluster]
+        ]
         if not fitting:
-            bins.append({"number": len(bins), "room": 50, "tags": set()})
+            bins.append({"number": len(bins), "room": 50, "held": Counter()})
         chosen = min(fitting or bins[-1:], key=lambda each: each["room"])
         expected.append((chosen["number"], 50 - chosen["room"]))
-        chosen.update(room=chosen["room"] - size, tags=chosen["tags"] | tags)
-    assert list(best_fit(50, *zip(*pieces))) == expected
+        chosen["room"] -= size
+        chosen["held"].update({source, cluster} - {None})
+    assert list(best_fit(50, *zip(*pieces), per_source)) == expected
 
 
 def test_a_hot_source_and_cluster_are_packed_whole_and_apart(spark):
