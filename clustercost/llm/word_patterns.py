@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 from clustercost.llm.batches import run_starts
@@ -13,8 +14,7 @@ SPACED_WORD = _CONTRACTION + r"| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\
 # The pattern of vocabularies that mark word ends. No word holds or depends on white space.
 SPACELESS_WORD = _CONTRACTION + r"|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
-_CLASSES = r"(\s)|(\p{N})|(\p{L})|(.)"
-_SPACE, _NUMBER = 1, 2
+_OTHER, _SPACE, _NUMBER, _LETTER = range(4)
 
 
 def spaceless_words(lines: str) -> pa.ListArray:
@@ -24,8 +24,7 @@ def spaceless_words(lines: str) -> pa.ListArray:
     """
     points = np.frombuffer(lines.encode("utf-32-le"), "<u4")
     kinds, distinct = pd.factorize(points, size_hint=256)
-    classify = regex.compile(_CLASSES).match
-    classes = np.array([classify(chr(point)).lastindex for point in distinct], np.uint8)[kinds]
+    classes = _classes(list(map(chr, distinct)))[kinds]
     opens = run_starts(classes) | (classes == _NUMBER)
     for contraction in regex.finditer(_CONTRACTION, lines):
         start, end = contraction.span()
@@ -38,3 +37,10 @@ def spaceless_words(lines: str) -> pa.ListArray:
     is_word = classes[starts] != _SPACE
     ends = np.searchsorted(starts[is_word], np.flatnonzero(points == ord("\n")))
     return pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), runs.filter(is_word))
+
+
+def _classes(characters: list[str]) -> np.ndarray:
+    column = pa.array(characters, pa.string())
+    is_space = np.array([bool(regex.match(r"\s", each)) for each in characters], bool)
+    tests = [is_space, *(np.array(test(column)) for test in (pc.utf8_is_alpha, pc.utf8_is_numeric))]
+    return np.select(tests, [_SPACE, _LETTER, _NUMBER], _OTHER).astype(np.uint8)

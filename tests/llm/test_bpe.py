@@ -46,6 +46,15 @@ def test_odd_texts_and_very_long_words_equal_the_library(name):
         assert own == expected, ascii(text[:200])
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_a_batch_without_ordinary_words_is_encoded_too(name):
+    tokenizer = Tokenizer(Path(vocabulary_path(name)).read_text(encoding="utf-8"))
+    texts = [None, "", " \n", "\u00a0", "<|endoftext|>", "a"]
+    for text, expected in zip(texts, library_round_trips(vocabulary_path(name), texts)):
+        ids = tokenizer.encode(pyarrow.array([text], pyarrow.string()))
+        assert (ids[0].as_py(), tokenizer.decode(ids)[0].as_py()) == expected
+
+
 def test_digests_of_documents_equal_the_library(spark, medium_data, tmp_path):
     rows = corpora.with_odd_rows(text for _, text in corpora.sample_rows(medium_data))
     trips = library_round_trips(vocabulary_path(), [text for _, text in rows])
