@@ -12,7 +12,8 @@ PATHS = "id bigint, path_secs bigint, depth int, critical_parent bigint"
 REACH = "descendants bigint, failed_descendants bigint, farthest int, downstream_core_secs bigint"
 RADII = f"id bigint, {REACH}"
 
-ORIGINS_PER_SEARCH = 256
+ORIGINS_PER_SEARCH = 1024
+DISTANCES_PER_SEARCH = 2**26
 _UNREACHED = 2**30
 _JOBS_PER_PRODUCT = 4096
 
@@ -99,9 +100,11 @@ def _searches(
 ) -> Iterator[tuple[list[int], list[int], np.ndarray]]:
     """Blocks of origins, the jobs that a block reaches, and their distances, a row for each job."""
     numbers, origins = pd.factorize(seeds["origin"], sort=True)
-    blocks, columns = np.divmod(numbers, ORIGINS_PER_SEARCH)
+    all_jobs = len(set(children).union(*children.values()))
+    width = min(ORIGINS_PER_SEARCH, DISTANCES_PER_SEARCH // (all_jobs + 1) + 1)
+    blocks, columns = np.divmod(numbers, width)
     for number, own in seeds.assign(column=columns).groupby(blocks):
-        block = origins[number * ORIGINS_PER_SEARCH :][:ORIGINS_PER_SEARCH].tolist()
+        block = origins[number * width : (number + 1) * width].tolist()
         jobs = _parents_first(children, own["id"].tolist())
         places = {job: place for place, job in enumerate(jobs)}
         distances = np.full((len(jobs), len(block)), _UNREACHED, np.int32)
