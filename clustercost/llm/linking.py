@@ -28,8 +28,9 @@ PIVOTS = 16
 
 _MEMBER = ["id", "variant"]
 
-# Given a table of members, a function that tells which pairs of its rows are linked.
-PairTest = Callable[[pa.Table], Callable[[np.ndarray, np.ndarray], np.ndarray]]
+# A test prepares a table of members, and its check tells which pairs of those rows are linked.
+PairCheck = Callable[[np.ndarray, np.ndarray], np.ndarray]
+PairTest = Callable[[pa.Table], PairCheck]
 
 
 def connect_within_groups(

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from clustercost.llm.batches import as_lists, as_matrix, with_computed
 from clustercost.llm.columns import unwrapped, whole_row
-from clustercost.llm.linking import connect_within_groups
+from clustercost.llm.linking import PairCheck, connect_within_groups
 from clustercost.llm.minhash import MinHash
+from clustercost.llm.texts import or_empty
 from clustercost.operators.components import connected_components
 from clustercost.operators.lookups import join_lookup, stored_lookup
 from clustercost.sources.scratch import materialize
@@ -70,7 +71,7 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     groups = near_duplicate_groups(docs, minhash).where("doc_id IS NOT NULL")
     fates = groups.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1")
     fates = stored_lookup(fates.select("doc_id", "kept"))
-    rows = docs.select(whole_row(), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    rows = docs.select(whole_row(), "doc_id", or_empty("text").alias("text"))
     kept = rows.join(fates, "doc_id", "left_anti").select("row")
     repeated = fates.where("kept")
     if not repeated.isEmpty():
@@ -81,6 +82,8 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 
 def _collapse_equal_sets(signatures: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The signatures of the first document with each set, and links to it from the others."""
+    if not signatures.groupBy("id").count().where("count > 1").isEmpty():
+        signatures = materialize(signatures.distinct(), "distinct-signatures")
     first = F.min("id").alias("first")
     shared = signatures.groupBy("digest").agg(first, F.max("id").alias("last"))
     shared = shared.where("first < last").select("digest", "first")
@@ -125,20 +128,20 @@ def _sign(minhash: MinHash, texts: pa.Array) -> list[pa.Array]:
     return [pa.array(sizes), digests, as_lists(bands), as_lists(sketches)]
 
 
-def _sketch_test(minhash: MinHash, members: pa.Table):
+def _sketch_test(minhash: MinHash, members: pa.Table) -> PairCheck:
     """Whether the sizes and the sketches of two sets leave room for a link."""
     sizes, sketches = members["n_shingles"].to_numpy(), as_matrix(members["sketch"])
     cutoff = minhash.least_plausible_estimate()
 
     def may_be_linked(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         one, other = sizes[left], sizes[right]
-        look_alike = minhash.estimate(sketches[left], sketches[right]) >= cutoff
-        return look_alike & (100 * np.minimum(one, other) >= minhash.percent * np.maximum(one, other))
+        sizes_allow = 100 * np.minimum(one, other) >= minhash.percent * np.maximum(one, other)
+        return sizes_allow & (minhash.estimate(sketches[left], sketches[right]) >= cutoff)
 
     return may_be_linked
 
 
-def _full_test(minhash: MinHash, members: pa.Table):
+def _full_test(minhash: MinHash, members: pa.Table) -> PairCheck:
     """Whether two sets reach the threshold. They are intersected if their sketches allow it."""
     may_be_linked = _sketch_test(minhash, members)
     sets = minhash.shingle_sets(members["text"].combine_chunks())

@@ -12,6 +12,7 @@ The sketch grows with the corpus, and neither it nor a window passes through one
 sends each window once, so a passage that a third of the corpus shares weighs on no task.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -73,11 +74,11 @@ def remove_repeated_passages(
     blocks = _with_block(rows, block_count, text_bytes > block_bytes)
     blocks = blocks.repartition(tasks, "block").groupBy("block")
 
-    def in_shards(messages: DataFrame, step, schema: str) -> DataFrame:
+    def in_shards(messages: DataFrame, step: Callable, schema: str) -> DataFrame:
         shards = messages.repartition(layout.shards, "shard").groupBy("shard")
         return shards.applyInArrow(group_task(step), schema)
 
-    def in_blocks(replies: DataFrame, step, schema: StructType | str) -> DataFrame:
+    def in_blocks(replies: DataFrame, step: Callable, schema: StructType | str) -> DataFrame:
         inboxes = replies.repartition(tasks, "block").groupBy("block")
         return blocks.cogroup(inboxes).applyInArrow(task(step, layout), schema)
 

@@ -58,6 +58,15 @@ def test_groups_that_overflow_their_tiles_lose_no_link(spark):
     assert_same_rows(groups, plain_groups(rows))
 
 
+def test_a_much_repeated_row_and_a_much_used_id_are_not_paired_with_themselves(spark):
+    words = corpora.prose(0, 100)
+    rows = [(5, " ".join(words))] * 5000 + [(9, f"text {number}") for number in range(5000)]
+    rows += [(7, " ".join(words[:90])), (8, "TEXT 17")]
+    groups = near_duplicate_groups(corpora.documents(spark, rows))
+    counts = groups.groupBy("doc_id", "component_id").count()
+    assert_same_rows(counts, [(5, 5, 5000), (7, 5, 1), (8, 8, 1), (9, 8, 5000)])
+
+
 def test_one_row_of_each_group_stays(spark):
     rows = [(2, "a b"), (1, "A B"), (1, "A B"), (3, "c"), (None, "c"), (4, None), (5, None)]
     kept = drop_near_duplicates(corpora.documents(spark, rows))
