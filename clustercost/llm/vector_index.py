@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from clustercost.llm.batches import as_matrix, offsets_of, with_computed
 from clustercost.llm.dimension_scan import directions
+from clustercost.session import shuffle_partitions
 from clustercost.sources.scratch import materialize
 
 SAMPLE_VALUES = 2**22
 SHARD_VALUES = 2**19
+_LEAST_SHARD_ROWS = 256
 _SAMPLES_PER_LIST = 16
 _FITTING_PASSES = 10
 _ROWS_PER_PRODUCT = 1024
@@ -87,7 +89,7 @@ def build_index(
 
     Centroids are fitted by spherical k-means on a sample of at most ``sample_values`` numbers,
     which bounds them too. There are about sqrt(n) lists, as far as the sample can tell that many
-    apart. A shard holds about ``shard_values`` numbers.
+    apart. A shard holds about ``shard_values`` numbers, or fewer if tasks would otherwise idle.
     """
     vectors = materialize(usable_vectors(embeddings), "vectors")
     by_length = vectors.groupBy(F.size("embedding").alias("length")).count()
@@ -105,7 +107,9 @@ def build_index(
     for number, size in listed.groupBy("list").count().collect():
         sizes[number] = size
     rotation, _ = np.linalg.qr(np.random.default_rng(seed).normal(size=(dimensions, dimensions)))
-    layout = Layout(centroids, rotation, offsets_of(sizes), shard_values // dimensions + 1)
+    even_share = max(count // shuffle_partitions(embeddings.sparkSession), _LEAST_SHARD_ROWS)
+    shard_rows = min(even_share, shard_values // dimensions) + 1
+    layout = Layout(centroids, rotation, offsets_of(sizes), shard_rows)
     start, end = (F.lit(layout.offsets)[F.col("list") + step] for step in (0, 1))
     place = start + F.pmod(F.xxhash64("vec_id"), end - start)
     return VectorIndex(listed.withColumn("shard", F.floor(place / layout.shard_rows)), layout)
