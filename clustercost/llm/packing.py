@@ -62,7 +62,7 @@ def pack_documents(
     in_all = F.col("copies") * per_copy
     pools = (described.agg(F.sum(in_all)).first()[0] or 0) // pieces_per_pool + 1
     token_start = F.col("number") % per_copy * capacity
-    pieces = described.withColumn("number", F.explode(F.sequence(F.lit(0), in_all - 1))).select(
+    pieces = _numbered(described, in_all, pieces_per_pool).select(
         F.pmod(F.xxhash64(*described.columns, "number"), F.lit(pools)).alias("pool"),
         "doc_id",
         token_start.alias("token_start"),
@@ -74,6 +74,17 @@ def pack_documents(
     return by_pool.applyInArrow(group_task(_pack_pool, capacity, per_source), _PLACED)
 
 
+def _numbered(rows: DataFrame, count: Column, run: int) -> DataFrame:
+    """Each row ``count`` times, with a ``number`` from 0.
+
+    Runs of numbers are dealt out before they are expanded, so that a row which stands for a large
+    part of the corpus is not expanded by one task.
+    """
+    runs = rows.withColumn("first", F.explode(F.sequence(F.lit(0), count - 1, F.lit(run))))
+    numbers = F.sequence("first", F.least(F.col("first") + run, count) - 1)
+    return on_all_tasks(runs, *runs.columns).withColumn("number", F.explode(numbers))
+
+
 def assemble_sequences(placements: DataFrame, encoded: DataFrame) -> DataFrame:
     """Fill each ``sequence_id`` with its ``ids``, and list its ``doc_ids`` and their ``starts``.
 

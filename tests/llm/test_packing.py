@@ -57,6 +57,14 @@ def test_a_hot_source_and_cluster_are_packed_whole_and_apart(spark):
     assert_same_rows(pack_documents(reordered, 100, pieces_per_pool=1000), rows_of(packed))
 
 
+def test_a_row_repeated_over_many_pools_is_placed_once_for_each_copy(spark):
+    docs = spark.createDataFrame([(1, 25, "a", 1)] * 333, DOCS)
+    packed = pack_documents(docs, 10, pieces_per_pool=64)
+    pieces = packed.groupBy("token_start", "n_tokens")
+    counted = pieces.agg(F.count("*"), F.count_distinct("sequence_id"))
+    assert_same_rows(counted, [(0, 10, 333, 333), (10, 10, 333, 333), (20, 5, 333, 333)])
+
+
 def test_odd_rows_are_all_placed(spark):
     rows = [(1, 25, "a", 1), *[(2, 4, "b", 2)] * 2, (None, 1, None, None), (3, None, "c", 3)]
     docs = corpora.with_namesakes(spark.createDataFrame(rows, DOCS), "pool", "length", "position")
