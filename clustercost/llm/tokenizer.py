@@ -1,9 +1,7 @@
 """A byte-level BPE tokenizer for batches of texts, read from a ``tokenizer.json`` file."""
 
 import json
-import unicodedata
 from collections.abc import Callable, Iterator
-from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -13,10 +11,10 @@ import regex
 
 from clustercost.llm.batches import offsets_of
 from clustercost.llm.merges import MergeTable
+from clustercost.llm.normalizers import COLLAPSE_SPACES, Normalizer
 from clustercost.llm.word_patterns import SPACED_WORD, SPACELESS_WORD, spaceless_words
 from clustercost.llm.words import Words
 
-_COLLAPSE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 # The bytes that a vocabulary writes as themselves. The others become U+0100 onward.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
@@ -46,9 +44,9 @@ class Tokenizer:
         self.special = regex.compile(b"(%s)" % b"|".join(map(regex.escape, longest_first)))
         self.word = regex.compile(_word_pattern(config["pre_tokenizer"]))
         # Where white space is dropped anyway, collapsing it would only lose the breaks of chunks.
-        needless = [_COLLAPSE_SPACES] if self.word.pattern == SPACELESS_WORD else []
+        needless = [COLLAPSE_SPACES] if self.word.pattern == SPACELESS_WORD else []
         steps = (step for step in _steps(config["normalizer"]) if step not in needless)
-        self.normalizers = list(map(_normalizer, steps))
+        self.normalizer = Normalizer(steps)
 
         spellings = {number: token.encode() for token, number in vocabulary.items()}
         self.separator = b"" if config["decoder"] else b" "
@@ -103,10 +101,7 @@ class Tokenizer:
         return pa.array(parts, texts.type), offsets, pa.array(ids, pa.list_(pa.int32()))
 
     def _normalized(self, utf8: bytes) -> str:
-        text = utf8.decode(errors="replace")
-        for normalize in self.normalizers:
-            text = normalize(text)
-        return text
+        return self.normalizer(utf8.decode(errors="replace"))
 
     def _cut_texts(self, texts: pa.Array) -> pa.ListArray:
         words = [self.word.findall(self._normalized(text)) for text in texts.to_pylist()]
@@ -146,22 +141,6 @@ def _steps(stage: dict | None) -> Iterator[dict]:
         yield stage
 
 
-def _lowercase(text: str) -> str:
-    """Lower each character on its own. Python would give a word's last sigma its final form."""
-    return text.replace("Σ", "σ").lower()
-
-
-def _normalizer(step: dict) -> Callable[[str], str]:
-    match step:
-        case {"type": "NFC" | "NFD" as form}:
-            return partial(unicodedata.normalize, form)
-        case {"type": "Lowercase"}:
-            return _lowercase
-        case _ if step == _COLLAPSE_SPACES:
-            return partial(regex.compile(r"\s+").sub, " ")
-    raise ValueError(f"unsupported normalizer: {step}")
-
-
 def _word_pattern(stage: dict | None) -> str:
     match list(_steps(stage)):
         case [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}]:

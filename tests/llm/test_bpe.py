@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow
 import pytest
+import regex
 import tokenizers
 
 from clustercost.llm import bpe, queries
@@ -55,6 +56,16 @@ def test_a_batch_without_ordinary_words_is_encoded_too(name):
         assert (ids[0].as_py(), tokenizer.decode(ids)[0].as_py()) == expected
 
 
+def test_capitals_and_marks_of_any_unicode_version_equal_the_library():
+    characters = regex.findall(r"[\p{Lu}\p{Lt}\p{M}]", "".join(map(chr, range(0x20000))))
+    texts = [f"a{character}\u0323 a\u0301{character}" for character in characters]
+    tokenizer = Tokenizer(Path(vocabulary_path()).read_text(encoding="utf-8"))
+    batches = (pyarrow.array(texts[start : start + 32]) for start in range(0, len(texts), 32))
+    found = [ids for batch in batches for ids in tokenizer.encode(batch).to_pylist()]
+    expected = [ids for ids, _ in library_round_trips(vocabulary_path(), texts)]
+    assert [ascii(text) for text, own, ids in zip(texts, found, expected) if own != ids] == []
+
+
 def test_digests_of_documents_equal_the_library(spark, medium_data, tmp_path):
     rows = corpora.with_odd_rows(text for _, text in corpora.sample_rows(medium_data))
     trips = library_round_trips(vocabulary_path(), [text for _, text in rows])
