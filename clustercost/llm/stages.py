@@ -4,7 +4,7 @@ A stage is a function of a session, the documents so far and the data folder. Al
 return the columns that they were given.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from clustercost.llm.privacy import sanitise
 from clustercost.llm.repetition import judge_repetition
 from clustercost.llm.substrings import remove_repeated_passages
 from clustercost.llm.tables import default_tokenizer, read_documents
+from clustercost.sources.editions import new_edition, published_editions
 from clustercost.sources.scratch import scratch_path, store
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -27,17 +28,32 @@ def run_stages(
     data_dir: str,
     stages: Sequence[tuple[str, Stage]],
     output: str | None = None,
+    run_name: str = "",
 ) -> DataFrame:
     """Apply named stages to the documents, storing each result as Parquet for the next to read.
 
-    Results go to new folders in ``output``, or else to scratch space.
+    Each result is a new edition of the stage's folder in ``output``, or else in scratch space. A
+    run that is started again under its ``run_name`` goes on from its first unfinished stage, so
+    other documents or stages need another name. A run without a name always starts afresh.
     """
-    docs, folder = read_documents(spark, data_dir), output or scratch_path(spark, "stages")
-    for name, stage in stages:
-        docs = store(stage(spark, docs, data_dir), f"{folder}/{name}")
+    folder = output or scratch_path(spark, "stages")
+    finished = list(_finished(spark, (f"{folder}/{name}" for name, _ in stages), run_name))
+    docs = spark.read.parquet(finished[-1]) if finished else read_documents(spark, data_dir)
+    for name, stage in stages[len(finished) :]:
+        with new_edition(spark, f"{folder}/{name}", run_name) as path:
+            docs = store(stage(spark, docs, data_dir), path)
     return docs
 
 
+def _finished(spark: SparkSession, folders: Iterable[str], run_name: str) -> Iterator[str]:
+    """The newest edition that a named run published in each folder, until one has none."""
+    for folder in folders if run_name else ():
+        own = [each for each in published_editions(spark, folder) if each.label == run_name]
+        if not own:
+            return
+        yield own[-1].path
+
+
 def keep_unrepetitive(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that repeat themselves or are too short, as null and empty texts are."""
     return _rejoined(judge_repetition(_text_apart(docs)).where("kept"), F.col("text"))

@@ -54,6 +54,31 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert_same_rows(packed, rows_of(encode(docs).select("doc_id", F.size("ids"))))
 
 
+def test_a_named_run_resumes_at_the_stage_that_failed(spark, tmp_path):
+    folder, started = corpora.data_folder(tmp_path, [(1, "text")]), []
+
+    def appending(name: str, ending):
+        def stage(spark, docs, data_dir):
+            started.append(name)
+            return docs.withColumn("text", F.concat("text", F.lit(ending)))
+
+        return name, stage
+
+    def texts(run_name: str, last_ending):
+        started.clear()
+        steps = [appending("first", " 1"), appending("second", last_ending)]
+        done = stages.run_stages(spark, folder, steps, str(tmp_path / "output"), run_name)
+        return rows_of(done.select("text"))
+
+    with pytest.raises(Exception, match="stopped"):
+        texts("june", F.raise_error("stopped"))
+    assert (texts("june", " 2"), started) == ([("text 1 2",)], ["second"])
+    assert (texts("july", " 3"), started) == ([("text 1 3",)], ["first", "second"])
+    assert (texts("june", " 2"), started) == ([("text 1 2",)], [])
+    for ending in (" 4", " 5"):
+        assert (texts("", ending), started) == ([(f"text 1{ending}",)], ["first", "second"])
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert run(spark, corpora.data_folder(tmp_path, [])).isEmpty()
 
