@@ -26,8 +26,10 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("--data", required=True, help="a folder that holds documents.parquet")
     parser.add_argument("--output", required=True, help="gets a Parquet folder for each stage")
+    parser.add_argument("--run", default="", help="a name by which a stopped run can be resumed")
     options = parser.parse_args()
-    stages.run_stages(build_session("corpus pipeline"), options.data, STAGES, options.output)
+    spark = build_session("corpus pipeline")
+    stages.run_stages(spark, options.data, STAGES, options.output, options.run)
 
 
 if __name__ == "__main__":
