@@ -4,15 +4,29 @@ Lookbehinds and possessive repeats change no match. They keep Java's matcher fro
 time, or running out of stack, on very long runs of letters or digits.
 """
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from clustercost.llm.arrays import total
 from clustercost.llm.spans import Detector
 
+TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
+
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 
+def listed(kind: str, names: Iterable[str]) -> Detector:
+    """Protect entities by name, such as diagnoses. They match as whole words in any case."""
+    phrases = [r"\s+".join(map(re.escape, name.split())) for name in names]
+    if not phrases or not all(phrases):
+        raise ValueError("there must be at least one name, and none may be blank")
+    longest_first = "|".join(sorted(phrases, key=len, reverse=True))
+    return Detector(kind, f"(?iu)(?<!{TERM_CHARACTER})(?:{longest_first})(?!{TERM_CHARACTER})")
+
+
 def _digits(match: Column) -> Column:
     return F.regexp_replace(match, "[^0-9]", "")
 

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from clustercost.llm import spans
 from clustercost.llm.arrays import let
 from clustercost.llm.columns import unwrapped, whole_row
-from clustercost.llm.identifiers import IDENTIFIERS
-from clustercost.llm.texts import or_empty
+from clustercost.llm.identifiers import IDENTIFIERS, TERM_CHARACTER
+from clustercost.llm.texts import or_empty, single_spaced
 from clustercost.operators.lookups import join_lookup
 from clustercost.operators.repeats import digest
 from clustercost.operators.staging import with_evaluated
@@ -27,7 +27,7 @@ from clustercost.sources.scratch import materialize
 
 GENERALISED, REMOVED = "generalised", "removed"
 
-_TERM = r"[\p{L}\p{M}\p{N}]+"
+_TERM = f"{TERM_CHARACTER}+"
 
 
 def truncated(term: Column) -> Column:
@@ -113,7 +113,7 @@ def _canonical(span: Column) -> Column:
     """An identifier without the case and the spacing in which its mentions may differ."""
     is_number = span["kind"].isin("card", "phone")
     digits = F.regexp_replace(span["value"], "[^0-9]", "")
-    return F.when(is_number, digits).otherwise(F.lower(span["value"]))
+    return F.when(is_number, digits).otherwise(F.lower(single_spaced(span["value"])))
 
 
 def _evidence() -> list[Column]:

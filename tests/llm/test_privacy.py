@@ -10,6 +10,7 @@ import re
 from pyspark.sql import functions as F
 
 from clustercost.llm import queries
+from clustercost.llm.identifiers import listed
 from clustercost.llm.privacy import Policy, sanitise
 from clustercost.operators import lookups
 from tests.comparing import assert_same_rows, plan_of, rows_of
@@ -72,6 +73,18 @@ def test_revealing_terms_are_generalised_or_removed(spark):
     assert_same_rows(sanitised, [(text, cases[text]) for _, text in rows])
 
 
+def test_a_listed_entity_takes_the_term_that_betrays_it_along(spark):
+    cases = {
+        "Marsh fever yields to quorazine": "[CONDITION] yields to [REMOVED]",
+        "Quorazine for MARSH\nFEVER": "[REMOVED] for [CONDITION]",
+    }
+    clean = [f"a marsh feverfew yields to frost for {number} days" for number in range(20)]
+    cases |= dict(zip(clean, clean))
+    policy = Policy(identifiers=[listed("condition", ["fever", "marsh fever"])])
+    sanitised = sanitise(corpora.documents(spark, enumerate(cases)), policy)
+    assert dict(rows_of(sanitised.select("text", "sanitised"))) == cases
+
+
 def test_disclosure_equals_counting_by_hand_with_a_hot_entity(spark, monkeypatch):
     monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 0)
     names = [first + last for first in corpora.prose(1, 30) for last in "ab"]
