@@ -6,6 +6,8 @@ matter and ``.`` equals ``_``. A value ends at a second ``=``. The last of repea
 
 import re
 from collections.abc import Sequence
+from itertools import groupby
+from os.path import commonprefix
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,13 +25,26 @@ def scan_attributes(text: Column, keys: Sequence[str]) -> Column:
     matched last, so a record is read once however many of its values are wanted.
     """
     request = f"({re.escape(NODE_REQUEST)}[^ =]*=[^ ]*)"
-    choices = "|".join([request, *(f"{_spellings(key)}(=[^ =]*)" for key in keys)])
+    numbers = {key: number for number, key in enumerate(sorted(set(keys)), 2)}
+    choices = "|".join([request, *_branches(list(numbers))])
     # Values are taken with their '=', which tells an empty one from an absent one.
-    groups = "=" + " ".join(f"${number}" for number in range(1, len(keys) + 2))
+    groups = " ".join(["=$1", *(f"${numbers[key]}" for key in keys)])
     found = F.split(F.regexp_replace(text, rf"(?i)\A(?:(?:{choices}|)[^ ]* ?)*+", groups), " ")
     return F.transform(found, lambda value: F.when(value != "", F.substr(value, F.lit(2))))
 
 
+def _branches(keys: Sequence[str]) -> list[str]:
+    """Sorted keys as a tree of their shared beginnings, so a token is not tried against each."""
+    branches = []
+    for _, group in groupby(keys, lambda key: key[:1]):
+        alike = list(group)
+        shared = commonprefix(alike)
+        rests = [key.removeprefix(shared) for key in alike]
+        ending = f"(?:{'|'.join(_branches(rests))})" if len(rests) > 1 else "(=[^ =]*)"
+        branches.append(_spellings(shared) + ending)
+    return branches
+
+
 def _spellings(key: str) -> str:
     pattern = re.escape(key).replace("_", "[._]")
     return pattern if key.isascii() else f"(?u:{pattern})"

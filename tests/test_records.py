@@ -135,6 +135,13 @@ def test_named_extra_keys_may_be_spelled_as_in_the_log(spark):
         normalize.normalize_torque(raw, ["two words"])
 
 
+def test_keys_that_begin_alike_keep_their_own_values(spark):
+    raw = building.log(spark, "A.B=1 a=2 a_bc=3 a.b.=4 ab=5 aÉ=6 a(=7 a_bcd=8")
+    expected = {"ab": "5", "a_b_": "4", "aé": "6", "a": "2", "a_bc": "3", "a_b": "1", "a(": "7"}
+    found = widening.widen_attributes(raw, [*expected, "a_"]).first().asDict()
+    assert (expected | {"a_": None}).items() <= found.items()
+
+
 def test_each_of_fifteen_hundred_keys_gets_a_column(spark, tmp_path):
     values = {f"key{number}": str(number) for number in range(1500)}
     raw = building.log(spark, " ".join(map("=".join, values.items())))
