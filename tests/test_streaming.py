@@ -1,15 +1,18 @@
 """Incremental jobs across runs, restarts and crashes. The log lines are made up for the tests."""
 
 import os
+from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from clustercost.defaults import HOME_REGION, HOME_ZONE
+from clustercost.functions.times import DAY
 from clustercost.sources import schemas
 from clustercost.sources.keyed_table import KeyedTable
 from clustercost.sources.streams import parquet_stream
-from clustercost.streaming import jobs, logs
+from clustercost.streaming import jobs, logs, quotes
 from clustercost.streaming.runner import StreamFolders, append_stream
 from tests import building
 from tests.comparing import assert_same_rows, rows_of
@@ -122,3 +125,38 @@ def test_a_late_failure_joins_two_bursts(spark, folders):
 
     assert run(1, 2, 3602, 3603) == []
     assert run(1802) == [(1, 5)]
+
+
+def test_a_late_job_moves_an_alert_to_the_day_that_just_reaches_the_budget(spark, folders):
+    def run(*hours_by_day: tuple[int, float]):
+        ends = ((building.NEW_YEAR + (day - 1) * DAY, hours) for day, hours in hours_by_day)
+        deliver(spark, folders, *({"end_time": end, "walltime_hrs": hours} for end, hours in ends))
+        alerts = jobs.stream_budget_alerts(priced_at(spark, 1.0), folders)
+        return rows_of(alerts.select("budget", "crossed_on", "spent"))
+
+    assert run((5, 9.5), (20, 4.0), (32, 9.0)) == [(10, date(2024, 1, 20), 13.5)]
+    assert run((2, 0.5)) == [(10, date(2024, 1, 5), 10.0)]
+
+
+def test_a_late_start_does_not_reopen_a_job_that_has_ended(spark, source, folders):
+    def run(file: str, *records: tuple[int, str, str]):
+        lines = (f"1/1/2024 0:0:{second};{kind};{job};" for second, kind, job in records)
+        write_lines(source / file, *lines)
+        return logs.stream_open_jobs(spark, folders).drop("cluster_name", "since")
+
+    first = run("20240101", (30, "E", "1"), (10, "S", "2"), (10, "Q", "2"))
+    assert_same_rows(first, [("2", "running", 20)])
+    assert_same_rows(run("20240102", (30, "S", "1"), (25, "R", "2")), [("2", "waiting", 5)])
+
+
+def test_a_late_quote_moves_the_extremes_but_not_the_current_price(spark, folders):
+    home = {"zone_name": HOME_ZONE, "region_code": HOME_REGION}
+    zones = building.table(spark, schemas.CLOUD_ZONES, [home])
+
+    def run(*prices: tuple[int, str]):
+        building.quotes(spark, *prices).write.parquet(folders.source, mode="append")
+        latest = quotes.stream_latest_quotes(zones, folders)
+        return rows_of(latest.select("spotprice", "lowest_price", "highest_price"))
+
+    assert run((50, "0.5"), (50, "0.4"), (60, "99")) == [(0.4, 0.4, 0.5)]
+    assert run((10, "0.1")) == [(0.4, 0.1, 0.5)]
